@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +24,12 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location) and system.getFileStatus(location).isFile()
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob."""
-        system, location = self._resolve(pattern)
-        return [status.getPath().toString() for status in system.globStatus(location) or []]
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries. A missing folder has none."""
+        system, location = self._resolve(folder)
+        if not system.exists(location):
+            return []
+        return [status.getPath().getName() for status in system.listStatus(location)]
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -46,8 +50,8 @@ class Files:
         system, location = self._resolve(path)
         if system.exists(location):
             return
-        draft = self._hadoop_path(location.getParent(), f".{location.getName()}.draft")
-        stream = system.create(draft, True)
+        draft = self._hadoop_path(location.getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
@@ -55,11 +59,20 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"Could not create {path}.")
 
-    def remove(self, path: str) -> None:
-        """Remove a folder that the caller made earlier in this run."""
-        system, location = self._resolve(path)
-        system.delete(location, True)
-
     def _resolve(self, path: str):
         location = self._hadoop_path(path)
         return location.getFileSystem(self._settings), location
+
+
+class OwnFolder:
+    """A folder with a fresh random name. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._spark = spark
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        system, location = Files(self._spark)._resolve(self.path)
+        system.delete(location, True)

@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import PADDING
-
-# The accepted spellings. A bare cast would also let through "nan", "inf" or "1.5d".
-_INTEGER = r"[+-]?[0-9]++"
+# The accepted spellings of a double. A bare cast would also let through "nan", "inf" or "1.5d".
 _DOUBLE = r"NaN|-?Infinity|[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PADDING = r"[\x00-\x20]*+"
 
 
 def to_integer(text: Column, sql_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits that fit ``sql_type``. Padding is ignored."""
-    return F.when(_is_spelled(text, _INTEGER), text.try_cast(sql_type))
+    # Spark's cast has just these rules, except that it also takes U+007F for padding.
+    return F.when(~text.contains("\x7f"), text.try_cast(sql_type))
 
 
 def to_double(text: Column) -> Column:
     """A decimal number, ``NaN``, ``Infinity`` or ``-Infinity``. Padding is ignored."""
-    return F.when(_is_spelled(text, _DOUBLE), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{_PADDING}(?:{_DOUBLE}){_PADDING}\z"), text.try_cast("double"))
 
 
 def is_finite(value: Column) -> Column:
@@ -32,5 +31,6 @@ def floor_to(value: Column, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
-def _is_spelled(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{PADDING}*+(?:{pattern}){PADDING}*+\z")
+def floor_divide(value: Column, divisor: int) -> Column:
+    """Whole division of an integer, toward minus infinity."""
+    return F.call_function("div", floor_to(value, divisor), F.lit(divisor))

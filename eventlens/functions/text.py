@@ -6,13 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Padding is every character up to U+0020, so tabs go and no-break spaces stay.
-PADDING = r"[\x00-\x20]"
+_PADDING = "".join(map(chr, range(0x21)))
 
 
 def trimmed(text: Column) -> Column:
     """``text`` without leading and trailing padding."""
-    # The look-behind tries each inner run of padding once instead of once per character.
-    return F.regexp_replace(text, rf"\A{PADDING}++|(?<!{PADDING}){PADDING}++\z", "")
+    return F.trim(text, F.lit(_PADDING))
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -21,11 +20,13 @@ def split_fields(line: Column, separator: str) -> Column:
     Leading and doubled separators give empty fields. An empty line has one empty field, and a line
     of nothing but separators has none.
     """
-    content = F.rtrim(line, F.lit(separator))
-    only_separators = (content == "") & (line != "")
     pattern = separator if separator.isalnum() else f"\\{separator}"
-    no_fields = F.array().cast("array<string>")
-    return F.when(only_separators, no_fields).otherwise(F.split(content, pattern))
+    content = F.rtrim(line, F.lit(separator))
+    return (
+        F.when(~line.endswith(separator), F.split(line, pattern))
+        .when(content != "", F.split(content, pattern))
+        .otherwise(F.array().cast("array<string>"))
+    )
 
 
 def words(line: Column) -> Column:

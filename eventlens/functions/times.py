@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
-from eventlens.functions.numbers import floor_to, to_integer
+from eventlens.functions.numbers import floor_divide, to_integer
 
 MINUTE_S = 60
 HOUR_S = 3_600
@@ -16,14 +16,15 @@ MICROS_PER_SECOND = 1_000_000
 # The last second of 2099. A larger number in a feed is usually a time in milliseconds.
 LAST_VALID_S = 4_102_444_799
 
-# The access log's time format, dd/MM/yyyy:HH:mm:ss.
-_LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# The access log's time format, dd/MM/yyyy:HH:mm:ss, for the years 1970 to 2099.
+_LOG_TIME = r"\A\d\d/\d\d/(?:19[7-9]|20\d)\d:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_epoch(text: Column) -> Column:
     """Epoch seconds written as an integer, or null unless they lie in 1970 to 2099."""
-    return _if_valid(to_integer(text))
+    epoch_s = to_integer(text)
+    return F.when(epoch_s.between(0, LAST_VALID_S), epoch_s)
 
 
 def parse_log_time(text: Column) -> Column:
@@ -31,8 +32,7 @@ def parse_log_time(text: Column) -> Column:
     iso_date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
     day = F.unix_date(iso_date.try_cast("date")).cast("bigint")
     hour, minute, second = (text.substr(start, 2).try_cast("int") for start in (12, 15, 18))
-    epoch_s = day * DAY_S + hour * HOUR_S + minute * MINUTE_S + second
-    return F.when(text.rlike(_LOG_TIME), _if_valid(epoch_s))
+    return F.when(text.rlike(_LOG_TIME), day * DAY_S + hour * HOUR_S + minute * MINUTE_S + second)
 
 
 def epoch_micros(rows: DataFrame, column: str) -> Column:
@@ -44,28 +44,22 @@ def epoch_micros(rows: DataFrame, column: str) -> Column:
 
 
 def epoch_seconds(rows: DataFrame, column: str) -> Column:
-    """A timestamp column as the epoch second that it falls in."""
-    return _whole_units(epoch_micros(rows, column), MICROS_PER_SECOND)
+    """The epoch second that a timestamp column falls in. An integer column is one already."""
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        return F.col(column).cast("bigint")
+    return floor_divide(epoch_micros(rows, column), MICROS_PER_SECOND)
 
 
 def utc_date(epoch_s: Column) -> Column:
     """The date of an epoch second."""
-    return F.date_from_unix_date(_whole_units(epoch_s, DAY_S).cast("int"))
+    return F.date_from_unix_date(floor_divide(epoch_s, DAY_S).cast("int"))
 
 
 def utc_hour(epoch_s: Column) -> Column:
     """The hour of the day, 0 to 23, of an epoch second."""
-    return F.pmod(_whole_units(epoch_s, HOUR_S), F.lit(24))
+    return F.pmod(floor_divide(epoch_s, HOUR_S), F.lit(24))
 
 
 def utc_text(epoch_s: Column) -> Column:
     """An epoch second as ``yyyy-MM-dd HH:mm:ss``."""
     return F.timestamp_add("SECOND", epoch_s, F.expr(_EPOCH)).cast("string")
-
-
-def _whole_units(value: Column, unit: int) -> Column:
-    return F.call_function("div", floor_to(value, unit), F.lit(unit))
-
-
-def _if_valid(epoch_s: Column) -> Column:
-    return F.when(epoch_s.between(0, LAST_VALID_S), epoch_s)

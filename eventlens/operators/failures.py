@@ -11,10 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.histories import Histories, running_max, running_min
-
-TIME_ORDER = ("epoch_s", "seq")
-ARRIVAL_ORDER = ("seq",)
+from eventlens.operators.histories import TIME_ORDER, Histories, running_max, running_min
 
 
 def consecutive_failures(

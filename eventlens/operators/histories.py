@@ -19,7 +19,10 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from eventlens.session import cached, task_count
+from eventlens.session import task_count
+
+TIME_ORDER = ("epoch_s", "seq")
+ARRIVAL_ORDER = ("seq",)
 
 _SEGMENT = "_segment"
 _UNSPLIT = 0
@@ -57,7 +60,7 @@ def running_sum(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Histories:
-    """The rows of each key, in order. Build it with :meth:`of` and take the result from ``rows``."""
+    """The rows of each key, in order. Build it with :meth:`of`; the result is in ``rows``."""
 
     _segmented: DataFrame
     _keys: tuple[str, ...]
@@ -73,8 +76,11 @@ class Histories:
         """
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         position = F.struct(key_hash.alias("_key_hash"), *order)
-        sample = rows.where(_is_sampled([*keys, *order])).select(position.alias("position"))
-        cuts = _choose_cuts(sample)
+        segments = min(_SEGMENTS_PER_TASK * task_count(rows.sparkSession), _MAX_SEGMENTS)
+        # Drawing by `seq` alone spares Spark from parsing the lines that are not drawn.
+        identity = ["seq"] if order[-1] == "seq" else [*keys, *order]
+        sample = _draw(rows, identity, position, segments * _SAMPLES_PER_SEGMENT)
+        cuts = _choose_cuts(sample, segments)
         if not cuts:
             return cls(rows, tuple(keys), tuple(order), False)
         cut_positions = F.from_json(
@@ -173,29 +179,26 @@ class Histories:
         return self._segmented.where(F.col(_SEGMENT) != _UNSPLIT)
 
 
-def _is_sampled(columns: Sequence[str]) -> Column:
-    """Sample by hash, because Spark pushes a filter below a shuffle but not a random sample."""
-    return F.xxhash64(F.lit("cuts"), *columns) < -(2**63) + 2**64 // _ROWS_PER_SAMPLE
+def _draw(rows: DataFrame, identity: Sequence[str], position: Column, size: int) -> DataFrame:
+    """The positions of at most ``size`` rows, drawn evenly and put in order.
+
+    Rows are drawn by hash, because Spark pushes a filter below a shuffle but not a random sample.
+    """
+    lot = F.xxhash64(F.lit("cuts"), *identity)
+    return (
+        rows.where(lot < -(2**63) + 2**64 // _ROWS_PER_SAMPLE)
+        .groupBy(F.pmod(lot, F.lit(size)))
+        .agg(F.min_by(position, lot).alias("position"))
+        .orderBy("position")
+        .limit(size)
+    )
 
 
-def _choose_cuts(sample: DataFrame) -> list[Row]:
+def _choose_cuts(sample: DataFrame, segments: int) -> list[Row]:
     """Evenly spaced positions, as JSON, within each key that exceeds one task's share of rows."""
-    segments = min(_SEGMENTS_PER_TASK * task_count(sample.sparkSession), _MAX_SEGMENTS)
-    wanted = segments * _SAMPLES_PER_SEGMENT
-    with cached(sample):
-        drawn = sample.count()
-        if drawn <= _SEGMENTS_PER_TASK * _MIN_SAMPLES_PER_SEGMENT:
-            return []
-        points = (
-            sample.sample(min(1.0, wanted / drawn), seed=0)
-            .orderBy("position")
-            .limit(2 * wanted)
-            .select(
-                F.col("position._key_hash").alias("key_hash"),
-                F.to_json("position").alias("position"),
-            )
-            .collect()
-        )
+    points = sample.select(
+        F.col("position._key_hash").alias("key_hash"), F.to_json("position").alias("position")
+    ).collect()
     stride = max(_MIN_SAMPLES_PER_SEGMENT, len(points) // segments)
     by_key = (list(group) for _, group in groupby(points, key=lambda point: point.key_hash))
     large = (group for group in by_key if len(group) > _SEGMENTS_PER_TASK * stride)

@@ -50,30 +50,36 @@ def after_triggers(
     )
 
 
-def pair_streams(
+def interval_pairs(
     events: DataFrame,
     keys: Sequence[str],
     starts: Column,
     follows: Column,
     within_s: int,
-    watermark: Watermark,
     *,
+    watermark: Watermark = Watermark(),
     salts: int = 4,
 ) -> DataFrame:
-    """Join a stream's starts with every follower at, or less than ``within_s`` after, their time.
+    """Join each start with every follower at, or less than ``within_s`` after, its time.
 
-    The join also runs on a time bucket and a salt, which spreads a busy key over many tasks and
-    spares it from comparing events that are far apart. Each follower is kept ``salts`` times.
+    ``events`` is a table or a stream. The join also runs on a time bucket and a salt, which spreads
+    a busy key over many tasks and spares it from comparing events that are far apart. Each follower
+    is copied ``salts`` times.
 
     Returns:
-        A stream of ``*keys, start, follower``. A start without followers comes once, with a null
-        follower, after the watermark has passed its deadline.
+        ``*keys, start, follower``. A start without followers comes once, with a null follower; on a
+        stream, when the watermark has passed its deadline.
     """
     time_s = F.col("epoch_s")
     bucket_s = 4 * within_s
     event = F.struct(*(name for name in events.columns if name not in keys))
 
-    left = watermark.apply(events, "epoch_s", starts).select(
+    def side(condition: Column) -> DataFrame:
+        if events.isStreaming:
+            return watermark.apply(events, time_s, condition)
+        return events.where(condition).withColumn(EVENT_TIME, F.timestamp_seconds(time_s))
+
+    left = side(starts).select(
         *keys,
         floor_to(time_s, bucket_s).alias("bucket"),
         F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
@@ -84,7 +90,7 @@ def pair_streams(
         floor_to(time_s - within_s + 1, bucket_s), floor_to(time_s, bucket_s), F.lit(bucket_s)
     )
     right = (
-        watermark.apply(events, "epoch_s", follows)
+        side(follows)
         .withColumn("bucket", F.explode(start_buckets))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .select(*keys, "bucket", "salt", event.alias("follower"), EVENT_TIME)
@@ -92,7 +98,7 @@ def pair_streams(
 
     start_time, follower_time = F.col(f"l.{EVENT_TIME}"), F.col(f"r.{EVENT_TIME}")
     # Plain equality would make Spark filter out null keys early, and the end marker with them.
-    same = [F.col(f"l.{name}").eqNullSafe(F.col(f"r.{name}")) for name in (*keys, "bucket", "salt")]
+    same = [F.col(f"l.{it}").eqNullSafe(F.col(f"r.{it}")) for it in (*keys, "bucket", "salt")]
     in_time = [
         follower_time >= start_time,
         follower_time < start_time + F.expr(f"INTERVAL {within_s} SECONDS"),

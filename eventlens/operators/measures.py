@@ -1,8 +1,8 @@
-"""Aggregates that can be computed in parts and merged."""
+"""Aggregates with their input kept apart, so that it can be limited to the rows of one window."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -11,44 +11,63 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over rows, and the aggregate that merges its results for disjoint parts."""
+    """A value of each row, and how to aggregate it.
 
-    of_rows: Column
-    of_parts: Callable[[str], Column]
+    Attributes:
+        value: What each row contributes.
+        aggregate: An aggregate function that ignores nulls.
+        merge: The aggregate that joins its results for disjoint sets of rows, if there is one.
+    """
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column], Column] | None = None
+
+    def of_parts(self, column: str) -> Measure:
+        """The measure that merges partial results of this one, held in ``column``."""
+        if self.merge is None:
+            raise ValueError(f"{column} cannot be computed in parts.")
+        return Measure(F.col(column), self.merge, self.merge)
+
+
+def aggregates(measures: Mapping[str, Measure | Column]) -> list[Column]:
+    """The named columns for ``agg``. A plain aggregate column stands for itself."""
+    return [
+        (it.aggregate(it.value) if isinstance(it, Measure) else it).alias(name)
+        for name, it in measures.items()
+    ]
 
 
 def row_count(condition: Column | None = None) -> Measure:
     """The number of rows, or of those that satisfy ``condition``."""
-    return Measure(F.count("*") if condition is None else F.count_if(condition), F.sum)
+    return Measure(F.lit(1) if condition is None else F.when(condition, 1), F.count, F.sum)
 
 
-def total(value: Column | str) -> Measure:
+def total(value: Column) -> Measure:
     """The sum of the non-null values."""
-    return Measure(F.sum(value), F.sum)
+    return Measure(value, F.sum, F.sum)
+
 
+def mean(value: Column) -> Measure:
+    """The mean of the non-null values."""
+    return Measure(value, F.avg)
 
-def minimum(value: Column | str) -> Measure:
+
+def minimum(value: Column) -> Measure:
     """The smallest non-null value."""
-    return Measure(F.min(value), F.min)
+    return Measure(value, F.min, F.min)
 
 
-def maximum(value: Column | str) -> Measure:
+def maximum(value: Column) -> Measure:
     """The greatest non-null value."""
-    return Measure(F.max(value), F.max)
+    return Measure(value, F.max, F.max)
 
 
-def minimum_or_nan(value: Column | str) -> Measure:
+def minimum_or_nan(value: Column) -> Measure:
     """The smallest double, or NaN if there is one, so that a faulty reading can't go unseen."""
-    return Measure(_min_or_nan(value), _min_or_nan)
-
-
-def distinct_sketch(value: Column | str, precision_bits: int = 14) -> Measure:
-    """A HyperLogLog sketch of the values. Read it with ``hll_sketch_estimate``.
-
-    The default has a standard error of 0.8% and takes at most 16 KB.
-    """
-    return Measure(F.hll_sketch_agg(value, precision_bits), F.hll_union_agg)
+    return Measure(value, _min_or_nan, _min_or_nan)
 
 
-def _min_or_nan(value: Column | str) -> Column:
-    return F.when(F.isnan(F.max(value)), F.max(value)).otherwise(F.min(value))
+def _min_or_nan(value: Column) -> Column:
+    # Spark sorts NaN above every number, whatever its sign.
+    return -F.max(-value)

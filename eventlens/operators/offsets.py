@@ -17,6 +17,14 @@ def as_ranges(records: DataFrame) -> DataFrame:
     return records.select(*PARTITION, offset.alias("first_offset"), offset.alias("last_offset"))
 
 
+def ranges_up_to_latest(records: DataFrame) -> DataFrame:
+    """For each partition, the one range of all offsets up to its latest."""
+    return records.groupBy(*PARTITION).agg(
+        F.least(F.min("record_offset"), F.lit(0)).alias("first_offset"),
+        F.max("record_offset").alias("last_offset"),
+    )
+
+
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """Join the ranges of a partition that overlap or touch."""
     first, last = F.col("first_offset"), F.col("last_offset")

@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.nulls import all_known
 from eventlens.operators.histories import Histories, running_min
 
 MATCHED = "matched"
@@ -28,7 +29,9 @@ class Pattern:
         strict: Whether each step must be the key's very next event. If not, events that don't fit
             are skipped.
         time: An integer column with the event time.
+        units_per_second: The resolution of ``time``.
         ties: The columns that order a key's events with equal times.
+        has_copies: Whether there may be rows that are equal in all columns. They are one event.
     """
 
     keys: Sequence[str]
@@ -36,7 +39,9 @@ class Pattern:
     within: int
     strict: bool = True
     time: str = "epoch_s"
+    units_per_second: int = 1
     ties: Sequence[str] = ("seq",)
+    has_copies: bool = False
 
     def __post_init__(self) -> None:
         if len(self.steps) < 2:
@@ -56,7 +61,7 @@ class Pattern:
 
     def relevant(self, events: DataFrame) -> DataFrame:
         """The events that can bear on a match."""
-        events = events.dropna(subset=[*self.keys, self.time])
+        events = events.where(all_known(*self.keys, self.time))
         return events if self.strict else events.where(reduce(or_, self.steps.values()))
 
 
@@ -74,7 +79,8 @@ def match_sequence(events: DataFrame, pattern: Pattern, *, with_next: bool = Fal
         * with ``with_next``, ``next_event``: the event that broke the attempt or came too late.
     """
     fields = [name for name in events.columns if name not in pattern.keys]
-    events = pattern.relevant(events).withColumn("_fits", pattern.fits)
+    events = pattern.relevant(events.distinct() if pattern.has_copies else events)
+    events = events.withColumn("_fits", pattern.fits)
     histories = Histories.of(events, pattern.keys, pattern.order)
     find_candidates = _next_events if pattern.strict else _next_fitting_events
     rows, candidates = find_candidates(histories, pattern, F.struct(*fields))
@@ -83,11 +89,11 @@ def match_sequence(events: DataFrame, pattern: Pattern, *, with_next: bool = Fal
         F.array(F.struct(*fields), *(event for event, _ in candidates)).alias("_events"),
         F.array(F.lit(True), *(fits for _, fits in candidates)).alias("_fits"),
     )
-    outcomes = judge_attempts(attempts, pattern)
+    outcomes = _decide(attempts, pattern)
     return outcomes if with_next else outcomes.drop("next_event")
 
 
-def judge_attempts(attempts: DataFrame, pattern: Pattern) -> DataFrame:
+def _decide(attempts: DataFrame, pattern: Pattern) -> DataFrame:
     """Decide attempts, given each step's candidate in ``_events`` and its verdict in ``_fits``."""
     events, fits, reached = F.col("_events"), F.col("_fits"), F.col("steps_matched")
     steps = len(pattern.steps)

@@ -7,15 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import DAY_S
-
-EVENT_TIME = "event_time"
-
-# Exactly 10,000 calendar years before 1970, so progress reports show 2024 as 12024.
-DISTANT_PAST_S = -3_652_425 * DAY_S
+EVENT_TIME = "_event_time"
 
 # Close to the largest timestamp that Spark can hold.
-_END_OF_TIME_S = 9 * 10**12
+END_OF_TIME_S = 9 * 10**12
 
 
 @dataclass(frozen=True)
@@ -26,21 +21,21 @@ class Watermark:
         delay_s: How far the watermark trails the greatest event time.
         end_marker: A stream that yields a row once the input has ended. Spark never closes the last
             windows by itself; this row moves the watermark past all of them.
-        origin_s: Where the watermark starts. Spark takes anything up to then as late, so a feed
-            that may hold times before 1970 needs ``DISTANT_PAST_S``.
     """
 
     delay_s: int = 0
     end_marker: DataFrame | None = None
-    origin_s: int = 0
 
-    def apply(self, events: DataFrame, time: str, where: Column | None = None) -> DataFrame:
-        """Add the watermarked timestamp ``event_time`` and keep the rows that satisfy ``where``.
+    def apply(self, events: DataFrame, time_s: Column, where: Column | None = None) -> DataFrame:
+        """Add the watermarked timestamp ``_event_time`` and keep the rows that satisfy ``where``.
 
         The rows that are filtered out still move time forward.
         """
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_S))
-        stamped = events.withColumn(EVENT_TIME, F.timestamp_seconds(F.col(time) - self.origin_s))
+        end_of_time = F.timestamp_seconds(F.lit(END_OF_TIME_S))
+        # Spark takes a row at the watermark for late. Stamping rows one millisecond into their
+        # second, and waiting that much longer, keeps the second at the watermark open.
+        stamped = events.withColumn(EVENT_TIME, F.timestamp_millis(time_s * 1000 + 1))
+        delay = f"{self.delay_s} seconds 1 millisecond"
         if self.end_marker is not None:
             marker = self.end_marker.select(end_of_time.alias(EVENT_TIME))
             stamped = stamped.unionByName(marker, allowMissingColumns=True)
@@ -48,4 +43,4 @@ class Watermark:
         if where is not None:
             # Spark would split an AND and push `where` below the watermark. It can't split this.
             keep = F.least(keep, where.eqNullSafe(True))
-        return stamped.withWatermark(EVENT_TIME, f"{self.delay_s} seconds").where(keep)
+        return stamped.withWatermark(EVENT_TIME, delay).where(keep)

@@ -2,6 +2,10 @@
 
 Windows are half-open, ``[end - size, end)``, aligned to the epoch and named by their end,
 ``window_end_s``. A window without rows gives no row.
+
+A stream is grouped with Spark's ``window`` function, which copies each row into all of its windows.
+A table is grouped by blocks of twelve windows instead, with one aggregate column per window. That
+takes the same single shuffle, and moves about a sixth of the rows.
 """
 
 from __future__ import annotations
@@ -13,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import floor_to
-from eventlens.operators.measures import Measure
+from eventlens.functions.times import epoch_seconds
+from eventlens.operators.measures import Measure, aggregates, row_count
 from eventlens.operators.watermarks import EVENT_TIME, Watermark
-from eventlens.session import task_count
 
 WINDOW_END = "window_end_s"
 
@@ -23,8 +27,10 @@ WINDOW_END = "window_end_s"
 FIRST_END = "first_end_s"
 LAST_END = "last_end_s"
 
-# One task merges at most this many window lengths of a key's partial results.
-_WINDOW_LENGTHS_PER_BLOCK = 32
+# A block is named by the end of its first window, and has a bit for each window that holds rows.
+_BLOCK = "_block"
+_FILLED = "_filled"
+_PLACES = range(12)
 
 
 @dataclass(frozen=True)
@@ -38,11 +44,6 @@ class Sliding:
         if self.slide_s <= 0 or self.size_s <= 0 or self.size_s % self.slide_s:
             raise ValueError(f"The size must be a positive multiple of the slide, got {self}.")
 
-    @classmethod
-    def tumbling(cls, size_s: int) -> Sliding:
-        """Windows that do not overlap."""
-        return cls(size_s, size_s)
-
     def first_end(self, time_s: Column) -> Column:
         """The end of the earliest window that holds a time, which is the first end after it."""
         return floor_to(time_s, self.slide_s) + self.slide_s
@@ -53,7 +54,7 @@ class Sliding:
 
     def with_span(self, events: DataFrame, time: str = "epoch_s") -> DataFrame:
         """Add the span of the windows that hold each event."""
-        time_s = F.col(time)
+        time_s = epoch_seconds(events, time)
         return events.withColumns(
             {FIRST_END: self.first_end(time_s), LAST_END: self.last_end(time_s)}
         )
@@ -61,7 +62,7 @@ class Sliding:
 
 LAST_HOUR = Sliding(size_s=3600, slide_s=300)
 LAST_MINUTE = Sliding(size_s=60, slide_s=5)
-HOURS = Sliding.tumbling(3600)
+HOURS = Sliding(size_s=3600, slide_s=3600)
 
 
 def sliding_aggregate(
@@ -77,62 +78,17 @@ def sliding_aggregate(
     """Aggregate a table or a stream per key and window, as ``*keys, window_end_s, *measures``.
 
     Args:
-        measures: Any aggregate columns. If all are :class:`Measure`, a table is aggregated per
-            slide first, so only those results and not the events are copied into every window.
-        time: A column of epoch seconds. Events without a time are skipped.
+        measures: Any aggregate columns. A table is faster if all of them are :class:`Measure`.
+        time: A timestamp column, or one of epoch seconds. Events without a time are skipped.
         where: Selects the events that count. On a stream, the others still move time forward.
-        watermark: Closes a stream's windows. Without one they stay open, for update mode.
+        watermark: Closes a stream's windows. Without one they stay open, for update mode, unless
+            it has been applied to ``events`` already.
     """
-    events = events.where(F.col(time).isNotNull())
-    if events.isStreaming and watermark is not None:
-        events = watermark.apply(events, time, where)
-        return _aggregate_directly(events, keys, window, measures, watermark.origin_s)
-    if where is not None:
-        events = events.where(where)
-    if events.isStreaming or not all(isinstance(it, Measure) for it in measures.values()):
-        events = events.withColumn(EVENT_TIME, F.timestamp_seconds(time))
-        return _aggregate_directly(events, keys, window, measures, origin_s=0)
-    parts = aggregate_spans(window.with_span(events, time), keys, measures)
-    return merge_into_windows(parts, keys, window, measures)
-
-
-def aggregate_spans(
-    events: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """Reduce events that carry a span to one partial result per key and span."""
-    return events.groupBy(*keys, FIRST_END, LAST_END).agg(
-        *(measure.of_rows.alias(name) for name, measure in measures.items())
-    )
-
-
-def merge_into_windows(
-    parts: DataFrame, keys: Sequence[str], window: Sliding, measures: Mapping[str, Measure]
-) -> DataFrame:
-    """Count each partial result in every window of its span.
-
-    The parts are shuffled before they are copied, which moves each about once instead of once per
-    window. They travel by key and block of time, so a busy key is spread over many tasks.
-    """
-    merged = [measure.of_parts(name).alias(name) for name, measure in measures.items()]
-    if window.size_s == window.slide_s:
-        per_span = parts.groupBy(*keys, FIRST_END, LAST_END).agg(*merged)
-        return per_span.select(*keys, F.col(FIRST_END).alias(WINDOW_END), *measures)
-    block_s = _WINDOW_LENGTHS_PER_BLOCK * window.size_s
-    first, last, block = F.col(FIRST_END), F.col(LAST_END), F.col("_block")
-    blocks = F.sequence(floor_to(first, block_s), floor_to(last, block_s), F.lit(block_s))
-    ends = F.sequence(
-        F.greatest(first, block),
-        F.least(last, block + (block_s - window.slide_s)),
-        F.lit(window.slide_s),
-    )
-    return (
-        parts.withColumn("_block", F.explode(blocks))
-        .repartition(task_count(parts.sparkSession), *keys, "_block")
-        .withColumn(WINDOW_END, F.explode(ends))
-        .groupBy(*keys, "_block", WINDOW_END)
-        .agg(*merged)
-        .drop("_block")
-    )
+    events = _timed(events, time, where, watermark)
+    if not events.isStreaming and all(isinstance(it, Measure) for it in measures.values()):
+        return aggregate_spans(window.with_span(events, time), keys, window, measures)
+    windows = events.groupBy(_spark_window(window), *keys).agg(*aggregates(measures))
+    return windows.select(*keys, F.unix_seconds("window.end").alias(WINDOW_END), *measures)
 
 
 def sliding_distinct_count(
@@ -140,29 +96,46 @@ def sliding_distinct_count(
     keys: Sequence[str],
     window: Sliding,
     member: str,
-    name: str,
     *,
     time: str = "epoch_s",
+    where: Column | None = None,
+    watermark: Watermark | None = None,
 ) -> DataFrame:
-    """The exact number of different ``member`` values per key and window of a table.
+    """Count exactly the different values of ``member`` per key and window of a table or a stream.
 
-    A member counts only in the windows that its previous appearance does not reach, which turns the
-    distinct count into a plain sum. No window ever holds a set of members.
+    Rows are first grouped by member and those groups are counted, so no window ever holds a set of
+    members. The other arguments are those of :func:`sliding_aggregate`.
+
+    Returns:
+        ``*keys, window_end_s, members, events``
     """
-    first = F.col(FIRST_END)
-    # A member appears at most once per slide here, however many events it has.
-    appearances = window.with_span(events.dropna(subset=[member, time]), time)
-    appearances = appearances.select(*keys, member, FIRST_END, LAST_END).distinct()
-    reached = F.lag(LAST_END).over(Window.partitionBy(*keys, member).orderBy(first))
-    fresh = appearances.withColumn(FIRST_END, F.greatest(first, reached + window.slide_s))
-    measures = {name: Measure(F.count("*"), F.sum)}
-    return merge_into_windows(aggregate_spans(fresh, keys, measures), keys, window, measures)
+    events = _timed(events, time, where, watermark)
+    if events.isStreaming:
+        per_member = events.groupBy(_spark_window(window), *keys, member).count()
+        windows = per_member.groupBy("window", *keys).agg(
+            F.count("*").alias("members"), F.sum("count").alias("events")
+        )
+        window_end = F.unix_seconds("window.end").alias(WINDOW_END)
+        return windows.select(*keys, window_end, "members", "events")
+    spans = window.with_span(events, time)
+    per_member = _aggregate_blocks(spans, [*keys, member], window, {"events": row_count()})
+    counts = [F.col(_cell("events", place)) for place in _PLACES]
+    blocks = per_member.groupBy(*keys, _BLOCK).agg(
+        F.bit_or(_FILLED).alias(_FILLED),
+        *(F.count_if(counts[place] > 0).alias(_cell("members", place)) for place in _PLACES),
+        *(F.sum(counts[place]).alias(_cell("events", place)) for place in _PLACES),
+    )
+    return _windows_of_blocks(blocks, keys, window, ["members", "events"])
 
 
-def count_in_last_slide() -> Measure:
-    """The number of a window's events that the window before it did not hold. For tables only."""
-    is_newest = F.col(FIRST_END) == F.col(WINDOW_END)
-    return Measure(F.count("*"), lambda name: F.sum(F.when(is_newest, F.col(name)).otherwise(0)))
+def aggregate_spans(
+    rows: DataFrame, keys: Sequence[str], window: Sliding, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Aggregate a table per key and window, counting each row in the windows of its span."""
+    if window.size_s == window.slide_s:
+        return rows.groupBy(*keys, F.col(FIRST_END).alias(WINDOW_END)).agg(*aggregates(measures))
+    blocks = _aggregate_blocks(rows, keys, window, measures)
+    return _windows_of_blocks(blocks, keys, window, list(measures))
 
 
 def aggregate_streaks(
@@ -181,18 +154,89 @@ def aggregate_streaks(
     )
 
 
-def _aggregate_directly(
-    events: DataFrame,
-    keys: Sequence[str],
-    window: Sliding,
-    measures: Mapping[str, Measure | Column],
-    origin_s: int,
+def busy_episodes(
+    events: DataFrame, keys: Sequence[str], window: Sliding, min_events: int
+) -> DataFrame:
+    """The unbroken runs of windows in which a key of a table has ``min_events`` or more.
+
+    Returns:
+        ``*keys, first_end_s, last_end_s, peak_events, events``: the greatest count in one window,
+        and the number of events in any of them.
+    """
+    # A run holds the events of its first window, and those that each later window adds to them.
+    # The latter are counted by giving every event a second span, of its first window alone.
+    is_new = F.col("_is_new")
+    spans = window.with_span(events).withColumn("_is_new", F.explode(F.lit([False, True])))
+    spans = spans.withColumn(LAST_END, F.when(is_new, F.col(FIRST_END)).otherwise(F.col(LAST_END)))
+    measures = {"held": row_count(~is_new), "new": row_count(is_new)}
+    busy = aggregate_spans(spans, keys, window, measures).where(F.col("held") >= min_events)
+    events_before = F.min_by(F.col("held") - F.col("new"), WINDOW_END)
+    totals = [F.max("held").alias("peak_events"), (events_before + F.sum("new")).alias("events")]
+    return aggregate_streaks(busy, keys, window, *totals)
+
+
+def _timed(
+    events: DataFrame, time: str, where: Column | None, watermark: Watermark | None
 ) -> DataFrame:
-    lengths = (window.size_s, window.slide_s, -origin_s % window.slide_s)
-    windows = F.window(EVENT_TIME, *(f"{length} seconds" for length in lengths))
-    aggregates = (
-        (measure.of_rows if isinstance(measure, Measure) else measure).alias(name)
+    """The events that count, with their time as the timestamp ``_event_time``."""
+    time_s = epoch_seconds(events, time)
+    events = events.where(F.col(time).isNotNull())
+    if events.isStreaming and watermark is not None:
+        return watermark.apply(events, time_s, where)
+    if not (events.isStreaming and EVENT_TIME in events.columns):
+        events = events.withColumn(EVENT_TIME, F.timestamp_seconds(time_s))
+    return events if where is None else events.where(where)
+
+
+def _spark_window(window: Sliding) -> Column:
+    return F.window(EVENT_TIME, f"{window.size_s} seconds", f"{window.slide_s} seconds")
+
+
+def _cell(name: str, place: int) -> str:
+    return f"_{name}_{place}"
+
+
+def _aggregate_blocks(
+    rows: DataFrame, keys: Sequence[str], window: Sliding, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per key and block, with a cell for each measure and window."""
+    block_s = len(_PLACES) * window.slide_s
+    first, last, block = F.col(FIRST_END), F.col(LAST_END), F.col(_BLOCK)
+    blocks = F.sequence(floor_to(first, block_s), floor_to(last, block_s), F.lit(block_s))
+    first_place = F.greatest(((first - block) / window.slide_s).cast("int"), F.lit(_PLACES[0]))
+    last_place = F.least(((last - block) / window.slide_s).cast("int"), F.lit(_PLACES[-1]))
+    filled = _power_of_two(last_place + 1) - _power_of_two(first_place)
+    counts_at = [F.getbit(_FILLED, F.lit(place)) == 1 for place in _PLACES]
+    cells = (
+        measure.aggregate(F.when(counts_at[place], measure.value)).alias(_cell(name, place))
         for name, measure in measures.items()
+        for place in _PLACES
     )
-    window_end = (F.unix_seconds("window.end") + origin_s).alias(WINDOW_END)
-    return events.groupBy(windows, *keys).agg(*aggregates).select(*keys, window_end, *measures)
+    return (
+        rows.withColumn(_BLOCK, F.explode(blocks))
+        .withColumn(_FILLED, filled)
+        .groupBy(*keys, _BLOCK)
+        .agg(F.bit_or(_FILLED).alias(_FILLED), *cells)
+    )
+
+
+def _windows_of_blocks(
+    blocks: DataFrame, keys: Sequence[str], window: Sliding, names: Sequence[str]
+) -> DataFrame:
+    """Turn each block into one row per window that holds rows."""
+    place = F.col("_place")
+    cells = {name: F.array(*(_cell(name, at) for at in _PLACES)) for name in names}
+    return (
+        blocks.withColumns(cells)
+        .withColumn("_place", F.explode(F.sequence(F.lit(_PLACES[0]), F.lit(_PLACES[-1]))))
+        .where(F.getbit(_FILLED, place) == 1)
+        .select(
+            *keys,
+            (F.col(_BLOCK) + place.cast("bigint") * window.slide_s).alias(WINDOW_END),
+            *(F.get(name, place).alias(name) for name in names),
+        )
+    )
+
+
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), exponent)

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.files import OwnFolder
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks to spread a shuffle over: as configured, or else one per core."""
-    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
-    if configured:
-        return int(configured)
+    for setting in (_INITIAL_PARTITIONS, SHUFFLE_PARTITIONS):
+        if configured := spark.conf.get(setting, None):
+            return int(configured)
     cores = spark.sparkContext.defaultParallelism
     # A cluster may still be waiting for its executors, so Spark's default is the floor there.
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    return OwnFolder(spark, _checkpoint_root(spark), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Parquet outputs that take each batch exactly once."""
 
-from eventlens.sinks.tables import BatchTable, UpsertTable
+from eventlens.sinks.tables import BatchTable, SnapshotTable, UpsertTable
 
-__all__ = ["BatchTable", "UpsertTable"]
+__all__ = ["BatchTable", "SnapshotTable", "UpsertTable"]

@@ -1,13 +1,13 @@
 """Parquet tables that are written in numbered batches.
 
-``foreachBatch`` hands over a batch again after a failure. Giving each batch a folder of its own,
-which counts only once Spark has marked it complete, makes that harmless.
+``foreachBatch`` hands over a batch again after a failure, and people run jobs twice. Each attempt
+at a batch therefore gets a new folder, which counts once Spark has marked it complete. Stored files
+are never changed or removed, so a stop at any moment loses nothing.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,51 +18,88 @@ from eventlens.files import Files
 
 BATCH = "batch"
 
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class BatchTable:
-    """An append-only table at ``path/batch=N``. Any Parquet reader can read it."""
+    """An append-only table, laid out as ``path/batch=N/attempt=K/<partitions>``."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.path = path
+        self.partition_by = list(partition_by)
         self._spark = spark
         self._files = Files(spark)
-        self._partition_by = list(partition_by)
-
-    def batch_ids(self) -> list[int]:
-        """The batches that were written completely, in order."""
-        markers = self._files.matching(f"{self.path}/{BATCH}=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Write a batch, unless the table already has it. Tell whether it was written."""
-        folder = f"{self.path}/{BATCH}={batch_id}"
-        if self._files.exists(f"{folder}/_SUCCESS"):
+        if self.folder(batch_id):
             return False
         self._files.write_once(f"{self.path}/_schema.json", rows.schema.json())
-        rows.write.parquet(folder, mode="overwrite", partitionBy=self._partition_by)
+        attempts = f"{self.path}/{BATCH}={batch_id}"
+        writer = rows.write.option(_MARK_COMPLETE, True).partitionBy(*self.partition_by)
+        writer.parquet(f"{attempts}/attempt={len(self._files.names_in(attempts))}")
         return True
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.read_batches(self.batch_ids()).drop(BATCH)
+        return self.read_folders(self.folders()).drop(BATCH)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one complete batch."""
+        return self.read_folders(self.folders(batch_id - 1, batch_id + 1)).drop(BATCH)
+
+    def folder(self, batch_id: int) -> str | None:
+        """Where a batch's rows are, or None if it has not been written completely."""
+        attempts = f"{self.path}/{BATCH}={batch_id}"
+        folders = (f"{attempts}/{name}" for name in self._files.names_in(attempts))
+        return next((it for it in folders if self._files.exists(f"{it}/_SUCCESS")), None)
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+    def folders(self, after: int = -1, before: int | None = None) -> dict[int, str]:
+        """The complete batches between two numbers, in order, with their folders."""
+        folders = {it: self.folder(it) for it in self._begun(before) if it > after}
+        return {batch_id: folder for batch_id, folder in folders.items() if folder}
+
+    def newest(self, before: int | None = None) -> int:
+        """The last complete batch before a number, -1 if there is none."""
+        return next((it for it in reversed(self._begun(before)) if self.folder(it)), -1)
+
+    def read_folders(self, folders: Mapping[int, str]) -> DataFrame:
         """The rows of some batches, with their number as ``batch``."""
-        if not batch_ids:
-            raise FileNotFoundError(f"No batch has been written to {self.path}.")
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         stored = json.loads(self._files.read_text(f"{self.path}/_schema.json"))
         schema = StructType.fromJson(stored).add(BATCH, LongType())
-        folders = [f"{self.path}/{BATCH}={batch_id}" for batch_id in batch_ids]
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.fieldNames())
+        return reader.parquet(*folders.values()).select(*schema.fieldNames())
+
+    def _begun(self, before: int | None) -> list[int]:
+        names = (name.partition("=") for name in self._files.names_in(self.path))
+        batch_ids = (int(number) for label, _, number in names if label == BATCH)
+        return sorted(it for it in batch_ids if before is None or it < before)
+
+
+class SnapshotTable:
+    """A table that is replaced as a whole. Readers get the old rows until the new are complete."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        self._versions = BatchTable(spark, path, partition_by)
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Make ``rows`` the table's content, unless they are a batch that it has already had."""
+        if batch_id is None:
+            batch_id = self._versions.newest() + 1
+        return self._versions.append(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._versions.read_batch(self._versions.newest())
 
 
 class UpsertTable:
-    """A table with one current row per key. Keys must not be null.
+    """A table with one current row per key. Keys must not be null, and must decide the partition.
 
-    A batch writes only the rows that it changes, and reading picks each key's newest row. Stored
-    files are never touched, so a stop at any moment loses nothing. Every ``snapshot_every`` batches
-    the current rows are written out in full, which keeps reads short.
+    A batch writes only the rows that it changes, and reading picks each key's newest row. Every
+    ``snapshot_every`` batches the current rows are written out in full, which keeps reads short.
     """
 
     def __init__(
@@ -81,19 +118,22 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Insert or replace ``rows``, one per key, unless this batch was already applied."""
+        if not self.changes.folder(batch_id) and self.changes.newest() > batch_id:
+            raise ValueError(f"Batch {batch_id} comes too late: a later one has been applied.")
         written = self.changes.append(rows, batch_id)
         if batch_id and batch_id % self._snapshot_every == 0:
-            self._snapshots.append(self._read(self._batches_before(batch_id + 1)), batch_id)
+            self._snapshots.append(self._read(before=batch_id + 1), batch_id)
         return written
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self.changes.batch_ids())
+        return self._read()
 
     def stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What the table held before a batch for the keys of ``rows``, which have its columns."""
-        earlier = self._batches_before(batch_id)
-        return self._read(earlier, wanted=rows) if earlier else rows.limit(0)
+        if self.changes.newest(before=batch_id) < 0:
+            return rows.limit(0)
+        return self._read(before=batch_id, wanted=rows)
 
     def combined(
         self, rows: DataFrame, batch_id: int, combine: Mapping[str, Callable[[str], Column]]
@@ -104,23 +144,27 @@ class UpsertTable:
             *(aggregate(name).alias(name) for name, aggregate in combine.items())
         )
 
-    def _batches_before(self, batch_id: int) -> list[int]:
-        return [earlier for earlier in self.changes.batch_ids() if earlier < batch_id]
-
-    def _read(self, batch_ids: list[int], wanted: DataFrame | None = None) -> DataFrame:
-        snapshot = max(set(self._snapshots.batch_ids()) & set(batch_ids), default=None)
-        if snapshot is None:
-            versions = self.changes.read_batches(batch_ids)
+    def _read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        snapshot_id = self._snapshots.newest(before)
+        snapshot = self._snapshots.folders(snapshot_id - 1, snapshot_id + 1)
+        changes = self.changes.folders(snapshot_id, before)
+        if not snapshot:
+            versions = self.changes.read_folders(changes)
         else:
-            batch_ids = batch_ids[batch_ids.index(snapshot) :]
-            versions = self._snapshots.read_batches([snapshot])
-            if len(batch_ids) > 1:
-                versions = versions.unionByName(self.changes.read_batches(batch_ids[1:]))
+            versions = self._snapshots.read_folders(snapshot)
+            if changes:
+                versions = versions.unionByName(self.changes.read_folders(changes))
         columns = [name for name in versions.columns if name != BATCH]
         if wanted is not None:
-            versions = versions.join(wanted.select(*self.keys), self.keys, "left_semi")
-        if len(batch_ids) == 1:
+            versions = self._limited_to(versions, wanted)
+        if len(snapshot) + len(changes) == 1:
             return versions.select(*columns)
-        values = F.struct(*(name for name in columns if name not in self.keys))
-        newest = versions.groupBy(*self.keys).agg(F.max_by(values, BATCH).alias("_newest"))
-        return newest.select(*self.keys, "_newest.*").select(*columns)
+        newest = (F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*newest).select(*columns)
+
+    def _limited_to(self, versions: DataFrame, wanted: DataFrame) -> DataFrame:
+        for name in self.changes.partition_by:
+            # Naming the partitions, of which there is one per folder, lets Spark skip the others.
+            touched = wanted.agg(F.collect_set(name)).first()[0]
+            versions = versions.where(F.col(name).isin(touched))
+        return versions.join(wanted.select(*self.keys), self.keys, "left_semi")

@@ -1,26 +1,24 @@
-"""A folder of stored feeds."""
+"""A folder of stored feeds, which holds each as ``<name>.parquet``: a file or a folder of files."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.sources import schemas
+from eventlens.sources.formats import LineFormat
 from eventlens.sources.readers import FileSource
 
 
-@dataclass(frozen=True)
-class Catalog:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+def stored_source(data_dir: str, name: str) -> FileSource:
+    """A stored feed as the source of a streaming job."""
+    return FileSource(f"{data_dir.rstrip('/')}/{name}.parquet")
+
 
-    spark: SparkSession
-    folder: str
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of a stored feed, under its declared schema if it has one."""
+    return stored_source(data_dir, name).table(spark, schemas.BY_TABLE.get(name))
 
-    def source(self, name: str) -> FileSource:
-        """The table as a source for a streaming job."""
-        return FileSource(f"{self.folder.rstrip('/')}/{name}.parquet")
 
-    def table(self, name: str) -> DataFrame:
-        """The table's rows, under its declared schema if it has one."""
-        return self.source(name).table(self.spark, schemas.BY_TABLE.get(name))
+def read_events(spark: SparkSession, data_dir: str, line_format: LineFormat) -> DataFrame:
+    """The well-formed lines of a stored raw feed, with their typed fields."""
+    return line_format.parse(read_table(spark, data_dir, line_format.feed), strict=False)

@@ -37,12 +37,22 @@ class LineFormat:
     """A separated line without quoting or header, timed by a field named ``epoch_s``.
 
     The methods take a table or a stream with a ``line`` column and keep all of its columns.
+
+    Attributes:
+        feed: The name of the feed that has these lines.
+        delay_s: How far out of time order its lines are expected to arrive.
     """
 
     feed: str
+    delay_s: int
     separator: str
     fields: tuple[Field, ...]
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the typed fields."""
+        return [field.name for field in self.fields]
+
     def check(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and ``reason``, which is null for a well-formed line."""
         needed = 1 + max(field.position for field in self.fields)
@@ -51,7 +61,7 @@ class LineFormat:
             (F.size(parts) >= needed).alias("_complete"),
             *(field.read(parts) for field in self.fields),
         )
-        reason = F.when(~F.col("_complete").eqNullSafe(True), TOO_FEW_FIELDS)
+        reason = F.when(~F.col("_complete"), TOO_FEW_FIELDS)
         reason = reason.when(F.col("epoch_s").isNull(), BAD_TIME)
         for field in self.fields:
             reason = reason.when(F.col(field.name).isNull(), BAD_NUMBER)
@@ -63,7 +73,7 @@ class LineFormat:
             .drop("_complete")
         )
 
-    def well_formed(self, checked: DataFrame, *, strict: bool = False) -> DataFrame:
+    def well_formed(self, checked: DataFrame, *, strict: bool) -> DataFrame:
         """The good rows of :meth:`check`. With ``strict``, a malformed line fails the job."""
         good = F.col("reason").isNull()
         if strict:
@@ -72,18 +82,19 @@ class LineFormat:
         return checked.where(good).drop("reason")
 
     def malformed(self, checked: DataFrame) -> DataFrame:
-        """The bad rows of :meth:`check`, unchanged, as ``feed, seq, line, reason``."""
-        bad = checked.where(F.col("reason").isNotNull())
-        return bad.select(F.lit(self.feed).alias("feed"), "seq", "line", "reason")
+        """The bad rows of :meth:`check`, as ``feed``, the unchanged input and ``reason``."""
+        bad = checked.where(F.col("reason").isNotNull()).drop(*self.names)
+        return bad.select(F.lit(self.feed).alias("feed"), "*")
 
-    def parse(self, lines: DataFrame, *, strict: bool = False) -> DataFrame:
-        """Type the lines. Malformed ones are skipped or, with ``strict``, fail the job."""
+    def parse(self, lines: DataFrame, *, strict: bool = True) -> DataFrame:
+        """Type the lines. A malformed one fails the job or, without ``strict``, is skipped."""
         return self.well_formed(self.check(lines), strict=strict)
 
 
 # user_id,item_id,category_id,behavior,epoch_s
 BEHAVIOR = LineFormat(
     feed="behavior_lines",
+    delay_s=0,
     separator=",",
     fields=(
         Field("user_id", 0, to_integer),
@@ -97,6 +108,7 @@ BEHAVIOR = LineFormat(
 # ip - user_name dd/MM/yyyy:HH:mm:ss zone http_method url. The time is UTC whatever the zone says.
 ACCESS_LOG = LineFormat(
     feed="access_log_lines",
+    delay_s=60,
     separator=" ",
     fields=(
         Field("ip", 0),
@@ -110,6 +122,7 @@ ACCESS_LOG = LineFormat(
 # sensor_id, epoch_s, temperature
 SENSOR = LineFormat(
     feed="sensor_lines",
+    delay_s=1,
     separator=",",
     fields=(
         Field("sensor_id", 0, trimmed),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -16,9 +16,15 @@ from eventlens.functions.text import decode_utf8
 
 
 class Source(Protocol):
-    """Anything that a streaming job can read."""
+    """Anything that a streaming job can read.
+
+    Attributes:
+        replayable: Whether input waits while the job is down, and can be read again.
+        numbered: Whether rows come with a ``seq``, which the jobs that depend on order need.
+    """
 
     replayable: bool
+    numbered: bool
 
     def stream(self, spark: SparkSession, schema: str, batch_size: int | None = None) -> DataFrame:
         """Open the source with ``schema``, taking ``batch_size`` files or records per batch."""
@@ -33,6 +39,11 @@ class FileSource:
     options: Mapping[str, str] = field(default_factory=dict)
     replayable: ClassVar[bool] = True
 
+    @property
+    def numbered(self) -> bool:
+        """Plain text has no room for a ``seq``."""
+        return self.file_format != "text"
+
     def table(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Read all that is there now. Without ``schema``, the files' own is used."""
         return self._load(spark.read, self.path, schema)
@@ -63,6 +74,7 @@ class SocketSource:
     host: str
     port: int
     replayable: ClassVar[bool] = False
+    numbered: ClassVar[bool] = False
 
     def stream(self, spark: SparkSession, schema: str, batch_size: int | None = None) -> DataFrame:
         """Read ``line`` and ``received_at``. A socket cannot be paced."""
@@ -84,6 +96,7 @@ class KafkaSource:
     group: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     replayable: ClassVar[bool] = True
+    numbered: ClassVar[bool] = False
 
     def reader_options(self, batch_size: int | None = None) -> dict[str, str]:
         """The settings that the connector is opened with."""
@@ -117,6 +130,11 @@ def as_topic_records(fetched: DataFrame) -> DataFrame:
     )
 
 
+def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of literal rows. They leave out the schema's first column, ``seq``: their place."""
+    return spark.createDataFrame([(seq, *row) for seq, row in enumerate(rows, 1)], schema)
+
+
 def source_at(location: str, file_format: str = "parquet") -> Source:
     """The source at ``socket://host:port``, ``kafka://brokers/topic?group=name`` or a path."""
     parts = urlsplit(location)

@@ -6,7 +6,7 @@ have gaps. ``epoch_s`` is the event time in whole seconds since 1970, UTC.
 
 LINES = "line STRING"
 NUMBERED_LINES = "seq BIGINT, line STRING"
-RECEIVED_LINES = "seq BIGINT, received_at TIMESTAMP, line STRING"
+RECEIVED_LINES = "received_at TIMESTAMP, line STRING"
 
 USER_BEHAVIOR = (
     "seq BIGINT, user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, epoch_s BIGINT"
@@ -23,7 +23,7 @@ BY_TABLE = {
     "user_behavior": USER_BEHAVIOR,
     "behavior_lines": NUMBERED_LINES,
     "access_log_lines": NUMBERED_LINES,
-    "sensor_lines": RECEIVED_LINES,
+    "sensor_lines": NUMBERED_LINES,
     "text_lines": NUMBERED_LINES,
     "login_events": LOGIN_EVENTS,
     "account_reviews": ACCOUNT_REVIEWS,

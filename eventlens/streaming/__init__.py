@@ -1,5 +1,19 @@
 """Running operators as restartable Structured Streaming jobs."""
 
-from eventlens.streaming.runs import StreamRun, Until
+from eventlens.streaming.carry import Feed, MicroBatch, follow
+from eventlens.streaming.lateness import start_dropping_late
+from eventlens.streaming.patterns import find_sequences, start_matching, waiting_attempts
+from eventlens.streaming.runs import StreamRun, Until, replay
 
-__all__ = ["StreamRun", "Until"]
+__all__ = [
+    "Feed",
+    "MicroBatch",
+    "StreamRun",
+    "Until",
+    "find_sequences",
+    "follow",
+    "replay",
+    "start_dropping_late",
+    "start_matching",
+    "waiting_attempts",
+]

@@ -1,6 +1,6 @@
 """Streaming for rules that need every event of a key, in order.
 
-A stateful operator would hand all of a key's new events to a single task. Instead, each micro-batch
+A stateful operator would hand all of a key's new events to a single task. Instead, ``foreachBatch``
 runs the ordinary table operator, which splits busy keys, over the new rows and the recent rows that
 the previous micro-batch carried over. What is carried is written next to the checkpoint under the
 batch's number, so a batch that is run again starts from exactly the same rows.
@@ -13,24 +13,18 @@ from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.files import Files
-from eventlens.operators.measures import Measure
+from eventlens.files import Files, OwnFolder
+from eventlens.operators.measures import Measure, aggregates
 from eventlens.operators.sequences import Pattern, match_sequence
-from eventlens.operators.windows import (
-    FIRST_END,
-    LAST_END,
-    Sliding,
-    aggregate_spans,
-    merge_into_windows,
-)
+from eventlens.operators.windows import FIRST_END, LAST_END, Sliding, aggregate_spans
 from eventlens.session import cached
-from eventlens.streaming.runs import StreamRun
+from eventlens.streaming.runs import StreamRun, Transform
 
 _BEGINNING = -(2**62)
 _END = 2**62
@@ -60,54 +54,23 @@ class Progress:
     Attributes:
         latest: The greatest event time of each feed.
         watermark: Events before this time are taken to be complete. It follows the slowest feed.
-        carried: The names of the tables that were carried over.
+        carried: The paths of the tables that were carried over, by name.
     """
 
     latest: dict[str, int] = field(default_factory=dict)
     watermark: int = _BEGINNING
-    carried: list[str] = field(default_factory=list)
+    carried: dict[str, str] = field(default_factory=dict)
 
-
-class CarryFolder:
-    """What each micro-batch left for the next one, at ``<checkpoint>/carry/<batch>``."""
-
-    def __init__(self, run: StreamRun):
-        self._spark = run.spark
-        self._root = f"{run.checkpoint}/carry"
-        self._files = Files(run.spark)
-        self._made_in_this_run: deque[int] = deque()
-
-    def last_batch(self) -> int:
-        """The newest batch that was carried over completely, -1 if there is none."""
-        paths = self._files.matching(f"{self._root}/*/progress.json")
-        return max((int(path.split("/")[-2]) for path in paths), default=-1)
-
-    def progress(self, batch_id: int) -> Progress:
-        """Where the job stood after a batch."""
-        if batch_id < 0:
-            return Progress()
-        text = self._files.read_text(f"{self._root}/{batch_id}/progress.json")
-        return Progress(**json.loads(text))
-
-    def read(self, batch_id: int, name: str) -> DataFrame:
-        """A table that a batch carried over."""
-        return self._spark.read.parquet(f"{self._root}/{batch_id}/{name}")
-
-    def begin(self, batch_id: int) -> None:
-        """Make way for a batch, and drop the folders of this run that no restart can need."""
-        while self._made_in_this_run and self._made_in_this_run[0] < batch_id - 1:
-            self._files.remove(f"{self._root}/{self._made_in_this_run.popleft()}")
-        if not self._files.exists(f"{self._root}/{batch_id}"):
-            self._made_in_this_run.append(batch_id)
-
-    def write(self, batch_id: int, name: str, rows: DataFrame) -> None:
-        """Store a table for the next batch."""
-        rows.write.parquet(f"{self._root}/{batch_id}/{name}", mode="overwrite")
-
-    def commit(self, batch_id: int, progress: Progress) -> None:
-        """Mark a batch's tables as complete."""
-        path = f"{self._root}/{batch_id}/progress.json"
-        self._files.write_once(path, json.dumps(asdict(progress)))
+    @classmethod
+    def of(cls, run: StreamRun) -> dict[int, Progress]:
+        """The progress after each of a job's most recent batches."""
+        files, root = Files(run.spark), _carry_root(run)
+        paths = {name: f"{root}/{name}/progress.json" for name in files.names_in(root)}
+        return {
+            int(name.partition("-")[0]): cls(**json.loads(files.read_text(path)))
+            for name, path in paths.items()
+            if files.exists(path)
+        }
 
 
 @dataclass(frozen=True)
@@ -115,19 +78,22 @@ class MicroBatch:
     """One micro-batch, as a job's step function sees it.
 
     Attributes:
-        arrived: The new events of each feed.
         before: Where the job stood after the previous batch.
         after: Where it stands with this one.
     """
 
     batch_id: int
-    arrived: Mapping[str, DataFrame]
     before: Progress
     after: Progress
     _run: StreamRun
-    _folder: CarryFolder
+    _folder: OwnFolder
     _cleanup: ExitStack
 
+    @property
+    def is_last(self) -> bool:
+        """Whether the input has ended, so that nothing is left to wait for."""
+        return self.after.watermark == _END
+
     def emit(self, label: str, rows: DataFrame) -> None:
         """Append rows to an output."""
         self._run.append(label, rows, self.batch_id)
@@ -138,7 +104,8 @@ class MicroBatch:
 
     def carried(self, name: str) -> DataFrame | None:
         """The rows that the previous batch carried over under ``name``, if it did."""
-        return self._folder.read(self.batch_id - 1, name) if name in self.before.carried else None
+        path = self.before.carried.get(name)
+        return self._run.spark.read.parquet(path) if path else None
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those that the previous batch carried over under ``name``."""
@@ -146,20 +113,16 @@ class MicroBatch:
         return rows if carried is None else rows.unionByName(carried)
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand rows to the next batch."""
-        self._folder.write(self.batch_id, name, rows)
-        self.after.carried.append(name)
-
-    @property
-    def is_last(self) -> bool:
-        """Whether the input has ended, so that nothing is left to wait for."""
-        return self.after.watermark == _END
+        """Hand rows to the next batch, if there will be one."""
+        if not self.is_last:
+            self.after.carried[name] = f"{self._folder.path}/{name}"
+            rows.write.parquet(self.after.carried[name])
 
     def settle(
         self,
         name: str,
         events: DataFrame,
-        rule: Callable[[DataFrame], DataFrame],
+        rule: Transform,
         *,
         reach: int,
         due: str = "epoch_s",
@@ -171,16 +134,16 @@ class MicroBatch:
         time. Those are the events that are carried over, under ``name``.
         """
         known = self.with_carried(name, events)
-        if not self.is_last:
-            self.carry(name, known.where(F.col(time) >= self.after.watermark - reach))
-        return rule(known).where(F.col(due).between(self.before.watermark, self.after.watermark - 1))
+        self.carry(name, known.where(F.col(time) >= self.after.watermark - reach).hint("rebalance"))
+        is_due = F.col(due).between(self.before.watermark, self.after.watermark - 1)
+        return rule(known).where(is_due)
 
     def match(self, name: str, events: DataFrame, pattern: Pattern) -> DataFrame:
         """The attempts at a pattern whose outcome has just become final."""
         return self.settle(
             name,
             pattern.relevant(events),
-            lambda known: match_sequence(known, pattern),
+            partial(match_sequence, pattern=pattern),
             reach=pattern.within,
             due="decided_at",
             time=pattern.time,
@@ -201,54 +164,69 @@ class MicroBatch:
         A window closes once the watermark is ``wait_s`` past its end. Open windows are carried over
         under ``name``, as one partial result per key and span.
         """
-        parts = self.with_carried(name, aggregate_spans(spans, keys, measures))
-        if self.is_last:
-            return merge_into_windows(parts, keys, window, measures)
-        merged = (measure.of_parts(column).alias(column) for column, measure in measures.items())
-        parts = self.cache(parts.groupBy(*keys, FIRST_END, LAST_END).agg(*merged))
+        if self._run.is_single_batch:
+            return aggregate_spans(spans, keys, window, measures)
+        merged = {column: measure.of_parts(column) for column, measure in measures.items()}
+        groups = [*keys, FIRST_END, LAST_END]
+        parts = self.with_carried(name, spans.groupBy(*groups).agg(*aggregates(measures)))
+        parts = self.cache(parts.groupBy(*groups).agg(*aggregates(merged)))
         first_open = window.first_end(F.lit(self.after.watermark - wait_s).cast("bigint"))
         still_open = parts.where(F.col(LAST_END) >= first_open)
         self.carry(name, still_open.withColumn(FIRST_END, F.greatest(FIRST_END, first_open)))
         closed = parts.where(F.col(FIRST_END) < first_open)
         closed = closed.withColumn(LAST_END, F.least(LAST_END, first_open - window.slide_s))
-        return merge_into_windows(closed, keys, window, measures)
+        return aggregate_spans(closed, keys, window, merged)
 
 
-def follow(run: StreamRun, step: Callable[[MicroBatch], None], **feeds: Feed) -> StreamingQuery:
-    """Start a job that calls ``step`` with every micro-batch of the named feeds."""
-    folder = CarryFolder(run)
+def follow(run: StreamRun, step: Callable[..., None], **feeds: Feed) -> StreamingQuery:
+    """Start a job that calls ``step`` with each :class:`MicroBatch` and the feeds' new events."""
+    own_folders: deque[OwnFolder] = deque()
 
     def process(rows: DataFrame, batch_id: int) -> None:
+        history = Progress.of(run)
+        if batch_id in history:
+            return
+        before = history[batch_id - 1] if batch_id else Progress()
+        folder = OwnFolder(run.spark, _carry_root(run), str(batch_id))
         with ExitStack() as cleanup:
             rows = cleanup.enter_context(cached(rows))
-            folder.begin(batch_id)
-            before = folder.progress(batch_id - 1)
-            after, late_feeds = _advance(rows, feeds, before)
-            arrived = {}
-            for name, feed in feeds.items():
-                events = rows.where(F.col(name).isNotNull()).select(f"{name}.*")
-                if name in late_feeds:
-                    is_late = F.col(feed.time) < before.watermark
-                    run.append(f"late_{name}", events.where(is_late), batch_id)
-                    events = events.where(~is_late)
-                arrived[name] = events
-            step(MicroBatch(batch_id, arrived, before, after, run, folder, cleanup))
-            folder.commit(batch_id, after)
+            if run.is_single_batch:
+                after, late_feeds = Progress(watermark=_END), []
+            else:
+                after, late_feeds = _advance(rows, feeds, before)
+            batch = MicroBatch(batch_id, before, after, run, folder, cleanup)
+            arrived = {it: rows.where(F.col(it).isNotNull()).select(f"{it}.*") for it in feeds}
+            for name in late_feeds:
+                is_late = F.col(feeds[name].time) < before.watermark
+                batch.emit(f"late_{name}", arrived[name].where(is_late))
+                arrived[name] = arrived[name].where(~is_late)
+            step(batch, **arrived)
+        if not run.is_single_batch:
+            Files(run.spark).write_once(f"{folder.path}/progress.json", json.dumps(asdict(after)))
+            own_folders.append(folder)
+        # A restart goes back one batch at most.
+        while len(own_folders) > 2:
+            own_folders.popleft().remove()
 
     # The feeds share one query, each in a struct column of its own.
     streams = [feed.events.select(F.struct("*").alias(name)) for name, feed in feeds.items()]
-    streams.append(run.end_marker().select(F.lit(True).alias("_ended")))
+    if not run.is_single_batch:
+        streams.append(run.end_marker().select(F.lit(True).alias("_ended")))
     stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
     return run.start(stream, process)
 
 
+def _carry_root(run: StreamRun) -> str:
+    return f"{run.checkpoint}/carry"
+
+
 def _advance(
     rows: DataFrame, feeds: Mapping[str, Feed], before: Progress
 ) -> tuple[Progress, list[str]]:
     """Move time forward over a batch, and name the feeds that have late events to set aside."""
+    if before.watermark == _END:
+        raise ValueError("This job has already seen the end of its input.")
     timed = {name: feed for name, feed in feeds.items() if feed.time}
-    if not timed:
-        return Progress(), []
 
     def time_range(name: str) -> Column:
         time = F.col(name)[timed[name].time]
@@ -259,7 +237,7 @@ def _advance(
     latest = before.latest | {
         name: max(seen[name].last, before.latest.get(name, _BEGINNING)) for name in active
     }
-    slowest = min(latest.get(name, _BEGINNING) - feed.delay for name, feed in timed.items())
-    watermark = _END if seen["_ended"] else max(slowest, before.watermark)
+    complete = (latest.get(name, _BEGINNING) - feed.delay for name, feed in timed.items())
+    watermark = _END if seen["_ended"] else max(min(complete, default=_BEGINNING), before.watermark)
     late = [name for name in active if seen[name].first < before.watermark]
     return Progress(latest, watermark), [name for name in late if not timed[name].keep_late]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from eventlens.session import (
     scratch_folder,
     task_count,
 )
-from eventlens.sinks import BatchTable, UpsertTable
-from eventlens.sources import Source
+from eventlens.sinks import BatchTable, SnapshotTable, UpsertTable
+from eventlens.sources import LineFormat, Source, schemas, stored_source
 
 _log = logging.getLogger(__name__)
 
@@ -31,11 +33,10 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-Finish = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Until(Enum):
@@ -51,13 +52,19 @@ class Until(Enum):
     """Take all that is waiting as the last delivery, and close every window and deadline."""
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """The locations and the pace of a streaming job.
 
     Attributes:
-        output: The folder that gets one table per output label.
+        output: The job's own folder for results. It gets one table per output label.
         checkpoint: The folder with the job's progress. A run resumes where the last one stopped.
+        strict: Whether a malformed line fails the job. Otherwise it is skipped.
+        delay_s: How long, in event time, to wait for stragglers, if not the feed's usual delay.
         trigger_s: The time between micro-batches while following the source.
         batch_size: The most files, or Kafka records, per micro-batch. A run to the end of the input
             takes everything at once, so that the order of its files can't make rows late.
@@ -68,15 +75,23 @@ class StreamRun:
     output: str
     checkpoint: str
     until: Until = Until.STOPPED
+    strict: bool = True
+    delay_s: int | None = None
     trigger_s: int = 5
     batch_size: int | None = None
     echo: bool = False
 
     @classmethod
     def one_off(cls, spark: SparkSession, until: Until = Until.END_OF_INPUT) -> StreamRun:
-        """A run over stored input, in a new scratch folder."""
-        folder = scratch_folder(spark, "run")
-        return cls(spark, f"{folder}/output", f"{folder}/checkpoint", until)
+        """A run in a new scratch folder that skips malformed lines."""
+        folder = scratch_folder(spark, "run").path
+        return cls(spark, f"{folder}/output", f"{folder}/checkpoint", until, strict=False)
+
+    @cached_property
+    def is_single_batch(self) -> bool:
+        """Whether the job's first run goes to the end of the input, so that it needs no state."""
+        began = self._job_record()
+        return began["single_batch"] if began else self.until is Until.END_OF_INPUT
 
     def read(self, source: Source, schema: str) -> DataFrame:
         """Open ``source`` as a stream with the declared schema."""
@@ -85,14 +100,26 @@ class StreamRun:
         batch_size = None if self.until is Until.END_OF_INPUT else self.batch_size
         return source.stream(self.spark, schema, batch_size)
 
-    def end_marker(self) -> DataFrame:
-        """A stream that yields one row, together with the last of the input."""
+    def read_events(
+        self, source: Source, line_format: LineFormat, schema: str = schemas.LINES
+    ) -> DataFrame:
+        """Open a source of raw lines as a stream of typed events."""
+        return line_format.parse(self.read(source, schema), strict=self.strict).drop("line")
+
+    def wait_s(self, usual_s: int = 0) -> int:
+        """How long this run waits for the stragglers of a feed with the given usual delay."""
+        return usual_s if self.delay_s is None else self.delay_s
+
+    def end_marker(self) -> DataFrame | None:
+        """A stream that yields one row together with the last of the input, if one is needed."""
+        if self.is_single_batch:
+            return None
         Files(self.spark).make_folder(self._end_folder)
         return self.spark.readStream.text(self._end_folder)
 
-    def watermark(self, delay_s: int, origin_s: int = 0) -> Watermark:
+    def watermark(self, usual_s: int = 0) -> Watermark:
         """A watermark that also closes everything when this job's input ends."""
-        return Watermark(delay_s, self.end_marker(), origin_s)
+        return Watermark(self.wait_s(usual_s), self.end_marker())
 
     def table(self, label: str, partition_by: Sequence[str] = ()) -> BatchTable:
         """The append-only output with this label."""
@@ -102,6 +129,10 @@ class StreamRun:
         """The output with this label that holds one current row per key."""
         return UpsertTable(self.spark, f"{self.output}/{label}", keys)
 
+    def snapshot_table(self, label: str) -> SnapshotTable:
+        """The output with this label that every micro-batch replaces."""
+        return SnapshotTable(self.spark, f"{self.output}/{label}")
+
     def append(
         self, label: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
     ) -> None:
@@ -115,30 +146,67 @@ class StreamRun:
         self._deliver(label, rows, lambda: table.upsert(rows, batch_id))
 
     def start_appending(
-        self, label: str, stream: DataFrame, finish: Finish = lambda rows: rows
+        self, label: str, events: DataFrame, compute: Transform, finish: Transform = _unchanged
     ) -> StreamingQuery:
-        """Append the final rows of ``stream`` to an output, after passing them through ``finish``.
+        """Append rows to an output as they become final.
 
-        All rows of a window become final in the same micro-batch, so ``finish`` can rank them.
+        Args:
+            compute: The part of the job that spans micro-batches; see :meth:`start`.
+            finish: Applied to each micro-batch of its results, as a table. All rows of a window
+                become final together, so this can rank them.
         """
-        return self.start(stream, lambda rows, batch_id: self.append(label, finish(rows), batch_id))
+
+        def write(rows: DataFrame, batch_id: int) -> None:
+            self.append(label, finish(rows), batch_id)
+
+        return self.start(events, write, compute)
 
     def start_upserting(
-        self, label: str, keys: Sequence[str], stream: DataFrame, finish: Finish = lambda rows: rows
+        self, label: str, keys: Sequence[str], events: DataFrame, compute: Transform
+    ) -> StreamingQuery:
+        """Upsert the rows of ``compute`` into a keyed output whenever they change."""
+
+        def write(rows: DataFrame, batch_id: int) -> None:
+            self.upsert(label, keys, rows, batch_id)
+
+        return self.start(events, write, compute, mode="update")
+
+    def start_replacing(
+        self, label: str, events: DataFrame, compute: Transform, finish: Transform = _unchanged
     ) -> StreamingQuery:
-        """Upsert the rows of ``stream`` into a keyed output whenever they change."""
+        """Replace an output, after each micro-batch, with ``finish`` of all rows of ``compute``."""
 
         def write(rows: DataFrame, batch_id: int) -> None:
-            self.upsert(label, keys, finish(rows), batch_id)
+            table, rows = self.snapshot_table(label), finish(rows)
+            self._deliver(label, rows, lambda: table.replace(rows, batch_id))
 
-        return self.start(stream, write, mode="update")
+        return self.start(events, write, compute, mode="complete")
 
     def start(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        events: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        compute: Transform = _unchanged,
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Hand each micro-batch to ``write``. Returns at once only for ``Until.STOPPED``."""
+        """Hand each micro-batch of ``compute(events)`` to ``write``, with the batch's number.
+
+        ``compute`` must take a table as well as a stream. When one micro-batch holds the job's
+        whole input, it runs on that batch, which spares a backlog the trip through the state store.
+
+        This returns at once for ``Until.STOPPED``, and otherwise when the run is over.
+        """
+
+        def compute_and_write(rows: DataFrame, batch_id: int) -> None:
+            if batch_id > 0:
+                raise self._already_ended()
+            write(compute(rows), batch_id)
+
         self._claim_locations()
-        writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+        if self.is_single_batch:
+            writer = events.writeStream.foreachBatch(compute_and_write)
+        else:
+            writer = compute(events).writeStream.outputMode(mode).foreachBatch(write)
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
         if self.until is Until.STOPPED:
             writer = writer.trigger(processingTime=f"{self.trigger_s} seconds")
@@ -156,38 +224,59 @@ class StreamRun:
     def _end_folder(self) -> str:
         return f"{self.checkpoint}/end-of-input"
 
+    def _job_record(self) -> dict | None:
+        files, path = Files(self.spark), f"{self.checkpoint}/job.json"
+        return json.loads(files.read_text(path)) if files.exists(path) else None
+
+    def _already_ended(self) -> ValueError:
+        return ValueError(f"The job at {self.checkpoint} has already seen the end of its input.")
+
     def _claim_locations(self) -> None:
         """Refuse the combinations of locations under which rows would be skipped silently."""
-        files = Files(self.spark)
-        started, claimed = f"{self.checkpoint}/_started", f"{self.output}/_started"
-        if files.exists(claimed) and not files.exists(started):
+        files, began = Files(self.spark), self._job_record()
+        marker = f"{self._end_folder}/marker"
+        if began is None and files.names_in(self.output):
             raise ValueError(
-                f"{self.output} belongs to a job with another checkpoint, whose batch numbers "
-                "would clash with this one's. Resume from that checkpoint or use a new output."
+                f"{self.output} is not empty, and its batch numbers could clash with this job's. "
+                "Resume from the checkpoint that it was written with, or use a new output."
             )
-        marker = f"{self._end_folder}/marker"
-        if self.until is Until.END_OF_INPUT:
+        if began is not None and began["output"] != self.output.rstrip("/"):
+            raise ValueError(f"The job at {self.checkpoint} writes to {began['output']}.")
+        if self.until is not Until.END_OF_INPUT and (self.is_single_batch or files.exists(marker)):
+            raise self._already_ended()
+        record = {"output": self.output.rstrip("/"), "single_batch": self.is_single_batch}
+        files.write_once(f"{self.checkpoint}/job.json", json.dumps(record))
+        if self.until is Until.END_OF_INPUT and not self.is_single_batch:
             files.write_once(marker, "end\n")
-        elif files.exists(marker):
-            raise ValueError(f"The job at {self.checkpoint} has already seen the end of its input.")
-        files.write_once(started, self.output)
-        files.write_once(claimed, self.checkpoint)
 
     def _deliver(self, label: str, rows: DataFrame, write: Callable[[], bool]) -> None:
-        def write_or_replay() -> None:
+        def write_or_recompute() -> None:
             if not write():
-                # The output is there from before a stop, but Spark's state is not: it is saved only
-                # when the batch is computed.
+                # The output is there from before a stop, but Spark's state may not be: it is saved
+                # only when the batch is computed.
                 rows.write.format("noop").mode("append").save()
 
         if not self.echo:
-            write_or_replay()
+            write_or_recompute()
             return
         with cached(rows):
-            write_or_replay()
+            write_or_recompute()
             rows.select(F.lit(label).alias("output"), "*").show(truncate=False)
 
 
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., StreamingQuery],
+    *feeds: str,
+    until: Until = Until.END_OF_INPUT,
+) -> StreamRun:
+    """Run a streaming job over stored feeds, in a scratch folder, and return the finished run."""
+    run = StreamRun.one_off(spark, until)
+    job(run, *(stored_source(data_dir, name) for name in feeds))
+    return run
+
+
 def _warn_of_late_rows(query: StreamingQuery) -> None:
     operators = (state for progress in query.recentProgress for state in progress.stateOperators)
     dropped = sum(state.numRowsDroppedByWatermark for state in operators)
