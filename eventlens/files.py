@@ -65,13 +65,22 @@ class Files:
 
 
 class OwnFolder:
-    """A folder with a fresh random name. It is the only kind of path that the library removes."""
+    """A folder with a fresh random name. It is the only kind of path that the library removes.
+
+    A ``with`` block removes it at its end.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self.name = f"{purpose}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._spark = spark
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         system, location = Files(self._spark)._resolve(self.path)

@@ -1,97 +1,92 @@
 """Connected components and PageRank, for graphs held as tables of ``source, target`` edges.
 
-Both iterate, and cut their lineage with reliable checkpoints as they go.
+Both iterate. They cut their lineage by writing tables to the shared scratch folder, which also
+gives Spark true sizes to plan the next joins with.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import checkpointed
+from eventlens.session import materialized, scratch_folder
 
-_EDGES_PER_CHUNK = 10_000
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_TABLE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that have an edge to another node, as ``node, component``.
 
-    Each pass merges every node into its neighbour with the smallest hash. A new hash per pass makes
-    the graph shrink by a constant factor whatever its shape, so even a long chain takes few passes
-    (Bögeholz et al., "In-database connected component analysis", 2020). A component is named by
-    one of its nodes.
+    Each pass merges every node into the one with the smallest hash within two hops. With a new hash
+    per pass the graph shrinks by a constant factor whatever its shape, so even a long chain takes
+    few passes (Łącki et al., "Connected components at scale via local contractions", 2018).
+
+    A component is named by one of its nodes. A hub's edges are only aggregated, or joined to a
+    stored table, where Spark's adaptive execution splits them.
     """
-    merges = []
-    edges = checkpointed(_undirected(edges))
-    for seed in count():
-        if merges and edges.isEmpty():
-            break
-        ends = F.array("source", "target")
-        neighbours = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        neighbours = neighbours.select("node", F.explode("ends").alias("other"))
-        chosen = F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("component")
-        merges.append(checkpointed(neighbours.groupBy("node").agg(chosen)))
-        for end in ("source", "target"):
-            edges = _relabelled(edges, end, merges[-1])
-        edges = checkpointed(_undirected(edges))
-    labels = merges.pop()
-    while merges:
-        labels = _relabelled(merges.pop(), "component", labels)
-    return labels
+    with scratch_folder(edges.sparkSession, "components") as folder:
+        merges = []
+        edges = materialized(_undirected(edges), folder)
+        while not (merges and edges.isEmpty()):
+            merges.append(materialized(_merge_targets(edges, seed=len(merges)), folder))
+            for end in ("source", "target"):
+                edges = _relabelled(edges, end, merges[-1])
+            edges = materialized(_undirected(edges), folder)
+        labels = merges.pop()
+        while merges:
+            labels = _relabelled(merges.pop(), "component", labels)
+        return materialized(labels)
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    edges: DataFrame,
+    *,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    edges_per_task: int = 1_000_000,
 ) -> DataFrame:
-    """The long-run share of time that a random walker spends on each node, as ``node, score``.
+    """Add to ``nodes`` the ``score``: the long-run share of time that a walker spends on ``node``.
 
     With probability ``damping`` the walker follows an edge, in proportion to its ``weight``.
-    Otherwise, and from a node without edges, it jumps to any node. The iteration ends when no score
-    moves by more than ``tolerance`` of itself.
+    Otherwise, and from a node without edges, it jumps to any node.
+
+    Args:
+        tolerance: The iteration ends when no score moves by more than this share of itself.
+        edges_per_task: A hub with more edges has them dealt into chunks of about this size.
     """
-    # A hub's edges are dealt into chunks, and its score is copied to each of them.
+    if not 0 <= damping < 1:
+        raise ValueError(f"The damping must be at least 0 and below 1, got {damping}.")
+    score, chunks = F.col("score"), F.col("chunks")
     degrees = edges.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("total"),
-        F.ceil(F.count("*") / _EDGES_PER_CHUNK).cast("int").alias("chunks"),
-    )
-    nodes = checkpointed(nodes.join(degrees, "node", "left"))
-    links = checkpointed(
-        edges.join(nodes, F.col("source") == F.col("node")).select(
-            "node",
-            (1 + F.pmod(F.hash("target"), "chunks")).alias("chunk"),
-            "target",
-            (damping * F.col("weight") / F.col("total")).alias("share"),
-        )
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_task).alias("chunks")
     )
-
-    def step(scores: DataFrame, jumps: float) -> DataFrame:
-        copies = scores.withColumn("chunk", F.explode(F.sequence(F.lit(1), "chunks")))
-        walked = links.join(copies, ["node", "chunk"]).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-        )
-        jumped = nodes.select("node", "chunks", F.lit(jumps).alias("score"))
-        return (
-            jumped.unionByName(walked, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("chunks").alias("chunks"), F.sum("score").alias("score"))
-        )
-
-    score = F.col("score")
-    jumping = score * F.when(F.col("chunks").isNull(), 1.0).otherwise(1 - damping)
-    scores = nodes.select("node", "chunks", F.lit(1.0).alias("score"), F.lit(0.0).alias("before"))
-    while True:
-        jumps, change, total = scores.agg(
-            F.avg(jumping), F.max(F.abs(1 - F.col("before") / score)), F.sum(score)
-        ).first()
-        if change is None or change <= tolerance:
-            return scores.select("node", (score / F.lit(total)).alias("score"))
-        before = scores.select("node", score.alias("before"))
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores, jumps)
-        scores = checkpointed(scores.join(before, "node"))
+    numbered = nodes.join(degrees, "node", "left").fillna(1, ["chunks"])
+    numbered = materialized(numbered.withColumn("id", F.monotonically_increasing_id()))
+    has_hubs = not numbered.where(chunks > 1).isEmpty()
+    jumping = score * F.when(F.col("out_weight").isNull(), 1.0).otherwise(1 - damping)
+
+    with scratch_folder(nodes.sparkSession, "page-rank") as folder:
+        links = materialized(_links(numbered, edges, damping), folder)
+        # Scores are kept at a mean of about 1, and only scaled to shares at the end.
+        scores = numbered.select("id", chunks, F.lit(1.0).alias("score"))
+        before = numbered.select("id", F.lit(0.0).alias("before"))
+        while True:
+            jumps, change, total = (
+                numbered.join(scores, "id")
+                .join(before, "id")
+                .agg(F.avg(jumping), F.max(F.abs(1 - F.col("before") / score)), F.sum(score))
+                .first()
+            )
+            if change is None or change <= tolerance:
+                break
+            before = scores.select("id", score.alias("before"))
+            # The share that jumps is measured once per table. It settles together with the scores.
+            for _ in range(_STEPS_PER_TABLE):
+                scores = _walk(scores, links, jumps, has_hubs)
+            scores = materialized(scores, folder)
+        share = (score / F.lit(total)).alias("score")
+        return materialized(numbered.join(scores, "id").select(*nodes.columns, share))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -101,8 +96,49 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the node with the smallest hash within two hops, as ``component``."""
+    neighbours = edges.toDF("node", "other").union(edges.select("target", "source"))
+    smallest = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
+    one_hop = neighbours.select("node", F.explode(F.array("node", "other")).alias("component"))
+    one_hop = one_hop.groupBy(F.col("node").alias("other")).agg(smallest)
+    # A node is its neighbours' neighbour, so their choices cover its own.
+    return neighbours.join(one_hop, "other").groupBy("node").agg(smallest)
+
+
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their component, where ``labels`` has one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = rows.join(renamed, column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+
+
+def _links(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The edges between node numbers, with the ``share`` of its source's score that each carries.
+
+    Every node also gets an empty link to itself, so that no step loses it.
+    """
+    sources = numbered.select(F.col("node").alias("source"), "id", "chunks", "out_weight")
+    as_target = [F.col("id").alias("target_id"), F.col("chunks").alias("target_chunks")]
+    targets = numbered.select(F.col("node").alias("target"), *as_target)
+    chunk = 1 + F.pmod(F.xxhash64("target_id"), "chunks")
+    share = damping * F.col("weight") / F.col("out_weight")
+    return (
+        edges.join(sources, "source")
+        .join(targets, "target")
+        .select("id", chunk.alias("chunk"), "target_id", "target_chunks", share.alias("share"))
+        .union(numbered.select("id", F.lit(1), *as_target, F.lit(0.0)))
+    )
+
+
+def _walk(scores: DataFrame, links: DataFrame, jumps: float, has_hubs: bool) -> DataFrame:
+    """One step. Copying scores to the chunks of their links takes a second shuffle."""
+    if has_hubs:
+        copies = scores.withColumn("chunk", F.explode(F.sequence(F.lit(1), "chunks")))
+        walked = links.join(copies, ["id", "chunk"])
+    else:
+        walked = links.join(scores, "id")
+    return walked.groupBy(F.col("target_id").alias("id")).agg(
+        F.max("target_chunks").alias("chunks"),
+        (jumps + F.sum(F.col("score") * F.col("share"))).alias("score"),
+    )

@@ -25,7 +25,7 @@ TIME_ORDER = ("epoch_s", "seq")
 ARRIVAL_ORDER = ("seq",)
 
 _SEGMENT = "_segment"
-_UNSPLIT = 0
+_POSITION = "_position"
 
 _ROWS_PER_SAMPLE = 256
 _SAMPLES_PER_SEGMENT = 16
@@ -65,7 +65,7 @@ class Histories:
     _segmented: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _is_split: bool
+    _is_large: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Histories:
@@ -82,15 +82,11 @@ class Histories:
         sample = _draw(rows, identity, position, segments * _SAMPLES_PER_SEGMENT)
         cuts = _choose_cuts(sample, segments)
         if not cuts:
-            return cls(rows, tuple(keys), tuple(order), False)
-        cut_positions = F.from_json(
-            F.lit(f"[{','.join(cut.position for cut in cuts)}]"),
-            ArrayType(sample.schema["position"].dataType),
-        )
+            return cls(rows, tuple(keys), tuple(order), None)
         is_large = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
-        segment = 1 + _count_at_or_below(F.sort_array(cut_positions), len(cuts), position)
-        segmented = rows.withColumn(_SEGMENT, F.when(is_large, segment).otherwise(_UNSPLIT))
-        return cls(segmented, tuple(keys), tuple(order), True)
+        rows = rows.withColumn(_POSITION, F.when(is_large, position))
+        rows = _with_segment(rows, [cut.position for cut in cuts]).drop(_POSITION)
+        return cls(rows, tuple(keys), tuple(order), is_large)
 
     @property
     def rows(self) -> DataFrame:
@@ -172,11 +168,15 @@ class Histories:
     def _key_groups(self) -> list[str | Column]:
         # These windows see only a few rows per segment. The stand-in for a missing key spares the
         # log Spark's warning about a whole table in one task.
-        return list(self._keys) or [F.col(_SEGMENT) != _UNSPLIT]
+        return list(self._keys) or [F.col(_SEGMENT) >= 0]
 
     @property
     def _split_rows(self) -> DataFrame:
-        return self._segmented.where(F.col(_SEGMENT) != _UNSPLIT)
+        return self._segmented.where(self._is_large)
+
+    @property
+    def _is_split(self) -> bool:
+        return self._is_large is not None
 
 
 def _draw(rows: DataFrame, identity: Sequence[str], position: Column, size: int) -> DataFrame:
@@ -186,7 +186,7 @@ def _draw(rows: DataFrame, identity: Sequence[str], position: Column, size: int)
     """
     lot = F.xxhash64(F.lit("cuts"), *identity)
     return (
-        rows.where(lot < -(2**63) + 2**64 // _ROWS_PER_SAMPLE)
+        rows.where(lot <= -(2**63) + (2**64 - 1) // _ROWS_PER_SAMPLE)
         .groupBy(F.pmod(lot, F.lit(size)))
         .agg(F.min_by(position, lot).alias("position"))
         .orderBy("position")
@@ -205,11 +205,16 @@ def _choose_cuts(sample: DataFrame, segments: int) -> list[Row]:
     return [cut for group in large for cut in group[stride::stride]]
 
 
-def _count_at_or_below(ordered: Column, size: int, value: Column) -> Column:
-    """Binary search: how many of the ``size`` elements of a sorted array are at most ``value``."""
-    strides = F.array(*(F.lit(2**bit) for bit in reversed(range(size.bit_length()))))
+def _with_segment(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Number each row by the cuts at or below its position, with a binary search in plain columns.
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    A row without a position gets 0.
+    """
+    cuts_type = ArrayType(rows.schema[_POSITION].dataType)
+    found = F.col(_SEGMENT)
+    rows = rows.withColumn(_SEGMENT, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 * 2**bit])}]"), cuts_type)
+        is_beyond = F.when(F.get(middles, found) <= F.col(_POSITION), 1).otherwise(0)
+        rows = rows.withColumn(_SEGMENT, 2 * found + is_beyond)
+    return rows

@@ -105,13 +105,12 @@ def frequent_keys(sketches: DataFrame, key: str, share: float) -> DataFrame:
         of ``share`` times the exact number of all ``events``.
     """
     counters = _counters(share / 4)
-    merged = sketches.agg(
+    # Without a group, Spark would also merge in tasks that have no sketch, which fails.
+    merged = sketches.groupBy(F.lit(True)).agg(
         _most_frequent("sketch", counters, counters).alias("top"), F.sum("events").alias("events")
     )
-    return (
-        merged.select(F.inline("top").alias(key, "estimate"), "events")
-        .where(F.col("estimate") / F.col("events") >= share)
-    )
+    counts = merged.select(F.inline("top").alias(key, "estimate"), "events")
+    return counts.where(F.col("estimate") / F.col("events") >= share)
 
 
 def _counters(error: float) -> int:

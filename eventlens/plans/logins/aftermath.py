@@ -20,7 +20,7 @@ from eventlens.plans.logins.alerts import (
     stream_logins,
 )
 from eventlens.plans.shop.views import BUY, read_history
-from eventlens.session import checkpointed
+from eventlens.session import materialized
 from eventlens.sources import ACCESS_LOG, Source, schemas
 from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay
 
@@ -31,7 +31,7 @@ def purchases_after_alerts(
     shop_events: DataFrame, logins: DataFrame, within_s: int = HOUR_S
 ) -> DataFrame:
     """The purchases made less than ``within_s`` after an alert on the buyer's account."""
-    alerts = checkpointed(find_alerts(logins).select(*USER, *TIME_ORDER))
+    alerts = materialized(find_alerts(logins).select(*USER, *TIME_ORDER))
     purchases = shop_events.where((F.col("behavior") == BUY) & all_known(*USER, "epoch_s"))
     # The history holds some rows twice.
     purchases = purchases.select(*USER, "item_id", *TIME_ORDER).distinct()

@@ -18,7 +18,7 @@ from eventlens.functions.numbers import floor_to
 from eventlens.functions.times import MINUTE_S
 from eventlens.operators.learning import LinearModel, area_under_roc, fit_logistic
 from eventlens.plans.logins.alerts import LOGINS, is_failure, is_success
-from eventlens.session import cached, checkpointed, scratch_folder
+from eventlens.session import cached, materialized, scratch_folder
 from eventlens.sinks import SnapshotTable
 from eventlens.sources import FileSource, read_table, schemas
 
@@ -89,7 +89,7 @@ def run_account_scoring(
 
 def attacked_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled accounts, then give every account its chance of being attacked."""
-    accounts = checkpointed(account_features(read_table(spark, data_dir, LOGINS)))
+    accounts = materialized(account_features(read_table(spark, data_dir, LOGINS)))
     model_dir = scratch_folder(spark, "account-model").path
     train_account_model(accounts, read_table(spark, data_dir, "account_reviews"), model_dir)
     return score_accounts(accounts, model_dir)

@@ -12,7 +12,7 @@ from eventlens.operators.failures import consecutive_failures, failure_bursts, f
 from eventlens.operators.graphs import connected_components
 from eventlens.operators.histories import ARRIVAL_ORDER
 from eventlens.plans.logins.alerts import USER, WITHIN_S, find_alerts, is_failure, read_logins
-from eventlens.session import checkpointed
+from eventlens.session import materialized
 
 
 def login_failure_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def attack_clusters(alerts: DataFrame) -> DataFrame:
     Returns:
         ``user_id, cluster_id, cluster_users, cluster_ips``. A cluster's id is its smallest user.
     """
-    links = checkpointed(alerts.select("user_id", "ip").distinct())
+    links = materialized(alerts.select("user_id", "ip").distinct())
     # Each address's smallest user stands in for it, so its users need one edge each.
     addresses = links.where(is_filled(F.col("ip"))).groupBy("ip")
     addresses = addresses.agg(F.min("user_id").alias("target"))
@@ -54,7 +54,7 @@ def attack_clusters(alerts: DataFrame) -> DataFrame:
 
     owned = addresses.select(F.col("target").alias("node"), F.lit(1).alias("ips"))
     users = links.select(F.col("user_id").alias("node"), F.lit(0).alias("ips")).unionByName(owned)
-    members = checkpointed(
+    members = materialized(
         users.groupBy("node")
         .agg(F.sum("ips").alias("ips"))
         .join(connected_components(edges), "node", "left")

@@ -17,7 +17,7 @@ from eventlens.functions.times import DAY_S, MINUTE_S
 from eventlens.operators.learning import fit_logistic
 from eventlens.plans.orders.payments import first_payments
 from eventlens.plans.orders.timeouts import DEADLINE_S, ORDER, read_orders
-from eventlens.session import checkpointed
+from eventlens.session import materialized
 
 SCORED_SPAN_S = 2 * DAY_S
 
@@ -36,7 +36,7 @@ def timeout_risk(
     """
     create_s = F.col("create_s")
     is_paid = (F.col("pay_s") < create_s + deadline_s).eqNullSafe(True)
-    orders = checkpointed(first_payments(events).withColumn("timed_out", ~is_paid))
+    orders = materialized(first_payments(events).withColumn("timed_out", ~is_paid))
     trained_until_s = (orders.agg(F.max(create_s)).first()[0] or 0) - scored_span_s
     features = _features()
     examples = (

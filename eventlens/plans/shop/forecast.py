@@ -16,7 +16,7 @@ from eventlens.operators.learning import fit_linear
 from eventlens.operators.measures import row_count
 from eventlens.operators.windows import HOURS, WINDOW_END, sliding_aggregate
 from eventlens.plans.shop.views import VIEW, is_behavior, read_history
-from eventlens.session import checkpointed
+from eventlens.session import materialized
 
 TEST_HOURS = 24
 
@@ -35,12 +35,13 @@ def forecast_views(events: DataFrame, test_hours: int = TEST_HOURS) -> DataFrame
     """
     is_closing = F.pmod("epoch_s", F.lit(HOUR_S)) >= HOUR_S - _CLOSING_S
     measures = {"views": row_count(), "closing_views": row_count(is_closing)}
-    hours = checkpointed(
+    hours = materialized(
         sliding_aggregate(events, ["item_id"], HOURS, measures, where=is_behavior(VIEW))
     )
-    trained_until_s = (hours.agg(F.max(WINDOW_END)).first()[0] or 0) - test_hours * HOUR_S
+    last_end_s = hours.agg(F.max(WINDOW_END)).first()[0] or 0
+    trained_until_s = last_end_s - test_hours * HOUR_S
     rhythm = _daily_rhythm(hours.where(F.col(WINDOW_END) <= trained_until_s))
-    examples = _examples(hours, rhythm)
+    examples = _examples(hours, rhythm).where(F.col("hour_end_s") <= last_end_s)
     is_training = F.col("hour_end_s") <= trained_until_s
     model = fit_linear(examples.where(is_training), _FEATURES, "actual_views")
     predicted = F.greatest(model.prediction(), F.lit(0.0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.graphs import page_rank
 from eventlens.operators.histories import TIME_ORDER, Histories
 from eventlens.plans.traffic.clients import VISIT_GAP_S
-from eventlens.session import checkpointed
+from eventlens.session import materialized
 from eventlens.sources import ACCESS_LOG, read_events
 
 STATIC_FILES = "/static/"
@@ -24,14 +24,14 @@ def navigation_rank(requests: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     visits = requests.select("ip", *TIME_ORDER, F.substring_index("url", "?", 1).alias("page"))
     histories = Histories.of(visits.where(~page.startswith(STATIC_FILES)), ["ip"], TIME_ORDER)
     is_move = (F.col("epoch_s") - previous["epoch_s"] < gap_s) & (previous["page"] != page)
-    arrivals = checkpointed(
+    arrivals = materialized(
         histories.with_previous(F.struct("epoch_s", "page"), "previous")
         .rows.groupBy(F.when(is_move, previous["page"]).alias("source"), page.alias("target"))
         .agg(F.count("*").alias("weight"))
     )
     pages = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("requests"))
-    scores = page_rank(pages.select("node"), arrivals.where(F.col("source").isNotNull()))
-    return pages.join(scores, "node").withColumnRenamed("node", "page")
+    moves = arrivals.where(F.col("source").isNotNull())
+    return page_rank(pages, moves).withColumnRenamed("node", "page")
 
 
 def url_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, _checkpoint_root(spark), purpose)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, in a way that survives lost executors."""
+def materialized(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+    """Compute ``rows`` now into a scratch table, which cuts their lineage and outlives executors.
+
+    Unlike ``checkpoint()``, a table tells Spark its true size. A checkpoint keeps the estimate,
+    which a loop of joins multiplies until planning takes longer than the work.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_checkpoint_root(spark))
-    return rows.checkpoint()
+    path = OwnFolder(spark, folder.path if folder else _checkpoint_root(spark), "table").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

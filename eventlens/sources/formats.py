@@ -76,10 +76,13 @@ class LineFormat:
     def well_formed(self, checked: DataFrame, *, strict: bool) -> DataFrame:
         """The good rows of :meth:`check`. With ``strict``, a malformed line fails the job."""
         good = F.col("reason").isNull()
-        if strict:
-            message = F.format_string(f"Malformed line in {self.feed} (%s): %s", "reason", "line")
-            good = F.assert_true(good, message).isNull()
-        return checked.where(good).drop("reason")
+        if not strict:
+            return checked.where(good).drop("reason")
+        message = F.format_string(f"Malformed line in {self.feed} (%s): %s", "reason", "line")
+        values = F.when(good, F.struct(*self.names)).otherwise(F.raise_error(message))
+        # As a filter, the check could be overtaken by a later filter that hides the bad line.
+        others = [name for name in checked.columns if name not in (*self.names, "reason")]
+        return checked.select(*others, F.inline(F.array(values)))
 
     def malformed(self, checked: DataFrame) -> DataFrame:
         """The bad rows of :meth:`check`, as ``feed``, the unchanged input and ``reason``."""

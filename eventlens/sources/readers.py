@@ -57,7 +57,7 @@ class FileSource:
         if Files(spark).is_file(path):
             # A file stream watches a folder or a glob, so a single file is named by a glob.
             folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
+            path = folder + slash + "{" + name.replace(",", r"\,") + "}"
         return self._load(reader, path, schema)
 
     def _load(self, reader, path: str, schema: str | None) -> DataFrame:
