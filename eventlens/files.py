@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import deque
 
 from pyspark.sql import SparkSession
 
@@ -65,14 +66,13 @@ class Files:
 
 
 class OwnFolder:
-    """A folder with a fresh random name. It is the only kind of path that the library removes.
+    """A folder whose name ends in a fresh UUID. The library removes no other kind of path.
 
     A ``with`` block removes it at its end.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.name = f"{purpose}-{uuid.uuid4().hex}"
-        self.path = f"{parent.rstrip('/')}/{self.name}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4()}"
         self._spark = spark
 
     def __enter__(self) -> OwnFolder:
@@ -85,3 +85,19 @@ class OwnFolder:
         """Remove the folder with all that was written to it."""
         system, location = Files(self._spark)._resolve(self.path)
         system.delete(location, True)
+
+
+class RecentFolders:
+    """A series of own folders in which each supersedes the last.
+
+    The one before the newest is kept too, for a restart or a reader that still needs it.
+    """
+
+    def __init__(self) -> None:
+        self._folders: deque[OwnFolder] = deque()
+
+    def add(self, folder: OwnFolder) -> None:
+        """Take in a complete folder, and remove the one that it makes obsolete."""
+        self._folders.append(folder)
+        if len(self._folders) > 2:
+            self._folders.popleft().remove()

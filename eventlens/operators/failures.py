@@ -80,7 +80,7 @@ def failure_bursts(
 
 
 def _with_previous_failure(histories: Histories, failed: Column) -> Histories:
-    return histories.with_previous(F.when(failed, F.col("epoch_s")), "previous_s")
+    return histories.with_previous({"previous_s": F.when(failed, F.col("epoch_s"))})
 
 
 def _repeats_failure(failed: Column, within_s: int) -> Column:

@@ -6,6 +6,8 @@ gives Spark true sizes to plan the next joins with.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,41 +54,39 @@ def page_rank(
     Otherwise, and from a node without edges, it jumps to any node.
 
     Args:
-        tolerance: The iteration ends when no score moves by more than this share of itself.
+        tolerance: How far a score may be from its limit, as a share of itself.
         edges_per_task: A hub with more edges has them dealt into chunks of about this size.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"The damping must be at least 0 and below 1, got {damping}.")
-    score, chunks = F.col("score"), F.col("chunks")
+    if not 0 < damping < 1:
+        raise ValueError(f"The damping must lie between 0 and 1, got {damping}.")
     degrees = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_task).alias("chunks")
     )
     numbered = nodes.join(degrees, "node", "left").fillna(1, ["chunks"])
     numbered = materialized(numbered.withColumn("id", F.monotonically_increasing_id()))
-    has_hubs = not numbered.where(chunks > 1).isEmpty()
-    jumping = score * F.when(F.col("out_weight").isNull(), 1.0).otherwise(1 - damping)
+
+    # Scores are counted in what jumps bring to each node, and become shares only at the end.
+    score = F.col("score")
+    scores = numbered.select("id", "chunks", "out_weight", F.lit(1.0).alias("score"))
+    jumping = F.avg(F.when(F.col("out_weight").isNull(), score).otherwise((1 - damping) * score))
+    jumps, has_hubs = scores.agg(jumping, F.max("chunks") > 1).first()
+    if jumps is None:
+        return nodes.withColumn("score", F.lit(0.0))
 
     with scratch_folder(nodes.sparkSession, "page-rank") as folder:
         links = materialized(_links(numbered, edges, damping), folder)
-        # Scores are kept at a mean of about 1, and only scaled to shares at the end.
-        scores = numbered.select("id", chunks, F.lit(1.0).alias("score"))
-        before = numbered.select("id", F.lit(0.0).alias("before"))
-        while True:
-            jumps, change, total = (
-                numbered.join(scores, "id")
-                .join(before, "id")
-                .agg(F.avg(jumping), F.max(F.abs(1 - F.col("before") / score)), F.sum(score))
-                .first()
-            )
-            if change is None or change <= tolerance:
-                break
-            before = scores.select("id", score.alias("before"))
-            # The share that jumps is measured once per table. It settles together with the scores.
-            for _ in range(_STEPS_PER_TABLE):
-                scores = _walk(scores, links, jumps, has_hubs)
-            scores = materialized(scores, folder)
-        share = (score / F.lit(total)).alias("score")
-        return materialized(numbered.join(scores, "id").select(*nodes.columns, share))
+        # Changes shrink by this factor from table to table, which bounds all that are to come.
+        shrink, change = damping**_STEPS_PER_TABLE, math.inf
+        while change * shrink / (1 - shrink) > tolerance:
+            # What jumps bring is measured once per table. It settles together with the scores.
+            scores = scores.withColumn("score", score / jumps)
+            before = scores.select("id", "out_weight", score.alias("before"))
+            walked = _walk(scores, links, has_hubs, _STEPS_PER_TABLE)
+            scores = materialized(walked.join(before, "id"), folder)
+            moved = F.max(F.abs(1 - F.col("before") / score))
+            jumps, change, total = scores.agg(jumping, moved, F.sum(score)).first()
+        shares = scores.select("id", (score / total).alias("score"))
+        return materialized(numbered.join(shares, "id").select(*nodes.columns, score))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -131,14 +131,15 @@ def _links(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _walk(scores: DataFrame, links: DataFrame, jumps: float, has_hubs: bool) -> DataFrame:
-    """One step. Copying scores to the chunks of their links takes a second shuffle."""
-    if has_hubs:
-        copies = scores.withColumn("chunk", F.explode(F.sequence(F.lit(1), "chunks")))
-        walked = links.join(copies, ["id", "chunk"])
-    else:
-        walked = links.join(scores, "id")
-    return walked.groupBy(F.col("target_id").alias("id")).agg(
-        F.max("target_chunks").alias("chunks"),
-        (jumps + F.sum(F.col("score") * F.col("share"))).alias("score"),
-    )
+def _walk(scores: DataFrame, links: DataFrame, has_hubs: bool, steps: int) -> DataFrame:
+    """Move the scores along the links. Copying them to a hub's chunks takes a second shuffle."""
+    chunk = F.expr("explode(sequence(1, chunks))")
+    target = F.col("target_id").alias("id")
+    totals = [F.expr("max(target_chunks) AS chunks"), F.expr("1 + sum(score * share) AS score")]
+    for _ in range(steps):
+        if has_hubs:
+            walked = links.join(scores.withColumn("chunk", chunk), ["id", "chunk"])
+        else:
+            walked = links.join(scores, "id")
+        scores = walked.groupBy(target).agg(*totals)
+    return scores

@@ -11,7 +11,7 @@ They decide how work is spread and never affect the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -84,6 +84,8 @@ class Histories:
         if not cuts:
             return cls(rows, tuple(keys), tuple(order), None)
         is_large = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
+        # Cuts read from JSON have nullable fields. One cast here saves one per comparison.
+        position = position.cast(sample.schema["position"].dataType.toNullable())
         rows = rows.withColumn(_POSITION, F.when(is_large, position))
         rows = _with_segment(rows, [cut.position for cut in cuts]).drop(_POSITION)
         return cls(rows, tuple(keys), tuple(order), is_large)
@@ -93,13 +95,13 @@ class Histories:
         """The rows, with every column added so far."""
         return self._segmented.drop(_SEGMENT)
 
-    def with_previous(self, value: Column, *names: str) -> Histories:
-        """Add ``value`` as of one row earlier, two rows earlier and so on, under ``names``."""
-        return self._with_neighbours(value, names, backward=False)
+    def with_previous(self, *values: Mapping[str, Column]) -> Histories:
+        """Add the first named ``values`` as of one row earlier, the second as of two, and so on."""
+        return self._with_neighbours(values, backward=False)
 
-    def with_next(self, value: Column, *names: str) -> Histories:
-        """Add ``value`` as of one row later, two rows later and so on, under ``names``."""
-        return self._with_neighbours(value, names, backward=True)
+    def with_next(self, *values: Mapping[str, Column]) -> Histories:
+        """Add the first named ``values`` as of one row later, the second as of two, and so on."""
+        return self._with_neighbours(values, backward=True)
 
     def with_earlier(self, **columns: Running) -> Histories:
         """Add aggregates over all of the key's earlier rows, null where there are none."""
@@ -109,12 +111,16 @@ class Histories:
         """Add aggregates over all of the key's later rows, null where there are none."""
         return self._with_running(columns, backward=True)
 
-    def _with_neighbours(self, value: Column, names: Sequence[str], backward: bool) -> Histories:
-        window = self._window(self._groups, backward)
-        neighbours = {name: F.lag(value, at).over(window) for at, name in enumerate(names, 1)}
+    def _with_neighbours(self, values: Sequence[Mapping[str, Column]], backward: bool) -> Histories:
+        window, shift = self._window(self._groups, backward=False), F.lead if backward else F.lag
+        neighbours = {
+            name: shift(value, distance).over(window)
+            for distance, named in enumerate(values, 1)
+            for name, value in named.items()
+        }
         if not self._is_split:
             return replace(self, _segmented=self._segmented.withColumns(neighbours))
-        borrowed = self._edge_rows(len(names), backward).withColumn("_borrowed", F.lit(True))
+        borrowed = self._edge_rows(len(values), backward).withColumn("_borrowed", F.lit(True))
         rows = self._segmented.withColumn("_borrowed", F.lit(False)).unionByName(borrowed)
         rows = rows.withColumns(neighbours).where(~F.col("_borrowed")).drop("_borrowed")
         return replace(self, _segmented=rows)

@@ -57,7 +57,7 @@ def audit_offsets(records: DataFrame) -> DataFrame:
     histories = Histories.of(distinct, PARTITION, ["record_offset"])
     gap = F.coalesce(offset - F.col("previous") - 1, F.lit(0))
     return (
-        histories.with_previous(offset, "previous")
+        histories.with_previous({"previous": offset})
         .rows.groupBy(*PARTITION)
         .agg(
             F.min(offset).alias("first_offset"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -54,11 +54,6 @@ class Pattern:
         """The columns that put a key's events in order."""
         return [self.time, *self.ties]
 
-    @property
-    def fits(self) -> Column:
-        """An array that tells for each step whether an event satisfies it."""
-        return F.array(*(condition.eqNullSafe(True) for condition in self.steps.values()))
-
     def relevant(self, events: DataFrame) -> DataFrame:
         """The events that can bear on a match."""
         events = events.where(all_known(*self.keys, self.time))
@@ -80,71 +75,88 @@ def match_sequence(events: DataFrame, pattern: Pattern, *, with_next: bool = Fal
     """
     fields = [name for name in events.columns if name not in pattern.keys]
     events = pattern.relevant(events.distinct() if pattern.has_copies else events)
-    events = events.withColumn("_fits", pattern.fits)
     histories = Histories.of(events, pattern.keys, pattern.order)
     find_candidates = _next_events if pattern.strict else _next_fitting_events
-    rows, candidates = find_candidates(histories, pattern, F.struct(*fields))
-    attempts = rows.where(F.col("_fits")[0]).select(
-        *pattern.keys,
-        F.array(F.struct(*fields), *(event for event, _ in candidates)).alias("_events"),
-        F.array(F.lit(True), *(fits for _, fits in candidates)).alias("_fits"),
-    )
-    outcomes = _decide(attempts, pattern)
+    rows, candidates = find_candidates(histories, pattern, fields)
+    start = _Candidate({name: F.col(name) for name in fields}, next(iter(pattern.steps.values())))
+    outcomes = _decide(rows.where(start.fits), pattern, [start, *candidates])
     return outcomes if with_next else outcomes.drop("next_event")
 
 
-def _decide(attempts: DataFrame, pattern: Pattern) -> DataFrame:
-    """Decide attempts, given each step's candidate in ``_events`` and its verdict in ``_fits``."""
-    events, fits, reached = F.col("_events"), F.col("_fits"), F.col("steps_matched")
-    steps = len(pattern.steps)
-    deadline = events[0][pattern.time] + pattern.within
-    misses = (
-        F.when(~(fits[step] & (events[step][pattern.time] < deadline)).eqNullSafe(True), step)
-        for step in range(1, steps)
-    )
-    next_event = F.get(events, reached)
-    status = (
-        F.when(reached == steps, MATCHED)
-        .when(next_event[pattern.time] < deadline, DISCARDED)
-        .otherwise(TIMEOUT)
-    )
-    deciding_event = F.get(events, F.least(reached, F.lit(steps - 1)))
-    return attempts.withColumn("steps_matched", F.coalesce(*misses, F.lit(steps))).select(
-        *pattern.keys,
-        *(F.when(reached > at, events[at]).alias(name) for at, name in enumerate(pattern.steps)),
-        status.alias("status"),
-        reached,
-        F.least(deciding_event[pattern.time], deadline - 1).alias("decided_at"),
-        next_event.alias("next_event"),
-    )
+@dataclass(frozen=True)
+class _Candidate:
+    """The event that an attempt tries for a step. If there is none, its time is null."""
+
+    fields: Mapping[str, Column]
+    fits: Column
+
+    @cached_property
+    def event(self) -> Column:
+        return F.struct(*(value.alias(name) for name, value in self.fields.items()))
 
 
 def _next_events(
-    histories: Histories, pattern: Pattern, event: Column
-) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    histories: Histories, pattern: Pattern, fields: Sequence[str]
+) -> tuple[DataFrame, list[_Candidate]]:
     """The candidates for the later steps are the rows that directly follow."""
-    names = [f"_next_{step}" for step in range(1, len(pattern.steps))]
-    rows = histories.with_next(F.struct(event.alias("event"), "_fits"), *names).rows
-    following = enumerate(map(F.col, names), 1)
-    return rows, [(row["event"], row["_fits"][step]) for step, row in following]
+    values, candidates = [], []
+    for step, condition in list(enumerate(pattern.steps.values()))[1:]:
+        columns = {name: f"_next_{step}_{name}" for name in fields}
+        values.append({columns[it]: F.col(it) for it in fields} | {f"_fits_{step}": condition})
+        shifted = {name: F.col(column) for name, column in columns.items()}
+        candidates.append(_Candidate(shifted, F.col(f"_fits_{step}")))
+    return histories.with_next(*values).rows, candidates
 
 
 def _next_fitting_events(
-    histories: Histories, pattern: Pattern, event: Column
-) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    histories: Histories, pattern: Pattern, fields: Sequence[str]
+) -> tuple[DataFrame, list[_Candidate]]:
     """The candidate for a step is the first event that fits it after the previous step's.
 
     Working back from the last step, each row learns its nearest candidate, which already carries
     the candidates for the steps after that.
     """
-    link = [*pattern.order, event.alias("_event")]
+    event = [*pattern.order, *(name for name in fields if name not in pattern.order)]
+    later_steps = list(enumerate(pattern.steps.values()))[1:]
     rest: list[Column] = []
-    for step in reversed(range(1, len(pattern.steps))):
-        nearest = running_min(F.when(F.col("_fits")[step], F.struct(*link, *rest)))
+    for step, condition in reversed(later_steps):
+        nearest = running_min(F.when(condition, F.struct(*event, *rest)))
         histories = histories.with_later(**{f"_next_{step}": nearest})
         rest = [F.col(f"_next_{step}").alias("_rest")]
     candidates, chain = [], F.col("_next_1")
-    for _ in range(1, len(pattern.steps)):
-        candidates.append((chain["_event"], F.lit(True)))
+    for _ in later_steps:
+        candidates.append(_Candidate({name: chain[name] for name in fields}, F.lit(True)))
         chain = chain["_rest"]
     return histories.rows, candidates
+
+
+def _decide(attempts: DataFrame, pattern: Pattern, candidates: Sequence[_Candidate]) -> DataFrame:
+    """Find the first step at which each attempt fails, and why."""
+    reached, last_time = F.col("steps_matched"), F.col("_last_time")
+    times = [candidate.fields[pattern.time] for candidate in candidates]
+    deadline = times[0] + pattern.within
+    later = range(1, len(candidates))
+    is_taken = [(it.fits & (time < deadline)).eqNullSafe(True) for it, time in zip(candidates, times)]
+    misses = (F.when(~is_taken[step], step) for step in later)
+    status = (
+        F.when(reached == len(candidates), MATCHED)
+        .when(last_time < deadline, DISCARDED)
+        .otherwise(TIMEOUT)
+    )
+    steps = (
+        F.when(reached > step, candidates[step].event).alias(name)
+        for step, name in enumerate(pattern.steps)
+    )
+    missed = F.coalesce(*(F.when(reached == step, candidates[step].event) for step in later))
+    return (
+        attempts.withColumn("steps_matched", F.coalesce(*misses, F.lit(len(candidates))))
+        .withColumn("_last_time", F.get(F.array(*times, times[-1]), reached))
+        .select(
+            *pattern.keys,
+            *steps,
+            status.alias("status"),
+            reached,
+            F.least(last_time, deadline - 1).alias("decided_at"),
+            F.when(last_time.isNotNull(), missed).alias("next_event"),
+        )
+    )

@@ -37,16 +37,17 @@ def find_gaps(
         schema = StructType([events.schema[key]])
         for name, sql_type in _GAP_COLUMNS.items():
             schema.add(name, sql_type)
-        seconds = watermark.apply(events.select(key, time_s), time_s)
+        seconds = events.select(key, time_s)
         return (
-            seconds.dropDuplicates([key, EVENT_TIME])
+            watermark.apply(seconds.mapInPandas(_without_repeats, seconds.schema), time_s)
+            .dropDuplicates([key, EVENT_TIME])
             .groupBy(key)
             .transformWithStateInPandas(_GapWatcher(key, silence_s), schema, "Append", "EventTime")
         )
     histories = Histories.of(events.select(key, time_s).distinct(), [key], ["epoch_s"])
     at_end = F.col("resumed_s").isNull()
     return (
-        histories.with_next(time_s, "resumed_s")
+        histories.with_next({"resumed_s": time_s})
         .rows.where(at_end | (F.col("resumed_s") - time_s >= silence_s))
         .select(key, time_s.alias("last_seen_s"), "resumed_s", at_end.alias("at_end"))
     )
@@ -70,6 +71,11 @@ def confirm_silences(gaps: DataFrame, key: str, silence_s: int) -> DataFrame:
     )
 
 
+def _without_repeats(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out a flood before the shuffle, which ``dropDuplicates`` on a stream does not."""
+    return (chunk.drop_duplicates() for chunk in chunks)
+
+
 class _GapWatcher(StatefulProcessor):
     """Holds a key's seconds until the watermark has passed them, and then looks between them."""
 

@@ -201,20 +201,18 @@ def _aggregate_blocks(
 ) -> DataFrame:
     """One row per key and block, with a cell for each measure and window."""
     block_s = len(_PLACES) * window.slide_s
-    first, last, block = F.col(FIRST_END), F.col(LAST_END), F.col(_BLOCK)
-    blocks = F.sequence(floor_to(first, block_s), floor_to(last, block_s), F.lit(block_s))
-    first_place = F.greatest(((first - block) / window.slide_s).cast("int"), F.lit(_PLACES[0]))
-    last_place = F.least(((last - block) / window.slide_s).cast("int"), F.lit(_PLACES[-1]))
-    filled = _power_of_two(last_place + 1) - _power_of_two(first_place)
-    counts_at = [F.getbit(_FILLED, F.lit(place)) == 1 for place in _PLACES]
+    blocks = f"sequence({FIRST_END} - pmod({FIRST_END}, {block_s}), {LAST_END}, {block_s})"
+    first = f"greatest(({FIRST_END} - {_BLOCK}) div {window.slide_s}, {_PLACES[0]})"
+    last = f"least(({LAST_END} - {_BLOCK}) div {window.slide_s}, {_PLACES[-1]})"
+    counts_at = [F.expr(f"getbit({_FILLED}, {place}) = 1") for place in _PLACES]
     cells = (
         measure.aggregate(F.when(counts_at[place], measure.value)).alias(_cell(name, place))
         for name, measure in measures.items()
         for place in _PLACES
     )
     return (
-        rows.withColumn(_BLOCK, F.explode(blocks))
-        .withColumn(_FILLED, filled)
+        rows.selectExpr("*", f"explode({blocks}) AS {_BLOCK}")
+        .selectExpr("*", f"shiftleft(2, int({last})) - shiftleft(1, int({first})) AS {_FILLED}")
         .groupBy(*keys, _BLOCK)
         .agg(F.bit_or(_FILLED).alias(_FILLED), *cells)
     )
@@ -224,19 +222,15 @@ def _windows_of_blocks(
     blocks: DataFrame, keys: Sequence[str], window: Sliding, names: Sequence[str]
 ) -> DataFrame:
     """Turn each block into one row per window that holds rows."""
-    place = F.col("_place")
-    cells = {name: F.array(*(_cell(name, at) for at in _PLACES)) for name in names}
-    return (
-        blocks.withColumns(cells)
-        .withColumn("_place", F.explode(F.sequence(F.lit(_PLACES[0]), F.lit(_PLACES[-1]))))
-        .where(F.getbit(_FILLED, place) == 1)
-        .select(
-            *keys,
-            (F.col(_BLOCK) + place.cast("bigint") * window.slide_s).alias(WINDOW_END),
-            *(F.get(name, place).alias(name) for name in names),
-        )
-    )
 
+    def entry(place: int) -> str:
+        cells = "".join(f", `{_cell(name, place)}` AS `{name}`" for name in names)
+        return f"struct({place} AS _place{cells})"
 
-def _power_of_two(exponent: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), exponent)
+    entries = F.expr(f"inline(array({', '.join(map(entry, _PLACES))}))")
+    window_end = F.expr(f"{_BLOCK} + _place * {window.slide_s}L AS {WINDOW_END}")
+    return (
+        blocks.select(*keys, _BLOCK, _FILLED, entries)
+        .where(f"getbit({_FILLED}, _place) = 1")
+        .select(*keys, window_end, *names)
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import all_known
 from eventlens.operators.lateness import with_lag
-from eventlens.session import scratch_folder
+from eventlens.session import materialized, scratch_folder
 from eventlens.sinks import SnapshotTable
 from eventlens.sources import ACCESS_LOG, BEHAVIOR, SENSOR, read_events, read_table
 
@@ -46,9 +46,10 @@ def time_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feeds = [times(read_events(spark, data_dir, it), it.feed, it.delay_s) for it in RAW_FEEDS]
     feeds += [times(read_table(spark, data_dir, name), name, 0) for name in ASCENDING_FEEDS]
-    lag_s = F.col("lag_s")
+    # Lags take two passes. Storing the bare times is cheaper than parsing the lines twice.
+    arrivals, lag_s = materialized(reduce(DataFrame.unionByName, feeds)), F.col("lag_s")
     return (
-        with_lag(reduce(DataFrame.unionByName, feeds), ["feed"])
+        with_lag(arrivals, ["feed"])
         .groupBy("feed", "allowed_s")
         .agg(
             F.count("*").alias("timed_rows"),

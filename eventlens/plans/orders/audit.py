@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.lateness import with_lag
 from eventlens.operators.sequences import match_sequence
 from eventlens.plans.orders.timeouts import creation_columns, payment_pattern, read_orders
+from eventlens.session import materialized
 
 DROPPED = "dropped"
 
@@ -31,7 +32,7 @@ def order_timeout_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     itself has the live status ``dropped``.
     """
     orders, pattern = read_orders(spark, data_dir), payment_pattern()
-    in_order = with_lag(orders).where(F.col("lag_s") == 0).drop("lag_s")
+    in_order = materialized(with_lag(orders).where(F.col("lag_s") == 0).drop("lag_s"))
     final, live = (
         match_sequence(events, pattern).select(*creation_columns(), F.col("status").alias(name))
         for events, name in ((orders, "final_status"), (in_order, "live_status"))

@@ -31,20 +31,12 @@ def temperature_jumps(
     readings: DataFrame, degrees: float = JUMP_DEGREES, within_s: int = JUMP_WITHIN_S
 ) -> DataFrame:
     """The finite readings that differ by more than ``degrees`` from a recent previous one."""
-    time_s, temperature, previous = F.col("epoch_s"), F.col("temperature"), F.col("previous")
+    time_s, temperature = F.col("epoch_s"), F.col("temperature")
     histories = Histories.of(readings.where(is_finite(temperature)), ["sensor_id"], TIME_ORDER)
     return (
-        histories.with_previous(F.struct(time_s, temperature), "previous")
-        .rows.where(time_s - previous["epoch_s"] < within_s)
-        .where(F.abs(temperature - previous["temperature"]) > degrees)
-        .select(
-            "seq",
-            "sensor_id",
-            time_s,
-            temperature,
-            previous["epoch_s"].alias("previous_s"),
-            previous["temperature"].alias("previous_temperature"),
-        )
+        histories.with_previous({"previous_s": time_s, "previous_temperature": temperature})
+        .rows.where(time_s - F.col("previous_s") < within_s)
+        .where(F.abs(temperature - F.col("previous_temperature")) > degrees)
     )
 
 

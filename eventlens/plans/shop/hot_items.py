@@ -14,7 +14,7 @@ from eventlens.plans.shop.views import HISTORY, WINDOW_DATE, count_views
 from eventlens.session import scratch_folder
 from eventlens.sinks import SnapshotTable
 from eventlens.sources import BEHAVIOR, FileSource, Source, schemas, stored_source
-from eventlens.streaming import StreamRun, replay
+from eventlens.streaming import StreamRun, Until, replay
 
 ITEMS_OUTPUT = "items"
 
@@ -49,6 +49,12 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_hot_items, BEHAVIOR.feed).table(ITEMS_OUTPUT).read()
 
 
+def hot_items_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that a live job has written once it has caught up. Later windows stay open."""
+    run = replay(spark, data_dir, start_hot_items, BEHAVIOR.feed, until=Until.CAUGHT_UP)
+    return run.table(ITEMS_OUTPUT).read()
+
+
 def ranking_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored rankings, partitioned by ``window_date``: the date of the window's end."""
     return SnapshotTable(spark, path, partition_by=[WINDOW_DATE])

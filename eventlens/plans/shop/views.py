@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,17 +68,18 @@ def run_view_count_merge(
 ) -> None:
     """Add a delivery of raw shop lines to the view counts, so that late lines correct old windows.
 
-    Deliveries are numbered from 1, in the order in which they are merged. Merging a number again
-    changes nothing, and a merge that stops halfway leaves the table as it was.
+    Deliveries are numbered 1, 2, 3 and so on. Merging a number again changes nothing, and a merge
+    that stops halfway leaves the table as it was.
     """
-    if delivery <= _HISTORY_BATCH:
-        raise ValueError(f"Deliveries are numbered from 1, got {delivery}.")
     table = view_count_table(spark, output)
+    if not _HISTORY_BATCH < delivery <= table.changes.newest() + 1:
+        raise ValueError(f"Delivery {delivery} does not follow on from what {output} holds.")
     events = BEHAVIOR.parse(source.table(spark, schemas.LINES), strict=strict)
-    with cached(_as_stored(count_views(events), F.lit(0))) as delivered:
-        stored = table.stored(delivered, delivery).select(*table.keys, F.col("views").alias("had"))
-        both = delivered.join(stored, table.keys, "left")
-        table.upsert(_as_stored(both, F.zeroifnull("had")), delivery)
+    with cached(events.select("item_id", "behavior", "epoch_s")) as delivered:
+        stored = table.read(before=delivery).where(F.col(WINDOW_DATE).isin(_dates(delivered)))
+        stored = stored.select(*table.keys, F.col("views").alias("stored_views"))
+        both = count_views(delivered).join(stored, table.keys, "left")
+        table.upsert(_as_stored(both, F.zeroifnull("stored_views")), delivery)
 
 
 def item_window_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +97,13 @@ def item_window_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _dates(events: DataFrame) -> list[date]:
+    """The partitions that events touch, so that the others are not read. There is one per day."""
+    time_s = F.col("epoch_s")
+    dates = F.array(utc_date(LAST_HOUR.first_end(time_s)), utc_date(LAST_HOUR.last_end(time_s)))
+    return [row[0] for row in events.select(F.explode(dates)).distinct().collect()]
+
+
 def _as_stored(counts: DataFrame, views_before: Column) -> DataFrame:
     return counts.select(
         "item_id",

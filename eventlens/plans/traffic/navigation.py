@@ -20,13 +20,13 @@ def navigation_rank(requests: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     A page is a URL without its query string; static files are not pages. A move is two requests of
     one client that follow each other, less than ``gap_s`` apart, for different pages.
     """
-    page, previous = F.col("page"), F.col("previous")
+    page, time_s, previous = F.col("page"), F.col("epoch_s"), F.col("previous")
     visits = requests.select("ip", *TIME_ORDER, F.substring_index("url", "?", 1).alias("page"))
     histories = Histories.of(visits.where(~page.startswith(STATIC_FILES)), ["ip"], TIME_ORDER)
-    is_move = (F.col("epoch_s") - previous["epoch_s"] < gap_s) & (previous["page"] != page)
+    is_move = (time_s - F.col("previous_s") < gap_s) & (previous != page)
     arrivals = materialized(
-        histories.with_previous(F.struct("epoch_s", "page"), "previous")
-        .rows.groupBy(F.when(is_move, previous["page"]).alias("source"), page.alias("target"))
+        histories.with_previous({"previous": page, "previous_s": time_s})
+        .rows.groupBy(F.when(is_move, previous).alias("source"), page.alias("target"))
         .agg(F.count("*").alias("weight"))
     )
     pages = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("requests"))

@@ -26,7 +26,7 @@ def task_count(spark: SparkSession) -> int:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    return OwnFolder(spark, _checkpoint_root(spark), purpose)
+    return OwnFolder(spark, _checkpoint_root(spark), f"{purpose}-")
 
 
 def materialized(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def materialized(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     which a loop of joins multiplies until planning takes longer than the work.
     """
     spark = rows.sparkSession
-    path = OwnFolder(spark, folder.path if folder else _checkpoint_root(spark), "table").path
+    path = OwnFolder(spark, folder.path if folder else _checkpoint_root(spark), "table-").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

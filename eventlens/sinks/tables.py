@@ -1,20 +1,20 @@
-"""Parquet tables that are written in numbered batches.
+"""Parquet tables that are written in numbered batches, by one job at a time.
 
 ``foreachBatch`` hands over a batch again after a failure, and people run jobs twice. Each attempt
-at a batch therefore gets a new folder, which counts once Spark has marked it complete. Stored files
-are never changed or removed, so a stop at any moment loses nothing.
+at a batch therefore gets a new folder, which counts once Spark has marked it complete. Nothing is
+ever overwritten, so a stop at any moment loses nothing.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from eventlens.files import Files
+from eventlens.files import Files, OwnFolder, RecentFolders
 
 BATCH = "batch"
 
@@ -22,67 +22,80 @@ _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class BatchTable:
-    """An append-only table, laid out as ``path/batch=N/attempt=K/<partitions>``."""
+    """An append-only table, laid out as ``path/batch=N/attempt=ID/<partitions>``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    Args:
+        superseding: Whether each batch stands in for all before it. Older batches that this object
+            wrote itself are then removed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        *,
+        superseding: bool = False,
+    ):
         self.path = path
         self.partition_by = list(partition_by)
         self._spark = spark
         self._files = Files(spark)
+        self._recent = RecentFolders() if superseding else None
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Write a batch, unless the table already has it. Tell whether it was written."""
-        if self.folder(batch_id):
+        if self.has(batch_id):
             return False
         self._files.write_once(f"{self.path}/_schema.json", rows.schema.json())
-        attempts = f"{self.path}/{BATCH}={batch_id}"
+        attempt = OwnFolder(self._spark, f"{self.path}/{BATCH}={batch_id}", "attempt=")
         writer = rows.write.option(_MARK_COMPLETE, True).partitionBy(*self.partition_by)
-        writer.parquet(f"{attempts}/attempt={len(self._files.names_in(attempts))}")
+        writer.parquet(attempt.path)
+        if self._recent is not None:
+            self._recent.add(attempt)
         return True
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has been written completely."""
+        return self._folder(batch_id) is not None
+
+    def newest(self) -> int:
+        """The last complete batch, -1 if there is none."""
+        return next(filter(self.has, reversed(self._begun())), -1)
+
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.read_folders(self.folders()).drop(BATCH)
+        return self.read_numbered(self._begun()).drop(BATCH)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one complete batch."""
-        return self.read_folders(self.folders(batch_id - 1, batch_id + 1)).drop(BATCH)
-
-    def folder(self, batch_id: int) -> str | None:
-        """Where a batch's rows are, or None if it has not been written completely."""
-        attempts = f"{self.path}/{BATCH}={batch_id}"
-        folders = (f"{attempts}/{name}" for name in self._files.names_in(attempts))
-        return next((it for it in folders if self._files.exists(f"{it}/_SUCCESS")), None)
-
-    def folders(self, after: int = -1, before: int | None = None) -> dict[int, str]:
-        """The complete batches between two numbers, in order, with their folders."""
-        folders = {it: self.folder(it) for it in self._begun(before) if it > after}
-        return {batch_id: folder for batch_id, folder in folders.items() if folder}
-
-    def newest(self, before: int | None = None) -> int:
-        """The last complete batch before a number, -1 if there is none."""
-        return next((it for it in reversed(self._begun(before)) if self.folder(it)), -1)
+        return self.read_numbered([batch_id]).drop(BATCH)
 
-    def read_folders(self, folders: Mapping[int, str]) -> DataFrame:
-        """The rows of some batches, with their number as ``batch``."""
+    def read_numbered(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of the complete ones among some batches, with their number as ``batch``."""
+        folders = list(filter(None, map(self._folder, batch_ids)))
         if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         stored = json.loads(self._files.read_text(f"{self.path}/_schema.json"))
         schema = StructType.fromJson(stored).add(BATCH, LongType())
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders.values()).select(*schema.fieldNames())
+        return reader.parquet(*folders).select(*schema.fieldNames())
+
+    def _folder(self, batch_id: int) -> str | None:
+        attempts = f"{self.path}/{BATCH}={batch_id}"
+        folders = (f"{attempts}/{name}" for name in sorted(self._files.names_in(attempts)))
+        return next((it for it in folders if self._files.exists(f"{it}/_SUCCESS")), None)
 
-    def _begun(self, before: int | None) -> list[int]:
+    def _begun(self) -> list[int]:
         names = (name.partition("=") for name in self._files.names_in(self.path))
-        batch_ids = (int(number) for label, _, number in names if label == BATCH)
-        return sorted(it for it in batch_ids if before is None or it < before)
+        return sorted(int(number) for label, _, number in names if label == BATCH)
 
 
 class SnapshotTable:
     """A table that is replaced as a whole. Readers get the old rows until the new are complete."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self._versions = BatchTable(spark, path, partition_by)
+        self._versions = BatchTable(spark, path, partition_by, superseding=True)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Make ``rows`` the table's content, unless they are a batch that it has already had."""
@@ -109,62 +122,50 @@ class UpsertTable:
         keys: Sequence[str],
         *,
         partition_by: Sequence[str] = (),
-        snapshot_every: int = 50,
+        snapshot_every: int = 200,
     ):
         self.keys = list(keys)
         self.changes = BatchTable(spark, f"{path}/changes", partition_by)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", partition_by)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", partition_by, superseding=True)
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
-        """Insert or replace ``rows``, one per key, unless this batch was already applied."""
-        if not self.changes.folder(batch_id) and self.changes.newest() > batch_id:
-            raise ValueError(f"Batch {batch_id} comes too late: a later one has been applied.")
+        """Insert or replace ``rows``, one per key, unless this batch was already applied.
+
+        Batches are numbered from 0, without gaps.
+        """
+        if batch_id and not self.changes.has(batch_id - 1):
+            raise ValueError(f"Batch {batch_id - 1} must be applied before batch {batch_id}.")
         written = self.changes.append(rows, batch_id)
         if batch_id and batch_id % self._snapshot_every == 0:
-            self._snapshots.append(self._read(before=batch_id + 1), batch_id)
+            self._snapshots.append(self.read(before=batch_id + 1), batch_id)
         return written
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read()
-
-    def stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What the table held before a batch for the keys of ``rows``, which have its columns."""
-        if self.changes.newest(before=batch_id) < 0:
-            return rows.limit(0)
-        return self._read(before=batch_id, wanted=rows)
+    def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a batch. ``keys_of`` limits them to its keys."""
+        last = self.changes.newest() if before is None else before - 1
+        snapshot_ids = range(last - last % self._snapshot_every, 0, -self._snapshot_every)
+        first = next(filter(self._snapshots.has, snapshot_ids), 0)
+        versions = (self._snapshots if first else self.changes).read_numbered([first])
+        columns = [name for name in versions.columns if name != BATCH]
+        if last > first:
+            versions = versions.union(self.changes.read_numbered(range(first + 1, last + 1)))
+        if keys_of is not None:
+            versions = versions.join(keys_of.select(*self.keys), self.keys, "left_semi")
+        if last > first:
+            # Grouping by the partition too lets a filter on it reach the files.
+            groups = [it for it in columns if it in (*self.keys, *self.changes.partition_by)]
+            newest = (F.max_by(it, BATCH).alias(it) for it in columns if it not in groups)
+            versions = versions.groupBy(*groups).agg(*newest)
+        return versions.select(*columns)
 
     def combined(
         self, rows: DataFrame, batch_id: int, combine: Mapping[str, Callable[[str], Column]]
     ) -> DataFrame:
         """Fold a batch's ``rows`` into the stored ones, with one aggregate per value column."""
-        both = rows.unionByName(self.stored(rows, batch_id))
+        if batch_id == 0:
+            return rows
+        both = rows.unionByName(self.read(before=batch_id, keys_of=rows))
         return both.groupBy(*self.keys).agg(
             *(aggregate(name).alias(name) for name, aggregate in combine.items())
         )
-
-    def _read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
-        snapshot_id = self._snapshots.newest(before)
-        snapshot = self._snapshots.folders(snapshot_id - 1, snapshot_id + 1)
-        changes = self.changes.folders(snapshot_id, before)
-        if not snapshot:
-            versions = self.changes.read_folders(changes)
-        else:
-            versions = self._snapshots.read_folders(snapshot)
-            if changes:
-                versions = versions.unionByName(self.changes.read_folders(changes))
-        columns = [name for name in versions.columns if name != BATCH]
-        if wanted is not None:
-            versions = self._limited_to(versions, wanted)
-        if len(snapshot) + len(changes) == 1:
-            return versions.select(*columns)
-        newest = (F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys)
-        return versions.groupBy(*self.keys).agg(*newest).select(*columns)
-
-    def _limited_to(self, versions: DataFrame, wanted: DataFrame) -> DataFrame:
-        for name in self.changes.partition_by:
-            # Naming the partitions, of which there is one per folder, lets Spark skip the others.
-            touched = wanted.agg(F.collect_set(name)).first()[0]
-            versions = versions.where(F.col(name).isin(touched))
-        return versions.join(wanted.select(*self.keys), self.keys, "left_semi")

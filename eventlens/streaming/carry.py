@@ -9,17 +9,16 @@ batch's number, so a batch that is run again starts from exactly the same rows.
 from __future__ import annotations
 
 import json
-from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.files import Files, OwnFolder
+from eventlens.files import Files, OwnFolder, RecentFolders
 from eventlens.operators.measures import Measure, aggregates
 from eventlens.operators.sequences import Pattern, match_sequence
 from eventlens.operators.windows import FIRST_END, LAST_END, Sliding, aggregate_spans
@@ -29,6 +28,9 @@ from eventlens.streaming.runs import StreamRun, Transform
 _BEGINNING = -(2**62)
 _END = 2**62
 
+_FEED = "_feed"
+_END_MARKER = "end of input"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -62,15 +64,15 @@ class Progress:
     carried: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, run: StreamRun) -> dict[int, Progress]:
-        """The progress after each of a job's most recent batches."""
+    def after(cls, run: StreamRun, batch_id: int | None = None) -> Progress | None:
+        """The progress after a recent batch, by default the newest. None unless it is complete."""
         files, root = Files(run.spark), _carry_root(run)
-        paths = {name: f"{root}/{name}/progress.json" for name in files.names_in(root)}
-        return {
-            int(name.partition("-")[0]): cls(**json.loads(files.read_text(path)))
-            for name, path in paths.items()
-            if files.exists(path)
-        }
+        folders = ((int(name.partition("-")[0]), name) for name in files.names_in(root))
+        for number, name in sorted(folders, reverse=True):
+            path = f"{root}/{name}/progress.json"
+            if batch_id in (None, number) and files.exists(path):
+                return cls(**json.loads(files.read_text(path)))
+        return None
 
 
 @dataclass(frozen=True)
@@ -180,22 +182,25 @@ class MicroBatch:
 
 def follow(run: StreamRun, step: Callable[..., None], **feeds: Feed) -> StreamingQuery:
     """Start a job that calls ``step`` with each :class:`MicroBatch` and the feeds' new events."""
-    own_folders: deque[OwnFolder] = deque()
+    recent_folders = RecentFolders()
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        history = Progress.of(run)
-        if batch_id in history:
+        if Progress.after(run, batch_id):
             return
-        before = history[batch_id - 1] if batch_id else Progress()
-        folder = OwnFolder(run.spark, _carry_root(run), str(batch_id))
+        before = Progress.after(run, batch_id - 1) if batch_id else Progress()
+        if before is None:
+            raise FileNotFoundError(f"{_carry_root(run)} lacks what batch {batch_id - 1} carried.")
+        folder = OwnFolder(run.spark, _carry_root(run), f"{batch_id}-")
         with ExitStack() as cleanup:
-            rows = cleanup.enter_context(cached(rows))
-            if run.is_single_batch:
-                after, late_feeds = Progress(watermark=_END), []
-            else:
-                after, late_feeds = _advance(rows, feeds, before)
+            # A whole backlog is read only a few times, and that costs less than caching it.
+            if not run.is_single_batch:
+                cleanup.enter_context(cached(rows))
+            after, late_feeds = _advance(run, rows, feeds, before)
             batch = MicroBatch(batch_id, before, after, run, folder, cleanup)
-            arrived = {it: rows.where(F.col(it).isNotNull()).select(f"{it}.*") for it in feeds}
+            arrived = {
+                name: rows.where(F.col(_FEED) == name).select(*feed.events.columns)
+                for name, feed in feeds.items()
+            }
             for name in late_feeds:
                 is_late = F.col(feeds[name].time) < before.watermark
                 batch.emit(f"late_{name}", arrived[name].where(is_late))
@@ -203,41 +208,42 @@ def follow(run: StreamRun, step: Callable[..., None], **feeds: Feed) -> Streamin
             step(batch, **arrived)
         if not run.is_single_batch:
             Files(run.spark).write_once(f"{folder.path}/progress.json", json.dumps(asdict(after)))
-            own_folders.append(folder)
-        # A restart goes back one batch at most.
-        while len(own_folders) > 2:
-            own_folders.popleft().remove()
+            recent_folders.add(folder)
 
-    # The feeds share one query, each in a struct column of its own.
-    streams = [feed.events.select(F.struct("*").alias(name)) for name, feed in feeds.items()]
-    if not run.is_single_batch:
-        streams.append(run.end_marker().select(F.lit(True).alias("_ended")))
-    stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-    return run.start(stream, process)
+    return run.start(_as_one_stream(run, feeds), process)
 
 
 def _carry_root(run: StreamRun) -> str:
     return f"{run.checkpoint}/carry"
 
 
+def _as_one_stream(run: StreamRun, feeds: Mapping[str, Feed]) -> DataFrame:
+    """The rows of all feeds, and the end marker, each labelled with where it comes from."""
+    streams = [feed.events.withColumn(_FEED, F.lit(name)) for name, feed in feeds.items()]
+    if not run.is_single_batch:
+        streams.append(run.end_marker().select(F.lit(_END_MARKER).alias(_FEED)))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
+
+
 def _advance(
-    rows: DataFrame, feeds: Mapping[str, Feed], before: Progress
+    run: StreamRun, rows: DataFrame, feeds: Mapping[str, Feed], before: Progress
 ) -> tuple[Progress, list[str]]:
     """Move time forward over a batch, and name the feeds that have late events to set aside."""
+    if run.is_single_batch:
+        return Progress(watermark=_END), []
     if before.watermark == _END:
-        raise ValueError("This job has already seen the end of its input.")
+        raise ValueError(f"The job at {run.checkpoint} has already seen the end of its input.")
     timed = {name: feed for name, feed in feeds.items() if feed.time}
-
-    def time_range(name: str) -> Column:
-        time = F.col(name)[timed[name].time]
-        return F.struct(F.min(time).alias("first"), F.max(time).alias("last")).alias(name)
-
-    seen = rows.agg(F.max("_ended").alias("_ended"), *map(time_range, timed)).first()
-    active = [name for name in timed if seen[name].last is not None]
-    latest = before.latest | {
-        name: max(seen[name].last, before.latest.get(name, _BEGINNING)) for name in active
-    }
+    times = (F.when(F.col(_FEED) == name, F.col(feed.time)) for name, feed in timed.items())
+    time = F.coalesce(*times, F.lit(None))
+    spans = rows.groupBy(_FEED).agg(F.min(time), F.max(time).alias("last")).collect()
+
+    latest, late_feeds = dict(before.latest), []
+    for name, first, last in (span for span in spans if span.last is not None):
+        latest[name] = max(last, latest.get(name, last))
+        if first < before.watermark and not timed[name].keep_late:
+            late_feeds.append(name)
+    if any(span[_FEED] == _END_MARKER for span in spans):
+        return Progress(latest, _END), late_feeds
     complete = (latest.get(name, _BEGINNING) - feed.delay for name, feed in timed.items())
-    watermark = _END if seen["_ended"] else max(min(complete, default=_BEGINNING), before.watermark)
-    late = [name for name in active if seen[name].first < before.watermark]
-    return Progress(latest, watermark), [name for name in late if not timed[name].keep_late]
+    return Progress(latest, max(min(complete, default=_BEGINNING), before.watermark)), late_feeds

@@ -31,7 +31,7 @@ def start_dropping_late(
     """
 
     def step(batch: MicroBatch, events: DataFrame) -> None:
-        lagged = with_lag(events, latest_s=batch.before.latest.get("events"))
+        lagged = with_lag(batch.cache(events), latest_s=batch.before.latest.get("events"))
         in_time = in_open_windows(lagged, window, delay_s)
         batch.emit(label, batch.close_windows("windows", in_time, keys, window, measures))
 

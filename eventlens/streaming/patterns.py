@@ -60,8 +60,7 @@ def waiting_attempts(run: StreamRun, pattern: Pattern) -> DataFrame:
 
     They come with their ``deadline``, and the time ``remaining`` after the latest event.
     """
-    history = Progress.of(run)
-    progress = history[max(history)] if history else Progress()
+    progress = Progress.after(run) or Progress()
     if _FEED not in progress.carried:
         raise ValueError(f"The job at {run.checkpoint} has not begun, or its input has ended.")
     attempts = match_sequence(run.spark.read.parquet(progress.carried[_FEED]), pattern)

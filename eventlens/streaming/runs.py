@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum
 from functools import cached_property
 
@@ -80,6 +80,7 @@ class StreamRun:
     trigger_s: int = 5
     batch_size: int | None = None
     echo: bool = False
+    _keyed_tables: dict[str, UpsertTable] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def one_off(cls, spark: SparkSession, until: Until = Until.END_OF_INPUT) -> StreamRun:
@@ -127,7 +128,9 @@ class StreamRun:
 
     def keyed_table(self, label: str, keys: Sequence[str]) -> UpsertTable:
         """The output with this label that holds one current row per key."""
-        return UpsertTable(self.spark, f"{self.output}/{label}", keys)
+        if label not in self._keyed_tables:
+            self._keyed_tables[label] = UpsertTable(self.spark, f"{self.output}/{label}", keys)
+        return self._keyed_tables[label]
 
     def snapshot_table(self, label: str) -> SnapshotTable:
         """The output with this label that every micro-batch replaces."""
@@ -175,9 +178,10 @@ class StreamRun:
         self, label: str, events: DataFrame, compute: Transform, finish: Transform = _unchanged
     ) -> StreamingQuery:
         """Replace an output, after each micro-batch, with ``finish`` of all rows of ``compute``."""
+        table = self.snapshot_table(label)
 
         def write(rows: DataFrame, batch_id: int) -> None:
-            table, rows = self.snapshot_table(label), finish(rows)
+            rows = finish(rows)
             self._deliver(label, rows, lambda: table.replace(rows, batch_id))
 
         return self.start(events, write, compute, mode="complete")

@@ -32,8 +32,8 @@ def test_split_histories_equal_plain_windows(spark, split_keys, keys):
     previous = [f"previous_{at}" for at in range(1, 21)]
     actual = (
         Histories.of(events, keys, TIME_ORDER)
-        .with_previous(value, *previous)
-        .with_next(value, "next")
+        .with_previous(*({name: value} for name in previous))
+        .with_next({"next": value})
         .with_earlier(total=running_sum(value), peak=running_max(value))
         .with_later(low=running_min(value))
     )

@@ -104,9 +104,8 @@ def test_a_run_keeps_only_the_carried_rows_that_a_restart_needs(deliveries):
 
 
 def test_input_after_the_end_is_refused(deliveries):
-    for _ in range(2):
-        start_word_count(deliveries.run(Until.END_OF_INPUT), deliveries.source("text_lines"))
-        source = deliveries.send("text_lines", "a")
+    start_word_count(deliveries.run(Until.END_OF_INPUT), deliveries.send("text_lines", "a"))
+    source = deliveries.send("text_lines", "b")
     with pytest.raises(ValueError, match="end of its input"):
         start_word_count(deliveries.run(), source)
     with pytest.raises(StreamingQueryException, match="end of its input"):

@@ -64,8 +64,16 @@ def test_combined_upserts_add_up_across_snapshots_and_repeats(spark, tmp_path, t
     assert not any("changes/batch=0" in path for path in table.read().inputFiles())
 
 
-def test_an_upsert_cannot_slip_in_before_a_later_one(spark, tmp_path, totals):
+def test_an_upsert_cannot_skip_a_batch(spark, tmp_path, totals):
     table = UpsertTable(spark, str(tmp_path), ["key"])
-    table.upsert(totals(a=1), 2)
-    with pytest.raises(ValueError, match="too late"):
-        table.upsert(totals(a=1), 1)
+    table.upsert(totals(a=1), 0)
+    with pytest.raises(ValueError, match="Batch 1 must be applied"):
+        table.upsert(totals(a=1), 2)
+
+
+def test_a_run_removes_only_its_own_superseded_versions(spark, tmp_path, totals):
+    SnapshotTable(spark, str(tmp_path)).replace(totals(earlier_run=0))
+    table = SnapshotTable(spark, str(tmp_path))
+    for version in range(1, 4):
+        table.replace(totals(this_run=version))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("n"), [(0,), (2,), (3,)])
