@@ -33,12 +33,12 @@ def build_parser() -> argparse.ArgumentParser:
     for kind, summary, functions, add_options, launch in (
         ("stream", "Run a streaming job.", index.streaming_jobs(), _stream_options, _launch_stream),
         ("batch", "Run a batch job.", index.batch_jobs(), _job_options, _launch_batch),
-        ("query", "Query a folder of stored feeds.", index.queries(), _query_options, _launch_query),
+        ("query", "Query the stored feeds.", index.queries(), _query_options, _launch_query),
     ):
         names = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
         for name, function in sorted(functions.items()):
-            description = inspect.getdoc(function).replace("``", "")
-            command = names.add_parser(name, help=description.split("\n")[0], description=description)
+            text = inspect.getdoc(function).replace("``", "")
+            command = names.add_parser(name, help=text.partition("\n")[0], description=text)
             command.set_defaults(function=function, launch=launch)
             add_options(command, function)
     return parser
@@ -73,7 +73,7 @@ def _job_options(command: argparse.ArgumentParser, function: Callable) -> None:
         settings |= _OPTION_BY_TYPE.get(types[name], {})
         command.add_argument(f"--{name.replace('_', '-')}", **settings)
     if _source_names(function):
-        command.add_argument("--format", default="parquet", help="of files: parquet, text, csv, ...")
+        command.add_argument("--format", default="parquet", help="of files: parquet, text, csv...")
 
 
 def _stream_options(command: argparse.ArgumentParser, function: Callable) -> None:

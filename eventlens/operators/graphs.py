@@ -2,6 +2,9 @@
 
 Both iterate. They cut their lineage by writing tables to the shared scratch folder, which also
 gives Spark true sizes to plan the next joins with.
+
+A hub's edges are only ever aggregated, or joined to such a stored table. Adaptive execution splits
+a skewed join only in that form: it leaves a join alone if one side is a fresh aggregate.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.files import OwnFolder
 from eventlens.session import materialized, scratch_folder
 
 _STEPS_PER_TABLE = 8
@@ -23,14 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     per pass the graph shrinks by a constant factor whatever its shape, so even a long chain takes
     few passes (Łącki et al., "Connected components at scale via local contractions", 2018).
 
-    A component is named by one of its nodes. A hub's edges are only aggregated, or joined to a
-    stored table, where Spark's adaptive execution splits them.
+    A component is named by one of its nodes.
     """
     with scratch_folder(edges.sparkSession, "components") as folder:
         merges = []
         edges = materialized(_undirected(edges), folder)
         while not (merges and edges.isEmpty()):
-            merges.append(materialized(_merge_targets(edges, seed=len(merges)), folder))
+            merges.append(_merge_targets(edges, len(merges), folder))
             for end in ("source", "target"):
                 edges = _relabelled(edges, end, merges[-1])
             edges = materialized(_undirected(edges), folder)
@@ -96,14 +99,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int, folder: OwnFolder) -> DataFrame:
     """For each node, the node with the smallest hash within two hops, as ``component``."""
     neighbours = edges.toDF("node", "other").union(edges.select("target", "source"))
     smallest = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
     one_hop = neighbours.select("node", F.explode(F.array("node", "other")).alias("component"))
-    one_hop = one_hop.groupBy(F.col("node").alias("other")).agg(smallest)
+    one_hop = materialized(one_hop.groupBy(F.col("node").alias("other")).agg(smallest), folder)
     # A node is its neighbours' neighbour, so their choices cover its own.
-    return neighbours.join(one_hop, "other").groupBy("node").agg(smallest)
+    return materialized(neighbours.join(one_hop, "other").groupBy("node").agg(smallest), folder)
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

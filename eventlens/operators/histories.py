@@ -159,7 +159,7 @@ class Histories:
             .orderBy(F.desc(_SEGMENT) if backward else F.asc(_SEGMENT))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carried = [it.aggregate(F.col(name)).over(frame).alias(name) for name, it in columns.items()]
+        carried = (columns[name].aggregate(F.col(name)).over(frame).alias(name) for name in columns)
         return totals.select(*self._groups, F.struct(*carried).alias("_carried"))
 
     def _window(self, groups: Sequence[str | Column], backward: bool) -> WindowSpec:

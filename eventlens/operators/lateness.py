@@ -1,4 +1,4 @@
-"""Lateness judged row by row, in arrival order.
+"""Lateness decided row by row, in arrival order.
 
 Spark moves its watermark once per micro-batch, so what it drops depends on how the input was cut.
 Here a row is compared with exactly the rows that have a smaller ``seq``, which is repeatable.

@@ -14,6 +14,8 @@ from eventlens.operators.windows import WINDOW_END
 RANK = "rank_no"
 DEFAULT_RANKS = 5
 
+_SALTS = 32
+
 # The frame of a report: a rule above and below, and a heading that reads "time".
 _RULE = "=" * 36 + "\n"
 _HEADING = "时间: %s.0\n"
@@ -41,6 +43,24 @@ def rank_windows(
     return top_n(windows, [WINDOW_END], order, ranks).select(WINDOW_END, RANK, key, *others)
 
 
+def with_place(few: DataFrame, field: DataFrame, key: str, score: str, name: str) -> DataFrame:
+    """Add to a ``few`` distinct rows per window their place, by ``score``, in a larger ``field``.
+
+    A place is one more than the number of better keys, so the field is counted and never sorted.
+    The few rows are copied once per salt, which spreads a large window over several tasks.
+    """
+    salt = F.pmod(F.hash(key), F.lit(_SALTS)).alias("_salt")
+    rivals = field.select(WINDOW_END, salt, F.col(key).alias("_key"), F.col(score).alias("_score"))
+    wins_tie = (F.col("_score") == F.col(score)) & (F.col("_key") < F.col(key))
+    better = F.count_if((F.col("_score") > F.col(score)) | wins_tie)
+    return (
+        few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .join(rivals, [WINDOW_END, "_salt"], "left")
+        .groupBy(*few.columns)
+        .agg((better + 1).cast("int").alias(name))
+    )
+
+
 @dataclass(frozen=True)
 class ReportLayout:
     """The text of a ranking. ``entry`` is a format for the rank, the key and the score."""

@@ -136,8 +136,8 @@ def _decide(attempts: DataFrame, pattern: Pattern, candidates: Sequence[_Candida
     times = [candidate.fields[pattern.time] for candidate in candidates]
     deadline = times[0] + pattern.within
     later = range(1, len(candidates))
-    is_taken = [(it.fits & (time < deadline)).eqNullSafe(True) for it, time in zip(candidates, times)]
-    misses = (F.when(~is_taken[step], step) for step in later)
+    is_taken = {step: candidates[step].fits & (times[step] < deadline) for step in later}
+    misses = (F.when(~is_taken[step].eqNullSafe(True), step) for step in later)
     status = (
         F.when(reached == len(candidates), MATCHED)
         .when(last_time < deadline, DISCARDED)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import floor_to
@@ -23,35 +23,35 @@ def throttle(events: DataFrame, keys: Sequence[str], pause_s: int) -> DataFrame:
     """Send a key's first event, then each that lies ``pause_s`` or more after the last one sent.
 
     Args:
-        events: ``*keys, epoch_s, seq, events``, where ``events`` is the number that a row stands for.
+        events: ``*keys, epoch_s, seq, events``, where ``events`` is how many a row stands for.
 
     Returns:
         The same columns for each sent event. ``events`` counts it and those held back in its pause,
         so a result row can be fed in again to carry on a pause that is still running.
     """
+    if pause_s < 1:
+        raise ValueError(f"The pause must be positive, got {pause_s}.")
     seconds = events.groupBy(*keys, "epoch_s").agg(
         F.min("seq").alias("seq"), F.sum("events").alias("events")
     )
-    # A block holds at most one entry per second.
+    # A block holds at most one entry per second, however many events its key has.
     block = floor_to(F.col("epoch_s"), _PAUSES_PER_BLOCK * pause_s).alias("block")
     blocks = seconds.groupBy(*keys, block).agg(
         F.sort_array(F.collect_list(F.struct("epoch_s", "seq", "events"))).alias("seconds")
     )
     entered = blocks.join(_pauses_on_entry(blocks, keys, pause_s), [*keys, "block"])
 
-    def visit(sent: Column, second: Column) -> Column:
-        last = F.try_element_at(sent, F.lit(-1))
-        free_from = F.coalesce(last["epoch_s"] + pause_s, F.col("free_from"))
-        return F.when(second["epoch_s"] >= free_from, F.array_append(sent, second)).otherwise(sent)
+    def send_if_free(sent: Column, time_s: Column) -> Column:
+        is_free = time_s >= F.element_at(sent, -1) + pause_s
+        return F.when(is_free, F.array_append(sent, time_s)).otherwise(sent)
 
-    none_sent = F.array().cast("array<struct<epoch_s: bigint, seq: bigint, events: bigint>>")
-    sent_times = F.aggregate("seconds", none_sent, visit)["epoch_s"]
-    sent_before = F.filter("sent_times", lambda sent_s: sent_s <= F.col("epoch_s"))
-    pause_start = F.coalesce(F.array_max(sent_before), F.col("free_from") - pause_s)
+    sent_before_block = F.array(F.col("free_from") - pause_s).cast("array<bigint>")
+    sent = F.aggregate("seconds.epoch_s", sent_before_block, send_if_free)
+    last_sent_s = F.array_max(F.filter("sent", lambda sent_s: sent_s <= F.col("epoch_s")))
     return (
-        entered.select(*keys, "free_from", "seconds", sent_times.alias("sent_times"))
-        .select(*keys, "free_from", "sent_times", F.inline("seconds"))
-        .groupBy(*keys, pause_start.alias("sent_s"))
+        entered.select(*keys, "seconds", sent.alias("sent"))
+        .select(*keys, "sent", F.inline("seconds"))
+        .groupBy(*keys, last_sent_s.alias("sent_s"))
         .agg(F.min_by("seq", "epoch_s").alias("seq"), F.sum("events").alias("events"))
         .withColumnRenamed("sent_s", "epoch_s")
     )
@@ -59,31 +59,40 @@ def throttle(events: DataFrame, keys: Sequence[str], pause_s: int) -> DataFrame:
 
 def _pauses_on_entry(blocks: DataFrame, keys: Sequence[str], pause_s: int) -> DataFrame:
     """For each block, ``free_from``: when the pause ends that earlier blocks left running."""
-    times = F.col("seconds.epoch_s")
-
-    def pause_end_after(first_sent_s: Column) -> Column:
-        return F.aggregate(
-            times,
-            first_sent_s,
-            lambda free, time_s: F.when(time_s >= free, time_s + pause_s).otherwise(free),
-        )
-
-    # A running pause reaches less than `pause_s` into the block, which limits what is sent first.
-    in_reach = F.size(F.filter(times, lambda time_s: time_s < F.col("block") + pause_s))
-    routes = F.transform(
-        F.slice(times, 1, in_reach + 1),
-        lambda time_s: F.struct(time_s.alias("first_s"), pause_end_after(time_s).alias("end_s")),
-    )
 
     def cross(free_times: Column, summary: Column) -> Column:
         free = F.element_at(free_times, -1)
         taken = F.get(F.filter(summary["routes"], lambda route: route["first_s"] >= free), 0)
         return F.array_append(free_times, F.coalesce(taken["end_s"], free))
 
-    summaries = F.sort_array(F.collect_list(F.struct("block", routes.alias("routes"))))
+    # No pause outlasts an empty block, so only the summaries of adjacent blocks must meet.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("block")).cast("bigint")
+    stretch = F.col("block") - place * (_PAUSES_PER_BLOCK * pause_s)
     at_start = F.array(F.lit(_NEVER_PAUSED)).cast("array<bigint>")
     entries = F.arrays_zip(
         F.col("summaries.block").alias("block"),
         F.aggregate("summaries", at_start, cross).alias("free_from"),
     )
-    return blocks.groupBy(*keys).agg(summaries.alias("summaries")).select(*keys, F.inline(entries))
+    return (
+        blocks.select(*keys, "block", _routes(pause_s).alias("routes"))
+        .withColumn("stretch", stretch)
+        .groupBy(*keys, "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "routes"))).alias("summaries"))
+        .select(*keys, F.inline(entries))
+    )
+
+
+def _routes(pause_s: int) -> Column:
+    """For each second that a block could send first, when the block's last pause then ends."""
+    times = F.col("seconds.epoch_s")
+
+    def pause_again_if_free(free: Column, time_s: Column) -> Column:
+        return F.when(time_s >= free, time_s + pause_s).otherwise(free)
+
+    def route(first_s: Column) -> Column:
+        end_s = F.aggregate(times, first_s, pause_again_if_free)
+        return F.struct(first_s.alias("first_s"), end_s.alias("end_s"))
+
+    # A running pause reaches less than `pause_s` into the block, which limits what is sent first.
+    in_reach = F.size(F.filter(times, lambda time_s: time_s < F.col("block") + pause_s))
+    return F.transform(F.slice(times, 1, in_reach + 1), route)

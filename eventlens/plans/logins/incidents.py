@@ -49,7 +49,7 @@ def attack_clusters(alerts: DataFrame) -> DataFrame:
     links = materialized(alerts.select("user_id", "ip").distinct())
     # Each address's smallest user stands in for it, so its users need one edge each.
     addresses = links.where(is_filled(F.col("ip"))).groupBy("ip")
-    addresses = addresses.agg(F.min("user_id").alias("target"))
+    addresses = materialized(addresses.agg(F.min("user_id").alias("target")))
     edges = links.join(addresses, "ip").select(F.col("user_id").alias("source"), "target")
 
     owned = addresses.select(F.col("target").alias("node"), F.lit(1).alias("ips"))
@@ -65,7 +65,8 @@ def attack_clusters(alerts: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_users"),
         F.sum("ips").alias("cluster_ips"),
     )
-    return members.join(clusters, "component").select(
+    # Against a stored table, Spark can split the join for a cluster that holds most users.
+    return members.join(materialized(clusters), "component").select(
         F.col("node").alias("user_id"), "cluster_id", "cluster_users", "cluster_ips"
     )
 

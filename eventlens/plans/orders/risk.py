@@ -41,7 +41,7 @@ def timeout_risk(
     features = _features()
     examples = (
         orders.withColumn("minute_s", floor_to(create_s, MINUTE_S))
-        .join(_recent_activity(orders, deadline_s), "minute_s", "left")
+        .join(materialized(_recent_activity(orders, deadline_s)), "minute_s", "left")
         .withColumns(features)
     )
     decided = examples.where(create_s + deadline_s <= trained_until_s)

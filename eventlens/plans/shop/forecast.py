@@ -69,7 +69,8 @@ def _examples(hours: DataFrame, rhythm: list[float]) -> DataFrame:
     by_time = Window.partitionBy("item_id").orderBy(WINDOW_END)
 
     def views_between(first: int, last: int) -> Column:
-        return F.zeroifnull(F.sum("views").over(by_time.rangeBetween(first * HOUR_S, last * HOUR_S)))
+        frame = by_time.rangeBetween(first * HOUR_S, last * HOUR_S)
+        return F.zeroifnull(F.sum("views").over(frame))
 
     def share(offset: int) -> Column:
         return F.get(shares, utc_hour(end_s + offset * HOUR_S).cast("int"))

@@ -5,7 +5,8 @@ WITH placed AS (
     WHERE user_id IS NOT NULL
 )
 SELECT window_end_s,
-    row_number() OVER (PARTITION BY window_end_s ORDER BY viewers DESC, item_id)::INTEGER AS rank_no,
+    row_number() OVER (PARTITION BY window_end_s ORDER BY viewers DESC, item_id)::INTEGER
+        AS rank_no,
     item_id, viewers
 FROM (SELECT item_id, window_end_s, count(DISTINCT user_id) AS viewers FROM placed GROUP BY ALL)
 QUALIFY rank_no <= 5

@@ -1,6 +1,6 @@
 WITH ranked AS (
     SELECT *,
-        row_number() OVER (PARTITION BY window_end_s ORDER BY views DESC, item_id)::INTEGER AS rank_no
+        row_number() OVER (PARTITION BY window_end_s ORDER BY views DESC, item_id) AS rank_no
     FROM $delivered_view_counts
     QUALIFY rank_no <= 5
 )

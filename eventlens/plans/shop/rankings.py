@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import all_known
 from eventlens.operators.measures import row_count
-from eventlens.operators.ranking import DEFAULT_RANKS, RANK, rank_windows, top_n
+from eventlens.operators.ranking import DEFAULT_RANKS, RANK, rank_windows, top_n, with_place
 from eventlens.operators.sketches import sliding_distinct_estimate
 from eventlens.operators.windows import (
     HOURS,
@@ -88,19 +88,10 @@ def hot_item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     is_sale = is_behavior(CART, BUY)
     sales = sliding_aggregate(events, ["item_id"], LAST_HOUR, measures, where=is_sale)
     hot = hot_items(events, LAST_HOUR).join(sales, [WINDOW_END, "item_id"], "left")
-    hot = hot.fillna(0, list(measures))
-
-    # A place is one more than the number of better items, so the sellers need not be sorted.
-    rivals = sales.where(F.col("buys") > 0).select(
-        WINDOW_END, F.col("item_id").alias("rival_id"), F.col("buys").alias("rival_buys")
-    )
-    buys, rival_buys = F.col("buys"), F.col("rival_buys")
-    wins_tie = (rival_buys == buys) & (F.col("rival_id") < F.col("item_id"))
-    place = 1 + F.count_if((rival_buys > buys) | wins_tie)
-    return (
-        hot.join(rivals, WINDOW_END, "left")
-        .groupBy(WINDOW_END, RANK, "item_id", "views", *measures)
-        .agg(F.when(buys > 0, place.cast("int")).alias("buy_rank"))
+    sellers = sales.where(F.col("buys") > 0)
+    placed = with_place(hot.fillna(0, list(measures)), sellers, "item_id", "buys", "buy_rank")
+    return placed.withColumn("buy_rank", F.when(F.col("buys") > 0, F.col("buy_rank"))).select(
+        WINDOW_END, RANK, "item_id", "views", *measures, "buy_rank"
     )
 
 

@@ -1,6 +1,7 @@
 WITH live AS (
     SELECT *,
-        row_number() OVER (PARTITION BY window_end_s ORDER BY requests DESC, url)::INTEGER AS rank_no
+        row_number() OVER (PARTITION BY window_end_s ORDER BY requests DESC, url)::INTEGER
+            AS rank_no
     FROM $url_counts_late_drop
 )
 SELECT window_end_s, rank_no, live.url AS live_url, live.requests AS live_requests,

@@ -95,7 +95,8 @@ class _Maker:
             offsets[partition] = offsets.get(partition, 2**33) + self._pick([1] * 8 + [2, 9])
             text = self.text().encode()
             value = self._pick([text] * 6 + [None, text + self._pick(_BROKEN_BYTES) + text])
-            rows.append((*partition, offsets[partition], self._or_null(time_s * 10**6), None, value))
+            time_us = self._or_null(time_s * 10**6)
+            rows.append((*partition, offsets[partition], time_us, None, value))
         return rows
 
     def events(self) -> list[tuple]:

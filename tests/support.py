@@ -17,6 +17,8 @@ from eventlens.definitions import definition
 from eventlens.sources import FileSource
 from eventlens.streaming import StreamRun, Until
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 _LONG, _INT, _TEXT, _INSTANT = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us", "UTC")
 _LINES = {"seq": _LONG, "line": _TEXT}
 
@@ -127,7 +129,7 @@ def defined(name: str, data_dir: str) -> pa.Table:
         return connection.sql(definition(name)).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     """The rows as tuples, sorted, with nulls first and NaN last."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -136,14 +138,14 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, result), key=lambda row: tuple(map(_sort_key, row)))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame, expected: Rows) -> None:
     """Require equal rows in any order. Doubles may differ by the order in which sums were taken."""
     if isinstance(expected, pa.Table):
         assert actual.columns == expected.column_names
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or got == tuple(map(_tolerant, wanted)), f"{got} is not {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} of {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} of {len(expected_rows)}"
 
 
 def _sort_key(value) -> tuple:

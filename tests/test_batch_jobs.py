@@ -37,7 +37,8 @@ def test_a_second_backfill_replaces_the_first(spark, odd_dir, tmp_path):
 def test_merges_add_up_once_each_and_leave_other_counts_alone(spark, tmp_path):
     def merge(delivery, *lines):
         folder = write_feeds(tmp_path / str(delivery), {"behavior_lines": numbered(lines)})
-        run_view_count_merge(spark, stored_source(folder, "behavior_lines"), output, delivery=delivery)
+        source = stored_source(folder, "behavior_lines")
+        run_view_count_merge(spark, source, output, delivery=delivery)
 
     def views():
         counts = view_count_table(spark, output).read().where(F.col("window_end_s") == 300)
@@ -57,8 +58,8 @@ def test_merges_add_up_once_each_and_leave_other_counts_alone(spark, tmp_path):
 
 
 def test_corrections_turn_the_live_ranking_into_the_final_one(spark, odd_dir, tmp_path):
-    source, table = stored_source(odd_dir, "access_log_lines"), url_ranking_table(spark, str(tmp_path))
-    final = defined("url_ranking", odd_dir)
+    source = stored_source(odd_dir, "access_log_lines")
+    table, final = url_ranking_table(spark, str(tmp_path)), defined("url_ranking", odd_dir)
     run_live_url_ranking(spark, source, str(tmp_path), strict=False)
     for has_changes in (True, False):
         run_url_corrections(spark, source, str(tmp_path), strict=False)

@@ -9,7 +9,7 @@ import pytest
 
 from eventlens.definitions import definition
 from eventlens.plans.index import queries
-from tests.support import assert_same_rows, defined
+from tests.support import COLUMNS, assert_same_rows, defined, write_feeds
 
 QUERIES = queries()
 EXACT = [
@@ -33,6 +33,11 @@ def test_query_equals_its_definition_on_odd_rows_with_split_keys(spark, odd_dir,
     assert_same_rows(QUERIES[name](spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize("name", sorted({*QUERIES} - {*EXACT} | {"orders_awaiting_payment"}))
+def test_queries_that_sum_up_their_input_first_take_empty_feeds(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_feeds(tmp_path, dict.fromkeys(COLUMNS, ()))).collect() == []
+
+
 def test_an_unknown_definition_is_refused():
     with pytest.raises(LookupError, match="no_such_query"):
         definition("no_such_query")

@@ -28,7 +28,9 @@ def test_unique_viewers(spark, data_dir):
     estimated = rows_of(approx_unique_viewers(spark, data_dir))
     exact = rows_of(defined("exact_unique_viewers", data_dir))
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
-    assert all(abs(got[-1] - true[-1]) <= max(2, 0.05 * true[-1]) for got, true in zip(estimated, exact))
+    for (*_, viewers), (*_, true_viewers) in zip(estimated, exact):
+        assert viewers >= 1
+        assert abs(viewers - true_viewers) <= max(2, 0.05 * true_viewers)
 
 
 def test_distinct_estimates_of_large_overlapping_slides(spark):
@@ -111,7 +113,8 @@ def test_log_lateness(spark, data_dir):
     for line in defined("lagged_requests", data_dir).to_pylist():
         lags[line["epoch_s"] // 3_600 * 3_600 + 3_600].append(line["lag_s"])
     result = rows_of(approx_log_lateness(spark, data_dir))
-    assert [row[:3] for row in result] == sorted((end, len(it), max(it)) for end, it in lags.items())
+    exact = sorted((end_s, len(it), max(it)) for end_s, it in lags.items())
+    assert [row[:3] for row in result] == exact
     for end_s, _, _, p90_s, p99_s in result:
         assert p90_s <= p99_s
         assert is_quantile(p90_s, lags[end_s], 0.9, 0.002)

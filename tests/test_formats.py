@@ -82,7 +82,8 @@ def test_access_log_lines(spark):
 
 
 def test_sensor_lines(spark):
-    values = {"35.8": 35.8, "+.5": 0.5, "5.": 5.0, "-1E+2\t": -100.0, "-Infinity": -INF, "1e999": INF}
+    values = {"35.8": 35.8, "+.5": 0.5, "5.": 5.0, "-1E+2\t": -100.0}
+    values |= {"-Infinity": -INF, "1e999": INF}
     bad_values = ["nan", "+Infinity", "inf", "1.5d", "0x1p3", ".", "1e", " "]
     expected = {
         **{f" S1 , 100, {text}": ("S1", 100, value) for text, value in values.items()},
@@ -110,7 +111,8 @@ def test_words_keep_leading_and_inner_empties_only(spark):
         "": [""],
         "  ": [],
     }
-    assert dict(lines_of(spark, expected).select("line", words(F.col("line"))).collect()) == expected
+    split = lines_of(spark, expected).select("line", words(F.col("line")))
+    assert dict(split.collect()) == expected
 
 
 def test_invalid_bytes_are_replaced_as_the_unicode_standard_recommends(spark):
@@ -123,9 +125,9 @@ def test_invalid_bytes_are_replaced_as_the_unicode_standard_recommends(spark):
 
 def test_times_are_utc_and_floor_toward_the_past(spark):
     moments = spark.sql(
-        "SELECT TIMESTAMP_NTZ '1969-12-31 23:59:59.999999' AS naive, timestamp_micros(-1) AS instant"
+        "SELECT TIMESTAMP_NTZ '1969-12-31 23:59:59.999999' AS naive, timestamp_micros(-1) AS zoned"
     )
     for column in moments.columns:
         epoch_s = epoch_seconds(moments, column)
-        row = moments.select(epoch_s, utc_text(epoch_s), utc_date(epoch_s), utc_hour(epoch_s)).first()
-        assert tuple(map(str, row)) == ("-1", "1969-12-31 23:59:59", "1969-12-31", "23")
+        forms = moments.select(epoch_s, utc_text(epoch_s), utc_date(epoch_s), utc_hour(epoch_s))
+        assert tuple(map(str, forms.first())) == ("-1", "1969-12-31 23:59:59", "1969-12-31", "23")

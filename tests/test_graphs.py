@@ -35,8 +35,8 @@ def test_missing_addresses_link_nobody(spark):
 
 def test_attack_clusters_equal_brute_force(spark, stored_dir):
     alerts = defined("login_alerts", stored_dir).to_pylist()
-    expected = []
-    for group in brute_force.components({(it["user_id"], it["ip"] or it["user_id"]) for it in alerts}):
+    links, expected = {(it["user_id"], it["ip"] or it["user_id"]) for it in alerts}, []
+    for group in brute_force.components(links):
         users = [node for node in group if isinstance(node, int)]
         expected += [(user, min(users), len(users), len(group) - len(users)) for user in users]
     assert_same_rows(login_attack_clusters(spark, stored_dir), expected)

@@ -54,7 +54,7 @@ def test_a_flood_of_one_key_within_one_second_is_spread_over_tasks(spark, settin
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     seq = F.col("id")
     key = F.when(seq % 2 == 0, -1).otherwise(seq)
-    events = spark.range(200_000).select(seq.alias("seq"), key.alias("key"), F.lit(5).alias("epoch_s"))
+    events = spark.range(200_000).select(seq, key, F.lit(5)).toDF("seq", "key", "epoch_s")
     rows = Histories.of(events, ["key"], TIME_ORDER).with_earlier(before=running_sum(F.lit(1))).rows
     per_task = rows.groupBy(F.spark_partition_id()).agg(
         F.count_if(F.col("key") == -1).alias("flood"),

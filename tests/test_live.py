@@ -52,8 +52,9 @@ def test_a_late_reading_misses_closed_windows_and_counts_in_open_ones(deliveries
         start_sensor_minimum(deliveries.run(), source)
         return rows_of(deliveries.run().table("sensor").read())
 
-    assert minimums_after("a,101,5", "b,106,9") == [("a", 105, 5.0)]
-    assert minimums_after("a,102,1", "b,111,9") == [("a", 105, 5.0), ("a", 110, 1.0), ("b", 110, 9.0)]
+    closed = ("a", 105, 5.0)
+    assert minimums_after("a,101,5", "b,106,9") == [closed]
+    assert minimums_after("a,102,1", "b,111,9") == [closed, ("a", 110, 1.0), ("b", 110, 9.0)]
     assert "came after their window had closed" in caplog.text
 
 

@@ -52,7 +52,12 @@ def test_held_out_labels_do_not_move_account_scores(spark, stored_dir, tmp_path)
 
 
 def test_all_accounts_score_alike_if_training_lacks_a_class(spark, tmp_path):
-    logins = [(1, "a", "fail", None), (1, None, "fail", 5), (2, "", None, 5), (None, "a", "fail", 5)]
+    logins = [
+        (1, "a", "fail", None),
+        (1, None, "fail", 5),
+        (2, "", None, 5),
+        (None, "a", "fail", 5),
+    ]
     labels = [(1, True, False), (2, False, True), (3, False, False)]
     data_dir = write_feeds(tmp_path, {"login_events": numbered(logins), "account_reviews": labels})
     first, second = rows_of(attacked_account_classifier(spark, data_dir))
@@ -81,13 +86,16 @@ def test_a_forecast_ignores_its_own_hour_and_later_ones(spark, stored_dir):
     start_s = events.agg(F.max("epoch_s")).first()[0] // 3_600 * 3_600 - 23 * 3_600
     boosted = events.union(events.where(F.col("epoch_s") >= start_s))
     first_hour = F.col("hour_end_s") == start_s + 3_600
-    usual, other = (forecast_views(it).where(first_hour).drop("actual_views") for it in (events, boosted))
+    usual, other = (
+        forecast_views(it).where(first_hour).drop("actual_views") for it in (events, boosted)
+    )
     assert not usual.isEmpty()
     assert_same_rows(other, usual)
 
 
 def test_order_risk_separates_timeouts_from_payments(spark, large_dir):
-    assert area_under_roc(rows_of(order_timeout_risk(spark, large_dir)["risk", "timed_out"])) >= 0.66
+    scored = order_timeout_risk(spark, large_dir)
+    assert area_under_roc(rows_of(scored["risk", "timed_out"])) >= 0.66
 
 
 @pytest.mark.parametrize("folder", ["stored_dir", "odd_dir"])
@@ -112,8 +120,8 @@ def test_order_risk_ignores_repeats_and_later_payments(spark, stored_dir):
 
 def test_fits_survive_constant_repeated_and_perfectly_separating_features(spark):
     rows = [(float(x), float(x), 1.0, 3.0 * x + 2, x > 4) for x in range(10)]
-    examples = spark.createDataFrame(rows, "x DOUBLE, copy DOUBLE, one DOUBLE, y DOUBLE, high BOOLEAN")
     features = ["x", "copy", "one"]
+    examples = spark.createDataFrame(rows, [*features, "y", "high"])
     line, chance = fit_linear(examples, features, "y"), fit_logistic(examples, features, "high")
     flat = fit_logistic(examples, ["one"], "high")
     predictions = (model.prediction() for model in (line, chance, flat))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pytest
 from pyspark.sql import DataFrame
@@ -31,8 +31,8 @@ class Case:
     delay_s: int | None = DISORDER_S
 
     def result(self, run: StreamRun) -> DataFrame:
-        tables = (run.keyed_table(it, self.keys) if self.keys else run.table(it) for it in self.labels)
-        return reduce(DataFrame.unionByName, (table.read() for table in tables))
+        table = partial(run.keyed_table, keys=self.keys) if self.keys else run.table
+        return reduce(DataFrame.unionByName, (table(label).read() for label in self.labels))
 
 
 CASES = {

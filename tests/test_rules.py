@@ -31,8 +31,8 @@ def random_events(kinds, span_s):
     """Rows of ``key, kind, epoch_s`` in which one key has half of the events."""
 
     def build(random):
-        pick = random.choice
-        return [(pick("aaaabcde"), pick(kinds), random.randint(-span_s, span_s)) for _ in range(400)]
+        pick, times = random.choice, range(-span_s, span_s + 1)
+        return [(pick("aaaabcde"), pick(kinds), pick(times)) for _ in range(400)]
 
     return st.randoms(use_true_random=True).map(build)
 
@@ -103,7 +103,8 @@ def test_payment_examples(spark, strict):
 @few_examples
 @given(rows=random_events(["fail"] * 4 + ["success", None], 90))
 def test_bursts_equal_brute_force(spark, split_keys, within_s, rows):
-    actual = failure_bursts(from_rows(spark, rows, SCHEMA), ["key"], F.col("kind") == "fail", within_s)
+    events, failed = from_rows(spark, rows, SCHEMA), F.col("kind") == "fail"
+    actual = failure_bursts(events, ["key"], failed, within_s)
     histories = brute_force.by_key(numbered(rows))
     expected = {key: brute_force.bursts(it, within_s) for key, it in histories.items()}
     assert_same_rows(actual, per_story(expected))

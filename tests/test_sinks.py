@@ -55,7 +55,7 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path, totals):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["key"]], ids=["flat", "partitioned"])
-def test_combined_upserts_add_up_across_snapshots_and_repeats(spark, tmp_path, totals, partition_by):
+def test_upserts_add_up_across_snapshots_and_repeats(spark, tmp_path, totals, partition_by):
     table = UpsertTable(spark, str(tmp_path), ["key"], partition_by=partition_by, snapshot_every=2)
     batches = [totals(a=1, b=1), totals(a=2), totals(c=5), totals(b=1, c=1)]
     for batch_id in (0, 1, 2, 2, 3):

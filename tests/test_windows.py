@@ -38,8 +38,8 @@ def parsed(spark, line_format, lines):
 
 def random_events(spark, window):
     """A table of events, and their values by key and window."""
-    random = Random(window.size_s)
-    rows = [(random.choice("ab"), random.randint(-300, 300), random.randint(1, 9)) for _ in range(80)]
+    pick = Random(window.size_s).choice
+    rows = [(pick("ab"), pick(range(-300, 301)), pick(range(1, 10))) for _ in range(80)]
     values = defaultdict(list)
     for key, time_s, value in rows:
         for end_s in window_ends(time_s, window):
