@@ -91,7 +91,7 @@ def _stream_options(command: argparse.ArgumentParser, function: Callable) -> Non
     command.add_argument("--delay-s", type=int, help="how long to wait for stragglers")
     command.add_argument("--trigger-s", type=int, default=5, help="the time between micro-batches")
     command.add_argument("--batch-size", type=int, help="the most files or records per micro-batch")
-    command.add_argument("--echo", action="store_true", help="also print the rows that are written")
+    command.add_argument("--echo", action="store_true", help="also print each batch's first rows")
 
 
 def _query_options(command: argparse.ArgumentParser, function: Callable) -> None:

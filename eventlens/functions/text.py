@@ -11,7 +11,7 @@ _PADDING = "".join(map(chr, range(0x21)))
 
 def trimmed(text: Column) -> Column:
     """``text`` without leading and trailing padding."""
-    return F.trim(text, F.lit(_PADDING))
+    return F.btrim(text, F.lit(_PADDING))
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -21,7 +21,8 @@ def split_fields(line: Column, separator: str) -> Column:
     of nothing but separators has none.
     """
     pattern = separator if separator.isalnum() else f"\\{separator}"
-    content = F.rtrim(line, F.lit(separator))
+    # The look-behind tries each inner run of separators once, instead of once per character.
+    content = F.regexp_replace(line, rf"(?<!{pattern}){pattern}++\z", "")
     return (
         F.when(~line.endswith(separator), F.split(line, pattern))
         .when(content != "", F.split(content, pattern))

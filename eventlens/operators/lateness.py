@@ -39,7 +39,7 @@ def with_open_span(lagged: DataFrame, window: Sliding, delay_s: int) -> DataFram
     time_s = F.col("epoch_s")
     first_own, last_own = window.first_end(time_s), window.last_end(time_s)
     first_open = F.greatest(first_own, window.first_end(time_s + F.col("lag_s") - delay_s))
-    missed = F.least(first_open - first_own, F.lit(window.size_s)) / window.slide_s
+    missed = (F.least(first_open, last_own + window.slide_s) - first_own) / window.slide_s
     return lagged.withColumns(
         {FIRST_END: first_open, LAST_END: last_own, "windows_missed": missed.cast("int")}
     )

@@ -118,7 +118,8 @@ def _counters(error: float) -> int:
 
 
 def _slide_start(window: Sliding) -> Column:
-    return floor_to(F.col("epoch_s"), window.slide_s).alias("epoch_s")
+    """The start of the stretch around an event in which no window starts or ends."""
+    return floor_to(F.col("epoch_s"), math.gcd(window.size_s, window.slide_s)).alias("epoch_s")
 
 
 def _accumulate(key: str, counters: int) -> Column:

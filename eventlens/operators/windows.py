@@ -1,7 +1,7 @@
 """Sliding time windows over tables and streams.
 
-Windows are half-open, ``[end - size, end)``, aligned to the epoch and named by their end,
-``window_end_s``. A window without rows gives no row.
+Windows are half-open, ``[end - size, end)``. They start at the multiples of the slide and are named
+by their end, ``window_end_s``. A window without rows gives no row.
 
 A stream is grouped with Spark's ``window`` function, which copies each row into all of its windows.
 A table is grouped by blocks of twelve windows instead, with one aggregate column per window. That
@@ -41,12 +41,15 @@ class Sliding:
     slide_s: int
 
     def __post_init__(self) -> None:
-        if self.slide_s <= 0 or self.size_s <= 0 or self.size_s % self.slide_s:
-            raise ValueError(f"The size must be a positive multiple of the slide, got {self}.")
+        if not 0 < self.slide_s <= self.size_s:
+            raise ValueError(f"The slide must be positive and at most the size, got {self}.")
+
+    def __str__(self) -> str:
+        return f"{self.size_s}/{self.slide_s}"
 
     def first_end(self, time_s: Column) -> Column:
         """The end of the earliest window that holds a time, which is the first end after it."""
-        return floor_to(time_s, self.slide_s) + self.slide_s
+        return floor_to(time_s - self.size_s, self.slide_s) + (self.size_s + self.slide_s)
 
     def last_end(self, time_s: Column) -> Column:
         """The end of the latest window that holds a time."""
@@ -201,7 +204,7 @@ def _aggregate_blocks(
 ) -> DataFrame:
     """One row per key and block, with a cell for each measure and window."""
     block_s = len(_PLACES) * window.slide_s
-    blocks = f"sequence({FIRST_END} - pmod({FIRST_END}, {block_s}), {LAST_END}, {block_s})"
+    first_block = f"{FIRST_END} - pmod({FIRST_END} - {window.size_s}, {block_s})"
     first = f"greatest(({FIRST_END} - {_BLOCK}) div {window.slide_s}, {_PLACES[0]})"
     last = f"least(({LAST_END} - {_BLOCK}) div {window.slide_s}, {_PLACES[-1]})"
     counts_at = [F.expr(f"getbit({_FILLED}, {place}) = 1") for place in _PLACES]
@@ -211,7 +214,7 @@ def _aggregate_blocks(
         for place in _PLACES
     )
     return (
-        rows.selectExpr("*", f"explode({blocks}) AS {_BLOCK}")
+        rows.selectExpr("*", f"explode(sequence({first_block}, {LAST_END}, {block_s})) AS {_BLOCK}")
         .selectExpr("*", f"shiftleft(2, int({last})) - shiftleft(1, int({first})) AS {_FILLED}")
         .groupBy(*keys, _BLOCK)
         .agg(F.bit_or(_FILLED).alias(_FILLED), *cells)

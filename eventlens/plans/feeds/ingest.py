@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.times import utc_date
-from eventlens.session import cached
 from eventlens.sources import ACCESS_LOG, BEHAVIOR, SENSOR, LineFormat, Source, schemas
 from eventlens.streaming import StreamRun, Until, replay
 
@@ -65,9 +64,11 @@ def _start_ingest(
     columns = [*kept, *columns, utc_date(F.col("epoch_s")).alias(EVENT_DATE)]
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        with cached(line_format.check(lines)) as checked:
-            events = line_format.well_formed(checked, strict=run.strict).select(*columns)
-            run.append(EVENTS_OUTPUT, events, batch_id, partition_by=[EVENT_DATE])
-            run.append(QUARANTINE_OUTPUT, line_format.malformed(checked), batch_id)
+        # Parsing a batch once per output costs less than caching it.
+        checked = line_format.check(lines)
+        events = line_format.well_formed(checked, strict=run.strict).select(*columns)
+        run.append(EVENTS_OUTPUT, events, batch_id, partition_by=[EVENT_DATE])
+        malformed = line_format.malformed(checked.limit(0) if run.strict else checked)
+        run.append(QUARANTINE_OUTPUT, malformed, batch_id)
 
     return run.start(lines, write)

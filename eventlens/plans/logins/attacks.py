@@ -23,7 +23,7 @@ from eventlens.plans.logins.alerts import (
     stream_logins,
 )
 from eventlens.sources import Source
-from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay
+from eventlens.streaming import Feed, MicroBatch, StreamRun, decided_attempts, follow, replay
 
 GUESSED_OUTPUT = "guessed"
 ADDRESSES_OUTPUT = "known_addresses"
@@ -52,7 +52,8 @@ def start_guessed_passwords(
         seen = recent.groupBy(*addresses.keys).agg(F.min(position).alias("first"))
         addresses.upsert(addresses.combined(seen, batch.batch_id, {"first": F.min}), batch.batch_id)
 
-        matches = batch.match("logins", logins, pattern).where(F.col("status") == MATCHED)
+        attempts = decided_attempts(batch, "logins", logins, pattern)
+        matches = attempts.where(F.col("status") == MATCHED)
         guessed = matches.select(*USER, "success.*", F.col("fail_0.epoch_s").alias("first_fail_s"))
         guessed = guessed.join(addresses.changes.read_batch(batch.batch_id), addresses.keys, "left")
         warnings = guessed.select(

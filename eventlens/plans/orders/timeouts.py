@@ -24,6 +24,7 @@ from eventlens.streaming import (
     MicroBatch,
     StreamRun,
     Until,
+    decided_attempts,
     follow,
     replay,
     start_matching,
@@ -153,10 +154,9 @@ def start_timeout_rate(
     measures = {"created": row_count(), "timed_out": row_count(F.col("status") == TIMEOUT)}
 
     def step(batch: MicroBatch, orders: DataFrame) -> None:
-        outcomes = batch.match("orders", orders, pattern).select("create.epoch_s", "status")
-        counts = batch.close_windows(
-            "counts", window.with_span(outcomes), [], window, measures, wait_s=deadline_s - 1
-        )
+        attempts = decided_attempts(batch, "orders", orders, pattern)
+        spans = window.with_span(attempts.select("create.epoch_s", "status"))
+        counts = batch.close_windows("counts", spans, [], window, measures, wait_s=deadline_s - 1)
         rate = F.col("timed_out") / F.col("created")
         batch.emit(RATE_OUTPUT, counts.withColumn("timeout_rate", rate))
 

@@ -2,7 +2,12 @@
 
 from eventlens.streaming.carry import Feed, MicroBatch, follow
 from eventlens.streaming.lateness import start_dropping_late
-from eventlens.streaming.patterns import find_sequences, start_matching, waiting_attempts
+from eventlens.streaming.patterns import (
+    decided_attempts,
+    find_sequences,
+    start_matching,
+    waiting_attempts,
+)
 from eventlens.streaming.runs import StreamRun, Until, replay
 
 __all__ = [
@@ -10,6 +15,7 @@ __all__ = [
     "MicroBatch",
     "StreamRun",
     "Until",
+    "decided_attempts",
     "find_sequences",
     "follow",
     "replay",

@@ -12,15 +12,14 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.files import Files, OwnFolder, RecentFolders
 from eventlens.operators.measures import Measure, aggregates
-from eventlens.operators.sequences import Pattern, match_sequence
 from eventlens.operators.windows import FIRST_END, LAST_END, Sliding, aggregate_spans
 from eventlens.session import cached
 from eventlens.streaming.runs import StreamRun, Transform
@@ -96,6 +95,10 @@ class MicroBatch:
         """Whether the input has ended, so that nothing is left to wait for."""
         return self.after.watermark == _END
 
+    def has_just_passed(self, time: str) -> Column:
+        """Whether this is the batch with which the watermark passes a row's ``time``."""
+        return F.col(time).between(self.before.watermark, self.after.watermark - 1)
+
     def emit(self, label: str, rows: DataFrame) -> None:
         """Append rows to an output."""
         self._run.append(label, rows, self.batch_id)
@@ -118,17 +121,10 @@ class MicroBatch:
         """Hand rows to the next batch, if there will be one."""
         if not self.is_last:
             self.after.carried[name] = f"{self._folder.path}/{name}"
-            rows.write.parquet(self.after.carried[name])
+            rows.hint("rebalance").write.parquet(self.after.carried[name])
 
     def settle(
-        self,
-        name: str,
-        events: DataFrame,
-        rule: Transform,
-        *,
-        reach: int,
-        due: str = "epoch_s",
-        time: str = "epoch_s",
+        self, name: str, events: DataFrame, rule: Transform, *, reach: int, due: str = "epoch_s"
     ) -> DataFrame:
         """Apply a table operator to the stream, and return the rows that have just become final.
 
@@ -136,20 +132,8 @@ class MicroBatch:
         time. Those are the events that are carried over, under ``name``.
         """
         known = self.with_carried(name, events)
-        self.carry(name, known.where(F.col(time) >= self.after.watermark - reach).hint("rebalance"))
-        is_due = F.col(due).between(self.before.watermark, self.after.watermark - 1)
-        return rule(known).where(is_due)
-
-    def match(self, name: str, events: DataFrame, pattern: Pattern) -> DataFrame:
-        """The attempts at a pattern whose outcome has just become final."""
-        return self.settle(
-            name,
-            pattern.relevant(events),
-            partial(match_sequence, pattern=pattern),
-            reach=pattern.within,
-            due="decided_at",
-            time=pattern.time,
-        )
+        self.carry(name, known.where(F.col("epoch_s") >= self.after.watermark - reach))
+        return rule(known).where(self.has_just_passed(due))
 
     def close_windows(
         self,

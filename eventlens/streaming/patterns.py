@@ -18,6 +18,26 @@ ATTEMPTS_OUTPUT = "attempts"
 _FEED = "events"
 
 
+def decided_attempts(
+    batch: MicroBatch, name: str, events: DataFrame, pattern: Pattern, *, cache: bool = False
+) -> DataFrame:
+    """The attempts at a pattern whose outcome becomes final with a micro-batch of ``events``.
+
+    What is carried over, under ``name``, is the events that the watermark has not passed, and the
+    steps that open attempts have taken so far.
+    """
+    known = batch.with_carried(name, pattern.relevant(events))
+    attempts = match_sequence(known, pattern)
+    if cache or not batch.is_last:
+        attempts = batch.cache(attempts)
+    if not batch.is_last:
+        is_ahead = F.col(pattern.time) >= batch.after.watermark
+        still_open = attempts.where(F.col("decided_at") >= batch.after.watermark)
+        taken = still_open.select(*pattern.keys, F.inline(F.array(*pattern.steps)))
+        batch.carry(name, known.where(is_ahead).unionByName(taken.where(~is_ahead).distinct()))
+    return attempts.where(batch.has_just_passed("decided_at"))
+
+
 def start_matching(
     run: StreamRun, events: DataFrame, pattern: Pattern, outputs: Mapping[str, Transform]
 ) -> StreamingQuery:
@@ -29,9 +49,7 @@ def start_matching(
     """
 
     def step(batch: MicroBatch, events: DataFrame) -> None:
-        attempts = batch.match(_FEED, events, pattern)
-        if len(outputs) > 1:
-            attempts = batch.cache(attempts)
+        attempts = decided_attempts(batch, _FEED, events, pattern, cache=len(outputs) > 1)
         for label, select in outputs.items():
             batch.emit(label, select(attempts))
 

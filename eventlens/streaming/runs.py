@@ -10,7 +10,6 @@ from enum import Enum
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.files import Files
@@ -36,6 +35,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_ECHO_ROWS = 100
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -68,7 +69,7 @@ class StreamRun:
         trigger_s: The time between micro-batches while following the source.
         batch_size: The most files, or Kafka records, per micro-batch. A run to the end of the input
             takes everything at once, so that the order of its files can't make rows late.
-        echo: Whether to also print the first rows of every batch, with their label.
+        echo: Whether to also print the first hundred rows of every batch, after their label.
     """
 
     spark: SparkSession
@@ -265,7 +266,8 @@ class StreamRun:
             return
         with cached(rows):
             write_or_recompute()
-            rows.select(F.lit(label).alias("output"), "*").show(truncate=False)
+            for row in rows.take(_ECHO_ROWS):
+                print(f"{label}>", *row, flush=True)
 
 
 def replay(

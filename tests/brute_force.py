@@ -12,8 +12,8 @@ from eventlens.operators.windows import Sliding
 
 def window_ends(time_s: int, window: Sliding) -> list[int]:
     """The ends of the windows that hold a time."""
-    later = range(time_s + 1, time_s + window.size_s + 1)
-    return [end_s for end_s in later if end_s % window.slide_s == 0]
+    recent = range(time_s - window.size_s + 1, time_s + 1)
+    return [start_s + window.size_s for start_s in recent if start_s % window.slide_s == 0]
 
 
 def by_key(events: Iterable[tuple]) -> dict[Hashable, list[tuple]]:

@@ -46,5 +46,5 @@ def test_help_lists_the_names(kind, capsys):
 
 def test_an_impossible_window_is_explained(capsys):
     with pytest.raises(SystemExit):
-        main("batch hot_items_backfill --source in --output out --window 7/5".split())
-    assert "multiple of the slide" in capsys.readouterr().err
+        main("batch hot_items_backfill --source in --output out --window 5/7".split())
+    assert "at most the size" in capsys.readouterr().err

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from eventlens.operators.sequences import Pattern
 from eventlens.plans.index import streaming_jobs
-from eventlens.streaming import StreamRun, Until
+from eventlens.sources import read_table, schemas
+from eventlens.streaming import StreamRun, Until, find_sequences
 from tests.feeds import DISORDER_S, made_up_feeds
 from tests.support import assert_same_rows, defined, write_feeds
 
 FEEDS = made_up_feeds(start_s=1_709_250_000, seed=11)
 JOBS = streaming_jobs()
+STOPS = [Until.CAUGHT_UP, Until.CAUGHT_UP, Until.END_OF_INPUT]
 
 SHOP, LOG, SENSORS, TEXT = "behavior_lines", "access_log_lines", "sensor_lines", "text_lines"
 LOGINS, ORDERS, RECORDS = "login_events", "order_events", "topic_records"
@@ -92,7 +97,7 @@ def test_every_streaming_job_has_a_case():
 @pytest.mark.parametrize("name", CASES)
 def test_three_deliveries_with_restarts_give_the_whole_result(deliveries, whole_dir, name):
     case = CASES[name]
-    for part, until in enumerate([Until.CAUGHT_UP, Until.CAUGHT_UP, Until.END_OF_INPUT]):
+    for part, until in enumerate(STOPS):
         sources = [deliveries.add(feed, _third(FEEDS[feed], part)) for feed in case.feeds]
         run = deliveries.run(until, strict=False, delay_s=case.delay_s)
         JOBS[name](run, *sources)
@@ -101,5 +106,19 @@ def test_three_deliveries_with_restarts_give_the_whole_result(deliveries, whole_
     assert_same_rows(case.result(run).select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("strict", [True, False], ids=["strict", "relaxed"])
+def test_long_overlapping_patterns_carry_on_across_restarts(spark, deliveries, whole_dir, strict):
+    types = ["fail", "fail", "success", "fail"]
+    steps = {f"step_{at}": F.col("event_type") == it for at, it in enumerate(types)}
+    pattern = Pattern(["user_id"], steps, 200, strict)
+    for part, until in enumerate(STOPS):
+        source = deliveries.add(LOGINS, _third(FEEDS[LOGINS], part))
+        run = deliveries.run(until, delay_s=DISORDER_S)
+        attempts = find_sequences(run.read(source, schemas.LOGIN_EVENTS), pattern, run)
+    expected = find_sequences(read_table(spark, whole_dir, LOGINS), pattern)
+    assert attempts.dtypes == expected.dtypes
+    assert Counter(attempts.collect()) == Counter(expected.collect())
+
+
 def _third(rows: list[tuple], part: int) -> list[tuple]:
     return rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]

@@ -90,7 +90,7 @@ def test_a_live_run_follows_its_source_and_can_print_its_rows(deliveries, capsys
     finally:
         query.stop()
     assert_same_rows(run.keyed_table("stream1", ["word"]).read(), [("hello", 2)])
-    assert "|stream1|hello|2 " in capsys.readouterr().out
+    assert capsys.readouterr().out == "stream1> hello 1\nstream1> hello 2\n"
 
 
 def test_a_run_keeps_only_the_carried_rows_that_a_restart_needs(deliveries):

@@ -20,7 +20,7 @@ from tests.brute_force import window_ends
 from tests.feeds import log_line
 from tests.support import assert_same_rows
 
-SHAPES = [Sliding(7, 7), Sliding(15, 5), Sliding(60, 5), Sliding(87, 3)]
+SHAPES = [Sliding(7, 7), Sliding(7, 5), Sliding(15, 5), Sliding(60, 5), Sliding(87, 3)]
 RULE = "=" * 36
 
 SHOP_LINES = [
@@ -67,9 +67,9 @@ def test_distinct_counts_equal_brute_force(spark, window):
     assert_same_rows(sliding_distinct_count(events, ["key"], window, "value"), expected)
 
 
-@pytest.mark.parametrize("size_s, slide_s", [(0, 5), (5, 0), (7, 5), (5, 10), (-10, -5)])
-def test_a_window_must_be_a_whole_number_of_slides(size_s, slide_s):
-    with pytest.raises(ValueError, match="multiple of the slide"):
+@pytest.mark.parametrize("size_s, slide_s", [(0, 5), (5, 0), (5, 10), (-10, -5)])
+def test_windows_must_advance_and_leave_no_gaps(size_s, slide_s):
+    with pytest.raises(ValueError, match="positive and at most the size"):
         Sliding(size_s, slide_s)
 
 
