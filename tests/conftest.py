@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 import eventlens
-from eventlens.operators import histories
 from tests.feeds import made_up_feeds
-from tests.support import Deliveries, write_feeds
+from tests.support import Deliveries, splitting_small_keys, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -50,10 +50,27 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_feeds(tmp_path_factory.mktemp("odd"), made_up_feeds(start_s=-400))
 
 
+@pytest.fixture(scope="session")
+def side_by_side(request: pytest.FixtureRequest) -> Callable:
+    """A function that runs a job for the ``name`` of each selected test that uses a fixture.
+
+    Jobs this small mostly wait for Spark, so several run at once. A job's error is raised in the
+    test that asks for its result.
+    """
+
+    def run_all(fixture: str, job: Callable[[str], object]) -> dict[str, Future]:
+        tests = (test for test in request.session.items if fixture in test.fixturenames)
+        names = [test.callspec.params["name"] for test in tests]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(job, name) for name in names}
+
+    return run_all
+
+
 @pytest.fixture
-def split_keys(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Draw every row into the sample, so that even small inputs have their large keys split."""
-    monkeypatch.setattr(histories, "_ROWS_PER_SAMPLE", 1)
+def split_keys() -> Iterator[None]:
+    with splitting_small_keys():
+        yield
 
 
 @pytest.fixture
@@ -71,7 +88,5 @@ def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None
 
 
 @pytest.fixture
-def deliveries(spark: SparkSession, tmp_path: Path, settings: Callable) -> Deliveries:
-    """The folders of a streaming job. Two state partitions keep its restarts quick."""
-    settings({"spark.sql.shuffle.partitions": "2"})
+def deliveries(spark: SparkSession, tmp_path: Path) -> Deliveries:
     return Deliveries(spark, tmp_path)

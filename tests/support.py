@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.definitions import definition
+from eventlens.operators import histories
 from eventlens.sources import FileSource
 from eventlens.streaming import StreamRun, Until
 
@@ -91,7 +94,9 @@ class Deliveries:
 
     def __init__(self, spark: SparkSession, folder: Path):
         self.folder = folder
-        self._spark = spark
+        # Two state partitions keep the job's restarts quick.
+        self._spark = spark.newSession()
+        self._spark.conf.set("spark.sql.shuffle.partitions", "2")
         self._files = 0
         self._next_seq = 1
 
@@ -119,6 +124,11 @@ class Deliveries:
         return StreamRun(self._spark, output, checkpoint, until, **settings)
 
 
+def splitting_small_keys() -> AbstractContextManager:
+    """Draw every row into the sample, so that even small inputs have their largest keys split."""
+    return patch.object(histories, "_ROWS_PER_SAMPLE", 1)
+
+
 def defined(name: str, data_dir: str) -> pa.Table:
     """What DuckDB computes for a SQL definition over a folder of stored feeds."""
     with duckdb.connect() as connection:
@@ -138,10 +148,13 @@ def rows_of(result: Rows) -> list[tuple]:
     return sorted(map(tuple, result), key=lambda row: tuple(map(_sort_key, row)))
 
 
-def assert_same_rows(actual: DataFrame, expected: Rows) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Rows) -> None:
     """Require equal rows in any order. Doubles may differ by the order in which sums were taken."""
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert actual.column_names == expected.column_names
+        assert actual.schema.types == expected.schema.types, actual.schema
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or got == tuple(map(_tolerant, wanted)), f"{got} is not {wanted}"

@@ -9,7 +9,7 @@ import pytest
 
 from eventlens.definitions import definition
 from eventlens.plans.index import queries
-from tests.support import COLUMNS, assert_same_rows, defined, write_feeds
+from tests.support import COLUMNS, assert_same_rows, defined, splitting_small_keys, write_feeds
 
 QUERIES = queries()
 EXACT = [
@@ -19,23 +19,40 @@ EXACT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def stored_results(spark, stored_dir, side_by_side):
+    return side_by_side("stored_results", lambda name: QUERIES[name](spark, stored_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir, side_by_side):
+    with splitting_small_keys():
+        return side_by_side("odd_results", lambda name: QUERIES[name](spark, odd_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, tmp_path_factory, side_by_side):
+    empty_dir = write_feeds(tmp_path_factory.mktemp("empty"), dict.fromkeys(COLUMNS, ()))
+    return side_by_side("empty_results", lambda name: QUERIES[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_definition_on_the_stored_feeds(spark, stored_dir, name):
+def test_query_equals_its_definition_on_the_stored_feeds(stored_dir, stored_results, name):
     expected = defined(name, stored_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, stored_dir), expected)
+    assert_same_rows(stored_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_definition_on_odd_rows_with_split_keys(spark, odd_dir, split_keys, name):
+def test_query_equals_its_definition_on_odd_rows_with_split_keys(odd_dir, odd_results, name):
     expected = defined(name, odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(odd_results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", sorted({*QUERIES} - {*EXACT} | {"orders_awaiting_payment"}))
-def test_queries_that_sum_up_their_input_first_take_empty_feeds(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_feeds(tmp_path, dict.fromkeys(COLUMNS, ()))).collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_feeds_give_an_empty_result(empty_results, name):
+    assert empty_results[name].result() == []
 
 
 def test_an_unknown_definition_is_refused():

@@ -15,7 +15,7 @@ from eventlens.plans.index import streaming_jobs
 from eventlens.sources import read_table, schemas
 from eventlens.streaming import StreamRun, Until, find_sequences
 from tests.feeds import DISORDER_S, made_up_feeds
-from tests.support import assert_same_rows, defined, write_feeds
+from tests.support import Deliveries, assert_same_rows, defined, write_feeds
 
 FEEDS = made_up_feeds(start_s=1_709_250_000, seed=11)
 JOBS = streaming_jobs()
@@ -94,16 +94,27 @@ def test_every_streaming_job_has_a_case():
     assert set(JOBS) == set(CASES) | TESTED_ELSEWHERE
 
 
+@pytest.fixture(scope="module")
+def restarted_runs(spark, tmp_path_factory, side_by_side):
+    root = tmp_path_factory.mktemp("restarts")
+
+    def deliver_in_thirds(name: str) -> StreamRun:
+        case, deliveries = CASES[name], Deliveries(spark, root / name)
+        for part, until in enumerate(STOPS):
+            sources = [deliveries.add(feed, _third(FEEDS[feed], part)) for feed in case.feeds]
+            run = deliveries.run(until, strict=False, delay_s=case.delay_s)
+            JOBS[name](run, *sources)
+        return run
+
+    return side_by_side("restarted_runs", deliver_in_thirds)
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_three_deliveries_with_restarts_give_the_whole_result(deliveries, whole_dir, name):
-    case = CASES[name]
-    for part, until in enumerate(STOPS):
-        sources = [deliveries.add(feed, _third(FEEDS[feed], part)) for feed in case.feeds]
-        run = deliveries.run(until, strict=False, delay_s=case.delay_s)
-        JOBS[name](run, *sources)
-    expected = defined(case.definition, whole_dir)
+def test_three_deliveries_with_restarts_give_the_whole_result(restarted_runs, whole_dir, name):
+    expected = defined(CASES[name].definition, whole_dir)
     assert expected.num_rows > 0
-    assert_same_rows(case.result(run).select(*expected.column_names), expected)
+    result = CASES[name].result(restarted_runs[name].result())
+    assert_same_rows(result.select(*expected.column_names), expected)
 
 
 @pytest.mark.parametrize("strict", [True, False], ids=["strict", "relaxed"])
