@@ -74,6 +74,8 @@ class Histories:
         Keys must not be null, and ``order`` must tell the rows of one key apart. Without keys, all
         rows form a single history.
         """
+        if rows.isStreaming:
+            raise ValueError("This needs a table. For a stream, see eventlens.streaming.")
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         position = F.struct(key_hash.alias("_key_hash"), *order)
         segments = min(_SEGMENTS_PER_TASK * task_count(rows.sparkSession), _MAX_SEGMENTS)

@@ -71,7 +71,7 @@ def interval_pairs(
         stream, when the watermark has passed its deadline.
     """
     time_s = F.col("epoch_s")
-    bucket_s = 4 * within_s
+    bucket_s = 2 * within_s
     event = F.struct(*(name for name in events.columns if name not in keys))
 
     def side(condition: Column) -> DataFrame:
@@ -95,6 +95,9 @@ def interval_pairs(
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .select(*keys, "bucket", "salt", event.alias("follower"), EVENT_TIME)
     )
+    if not events.isStreaming:
+        # Spark's size estimate misses the copies. A broadcast would also undo the spreading.
+        right = right.hint("merge")
 
     start_time, follower_time = F.col(f"l.{EVENT_TIME}"), F.col(f"r.{EVENT_TIME}")
     # Plain equality would make Spark filter out null keys early, and the end marker with them.

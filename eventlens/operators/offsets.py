@@ -1,53 +1,42 @@
-"""Offsets of topic partitions, held as ranges so that their size follows the gaps, not the rows."""
+"""Sets of offsets per topic partition, in a form whose size follows the gaps and not the records.
+
+A set is held as its edges, ``topic, partition_no, record_offset, change``: +1 where a range of
+offsets starts, and -1 just after it ends. Where two ranges touch, their edges cancel out.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.histories import Histories, running_max
+from eventlens.operators.histories import Histories, running_sum
 
 PARTITION = ("topic", "partition_no")
 RECORD = (*PARTITION, "record_offset")
 
 
-def as_ranges(records: DataFrame) -> DataFrame:
-    """Each record as a range of one offset: ``topic, partition_no, first_offset, last_offset``."""
-    offset = F.col("record_offset")
-    return records.select(*PARTITION, offset.alias("first_offset"), offset.alias("last_offset"))
+def with_offsets_of(records: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """Add to a set the offsets of distinct ``records`` that it does not hold yet."""
+    added = _edges(records, F.col("record_offset"), F.col("record_offset"))
+    both = added if edges is None else added.unionByName(edges)
+    return both.groupBy(*RECORD).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
-def ranges_up_to_latest(records: DataFrame) -> DataFrame:
-    """For each partition, the one range of all offsets up to its latest."""
-    return records.groupBy(*PARTITION).agg(
-        F.least(F.min("record_offset"), F.lit(0)).alias("first_offset"),
-        F.max("record_offset").alias("last_offset"),
+def offsets_up_to_latest(records: DataFrame) -> DataFrame:
+    """The set of all offsets up to each partition's latest, whether or not they have a record."""
+    spans = records.groupBy(*PARTITION).agg(
+        F.min("record_offset").alias("first"), F.max("record_offset").alias("last")
     )
+    return _edges(spans, F.least("first", F.lit(0)), F.col("last"))
 
 
-def merge_ranges(ranges: DataFrame) -> DataFrame:
-    """Join the ranges of a partition that overlap or touch."""
-    first, last = F.col("first_offset"), F.col("last_offset")
-    follows_gap = (first - 1 > F.col("covered")) | F.col("covered").isNull()
-    rows = (
-        Histories.of(ranges.distinct(), PARTITION, ["first_offset", "last_offset"])
-        .with_earlier(covered=running_max(last))
-        .with_earlier(start=running_max(F.when(follows_gap, first)))
-        .rows
-    )
-    start = F.when(follows_gap, first).otherwise(F.col("start")).alias("first_offset")
-    return rows.groupBy(*PARTITION, start).agg(F.max(last).alias("last_offset"))
-
-
-def outside_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Those of the distinct ``records`` whose offset lies in none of the ``ranges``."""
-    starts = ranges.withColumnRenamed("first_offset", "record_offset")
-    timeline = records.unionByName(starts, allowMissingColumns=True)
-    timeline = timeline.withColumn("is_record", F.col("last_offset").isNull())
+def outside(records: DataFrame, edges: DataFrame) -> DataFrame:
+    """Those of the distinct ``records`` whose offset is not in a set."""
+    timeline = records.unionByName(edges, allowMissingColumns=True)
+    timeline = timeline.withColumn("is_record", F.col("change").isNull())
     histories = Histories.of(timeline, PARTITION, ["record_offset", "is_record"])
-    rows = histories.with_earlier(covered=running_max(F.col("last_offset"))).rows
-    is_outside = (F.col("record_offset") > F.col("covered")) | F.col("covered").isNull()
-    return rows.where(F.col("is_record") & is_outside).select(*records.columns)
+    rows = histories.with_earlier(depth=running_sum(F.col("change"))).rows
+    return rows.where(F.col("is_record") & (F.zeroifnull("depth") == 0)).select(*records.columns)
 
 
 def audit_offsets(records: DataFrame) -> DataFrame:
@@ -69,3 +58,8 @@ def audit_offsets(records: DataFrame) -> DataFrame:
             F.max(gap).alias("longest_gap"),
         )
     )
+
+
+def _edges(ranges: DataFrame, first: Column, last: Column) -> DataFrame:
+    changes = F.create_map(first, F.lit(1), last + 1, F.lit(-1))
+    return ranges.select(*PARTITION, F.explode(changes).alias("record_offset", "change"))

@@ -78,7 +78,8 @@ def run_view_count_merge(
     with cached(events.select("item_id", "behavior", "epoch_s")) as delivered:
         stored = table.read(before=delivery).where(F.col(WINDOW_DATE).isin(_dates(delivered)))
         stored = stored.select(*table.keys, F.col("views").alias("stored_views"))
-        both = count_views(delivered).join(stored, table.keys, "left")
+        # The counts compress so well that Spark would take millions of them for a small table.
+        both = count_views(delivered).join(stored.hint("merge"), table.keys, "left")
         table.upsert(_as_stored(both, F.zeroifnull("stored_views")), delivery)
 
 

@@ -1,7 +1,7 @@
 """Reading a topic, from Kafka or from stored records, so that each record is passed on once.
 
 Stored records can hold a record twice, because it was fetched again. The jobs remember which
-offsets they have seen as ranges, which take one row per gap instead of one per record.
+offsets they have seen as ranges, which take two rows per gap instead of one per record.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.text import decode_utf8
 from eventlens.operators.offsets import (
     RECORD,
-    as_ranges,
     audit_offsets,
-    merge_ranges,
-    outside_ranges,
-    ranges_up_to_latest,
+    offsets_up_to_latest,
+    outside,
+    with_offsets_of,
 )
 from eventlens.sinks import BatchTable
 from eventlens.sources import FileSource, KafkaSource, Source, read_table, schemas
@@ -51,17 +50,16 @@ def follow_records(
     """Call ``consume`` with the records of each micro-batch that have not been seen before.
 
     Args:
-        skipped: Ranges of offsets to take as seen from the start.
+        skipped: A set of offsets to take as seen from the start.
     """
 
     def step(batch: MicroBatch, records: DataFrame) -> None:
         seen = batch.carried("seen") if batch.batch_id else skipped
-        fresh, ranges = records.distinct(), as_ranges(records)
-        if seen is not None:
-            fresh, ranges = outside_ranges(fresh, seen), ranges.unionByName(seen)
-        consume(batch, fresh)
+        fresh = records.distinct() if seen is None else outside(records.distinct(), seen)
         if not batch.is_last:
-            batch.carry("seen", merge_ranges(ranges))
+            fresh = batch.cache(fresh)
+            batch.carry("seen", with_offsets_of(fresh, seen))
+        consume(batch, fresh)
 
     return follow(run, step, records=Feed(records.select(*RECORD, "line"), time=None))
 
@@ -90,7 +88,7 @@ def start_topic_tail(run: StreamRun, source: Source, *, topic: str | None = None
     skipped = None
     if isinstance(source, FileSource):
         joined_at = BatchTable(run.spark, f"{run.checkpoint}/joined_at")
-        joined_at.append(ranges_up_to_latest(source.table(run.spark, schemas.TOPIC_RECORDS)), 0)
+        joined_at.append(offsets_up_to_latest(source.table(run.spark, schemas.TOPIC_RECORDS)), 0)
         skipped = joined_at.read()
     return follow_records(run, stream_topic(run, source, topic), _write_lines, skipped)
 

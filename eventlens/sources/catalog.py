@@ -11,7 +11,7 @@ from eventlens.sources.readers import FileSource
 
 def stored_source(data_dir: str, name: str) -> FileSource:
     """A stored feed as the source of a streaming job."""
-    return FileSource(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return FileSource(f"{data_dir}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -176,8 +176,8 @@ def follow(run: StreamRun, step: Callable[..., None], **feeds: Feed) -> Streamin
             raise FileNotFoundError(f"{_carry_root(run)} lacks what batch {batch_id - 1} carried.")
         folder = OwnFolder(run.spark, _carry_root(run), f"{batch_id}-")
         with ExitStack() as cleanup:
-            # A whole backlog is read only a few times, and that costs less than caching it.
-            if not run.is_single_batch:
+            # One feed's whole backlog is read only a few times, which costs less than caching it.
+            if len(feeds) > 1 or not run.is_single_batch:
                 cleanup.enter_context(cached(rows))
             after, late_feeds = _advance(run, rows, feeds, before)
             batch = MicroBatch(batch_id, before, after, run, folder, cleanup)

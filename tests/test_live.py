@@ -22,6 +22,7 @@ from eventlens.plans.traffic.live import start_hot_urls
 from eventlens.plans.words.counts import start_word_count
 from eventlens.sources import stored_source
 from eventlens.streaming import Until
+from eventlens.streaming.carry import Progress
 from tests.feeds import log_line
 from tests.support import assert_same_rows, defined, rows_of
 
@@ -136,11 +137,13 @@ def records(*offsets, partition=0):
     return [("text_feed", partition, offset, None, None, b"same") for offset in offsets]
 
 
-def test_records_fetched_again_are_skipped_and_those_that_fill_a_gap_are_not(deliveries):
+def test_records_fetched_again_are_skipped_and_those_that_fill_a_gap_are_not(spark, deliveries):
     for offsets in ([1, 2, 5, 9], [2, 3, 9, 10], [0, 3, 4, 5, 10]):
         start_topic_ingest(deliveries.run(), deliveries.add("topic_records", records(*offsets)))
     expected = [(0, offset, "same") for offset in (0, 1, 2, 3, 4, 5, 9, 10)]
     assert_same_rows(deliveries.run().table("kafkaStream").read(), expected)
+    edges = spark.read.parquet(Progress.after(deliveries.run()).carried["seen"])
+    assert_same_rows(edges["record_offset", "change"], [(0, 1), (6, -1), (9, 1), (11, -1)])
 
 
 def test_a_tail_passes_on_only_what_is_published_after_it_joined(deliveries):

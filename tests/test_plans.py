@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from eventlens.operators.intervals import interval_pairs
 from eventlens.plans.index import queries
+from eventlens.plans.orders.timeouts import is_create, is_pay, read_orders
 from eventlens.plans.shop.hot_items import hot_items
 from eventlens.plans.shop.views import read_history
 from eventlens.sources import ACCESS_LOG, read_events
@@ -35,6 +37,11 @@ def test_an_ordered_rule_takes_one_shuffle_when_no_key_is_large(spark, stored_di
     assert plan_of(queries()[name](spark, stored_dir)).count("Exchange") == 1
 
 
+def test_the_salted_side_of_an_interval_join_is_not_broadcast(spark, stored_dir, plan_of):
+    pairs = interval_pairs(read_orders(spark, stored_dir), ["order_id"], is_create(), is_pay(), 900)
+    assert "Broadcast" not in plan_of(pairs)
+
+
 def test_filters_on_parsed_fields_do_not_parse_a_line_again(spark, stored_dir, plan_of):
     requests = read_events(spark, stored_dir, ACCESS_LOG).where("epoch_s > 0 AND url != '/'")
     assert plan_of(requests).count("RLIKE") == 1

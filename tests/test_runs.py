@@ -70,6 +70,18 @@ def test_a_strict_run_stops_at_a_malformed_line(deliveries, job, until):
         job(deliveries.run(until), source)
 
 
+def test_a_job_stopped_by_a_malformed_line_can_go_on_without_it(deliveries):
+    start_hot_items(deliveries.run(), deliveries.send("behavior_lines", "1,7,1,pv,5"))
+    source = deliveries.send("behavior_lines", "1,7,1,pv,6", "corrupted on purpose")
+    with pytest.raises(StreamingQueryException, match="too_few_fields"):
+        start_hot_items(deliveries.run(), source)
+    run = deliveries.run(Until.END_OF_INPUT, strict=False)
+    start_hot_items(run, source)
+    reports = [row.report for row in run.table("items").read().collect()]
+    assert len(reports) == 12
+    assert all("商品ID：7,浏览量：2," in report for report in reports)
+
+
 def test_a_second_ingest_adds_nothing_and_the_table_is_laid_out_by_date(deliveries):
     source = deliveries.send("behavior_lines", "1,7,1,pv,5", "1,7,1,pv,86400", "header")
     for _ in range(2):
