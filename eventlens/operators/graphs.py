@@ -18,6 +18,7 @@ from eventlens.files import OwnFolder
 from eventlens.session import materialized, scratch_folder
 
 _STEPS_PER_TABLE = 8
+_FINEST_TOLERANCE = 1e-12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def page_rank(
     *,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    edges_per_task: int = 1_000_000,
+    edges_per_task: int = 100_000,
 ) -> DataFrame:
     """Add to ``nodes`` the ``score``: the long-run share of time that a walker spends on ``node``.
 
@@ -62,6 +63,8 @@ def page_rank(
     """
     if not 0 < damping < 1:
         raise ValueError(f"The damping must lie between 0 and 1, got {damping}.")
+    if tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"Doubles may never settle within {tolerance}.")
     degrees = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_task).alias("chunks")
     )
@@ -78,7 +81,7 @@ def page_rank(
 
     with scratch_folder(nodes.sparkSession, "page-rank") as folder:
         links = materialized(_links(numbered, edges, damping), folder)
-        # Changes shrink by this factor from table to table, which bounds all that are to come.
+        # Changes shrink by about this factor per table, or faster, which tells how much is to come.
         shrink, change = damping**_STEPS_PER_TABLE, math.inf
         while change * shrink / (1 - shrink) > tolerance:
             # What jumps bring is measured once per table. It settles together with the scores.

@@ -98,11 +98,11 @@ def sketch_frequencies(rows: DataFrame, key: str, share: float) -> DataFrame:
 
 
 def frequent_keys(sketches: DataFrame, key: str, share: float) -> DataFrame:
-    """All keys with ``share`` of the rows or more, and none with under three quarters of that.
+    """All keys with ``share`` of the rows or more, and none with under half of that.
 
     Returns:
-        ``key, estimate, events``. An estimate is never too low, and too high by at most a quarter
-        of ``share`` times the exact number of all ``events``.
+        ``key, estimate, events``. An estimate is off by at most a quarter of ``share`` times the
+        exact number of all ``events``.
     """
     counters = _counters(share / 4)
     # Without a group, Spark would also merge in tasks that have no sketch, which fails.
@@ -110,7 +110,7 @@ def frequent_keys(sketches: DataFrame, key: str, share: float) -> DataFrame:
         _most_frequent("sketch", counters, counters).alias("top"), F.sum("events").alias("events")
     )
     counts = merged.select(F.inline("top").alias(key, "estimate"), "events")
-    return counts.where(F.col("estimate") / F.col("events") >= share)
+    return counts.where(F.col("estimate") / F.col("events") >= share * 3 / 4)
 
 
 def _counters(error: float) -> int:

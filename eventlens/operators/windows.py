@@ -99,6 +99,8 @@ def sliding_distinct_count(
     keys: Sequence[str],
     window: Sliding,
     member: str,
+    name: str,
+    measures: Mapping[str, Measure] | None = None,
     *,
     time: str = "epoch_s",
     where: Column | None = None,
@@ -110,25 +112,22 @@ def sliding_distinct_count(
     members. The other arguments are those of :func:`sliding_aggregate`.
 
     Returns:
-        ``*keys, window_end_s, members, events``
+        ``*keys, window_end_s``, the count as ``name``, and any further ``measures``.
     """
+    measures = measures or {}
     events = _timed(events, time, where, watermark)
     if events.isStreaming:
-        per_member = events.groupBy(_spark_window(window), *keys, member).count()
-        windows = per_member.groupBy("window", *keys).agg(
-            F.count("*").alias("members"), F.sum("count").alias("events")
-        )
-        window_end = F.unix_seconds("window.end").alias(WINDOW_END)
-        return windows.select(*keys, window_end, "members", "events")
-    spans = window.with_span(events, time)
-    per_member = _aggregate_blocks(spans, [*keys, member], window, {"events": row_count()})
-    counts = [F.col(_cell("events", place)) for place in _PLACES]
-    blocks = per_member.groupBy(*keys, _BLOCK).agg(
-        F.bit_or(_FILLED).alias(_FILLED),
-        *(F.count_if(counts[place] > 0).alias(_cell("members", place)) for place in _PLACES),
-        *(F.sum(counts[place]).alias(_cell("events", place)) for place in _PLACES),
-    )
-    return _windows_of_blocks(blocks, keys, window, ["members", "events"])
+        merged = {name: row_count()} | {it: measures[it].of_parts(it) for it in measures}
+        members = events.groupBy(_spark_window(window), *keys, member).agg(*aggregates(measures))
+        windows = members.groupBy("window", *keys).agg(*aggregates(merged))
+        return windows.select(*keys, F.unix_seconds("window.end").alias(WINDOW_END), *merged)
+    members = _aggregate_blocks(window.with_span(events, time), [*keys, member], window, measures)
+    cells = {_FILLED: F.bit_or(_FILLED)}
+    for place in _PLACES:
+        cells[_cell(name, place)] = F.expr(f"sum(getbit({_FILLED}, {place}))")
+        cells |= {_cell(it, place): measures[it].of_parts(_cell(it, place)) for it in measures}
+    blocks = members.groupBy(*keys, _BLOCK).agg(*aggregates(cells))
+    return _windows_of_blocks(blocks, keys, window, [name, *measures])
 
 
 def aggregate_spans(
@@ -142,9 +141,9 @@ def aggregate_spans(
 
 
 def aggregate_streaks(
-    windows: DataFrame, keys: Sequence[str], window: Sliding, *aggregates: Column
+    windows: DataFrame, keys: Sequence[str], window: Sliding, *totals: Column
 ) -> DataFrame:
-    """Fold a key's unbroken runs of windows into ``*keys, first_end_s, last_end_s, *aggregates``.
+    """Fold a key's unbroken runs of windows into ``*keys, first_end_s, last_end_s, *totals``.
 
     ``windows`` has one row per key and window, so a key's share does not grow with its events.
     """
@@ -152,7 +151,7 @@ def aggregate_streaks(
     return (
         windows.withColumn("_streak", F.col(WINDOW_END) - place * window.slide_s)
         .groupBy(*keys, "_streak")
-        .agg(F.min(WINDOW_END).alias(FIRST_END), F.max(WINDOW_END).alias(LAST_END), *aggregates)
+        .agg(F.min(WINDOW_END).alias(FIRST_END), F.max(WINDOW_END).alias(LAST_END), *totals)
         .drop("_streak")
     )
 
@@ -207,6 +206,7 @@ def _aggregate_blocks(
     first_block = f"{FIRST_END} - pmod({FIRST_END} - {window.size_s}, {block_s})"
     first = f"greatest(({FIRST_END} - {_BLOCK}) div {window.slide_s}, {_PLACES[0]})"
     last = f"least(({LAST_END} - {_BLOCK}) div {window.slide_s}, {_PLACES[-1]})"
+    bits_first_to_last = f"shiftleft(2, int({last})) - shiftleft(1, int({first}))"
     counts_at = [F.expr(f"getbit({_FILLED}, {place}) = 1") for place in _PLACES]
     cells = (
         measure.aggregate(F.when(counts_at[place], measure.value)).alias(_cell(name, place))
@@ -215,7 +215,7 @@ def _aggregate_blocks(
     )
     return (
         rows.selectExpr("*", f"explode(sequence({first_block}, {LAST_END}, {block_s})) AS {_BLOCK}")
-        .selectExpr("*", f"shiftleft(2, int({last})) - shiftleft(1, int({first})) AS {_FILLED}")
+        .selectExpr("*", f"{bits_first_to_last} AS {_FILLED}")
         .groupBy(*keys, _BLOCK)
         .agg(F.bit_or(_FILLED).alias(_FILLED), *cells)
     )
@@ -224,7 +224,11 @@ def _aggregate_blocks(
 def _windows_of_blocks(
     blocks: DataFrame, keys: Sequence[str], window: Sliding, names: Sequence[str]
 ) -> DataFrame:
-    """Turn each block into one row per window that holds rows."""
+    """Turn each block into one row per window that holds rows.
+
+    Sorting the few blocks first leaves the many windows nearly in order, which makes ranking them
+    faster and lets readers of a written table skip by time.
+    """
 
     def entry(place: int) -> str:
         cells = "".join(f", `{_cell(name, place)}` AS `{name}`" for name in names)
@@ -233,7 +237,8 @@ def _windows_of_blocks(
     entries = F.expr(f"inline(array({', '.join(map(entry, _PLACES))}))")
     window_end = F.expr(f"{_BLOCK} + _place * {window.slide_s}L AS {WINDOW_END}")
     return (
-        blocks.select(*keys, _BLOCK, _FILLED, entries)
+        blocks.sortWithinPartitions(_BLOCK, *keys)
+        .select(*keys, _BLOCK, _FILLED, entries)
         .where(f"getbit({_FILLED}, _place) = 1")
         .select(*keys, window_end, *names)
     )

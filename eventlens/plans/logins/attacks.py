@@ -79,12 +79,17 @@ def start_ip_spraying(
     """Flag addresses that fail on many different accounts, to the output ``spraying``."""
 
     def sprayers(logins: DataFrame) -> DataFrame:
-        counted = is_failure() & is_filled(F.col("ip"))
         counts = sliding_distinct_count(
-            logins, ["ip"], window, "user_id", where=counted, watermark=run.watermark()
+            logins,
+            ["ip"],
+            window,
+            member="user_id",
+            name="accounts",
+            measures={"failures": row_count()},
+            where=is_failure() & is_filled(F.col("ip")),
+            watermark=run.watermark(),
         )
-        named = counts.withColumnsRenamed({"members": "accounts", "events": "failures"})
-        return named.where(F.col("accounts") >= accounts)
+        return counts.where(F.col("accounts") >= accounts)
 
     return run.start_appending(SPRAYING_OUTPUT, stream_logins(run, source), sprayers)
 
@@ -122,7 +127,7 @@ def start_alert_throttle(
 
     def step(batch: MicroBatch, logins: DataFrame) -> None:
         alerts = new_alerts(batch, logins).select(*USER, *TIME_ORDER, F.lit(1).alias("events"))
-        sent = batch.cache(throttle(batch.with_carried("pauses", alerts), USER, pause_s))
+        sent = throttle(batch.cache(batch.with_carried("pauses", alerts)), USER, pause_s)
         batch.carry("pauses", sent.where(F.col("epoch_s") + pause_s > batch.after.watermark))
         notifications = sent.select(
             F.col("seq").alias("alert_seq"),

@@ -39,8 +39,7 @@ def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_by_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each sliding hour by different viewers, which reloads and crawlers can't inflate."""
     views = _read_views(spark, data_dir, "item_id", "user_id")
-    counts = sliding_distinct_count(views, ["item_id"], LAST_HOUR, "user_id")
-    viewers = counts.select("item_id", WINDOW_END, F.col("members").alias("viewers"))
+    viewers = sliding_distinct_count(views, ["item_id"], LAST_HOUR, "user_id", "viewers")
     return rank_windows(viewers, "item_id", "viewers")
 
 

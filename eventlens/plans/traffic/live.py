@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.measures import row_count
@@ -87,10 +86,11 @@ def start_site_traffic(
     """Count each window's requests and different client addresses, to the output ``traffic``."""
 
     def measure(requests: DataFrame) -> DataFrame:
-        watermark = run.watermark(ACCESS_LOG.delay_s)
-        return sliding_distinct_count(requests, [], window, "ip", watermark=watermark).select(
-            WINDOW_END, F.col("events").alias("requests"), F.col("members").alias("distinct_ips")
+        measures, watermark = {"requests": row_count()}, run.watermark(ACCESS_LOG.delay_s)
+        counts = sliding_distinct_count(
+            requests, [], window, "ip", "distinct_ips", measures, watermark=watermark
         )
+        return counts.select(WINDOW_END, "requests", "distinct_ips")
 
     return run.start_appending(TRAFFIC_OUTPUT, run.read_events(source, ACCESS_LOG), measure)
 

@@ -80,6 +80,6 @@ def start_frequent_words(
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up a thousandth of the text feed or more, with estimated totals."""
+    """The words with about a thousandth of the text feed or more, and their estimated totals."""
     run = replay(spark, data_dir, start_frequent_words, TEXT)
     return run.snapshot_table(FREQUENT_OUTPUT).read()

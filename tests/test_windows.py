@@ -64,7 +64,8 @@ def test_measures_and_plain_aggregates_equal_brute_force(spark, window):
 def test_distinct_counts_equal_brute_force(spark, window):
     events, values = random_events(spark, window)
     expected = [(*group, len(set(it)), len(it)) for group, it in values.items()]
-    assert_same_rows(sliding_distinct_count(events, ["key"], window, "value"), expected)
+    counts = sliding_distinct_count(events, ["key"], window, "value", "values", {"n": row_count()})
+    assert_same_rows(counts, expected)
 
 
 @pytest.mark.parametrize("size_s, slide_s", [(0, 5), (5, 0), (5, 10), (-10, -5)])
