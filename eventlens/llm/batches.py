@@ -100,7 +100,8 @@ def _bound_batches(rows: DataFrame) -> None:
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = (column if isinstance(column, pa.Array) else pa.array(column) for column in columns)
-    return pa.record_batch([it.cast(field.type) for it, field in zip(arrays, schema)], schema=schema)
+    typed = [array.cast(field.type) for array, field in zip(arrays, schema, strict=True)]
+    return pa.record_batch(typed, schema=schema)
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

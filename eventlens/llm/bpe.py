@@ -163,7 +163,9 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, *, text_column: str = "t
     return with_text_columns(docs, text_column, "token_ids array<int>", lambda it: [encode(it)])
 
 
-def decode_ids(docs: DataFrame, codec: BytePairCodec, *, ids_column: str = "token_ids") -> DataFrame:
+def decode_ids(
+    docs: DataFrame, codec: BytePairCodec, *, ids_column: str = "token_ids"
+) -> DataFrame:
     """Add the ``decoded`` bytes of each array of ids, replacing a column of that name.
 
     They are bytes because ids may end within a character. A null array, or one with a null or

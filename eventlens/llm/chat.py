@@ -38,7 +38,7 @@ class ChatTemplate:
             tails = tuple(control[cut:] for cut in range(1, len(control)))
             is_contained = sum(control in other for other in controls) > 1
             if is_contained or any(other.startswith(tails) for other in controls):
-                raise ValueError(f"{control!r} overlaps a control string, so a text could forge it.")
+                raise ValueError(f"{control!r} overlaps a control string, so it could be forged.")
 
     def escape(self, text: Column) -> Column:
         """``text`` without any control string."""

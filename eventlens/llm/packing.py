@@ -130,7 +130,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     piece = F.struct("offset", "doc_id", "length", "token_ids")
     gathered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("piece"))
     token_ids = F.aggregate("piece.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))

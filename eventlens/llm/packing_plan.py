@@ -26,7 +26,7 @@ class Pattern(NamedTuple):
 
 
 def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that hold exactly ``histogram[n]`` pieces of each length n from 1 to the capacity."""
+    """Patterns that hold exactly ``histogram[n]`` pieces of each length n up to the capacity."""
     left = histogram.astype(np.int64)
     candidates = full_patterns(left)
     fitted = fit_repeats(candidates, left)

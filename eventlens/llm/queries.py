@@ -7,18 +7,60 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.boilerplate import boilerplate_lines, remove_lines
 from eventlens.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from eventlens.llm.language import fit_languages, identify_languages
+from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.packing import cut_documents, pack_pieces, read_tokenizer
+from eventlens.llm.similar_vectors import similar_vectors
 from eventlens.llm.token_counts import count_tokens, from_sentencepiece
+from eventlens.llm.toxicity import fit_from_labels, score_toxicity
 from eventlens.sources.catalog import read_table
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether its text is usual enough to accept."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = identify_languages(docs, fit_languages(docs.where(~is_held_out())))
+    held_out = is_held_out().alias("held_out")
+    return identified.select("doc_id", held_out, "lang_pred", "score", "accepted", "bits_per_char")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned from the stored labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, fit_from_labels(docs, labels.where(~is_held_out())))
+    predicted = F.col("is_toxic").cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "spans")
+
+
+def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that ten or more sources carry."""
+    docs = read_table(spark, data_dir, "documents")
+    return remove_lines(docs, boilerplate_lines(docs)).select("doc_id", "text", "n_removed_lines")
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to near copies with the same label, and their group."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"), label_column="label")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's words, and its greedy word pieces by a vocabulary of 32,000."""
     automaton = from_sentencepiece(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
@@ -47,7 +89,9 @@ def bpe_round_trip(
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
