@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,11 +31,11 @@ def with_text_columns(
     Only the texts travel to Python. A new column replaces one of the same name.
     """
     spark_schema = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
+    arrow_schema, shared = to_arrow_schema(spark_schema), _per_worker(rows, compute)
 
     @F.arrow_udf(spark_schema)
     def from_texts(texts: pa.Array) -> pa.Array:
-        return _batch(compute(texts.cast(pa.string())), arrow_schema).to_struct_array()
+        return _batch(shared.value(texts.cast(pa.string())), arrow_schema).to_struct_array()
 
     _bound_batches(rows)
     result = unused_name(rows, "computed")
@@ -55,11 +57,11 @@ def map_batches(
             its value changes, so the caller must bound the size of its groups.
     """
     spark_schema = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
+    arrow_schema, shared = to_arrow_schema(spark_schema), _per_worker(rows, compute)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _regrouped(batches, whole_groups) if whole_groups else batches:
-            for columns in compute(batch):
+            for columns in shared.value(batch):
                 yield _batch(columns, arrow_schema)
 
     _bound_batches(rows)
@@ -67,7 +69,7 @@ def map_batches(
 
 
 class Memo:
-    """Calls a function of an array only for values that the task has not met before.
+    """Calls a function of an array only for values that it has not met before.
 
     It remembers the first ``capacity`` distinct values, among which are the frequent ones.
     """
@@ -91,6 +93,21 @@ class Memo:
         return results
 
 
+class _WithCode:
+    """Unpickles as a function, even one that plain pickling could only refer to by name."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._function),)
+
+
+def _per_worker(rows: DataFrame, compute: Callable) -> Broadcast:
+    """Have a function, with its bounded model and memo, loaded once per worker and not per task."""
+    return rows.sparkSession.sparkContext.broadcast(_WithCode(compute))
+
+
 def _bound_batches(rows: DataFrame) -> None:
     """Working arrays take many times a batch's size, so Spark's 64 MB would crowd an executor."""
     settings = rows.sparkSession.conf

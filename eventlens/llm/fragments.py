@@ -1,4 +1,4 @@
-"""Tokenise each distinct word of a corpus once per task, instead of once per occurrence.
+"""Tokenise each distinct word of a corpus once per worker, instead of once per occurrence.
 
 Byte-level tokenisers split a text by ``SPLIT_PATTERN`` and never merge across its matches. Most of
 those boundaries can be told from two adjacent bytes. Texts are cut there into fragments, and the

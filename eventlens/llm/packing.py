@@ -6,6 +6,7 @@ among the pieces of its length, so the whole corpus is packed as one, with a sin
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ def read_tokenizer(path: str) -> Encode:
     tokenizer.no_padding()
 
     def each_ids(texts: list[str]) -> Iterator[list[int]]:
+        # A task has one core, and every further thread would fill a cache of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # This setting is lost on the way to a task.
         tokenizer.encode_special_tokens = True
         for start in range(0, len(texts), _TEXTS_PER_CALL):
