@@ -1,14 +1,13 @@
 """Word labels from document labels, for corpora in which nobody has marked the offending words.
 
-A cue is a word or stem that occurs in toxic documents and seldom in clean ones. Many innocent
-words do so by chance, above all in a toxic text that was copied often. So cues are chosen one by
-one for what they add: a document counts less the more of its words are already blamed, and a word
-between the same two neighbours counts once.
+A cue is a word or stem that occurs in toxic documents more often than chance explains. The other
+words of a toxic text that was copied often seem to do so too. So a word between the same two
+neighbours counts once, and cues are chosen one by one for what they add: a document counts less the
+more of its words are already blamed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +21,11 @@ from eventlens.llm.characters import character_table
 from eventlens.llm.crf import WHOLE, WORD_CHARACTERS, Words, features_of, split_words
 from eventlens.llm.ragged import owners_of
 
-_CUE_SLICES = (WHOLE, (0, 5), (0, 4))
+_CUE_SLICES = (WHOLE, (0, 6), (0, 5), (0, 4))
 _MIN_PRECISION = 0.75
-# In nats: chance alone gives a word this much evidence about once in twenty times.
-_MIN_EVIDENCE = 3.0
+# In nats. Chance alone gives fewer than one word in 100,000 this much evidence.
+_MIN_EVIDENCE = 12.0
+_MIN_DOCUMENTS_EXPLAINED = 1.5
 
 
 def find_cues(labelled: DataFrame, *, max_cues: int, max_mentions: int) -> pa.Array:
@@ -35,13 +35,16 @@ def find_cues(labelled: DataFrame, *, max_cues: int, max_mentions: int) -> pa.Ar
         max_cues: The most candidates to choose from, the most widespread first.
         max_mentions: The most pairs of a toxic document and a candidate word to choose by.
     """
-    toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    # A word turns up by chance in proportion to the length of the texts, not to their number.
+    size = F.octet_length("text")
+    toxic_size = F.sum(F.when(F.col("toxic"), size))
+    toxic_share = labelled.agg(F.try_divide(toxic_size, F.sum(size))).first()[0]
     if toxic_share in (None, 0, 1):
         return pa.array([], pa.string())
-    candidates = _candidates(labelled, max_cues)
+    candidates, precision = (it.combine_chunks() for it in _candidates(labelled, max_cues).columns)
     mentions = _mentions(labelled.where("toxic"), candidates)
     mentions = mentions.orderBy("document", "word").limit(max_mentions).toArrow()
-    return _choose(mentions, candidates, _MIN_EVIDENCE / -math.log(toxic_share))
+    return _choose(mentions, candidates, _evidence_per_mention(precision.to_numpy(), toxic_share))
 
 
 def has_cue(words: Words, cues: pa.Array) -> np.ndarray:
@@ -50,7 +53,8 @@ def has_cue(words: Words, cues: pa.Array) -> np.ndarray:
     return np.asarray(found).reshape(len(_CUE_SLICES), -1).any(axis=0)[words.places]
 
 
-def _candidates(labelled: DataFrame, max_cues: int) -> pa.Array:
+def _candidates(labelled: DataFrame, max_cues: int) -> pa.Table:
+    """The words and stems that are mostly in toxic documents, and the share of those."""
     in_word = character_table(WORD_CHARACTERS)
 
     def count_documents(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -65,7 +69,14 @@ def _candidates(labelled: DataFrame, max_cues: int) -> pa.Array:
     counts = map_batches(labelled, "cue string, toxic long, all long", count_documents)
     totals = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
     likely = totals.where(F.col("toxic") >= F.greatest(F.lit(2), _MIN_PRECISION * F.col("all")))
-    return likely.orderBy(F.desc("toxic"), "cue").limit(max_cues).toArrow()["cue"].combine_chunks()
+    likely = likely.orderBy(F.desc("toxic"), "cue").limit(max_cues)
+    return likely.select("cue", F.col("toxic") / F.col("all")).toArrow()
+
+
+def _evidence_per_mention(precision: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The log likelihood ratio against chance that comes with each toxic document of a cue."""
+    clean = np.maximum(1 - precision, 1e-12)
+    return np.log(precision / toxic_share) + clean / precision * np.log(clean / (1 - toxic_share))
 
 
 def _mentions(toxic: DataFrame, candidates: pa.Array) -> DataFrame:
@@ -89,19 +100,23 @@ def _mentions(toxic: DataFrame, candidates: pa.Array) -> DataFrame:
     return map_batches(texts, schema, find).distinct()
 
 
-def _choose(mentions: pa.Table, candidates: pa.Array, min_gain: float) -> pa.Array:
-    """Take the candidate that explains the most, until none explains ``min_gain`` documents."""
+def _choose(mentions: pa.Table, candidates: pa.Array, evidence: np.ndarray) -> pa.Array:
+    """Take the candidate that explains the most, among those with enough evidence."""
     features = features_of(mentions["word"].combine_chunks().cast(pa.string()), _CUE_SLICES)
     cues = pc.index_in(features, candidates).fill_null(len(candidates)).to_numpy()
     cues = cues.reshape(len(_CUE_SLICES), -1)
     _, document = np.unique(mentions["document"].to_numpy(), return_inverse=True)
     is_original = ~mentions["context"].to_pandas().duplicated().to_numpy()
     counts, is_blamed, chosen = mentions["count"].to_numpy(), np.zeros(len(mentions), bool), []
-    while not is_blamed.all():
+
+    def per_candidate(credit: np.ndarray) -> np.ndarray:
+        return np.bincount(cues.ravel(), np.tile(credit, len(cues)), len(candidates) + 1)[:-1]
+
+    while (is_open := is_original & ~is_blamed).any():
         blamed_words = np.bincount(document, counts * is_blamed)[document]
-        credit = (is_original & ~is_blamed) / (1 + blamed_words)
-        gains = np.bincount(cues.ravel(), np.tile(credit, len(cues)), len(candidates) + 1)[:-1]
-        if gains.max() < min_gain:
+        is_evident = per_candidate(is_open) * evidence >= _MIN_EVIDENCE
+        gains = per_candidate(is_open / (1 + blamed_words)) * is_evident
+        if gains.max() < _MIN_DOCUMENTS_EXPLAINED:
             break
         chosen.append(gains.argmax())
         is_blamed |= (cues == chosen[-1]).any(axis=0)
