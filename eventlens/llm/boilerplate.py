@@ -105,13 +105,14 @@ def _found_in_tasks(text_column: str, hashes: DataFrame) -> Column:
 
 def _found_by_join(docs: DataFrame, text_column: str, hashes: DataFrame, name: str) -> DataFrame:
     """``docs`` with the places of their listed lines, which are found once per distinct text."""
-    key, digest = unused_name(docs, "digest"), F.unhex(F.md5(text_column))
-    lines = docs.select(digest.alias(key), F.posexplode(_lines(text_column)).alias("place", "line"))
+    key = unused_name(docs, "digest")
+    docs = docs.withColumn(key, F.unhex(F.md5(text_column)))
+    lines = docs.select(key, F.posexplode(_lines(text_column)).alias("place", "line"))
     lines = lines.select(key, "place", _line_hash(F.col("line")).alias("line_hash"))
     found = lines.join(hashes, "line_hash", "left_semi")
     # Against a stored table, Spark splits the join for a text with very many copies.
     found = materialized(found.groupBy(key).agg(F.collect_set("place").alias(name)))
-    return docs.withColumn(key, digest).join(found, key, "left").drop(key)
+    return docs.join(found, key, "left").drop(key)
 
 
 def _lines(text_column: str) -> Column:
