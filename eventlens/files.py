@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import deque
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ class Files:
     """Hadoop's file system API, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsc.hadoopConfiguration()
 
@@ -30,7 +33,21 @@ class Files:
         system, location = self._resolve(folder)
         if not system.exists(location):
             return []
-        return [status.getPath().getName() for status in system.listStatus(location)]
+        return [path.rpartition("/")[2] for path in self._paths_of(system.listStatus(location))]
+
+    def matches(self, folder: str, patterns: Iterable[str]) -> list[str]:
+        """The paths, relative to ``folder``, that match any of some globs of equal depth."""
+        if not (patterns := list(patterns)):
+            return []
+        literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+        system, glob = self._resolve(f"{literal}/{{{','.join(patterns)}}}")
+        depth = 1 + patterns[0].count("/")
+        return ["/".join(it.split("/")[-depth:]) for it in self._paths_of(system.globStatus(glob))]
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -60,6 +77,13 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"Could not create {path}.")
 
+    def _paths_of(self, statuses) -> list[str]:
+        """Fetch a listing from the JVM as one string, instead of with several calls per entry."""
+        if not statuses:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
+
     def _resolve(self, path: str):
         location = self._hadoop_path(path)
         return location.getFileSystem(self._settings), location
@@ -86,6 +110,12 @@ class OwnFolder:
         system, location = Files(self._spark)._resolve(self.path)
         system.delete(location, True)
 
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        system, location = Files(self._spark)._resolve(self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
 
 class RecentFolders:
     """A series of own folders in which each supersedes the last.

@@ -17,6 +17,9 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 # Without it, one thread would take another's passing defaults for the user's own settings.
 _settings_lock = threading.RLock()
 
+# This application's folder under each checkpoint root that it has used.
+_scratch_roots: dict[str, OwnFolder] = {}
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks to spread a shuffle over: as configured, or else one per core."""
@@ -29,8 +32,20 @@ def task_count(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    return OwnFolder(spark, _checkpoint_root(spark), f"{purpose}-")
+    """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    It lasts until it is removed, until :func:`release_scratch` or until the application ends.
+    """
+    root = _checkpoint_root(spark)
+    if root not in _scratch_roots:
+        _scratch_roots.setdefault(root, OwnFolder(spark, root, "eventlens-")).remove_at_exit()
+    return OwnFolder(spark, _scratch_roots[root].path, f"{purpose}-")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove all of this application's scratch tables. Results that read them must be written."""
+    if folder := _scratch_roots.pop(_checkpoint_root(spark), None):
+        folder.remove()
 
 
 def materialized(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
@@ -40,9 +55,9 @@ def materialized(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     which a loop of joins multiplies until planning takes longer than the work.
     """
     spark = rows.sparkSession
-    path = OwnFolder(spark, folder.path if folder else _checkpoint_root(spark), "table-").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = OwnFolder(spark, folder.path, "table-") if folder else scratch_folder(spark, "table")
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,21 @@ from eventlens.files import Files, OwnFolder, RecentFolders
 BATCH = "batch"
 
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Spark's own reader skips a folder of this name, so it sees each row once.
+_MERGED = "_merged"
+_MAX_MERGED_BYTES = 256 << 20
 
 
 class BatchTable:
     """An append-only table, laid out as ``path/batch=N/attempt=ID/<partitions>``.
 
+    Small batches are also copied into merged folders, and those again, which readers take in their
+    place. So a table that has grown for weeks opens from a few dozen folders.
+
     Args:
-        superseding: Whether each batch stands in for all before it. Older batches that this object
-            wrote itself are then removed.
+        merge_every: How many batches, or merged folders, are merged at a time.
+        on_written: For tables whose batches are removed later: takes each batch's folder once it is
+            complete. Such batches are not merged.
     """
 
     def __init__(
@@ -35,33 +43,43 @@ class BatchTable:
         path: str,
         partition_by: Sequence[str] = (),
         *,
-        superseding: bool = False,
+        merge_every: int = 32,
+        on_written: Callable[[OwnFolder], None] | None = None,
     ):
+        if merge_every < 2:
+            raise ValueError(f"Merging takes at least two batches, got {merge_every}.")
         self.path = path
         self.partition_by = list(partition_by)
         self._spark = spark
         self._files = Files(spark)
-        self._recent = RecentFolders() if superseding else None
+        self._merge_every = merge_every
+        self._on_written = on_written
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Write a batch, unless the table already has it. Tell whether it was written."""
         if self.has(batch_id):
             return False
         self._files.write_once(f"{self.path}/_schema.json", rows.schema.json())
-        attempt = OwnFolder(self._spark, f"{self.path}/{BATCH}={batch_id}", "attempt=")
-        writer = rows.write.option(_MARK_COMPLETE, True).partitionBy(*self.partition_by)
-        writer.parquet(attempt.path)
-        if self._recent is not None:
-            self._recent.add(attempt)
+        attempt = self._write(rows, f"{BATCH}={batch_id}", "attempt=")
+        if self._on_written:
+            self._on_written(attempt)
+        else:
+            self._merge_before(batch_id + 1)
         return True
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch has been written completely."""
-        return self._folder(batch_id) is not None
+        return bool(self._attempts([batch_id]))
+
+    def newest(self, before: int | None = None) -> int:
+        """The last complete batch, of all or of those before one. -1 if there is none."""
+        begun = (it for it in reversed(self._begun()) if before is None or it < before)
+        return next(filter(self.has, begun), -1)
 
-    def newest(self) -> int:
-        """The last complete batch, -1 if there is none."""
-        return next(filter(self.has, reversed(self._begun())), -1)
+    def size(self, batch_ids: Iterable[int]) -> int:
+        """The bytes that reading some batches would take."""
+        folders = (folder for kind in self._folders(batch_ids).values() for folder in kind)
+        return sum(map(self._files.size, folders))
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -73,18 +91,46 @@ class BatchTable:
 
     def read_numbered(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of the complete ones among some batches, with their number as ``batch``."""
-        folders = list(filter(None, map(self._folder, batch_ids)))
-        if not folders:
+        if not (by_base := self._folders(batch_ids)):
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         stored = json.loads(self._files.read_text(f"{self.path}/_schema.json"))
         schema = StructType.fromJson(stored).add(BATCH, LongType())
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.fieldNames())
-
-    def _folder(self, batch_id: int) -> str | None:
-        attempts = f"{self.path}/{BATCH}={batch_id}"
-        folders = (f"{attempts}/{name}" for name in sorted(self._files.names_in(attempts)))
-        return next((it for it in folders if self._files.exists(f"{it}/_SUCCESS")), None)
+        parts = (
+            self._spark.read.schema(schema).option("basePath", base).parquet(*folders)
+            for base, folders in by_base.items()
+        )
+        return reduce(DataFrame.union, (part.select(*schema.fieldNames()) for part in parts))
+
+    def _write(self, rows: DataFrame, parent: str, prefix: str) -> OwnFolder:
+        folder = OwnFolder(self._spark, f"{self.path}/{parent}", prefix)
+        rows.write.option(_MARK_COMPLETE, True).partitionBy(*self.partition_by).parquet(folder.path)
+        return folder
+
+    def _merge_before(self, end: int) -> None:
+        count = self._merge_every
+        while end % count == 0 and self.size(range(end - count, end)) <= _MAX_MERGED_BYTES:
+            rows = self.read_numbered(range(end - count, end)).coalesce(1)
+            self._write(rows, _MERGED, f"batches={end - count}_{end}_")
+            count *= self._merge_every
+
+    def _folders(self, batch_ids: Iterable[int]) -> dict[str, list[str]]:
+        """The fewest complete folders that hold just these batches, by the folder they lie in."""
+        missing, base, merged = set(batch_ids), f"{self.path}/{_MERGED}", []
+        if len(missing) >= self._merge_every:
+            names = (it.partition("/")[0] for it in self._files.matches(base, ["*/_SUCCESS"]))
+            spans = {it: range(*map(int, it.partition("=")[2].split("_")[:2])) for it in names}
+            for name in sorted(spans, key=lambda it: -len(spans[it])):
+                if missing.issuperset(spans[name]):
+                    missing.difference_update(spans[name])
+                    merged.append(f"{base}/{name}")
+        by_base = {base: merged, self.path: self._attempts(missing)}
+        return {base: folders for base, folders in by_base.items() if folders}
+
+    def _attempts(self, batch_ids: Iterable[int]) -> list[str]:
+        """One complete attempt at each of these batches that has any, from a single listing."""
+        marks = self._files.matches(self.path, (f"{BATCH}={it}/*/_SUCCESS" for it in batch_ids))
+        by_batch = dict(mark.split("/")[:2] for mark in sorted(marks, reverse=True))
+        return [f"{self.path}/{batch}/{attempt}" for batch, attempt in by_batch.items()]
 
     def _begun(self) -> list[int]:
         names = (name.partition("=") for name in self._files.names_in(self.path))
@@ -95,7 +141,7 @@ class SnapshotTable:
     """A table that is replaced as a whole. Readers get the old rows until the new are complete."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self._versions = BatchTable(spark, path, partition_by, superseding=True)
+        self._versions = BatchTable(spark, path, partition_by, on_written=RecentFolders().add)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Make ``rows`` the table's content, unless they are a batch that it has already had."""
@@ -112,7 +158,8 @@ class UpsertTable:
     """A table with one current row per key. Keys must not be null, and must decide the partition.
 
     A batch writes only the rows that it changes, and reading picks each key's newest row. Every
-    ``snapshot_every`` batches the current rows are written out in full, which keeps reads short.
+    ``snapshot_every`` batches the current rows are written out in full, but only if the changes
+    have come to half the size of the last snapshot. So all writing follows the size of the changes.
     """
 
     def __init__(
@@ -126,7 +173,9 @@ class UpsertTable:
     ):
         self.keys = list(keys)
         self.changes = BatchTable(spark, f"{path}/changes", partition_by)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", partition_by, superseding=True)
+        self._snapshots = BatchTable(
+            spark, f"{path}/snapshots", partition_by, on_written=RecentFolders().add
+        )
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
@@ -138,19 +187,27 @@ class UpsertTable:
             raise ValueError(f"Batch {batch_id - 1} must be applied before batch {batch_id}.")
         written = self.changes.append(rows, batch_id)
         if batch_id and batch_id % self._snapshot_every == 0:
-            self._snapshots.append(self.read(before=batch_id + 1), batch_id)
+            base, first = self._base(batch_id)
+            if 2 * self.changes.size(range(first + 1, batch_id + 1)) >= base.size([first]):
+                self._snapshots.append(self.read(before=batch_id + 1), batch_id)
         return written
 
     def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch. ``keys_of`` limits them to its keys."""
+        """The current rows, or those before a batch.
+
+        Args:
+            keys_of: Limits the rows to its keys, and the scan to its partitions.
+        """
         last = self.changes.newest() if before is None else before - 1
-        snapshot_ids = range(last - last % self._snapshot_every, 0, -self._snapshot_every)
-        first = next(filter(self._snapshots.has, snapshot_ids), 0)
-        versions = (self._snapshots if first else self.changes).read_numbered([first])
+        base, first = self._base(last)
+        versions = base.read_numbered([first])
         columns = [name for name in versions.columns if name != BATCH]
         if last > first:
             versions = versions.union(self.changes.read_numbered(range(first + 1, last + 1)))
         if keys_of is not None:
+            for name in self.changes.partition_by:
+                touched = [row[0] for row in keys_of.select(name).distinct().collect()]
+                versions = versions.where(F.col(name).isin(touched))
             versions = versions.join(keys_of.select(*self.keys), self.keys, "left_semi")
         if last > first:
             # Grouping by the partition too lets a filter on it reach the files.
@@ -160,12 +217,17 @@ class UpsertTable:
         return versions.select(*columns)
 
     def combined(
-        self, rows: DataFrame, batch_id: int, combine: Mapping[str, Callable[[str], Column]]
+        self, rows: DataFrame, batch_id: int, combine: Mapping[str, Callable[[Column], Column]]
     ) -> DataFrame:
         """Fold a batch's ``rows`` into the stored ones, with one aggregate per value column."""
         if batch_id == 0:
             return rows
         both = rows.unionByName(self.read(before=batch_id, keys_of=rows))
-        return both.groupBy(*self.keys).agg(
-            *(aggregate(name).alias(name) for name, aggregate in combine.items())
-        )
+        merged = (aggregate(F.col(name)).alias(name) for name, aggregate in combine.items())
+        groups = [name for name in rows.columns if name not in combine]
+        return both.groupBy(*groups).agg(*merged).select(*rows.columns)
+
+    def _base(self, batch_id: int) -> tuple[BatchTable, int]:
+        """Where the last full set of rows up to a batch is: in a snapshot, or in batch 0."""
+        newest = self._snapshots.newest(before=batch_id + 1)
+        return (self._snapshots, newest) if newest > 0 else (self.changes, 0)

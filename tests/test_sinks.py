@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.files import Files
+from eventlens.session import materialized, release_scratch
 from eventlens.sinks import BatchTable, SnapshotTable, UpsertTable
 from tests.support import assert_same_rows
 
@@ -77,3 +81,45 @@ def test_a_run_removes_only_its_own_superseded_versions(spark, tmp_path, totals)
     for version in range(1, 4):
         table.replace(totals(this_run=version))
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("n"), [(0,), (2,), (3,)])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["key"]], ids=["flat", "partitioned"])
+def test_small_batches_are_read_from_merged_folders(spark, tmp_path, totals, partition_by):
+    table = BatchTable(spark, str(tmp_path), partition_by, merge_every=2)
+    for batch_id in range(7):
+        table.append(totals(a=batch_id).coalesce(1), batch_id)
+    assert len(table.read().inputFiles()) == 3
+    assert_same_rows(table.read_numbered(range(1, 7)), [("a", it, it) for it in range(1, 7)])
+    assert_same_rows(spark.read.parquet(str(tmp_path))["key", "n"], table.read())
+
+
+def test_thousands_of_batches_are_found_without_a_call_for_each(spark, tmp_path, totals):
+    table = BatchTable(spark, str(tmp_path))
+    table.append(totals(a=1), 0)
+    for batch_id in range(1, 2_000):
+        (empty := tmp_path / f"batch={batch_id}" / "attempt=0").mkdir(parents=True)
+        (empty / "_SUCCESS").touch()
+    quick = spark.newSession()
+    quick.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
+    with patch.object(Files, "_resolve", autospec=True, side_effect=Files._resolve) as calls:
+        assert_same_rows(BatchTable(quick, str(tmp_path)).read(), [("a", 1)])
+    assert calls.call_count < 10
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, totals):
+    table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=1)
+    table.upsert(spark.range(50_000).selectExpr("md5(string(id)) AS key", "id AS n"), 0)
+    for batch_id in (1, 2):
+        table.upsert(totals(a=batch_id), batch_id)
+    assert not (tmp_path / "snapshots").exists()
+    assert table.read().count() == 50_001
+
+
+def test_scratch_tables_can_be_released(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    (tmp_path / "someone-elses").mkdir()
+    assert materialized(session.range(3)).count() == 3
+    release_scratch(session)
+    assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
