@@ -91,12 +91,13 @@ def _stream_options(command: argparse.ArgumentParser, function: Callable) -> Non
     command.add_argument("--delay-s", type=int, help="how long to wait for stragglers")
     command.add_argument("--trigger-s", type=int, default=5, help="the time between micro-batches")
     command.add_argument("--batch-size", type=int, help="the most files or records per micro-batch")
-    command.add_argument("--echo", action="store_true", help="also print each batch's first rows")
+    command.add_argument("--echo", action="store_true", help="also print every row that is written")
 
 
 def _query_options(command: argparse.ArgumentParser, function: Callable) -> None:
     _job_options(command, function)
-    command.add_argument("--output", help="a new folder for the result, which is otherwise shown")
+    command.add_argument("--output", help="a new folder for the result, which is otherwise printed")
+    command.add_argument("--max-rows", type=int, help="keep only so many rows of the result")
 
 
 def _launch_stream(spark: SparkSession, function: Callable, options: dict) -> None:
@@ -112,10 +113,14 @@ def _launch_batch(spark: SparkSession, function: Callable, options: dict) -> Non
 
 def _launch_query(spark: SparkSession, function: Callable, options: dict) -> None:
     result = function(spark, options["data_dir"])
+    if options["max_rows"] is not None:
+        result = result.limit(options["max_rows"])
     if options["output"]:
         result.write.parquet(options["output"])
     else:
-        result.show(truncate=False)
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")
 
 
 def _source_names(function: Callable) -> list[str]:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import floor_to
 from eventlens.operators.histories import Histories, running_max, running_sum
-from eventlens.operators.watermarks import EVENT_TIME, Watermark
+from eventlens.session import task_count
+
+_SALTS_PER_TASK = 4
 
 
 def after_triggers(
@@ -57,54 +59,47 @@ def interval_pairs(
     follows: Column,
     within_s: int,
     *,
-    watermark: Watermark = Watermark(),
-    salts: int = 4,
+    pairs_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Join each start with every follower at, or less than ``within_s`` after, its time.
 
-    ``events`` is a table or a stream. The join also runs on a time bucket and a salt, which spreads
-    a busy key over many tasks and spares it from comparing events that are far apart. Each follower
-    is copied ``salts`` times.
+    The join also runs on a time bucket, which spares a key from comparing events that lie far
+    apart. A bucket with more than ``pairs_per_task`` pairs has its starts dealt over as many salts
+    as it needs, and only its followers are copied to each.
 
     Returns:
-        ``*keys, start, follower``. A start without followers comes once, with a null follower; on a
-        stream, when the watermark has passed its deadline.
+        ``*keys, start, follower``. A start without followers comes once, with a null follower.
     """
-    time_s = F.col("epoch_s")
-    bucket_s = 2 * within_s
+    time_s, bucket_s, cell = F.col("epoch_s"), 2 * within_s, [*keys, "bucket"]
     event = F.struct(*(name for name in events.columns if name not in keys))
-
-    def side(condition: Column) -> DataFrame:
-        if events.isStreaming:
-            return watermark.apply(events, time_s, condition)
-        return events.where(condition).withColumn(EVENT_TIME, F.timestamp_seconds(time_s))
-
-    left = side(starts).select(
-        *keys,
-        floor_to(time_s, bucket_s).alias("bucket"),
-        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
-        event.alias("start"),
-        EVENT_TIME,
-    )
-    start_buckets = F.sequence(
-        floor_to(time_s - within_s + 1, bucket_s), floor_to(time_s, bucket_s), F.lit(bucket_s)
-    )
-    right = (
-        side(follows)
-        .withColumn("bucket", F.explode(start_buckets))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .select(*keys, "bucket", "salt", event.alias("follower"), EVENT_TIME)
-    )
-    if not events.isStreaming:
-        # Spark's size estimate misses the copies. A broadcast would also undo the spreading.
-        right = right.hint("merge")
-
-    start_time, follower_time = F.col(f"l.{EVENT_TIME}"), F.col(f"r.{EVENT_TIME}")
-    # Plain equality would make Spark filter out null keys early, and the end marker with them.
-    same = [F.col(f"l.{it}").eqNullSafe(F.col(f"r.{it}")) for it in (*keys, "bucket", "salt")]
-    in_time = [
-        follower_time >= start_time,
-        follower_time < start_time + F.expr(f"INTERVAL {within_s} SECONDS"),
-    ]
-    pairs = left.alias("l").join(right.alias("r"), reduce(and_, same + in_time), "left")
+    own_bucket = floor_to(time_s, bucket_s)
+    reached = F.sequence(floor_to(time_s - within_s + 1, bucket_s), own_bucket, F.lit(bucket_s))
+    left = events.where(starts).select(*keys, own_bucket.alias("bucket"), event.alias("start"))
+    right = events.where(follows)
+    right = right.select(*keys, F.explode(reached).alias("bucket"), event.alias("follower"))
+
+    busy, salts = _busy_cells(left, right, cell, pairs_per_task), F.coalesce("salts", F.lit(1))
+    left = left.join(busy, cell, "left").withColumn("salt", F.pmod(F.xxhash64("start"), salts))
+    right = right.join(busy, cell, "left")
+    right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    same = (F.col(f"l.{name}") == F.col(f"r.{name}") for name in (*cell, "salt"))
+    delay_s = F.col("follower.epoch_s") - F.col("start.epoch_s")
+    is_pair = reduce(and_, same, (delay_s >= 0) & (delay_s < within_s))
+    # Spark's size estimate misses the copies. A broadcast would also undo the spreading.
+    pairs = left.alias("l").join(right.hint("merge").alias("r"), is_pair, "left")
     return pairs.select(*(f"l.{name}" for name in keys), "start", "follower")
+
+
+def _busy_cells(
+    left: DataFrame, right: DataFrame, cell: Sequence[str], pairs_per_task: int
+) -> DataFrame:
+    """The ``salts`` of the busiest cells. Any other has less than a task's share of all pairs."""
+    sides = left.select(*cell, F.lit(True).alias("is_start"))
+    sides = sides.union(right.select(*cell, F.lit(False)))
+    starts, followers = F.count_if("is_start"), F.count_if(~F.col("is_start"))
+    most = _SALTS_PER_TASK * task_count(left.sparkSession)
+    load = starts / pairs_per_task * F.greatest(followers, F.lit(1))
+    salts = F.least(F.ceil(load), starts, F.lit(most))
+    cells = sides.groupBy(*cell).agg(load.alias("load"), salts.alias("salts"))
+    return F.broadcast(cells.where("salts > 1").orderBy(F.desc("load"), *cell).limit(most))

@@ -49,7 +49,8 @@ def with_place(few: DataFrame, field: DataFrame, key: str, score: str, name: str
     A place is one more than the number of better keys, so the field is counted and never sorted.
     The few rows are copied once per salt, which spreads a large window over several tasks.
     """
-    salt = F.pmod(F.hash(key), F.lit(_SALTS)).alias("_salt")
+    # A remainder could be null in Spark's eyes, and its test for that would keep scans unshared.
+    salt = F.hash(key).bitwiseAND(_SALTS - 1).alias("_salt")
     rivals = field.select(WINDOW_END, salt, F.col(key).alias("_key"), F.col(score).alias("_score"))
     wins_tie = (F.col("_score") == F.col(score)) & (F.col("_key") < F.col(key))
     better = F.count_if((F.col("_score") > F.col(score)) | wins_tie)

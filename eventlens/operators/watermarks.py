@@ -11,20 +11,26 @@ EVENT_TIME = "_event_time"
 
 # Close to the largest timestamp that Spark can hold.
 END_OF_TIME_S = 9 * 10**12
+# A delay so long that the watermark stays where it is.
+STANDSTILL_S = 10**12
+
+END_MARKER = "end"
+
+_IS_MARKER = "_is_marker"
 
 
 @dataclass(frozen=True)
 class Watermark:
-    """How long a stream waits for stragglers, and how it learns that no more input will come.
+    """How long a stream waits for stragglers, and how time can pass without new events.
 
     Attributes:
         delay_s: How far the watermark trails the greatest event time.
-        end_marker: A stream that yields a row once the input has ended. Spark never closes the last
-            windows by itself; this row moves the watermark past all of them.
+        markers: A stream of text ``value``. A timestamp there moves time as an event would. Spark
+            never closes the last windows by itself, and ``END_MARKER`` moves time past all of them.
     """
 
     delay_s: int = 0
-    end_marker: DataFrame | None = None
+    markers: DataFrame | None = None
 
     def apply(self, events: DataFrame, time_s: Column, where: Column | None = None) -> DataFrame:
         """Add the watermarked timestamp ``_event_time`` and keep the rows that satisfy ``where``.
@@ -35,12 +41,15 @@ class Watermark:
         # Spark takes a row at the watermark for late. Stamping rows one millisecond into their
         # second, and waiting that much longer, keeps the second at the watermark open.
         stamped = events.withColumn(EVENT_TIME, F.timestamp_millis(time_s * 1000 + 1))
+        stamped = stamped.withColumn(_IS_MARKER, F.lit(False))
         delay = f"{self.delay_s} seconds 1 millisecond"
-        if self.end_marker is not None:
-            marker = self.end_marker.select(end_of_time.alias(EVENT_TIME))
-            stamped = stamped.unionByName(marker, allowMissingColumns=True)
-        keep = F.col(EVENT_TIME) < end_of_time
+        if self.markers is not None:
+            text = F.col("value")
+            time = F.when(text == END_MARKER, end_of_time).otherwise(text.try_cast("timestamp"))
+            markers = self.markers.select(time.alias(EVENT_TIME), F.lit(True).alias(_IS_MARKER))
+            stamped = stamped.unionByName(markers.dropna(), allowMissingColumns=True)
+        conditions = [F.col(EVENT_TIME) < end_of_time, ~F.col(_IS_MARKER)]
         if where is not None:
-            # Spark would split an AND and push `where` below the watermark. It can't split this.
-            keep = F.least(keep, where.eqNullSafe(True))
-        return stamped.withWatermark(EVENT_TIME, delay).where(keep)
+            conditions.append(where.eqNullSafe(True))
+        # Spark would split an AND and push its parts below the watermark. It can't split this.
+        return stamped.withWatermark(EVENT_TIME, delay).where(F.least(*conditions)).drop(_IS_MARKER)

@@ -94,6 +94,38 @@ def sliding_aggregate(
     return windows.select(*keys, F.unix_seconds("window.end").alias(WINDOW_END), *measures)
 
 
+def sliding_counts(
+    events: DataFrame,
+    key: str,
+    window: Sliding,
+    name: str,
+    *,
+    ranks: int | None = None,
+    where: Column | None = None,
+    watermark: Watermark | None = None,
+) -> DataFrame:
+    """Count a table or a stream per key and window, as ``key, window_end_s, name``.
+
+    Args:
+        ranks: Tells that only each window's so many highest counts matter. A table then drops most
+            other keys before their blocks are expanded and sorted, but never one that could tie.
+    """
+    measures = {name: row_count()}
+    if ranks is None or events.isStreaming:
+        return sliding_aggregate(events, [key], window, measures, where=where, watermark=watermark)
+    spans = window.with_span(_timed(events, "epoch_s", where, None))
+    blocks = _aggregate_blocks(spans, [key], window, measures)
+
+    # If so many keys reach a count in all windows of a block, one that never does is outranked.
+    cells = [_cell(name, place) for place in _PLACES]
+    steady = blocks.where(F.col(_FILLED) == 2 ** len(_PLACES) - 1)
+    steady = steady.select(_BLOCK, F.least(*cells).alias("_floor"))
+    place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(F.desc("_floor")))
+    floors = steady.withColumn("_rank", place).where(F.col("_rank") == ranks)
+    blocks = blocks.join(floors, _BLOCK, "left").where(F.greatest(*cells) >= F.zeroifnull("_floor"))
+    return _windows_of_blocks(blocks, [key], window, [name])
+
+
 def sliding_distinct_count(
     events: DataFrame,
     keys: Sequence[str],

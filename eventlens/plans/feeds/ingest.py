@@ -15,24 +15,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.times import utc_date
 from eventlens.sources import ACCESS_LOG, BEHAVIOR, SENSOR, LineFormat, Source, schemas
-from eventlens.streaming import StreamRun, Until, replay
+from eventlens.streaming import StreamRun, Until, replay, streaming_job
 
 EVENTS_OUTPUT = "events"
 QUARANTINE_OUTPUT = "quarantine"
 EVENT_DATE = "event_date"
 
 
+@streaming_job
 def start_behavior_ingest(run: StreamRun, source: Source) -> StreamingQuery:
     """Load raw shop lines into the outputs ``events``, by date, and ``quarantine``."""
     return _start_ingest(run, source, BEHAVIOR, BEHAVIOR.names)
 
 
+@streaming_job
 def start_access_log_ingest(run: StreamRun, source: Source) -> StreamingQuery:
     """Load raw access-log lines into the outputs ``events``, by date, and ``quarantine``."""
     columns = ["ip", "user_name", (F.col("epoch_s") * 1000).alias("epoch_ms"), "http_method", "url"]
     return _start_ingest(run, source, ACCESS_LOG, columns)
 
 
+@streaming_job
 def start_sensor_ingest(run: StreamRun, source: Source) -> StreamingQuery:
     """Load raw sensor lines into the outputs ``events``, by date, and ``quarantine``."""
     return _start_ingest(run, source, SENSOR, SENSOR.names)
@@ -67,8 +70,10 @@ def _start_ingest(
         # Parsing a batch once per output costs less than caching it.
         checked = line_format.check(lines)
         events = line_format.well_formed(checked, strict=run.strict).select(*columns)
+        # Otherwise every task would write a tiny file for each date that it has a late row of.
+        events = events.hint("rebalance", EVENT_DATE)
         run.append(EVENTS_OUTPUT, events, batch_id, partition_by=[EVENT_DATE])
         malformed = line_format.malformed(checked.limit(0) if run.strict else checked)
         run.append(QUARANTINE_OUTPUT, malformed, batch_id)
 
-    return run.start(lines, write)
+    return run.start_each(lines, write)

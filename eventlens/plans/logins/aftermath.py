@@ -22,7 +22,7 @@ from eventlens.plans.logins.alerts import (
 from eventlens.plans.shop.views import BUY, read_history
 from eventlens.session import materialized
 from eventlens.sources import ACCESS_LOG, Source, schemas
-from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay
+from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay, streaming_job
 
 REQUESTS_OUTPUT = "alerted_requests"
 
@@ -50,6 +50,7 @@ def purchases_after_login_alert(spark: SparkSession, data_dir: str) -> DataFrame
     return purchases_after_alerts(read_history(spark, data_dir), read_logins(spark, data_dir))
 
 
+@streaming_job
 def start_alerted_requests(
     run: StreamRun, login_source: Source, log_source: Source, *, within_s: int = 15 * MINUTE_S
 ) -> StreamingQuery:

@@ -18,9 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.nulls import all_known
 from eventlens.operators.failures import consecutive_failures, failure_bursts
 from eventlens.operators.histories import ARRIVAL_ORDER
+from eventlens.operators.memory import previous_rows
 from eventlens.operators.sequences import MATCHED, Pattern
 from eventlens.sources import Source, read_table, schemas
-from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay, start_matching
+from eventlens.streaming import (
+    Feed,
+    MicroBatch,
+    StreamRun,
+    follow,
+    replay,
+    start_matching,
+    streaming_job,
+)
 
 LOGINS = "login_events"
 USER = ("user_id",)
@@ -65,6 +74,7 @@ def new_alerts(batch: MicroBatch, logins: DataFrame) -> DataFrame:
     return batch.settle("logins", logins, find_alerts, reach=WITHIN_S)
 
 
+@streaming_job
 def start_login_bursts(
     run: StreamRun, source: Source, *, within_s: int = WITHIN_S
 ) -> StreamingQuery:
@@ -88,16 +98,19 @@ def login_burst_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_login_bursts, LOGINS).table(BURSTS_OUTPUT).read()
 
 
+@streaming_job
 def start_login_consecutive(
     run: StreamRun, source: Source, *, within_s: int = WITHIN_S
 ) -> StreamingQuery:
     """Warn as soon as a login failure arrives right after another, to the output ``consecutive``.
 
     Events are taken in arrival order, so an older failure that arrives after a newer one warns too.
+    A delivery that does not continue the ``seq`` of those before stops the job.
     """
 
-    def step(batch: MicroBatch, logins: DataFrame) -> None:
-        known = batch.with_carried("last_failures", logins)
+    def step(batch: MicroBatch, logins: DataFrame, remembered: DataFrame) -> None:
+        is_judged = F.col("seq") <= F.lit(batch.before.last_seq.get("logins"))
+        known = logins.unionByName(remembered.where(is_judged))
         repeats = consecutive_failures(known, USER, F.col("failed"), within_s, order=ARRIVAL_ORDER)
         warnings = repeats.select(
             "seq",
@@ -107,11 +120,10 @@ def start_login_consecutive(
             F.lit(WARNING.format(within_s=within_s)).alias("message"),
         )
         batch.emit(CONSECUTIVE_OUTPUT, warnings)
-        last_event = (F.max_by(name, "seq").alias(name) for name in ("seq", "epoch_s", "failed"))
-        batch.carry("last_failures", known.groupBy(*USER).agg(*last_event).where("failed"))
 
-    logins = stream_logins(run, source).withColumn("failed", is_failure())
-    return follow(run, step, logins=Feed(logins.drop("ip", "event_type"), time=None))
+    logins = stream_logins(run, source).withColumn("failed", is_failure().eqNullSafe(True))
+    feed = Feed(logins.drop("ip", "event_type"), time=None, in_arrival_order=True)
+    return follow(run, step, remember=partial(previous_rows, keys=USER, order="seq"), logins=feed)
 
 
 def login_consecutive_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +132,7 @@ def login_consecutive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table(CONSECUTIVE_OUTPUT).read()
 
 
+@streaming_job
 def start_login_pattern(
     run: StreamRun,
     source: Source,
@@ -156,6 +169,7 @@ def login_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_login_pattern, LOGINS).table(PATTERN_OUTPUT).read()
 
 
+@streaming_job
 def start_repeated_failures(
     run: StreamRun, source: Source, *, failures: int = 3, within_s: int = WITHIN_S
 ) -> StreamingQuery:

@@ -23,49 +23,61 @@ from eventlens.plans.logins.alerts import (
     stream_logins,
 )
 from eventlens.sources import Source
-from eventlens.streaming import Feed, MicroBatch, StreamRun, decided_attempts, follow, replay
+from eventlens.streaming import (
+    Feed,
+    MicroBatch,
+    StreamRun,
+    decided_attempts,
+    follow,
+    replay,
+    streaming_job,
+)
 
 GUESSED_OUTPUT = "guessed"
-ADDRESSES_OUTPUT = "known_addresses"
 SPRAYING_OUTPUT = "spraying"
 ATTACKED_OUTPUT = "attacked"
 NOTIFICATIONS_OUTPUT = "notifications"
 NOTIFICATION_KEY = ("alert_seq",)
 
 
+@streaming_job
 def start_guessed_passwords(
     run: StreamRun, source: Source, *, failures: int = 3, within_s: int = MINUTE_S
 ) -> StreamingQuery:
     """Warn when a login succeeds right after several failures, to the output ``guessed``.
 
-    ``known_ip`` tells whether the user has logged in from that address before. For that, the keyed
-    output ``known_addresses`` keeps the first success of each user and address.
+    ``known_ip`` tells whether the user has logged in from that address before. For that, the job's
+    state keeps the first success of each user and address.
     """
     steps = {f"fail_{at}": is_failure() for at in range(failures)} | {"success": is_success()}
     pattern = Pattern(USER, steps, within_s)
-    addresses = run.keyed_table(ADDRESSES_OUTPUT, [*USER, "ip"])
-    position = F.struct(*TIME_ORDER)
+    address, position = [*USER, "ip"], F.struct(*TIME_ORDER)
 
-    def step(batch: MicroBatch, logins: DataFrame) -> None:
-        # A match that becomes final now may end in a success that came with an earlier batch.
-        recent = batch.with_carried("logins", logins).where(is_success() & is_filled(F.col("ip")))
-        seen = recent.groupBy(*addresses.keys).agg(F.min(position).alias("first"))
-        addresses.upsert(addresses.combined(seen, batch.batch_id, {"first": F.min}), batch.batch_id)
+    def known_addresses(logins: DataFrame) -> DataFrame:
+        successes = logins.where(is_success() & is_filled(F.col("ip"))).groupBy(*address)
+        return successes.agg(F.min(position).alias("first"), F.max("epoch_s").alias("last_s"))
+
+    def step(batch: MicroBatch, logins: DataFrame, remembered: DataFrame) -> None:
+        addresses = batch.with_carried("addresses", remembered).groupBy(*address)
+        addresses = addresses.agg(F.min("first").alias("first"), F.max("last_s").alias("last_s"))
+        # A match that becomes final later may end in a success that has come already.
+        batch.carry("addresses", addresses.where(F.col("last_s") >= batch.after.watermark))
 
         attempts = decided_attempts(batch, "logins", logins, pattern)
         matches = attempts.where(F.col("status") == MATCHED)
         guessed = matches.select(*USER, "success.*", F.col("fail_0.epoch_s").alias("first_fail_s"))
-        guessed = guessed.join(addresses.changes.read_batch(batch.batch_id), addresses.keys, "left")
+        guessed = guessed.join(addresses, address, "left")
         warnings = guessed.select(
             F.col("seq").alias("success_seq"),
-            *addresses.keys,
+            *address,
             "first_fail_s",
             F.col("epoch_s").alias("success_s"),
             (F.col("first") < position).eqNullSafe(True).alias("known_ip"),
         )
         batch.emit(GUESSED_OUTPUT, warnings)
 
-    return follow(run, step, logins=Feed(stream_logins(run, source), run.wait_s()))
+    logins = Feed(stream_logins(run, source), run.wait_s())
+    return follow(run, step, remember=known_addresses, logins=logins)
 
 
 def login_success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +85,7 @@ def login_success_after_failures(spark: SparkSession, data_dir: str) -> DataFram
     return replay(spark, data_dir, start_guessed_passwords, LOGINS).table(GUESSED_OUTPUT).read()
 
 
+@streaming_job
 def start_ip_spraying(
     run: StreamRun, source: Source, *, window: Sliding = LAST_MINUTE, accounts: int = 5
 ) -> StreamingQuery:
@@ -99,6 +112,7 @@ def login_ip_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_ip_spraying, LOGINS).table(SPRAYING_OUTPUT).read()
 
 
+@streaming_job
 def start_most_attacked(
     run: StreamRun, source: Source, *, window: Sliding = LAST_HOUR, ranks: int = DEFAULT_RANKS
 ) -> StreamingQuery:
@@ -117,6 +131,7 @@ def most_attacked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_most_attacked, LOGINS).table(ATTACKED_OUTPUT).read()
 
 
+@streaming_job
 def start_alert_throttle(
     run: StreamRun, source: Source, *, pause_s: int = MINUTE_S
 ) -> StreamingQuery:

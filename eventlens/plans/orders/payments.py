@@ -21,7 +21,7 @@ from eventlens.plans.orders.timeouts import (
     stream_orders,
 )
 from eventlens.sources import Source
-from eventlens.streaming import StreamRun, replay
+from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay, streaming_job
 
 PAIRS_OUTPUT = "pairs"
 
@@ -29,20 +29,22 @@ PAIRS_OUTPUT = "pairs"
 _PERCENTILE_ACCURACY = 1_000
 
 
+@streaming_job
 def start_payment_pairs(
     run: StreamRun, source: Source, *, deadline_s: int = DEADLINE_S
 ) -> StreamingQuery:
     """Join each creation with every payment before its deadline, to the output ``pairs``.
 
-    A creation without one is written with null payment columns, once its deadline has passed.
+    Pairs are written once the deadline has passed. An unpaid creation has null payment columns.
     """
 
-    def pairs(orders: DataFrame) -> DataFrame:
+    def step(batch: MicroBatch, orders: DataFrame) -> None:
+        known = batch.with_carried("orders", orders.where(is_create() | is_pay()))
+        batch.carry("orders", known.where(F.col("epoch_s") + deadline_s > batch.after.watermark))
+        known = known.withColumn("last_second_s", F.col("epoch_s") + deadline_s - 1)
+        is_due = is_create() & batch.has_just_passed("last_second_s")
         create, pay = F.col("start"), F.col("follower")
-        joined = interval_pairs(
-            orders, ORDER, is_create(), is_pay(), deadline_s, watermark=run.watermark()
-        )
-        return joined.select(
+        pairs = interval_pairs(known, ORDER, is_due, is_pay(), deadline_s).select(
             create["seq"].alias("create_seq"),
             pay["seq"].alias("pay_seq"),
             *ORDER,
@@ -50,8 +52,9 @@ def start_payment_pairs(
             pay["epoch_s"].alias("pay_s"),
             (pay["epoch_s"] - create["epoch_s"]).alias("delay_s"),
         )
+        batch.emit(PAIRS_OUTPUT, pairs)
 
-    return run.start_appending(PAIRS_OUTPUT, stream_orders(run, source), pairs)
+    return follow(run, step, orders=Feed(stream_orders(run, source), run.wait_s()))
 
 
 def order_payment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.operators.histories import TIME_ORDER
 from eventlens.plans.orders.timeouts import ORDER, ORDERS, is_create, is_pay, stream_orders
 from eventlens.sources import Source
-from eventlens.streaming import StreamRun, replay
+from eventlens.streaming import StreamRun, replay, streaming_job
 
 STATE_OUTPUT = "order_state"
 
@@ -27,6 +27,7 @@ def order_states(orders: DataFrame) -> DataFrame:
     )
 
 
+@streaming_job
 def start_order_state(run: StreamRun, source: Source) -> StreamingQuery:
     """Upsert each order that an event changes into the keyed output ``order_state``."""
     return run.start_upserting(STATE_OUTPUT, ORDER, stream_orders(run, source), order_states)

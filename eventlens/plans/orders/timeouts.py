@@ -28,6 +28,7 @@ from eventlens.streaming import (
     follow,
     replay,
     start_matching,
+    streaming_job,
     waiting_attempts,
 )
 
@@ -75,6 +76,7 @@ def creation_columns() -> list[Column | str]:
     return [create["seq"].alias("create_seq"), *ORDER, create["epoch_s"].alias("create_s")]
 
 
+@streaming_job
 def start_order_timeouts(
     run: StreamRun, source: Source, *, deadline_s: int = DEADLINE_S
 ) -> StreamingQuery:
@@ -117,6 +119,7 @@ def orders_awaiting_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting_orders(run)
 
 
+@streaming_job
 def start_relaxed_payments(
     run: StreamRun, source: Source, *, deadline_s: int = DEADLINE_S
 ) -> StreamingQuery:
@@ -143,6 +146,7 @@ def order_payment_relaxed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _both_outputs(replay(spark, data_dir, start_relaxed_payments, ORDERS))
 
 
+@streaming_job
 def start_timeout_rate(
     run: StreamRun, source: Source, *, window: Sliding = LAST_HOUR, deadline_s: int = DEADLINE_S
 ) -> StreamingQuery:

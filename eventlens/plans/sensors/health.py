@@ -14,7 +14,7 @@ from eventlens.operators.histories import TIME_ORDER, Histories
 from eventlens.operators.silences import confirm_silences, find_gaps
 from eventlens.session import cached
 from eventlens.sources import SENSOR, Source, read_events, schemas
-from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay
+from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay, streaming_job
 
 JUMPS_OUTPUT = "jumps"
 JUMP_DEGREES = 10.0
@@ -40,6 +40,7 @@ def temperature_jumps(
     )
 
 
+@streaming_job
 def start_temperature_jumps(
     run: StreamRun, source: Source, *, degrees: float = JUMP_DEGREES, within_s: int = JUMP_WITHIN_S
 ) -> StreamingQuery:
@@ -58,6 +59,7 @@ def sensor_temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_temperature_jumps, SENSOR.feed).table(JUMPS_OUTPUT).read()
 
 
+@streaming_job
 def start_silence_alerts(
     run: StreamRun, source: Source, *, silence_s: int = MINUTE_S
 ) -> StreamingQuery:

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.numbers import is_finite
+from eventlens.functions.numbers import floor_to, is_finite
+from eventlens.functions.times import HOUR_S
 from eventlens.operators.measures import Measure, minimum, minimum_or_nan, row_count
 from eventlens.operators.ranking import DEFAULT_RANKS, rank_windows
 from eventlens.operators.watermarks import Watermark
 from eventlens.operators.windows import WINDOW_END, Sliding, sliding_aggregate
+from eventlens.session import cached
 from eventlens.sources import SENSOR, Source, schemas
-from eventlens.streaming import StreamRun, replay, start_dropping_late
+from eventlens.streaming import StreamRun, replay, start_dropping_late, streaming_job
 
 LAST_15_SECONDS = Sliding(size_s=15, slide_s=5)
 
 MINIMUM_OUTPUT = "sensor"
 MINIMUM_KEY = ("sensor_id", WINDOW_END)
+WINDOW_HOUR = "hour_s"
 COLDEST_OUTPUT = "coldest"
 
 
@@ -39,6 +42,7 @@ def window_minimums(
     )
 
 
+@streaming_job
 def start_sensor_minimum(
     run: StreamRun, source: Source, *, window: Sliding = LAST_15_SECONDS
 ) -> StreamingQuery:
@@ -59,6 +63,7 @@ def sensor_minimum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_sensor_minimum, SENSOR.feed).table(MINIMUM_OUTPUT).read()
 
 
+@streaming_job
 def start_minimum_without_late(
     run: StreamRun, source: Source, *, window: Sliding = LAST_15_SECONDS
 ) -> StreamingQuery:
@@ -79,29 +84,34 @@ def sensor_minimum_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table(MINIMUM_OUTPUT).read()
 
 
+@streaming_job
 def start_minimum_by_arrival(
     run: StreamRun, source: Source, *, window: Sliding = LAST_15_SECONDS
 ) -> StreamingQuery:
     """Upsert each sensor's minimum per window of ``received_at`` into the keyed output ``sensor``.
 
-    No reading is ever late, so windows stay in the job's state. Give the run a ``delay_s`` to
-    release them after that long.
+    No reading is ever late, so no window can close. The output is partitioned by ``hour_s``
+    instead, and a micro-batch is merged with just the hours that it touches. The job has no state.
     """
-    watermark = None if run.delay_s is None else Watermark(run.delay_s)
-    return run.start_upserting(
-        MINIMUM_OUTPUT,
-        MINIMUM_KEY,
-        run.read_events(source, SENSOR, schemas.RECEIVED_LINES),
-        partial(window_minimums, window=window, time="received_at", watermark=watermark),
-    )
+    table = run.keyed_table(MINIMUM_OUTPUT, MINIMUM_KEY, partition_by=[WINDOW_HOUR])
+    merges = {name: measure.merge for name, measure in _measures().items()}
+
+    def merge(readings: DataFrame, batch_id: int) -> None:
+        minimums = window_minimums(readings, window, time="received_at")
+        with cached(minimums.withColumn(WINDOW_HOUR, floor_to(F.col(WINDOW_END), HOUR_S))) as parts:
+            merged = table.combined(parts, batch_id, merges).hint("rebalance", WINDOW_HOUR)
+            run.upsert(MINIMUM_OUTPUT, MINIMUM_KEY, merged, batch_id)
+
+    return run.start_each(run.read_events(source, SENSOR, schemas.RECEIVED_LINES), merge)
 
 
 def sensor_minimum_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed minimums by the collector's clock, for sensors whose own can't be trusted."""
     run = replay(spark, data_dir, start_minimum_by_arrival, SENSOR.feed)
-    return run.keyed_table(MINIMUM_OUTPUT, MINIMUM_KEY).read()
+    return run.keyed_table(MINIMUM_OUTPUT, MINIMUM_KEY).read().drop(WINDOW_HOUR)
 
 
+@streaming_job
 def start_minimum_by_wall_clock(
     run: StreamRun, source: Source, *, window: Sliding = LAST_15_SECONDS
 ) -> StreamingQuery:
@@ -123,6 +133,7 @@ def sensor_minimum_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.keyed_table(MINIMUM_OUTPUT, MINIMUM_KEY).read()
 
 
+@streaming_job
 def start_coldest_sensors(
     run: StreamRun, source: Source, *, window: Sliding = LAST_15_SECONDS, ranks: int = DEFAULT_RANKS
 ) -> StreamingQuery:

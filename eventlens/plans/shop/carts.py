@@ -10,7 +10,7 @@ from eventlens.functions.times import MINUTE_S
 from eventlens.operators.sequences import TIMEOUT, Pattern, match_sequence
 from eventlens.plans.shop.views import BUY, CART, VIEW, is_behavior, read_history
 from eventlens.sources import BEHAVIOR, Source, schemas
-from eventlens.streaming import StreamRun, replay, start_matching
+from eventlens.streaming import StreamRun, replay, start_matching, streaming_job
 
 ABANDONED_OUTPUT = "abandoned"
 PURCHASE_DEADLINE_S = 15 * MINUTE_S
@@ -39,6 +39,7 @@ def view_cart_buy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(read_history(spark, data_dir))
 
 
+@streaming_job
 def start_abandoned_carts(
     run: StreamRun, source: Source, *, within_s: int = PURCHASE_DEADLINE_S
 ) -> StreamingQuery:

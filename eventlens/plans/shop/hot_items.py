@@ -14,7 +14,7 @@ from eventlens.plans.shop.views import HISTORY, WINDOW_DATE, count_views
 from eventlens.session import scratch_folder
 from eventlens.sinks import SnapshotTable
 from eventlens.sources import BEHAVIOR, FileSource, Source, schemas, stored_source
-from eventlens.streaming import StreamRun, Until, replay
+from eventlens.streaming import StreamRun, Until, replay, streaming_job
 
 ITEMS_OUTPUT = "items"
 
@@ -26,9 +26,10 @@ def hot_items(
     events: DataFrame, window: Sliding = LAST_HOUR, ranks: int = DEFAULT_RANKS
 ) -> DataFrame:
     """Rank a table of shop events, as ``window_end_s, rank_no, item_id, views``."""
-    return rank_windows(count_views(events, window), "item_id", "views", ranks)
+    return rank_windows(count_views(events, window, ranks=ranks), "item_id", "views", ranks)
 
 
+@streaming_job
 def start_hot_items(
     run: StreamRun, source: Source, *, window: Sliding = LAST_HOUR, ranks: int = DEFAULT_RANKS
 ) -> StreamingQuery:
@@ -36,10 +37,11 @@ def start_hot_items(
 
     A window is reported once event time has reached its end. Events of any kind move time forward.
     """
+    watermark = run.watermark(BEHAVIOR.delay_s)
     return run.start_appending(
         ITEMS_OUTPUT,
         run.read_events(source, BEHAVIOR),
-        partial(count_views, window=window, watermark=run.watermark(BEHAVIOR.delay_s)),
+        partial(count_views, window=window, watermark=watermark, ranks=ranks),
         partial(ranking_reports, layout=ITEMS_REPORT, ranks=ranks),
     )
 

@@ -87,8 +87,8 @@ def hot_item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     is_sale = is_behavior(CART, BUY)
     sales = sliding_aggregate(events, ["item_id"], LAST_HOUR, measures, where=is_sale)
     hot = hot_items(events, LAST_HOUR).join(sales, [WINDOW_END, "item_id"], "left")
-    purchases = events.where(is_behavior(BUY))
-    sellers = sliding_aggregate(purchases, ["item_id"], LAST_HOUR, {"buys": row_count()})
+    # Using both counts keeps this side equal to the other, so that Spark shares their scan.
+    sellers = sales.where((F.col("buys") > 0) & (F.col("carts") >= 0))
     placed = with_place(hot.fillna(0, list(measures)), sellers, "item_id", "buys", "buy_rank")
     return placed.withColumn("buy_rank", F.when(F.col("buys") > 0, F.col("buy_rank"))).select(
         WINDOW_END, RANK, "item_id", "views", *measures, "buy_rank"

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.nulls import all_known
 from eventlens.functions.times import utc_date
-from eventlens.operators.measures import row_count
 from eventlens.operators.watermarks import Watermark
-from eventlens.operators.windows import LAST_HOUR, WINDOW_END, Sliding, sliding_aggregate
+from eventlens.operators.windows import LAST_HOUR, WINDOW_END, Sliding, sliding_counts
 from eventlens.session import cached, scratch_folder
 from eventlens.sinks import UpsertTable
 from eventlens.sources import BEHAVIOR, FileSource, read_table, schemas, stored_source
@@ -38,12 +37,18 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_views(
-    events: DataFrame, window: Sliding = LAST_HOUR, watermark: Watermark | None = None
+    events: DataFrame,
+    window: Sliding = LAST_HOUR,
+    watermark: Watermark | None = None,
+    ranks: int | None = None,
 ) -> DataFrame:
-    """The views in a table or a stream of shop events, as ``item_id, window_end_s, views``."""
-    measures = {"views": row_count()}
-    return sliding_aggregate(
-        events, ["item_id"], window, measures, where=is_behavior(VIEW), watermark=watermark
+    """The views in a table or a stream of shop events, as ``item_id, window_end_s, views``.
+
+    With ``ranks``, items that can't be among a window's so many first may be left out.
+    """
+    is_view = is_behavior(VIEW)
+    return sliding_counts(
+        events, "item_id", window, "views", ranks=ranks, where=is_view, watermark=watermark
     )
 
 

@@ -22,7 +22,7 @@ from eventlens.operators.offsets import (
 )
 from eventlens.sinks import BatchTable
 from eventlens.sources import FileSource, KafkaSource, Source, read_table, schemas
-from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay
+from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay, streaming_job
 
 RECORDS = "topic_records"
 TEXT_TOPIC = "text_feed"
@@ -38,32 +38,36 @@ def stream_topic(run: StreamRun, source: Source, topic: str | None) -> DataFrame
     if topic is None:
         topic = source.topic if isinstance(source, KafkaSource) else TEXT_TOPIC
     records = run.read(source, schemas.TOPIC_RECORDS).where(F.col("topic") == topic)
-    return records.select(*RECORD, "record_ts", decode_utf8(F.col("record_value")).alias("line"))
+    return records.withColumn("line", decode_utf8(F.col("record_value")))
 
 
 def follow_records(
     run: StreamRun,
     records: DataFrame,
-    consume: Callable[[MicroBatch, DataFrame], None],
+    consume: Callable[..., None],
+    *,
     skipped: DataFrame | None = None,
+    remember: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call ``consume`` with the records of each micro-batch that have not been seen before.
 
     Args:
         skipped: A set of offsets to take as seen from the start.
+        remember: As for :func:`follow`. It gets every delivery of a record.
     """
 
-    def step(batch: MicroBatch, records: DataFrame) -> None:
+    def step(batch: MicroBatch, records: DataFrame, **remembered: DataFrame) -> None:
         seen = batch.carried("seen") if batch.batch_id else skipped
         fresh = records.distinct() if seen is None else outside(records.distinct(), seen)
         if not batch.is_last:
             fresh = batch.cache(fresh)
             batch.carry("seen", with_offsets_of(fresh, seen))
-        consume(batch, fresh)
+        consume(batch, fresh, **remembered)
 
-    return follow(run, step, records=Feed(records.select(*RECORD, "line"), time=None))
+    return follow(run, step, remember=remember, records=Feed(records, time=None))
 
 
+@streaming_job
 def start_topic_ingest(
     run: StreamRun, source: Source, *, topic: str | None = None
 ) -> StreamingQuery:
@@ -71,7 +75,8 @@ def start_topic_ingest(
 
     The source is stored records, or ``KafkaSource(brokers, topic, group)``.
     """
-    return follow_records(run, stream_topic(run, source, topic), _write_lines)
+    records = stream_topic(run, source, topic).select(*RECORD, "line")
+    return follow_records(run, records, _write_lines)
 
 
 def topic_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,7 @@ def topic_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_topic_ingest, RECORDS).table(LINES_OUTPUT).read()
 
 
+@streaming_job
 def start_topic_tail(run: StreamRun, source: Source, *, topic: str | None = None) -> StreamingQuery:
     """Pass on only the records published after the job's first start, to ``kafkaStream``.
 
@@ -90,7 +96,8 @@ def start_topic_tail(run: StreamRun, source: Source, *, topic: str | None = None
         joined_at = BatchTable(run.spark, f"{run.checkpoint}/joined_at")
         joined_at.append(offsets_up_to_latest(source.table(run.spark, schemas.TOPIC_RECORDS)), 0)
         skipped = joined_at.read()
-    return follow_records(run, stream_topic(run, source, topic), _write_lines, skipped)
+    records = stream_topic(run, source, topic).select(*RECORD, "line")
+    return follow_records(run, records, _write_lines, skipped=skipped)
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

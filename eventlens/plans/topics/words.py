@@ -12,14 +12,15 @@ from eventlens.functions.nulls import all_known
 from eventlens.functions.text import words
 from eventlens.functions.times import HOUR_S, epoch_seconds
 from eventlens.operators.measures import row_count
+from eventlens.operators.memory import first_deliveries
 from eventlens.operators.offsets import RECORD
 from eventlens.operators.ranking import DEFAULT_RANKS, rank_windows
 from eventlens.operators.watermarks import EVENT_TIME
 from eventlens.operators.windows import LAST_HOUR, Sliding, sliding_aggregate
 from eventlens.plans.topics.records import RECORDS, follow_records, stream_topic
-from eventlens.plans.words.counts import WORD, count_words
+from eventlens.plans.words.counts import TRACE_OUTPUT, WORD, count_words, trace_words
 from eventlens.sources import Source
-from eventlens.streaming import MicroBatch, StreamRun, replay
+from eventlens.streaming import MicroBatch, StreamRun, replay, streaming_job
 
 TOTALS_OUTPUT = "word_totals"
 HOT_WORDS_OUTPUT = "hot_words"
@@ -28,17 +29,13 @@ HOT_WORDS_OUTPUT = "hot_words"
 PRODUCER_DELAY_S = HOUR_S
 
 
+@streaming_job
 def start_topic_word_count(
     run: StreamRun, source: Source, *, topic: str | None = None
 ) -> StreamingQuery:
     """Add the words of a topic's records to the totals in the keyed output ``word_totals``."""
-    totals = run.keyed_table(TOTALS_OUTPUT, WORD)
-
-    def add_up(batch: MicroBatch, records: DataFrame) -> None:
-        changed = totals.combined(count_words(records), batch.batch_id, {"occurrences": F.sum})
-        run.upsert(TOTALS_OUTPUT, WORD, changed, batch.batch_id)
-
-    return follow_records(run, stream_topic(run, source, topic), add_up)
+    records = stream_topic(run, source, topic).select(*RECORD, "line")
+    return run.start_upserting(TOTALS_OUTPUT, WORD, records, _count_once)
 
 
 def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +44,29 @@ def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.keyed_table(TOTALS_OUTPUT, WORD).read()
 
 
+@streaming_job
+def start_topic_word_trace(
+    run: StreamRun, source: Source, *, topic: str | None = None
+) -> StreamingQuery:
+    """Write each token of a topic with its word's total so far, to the output ``stream1``.
+
+    Totals span all partitions. Within one, they rise with the offset.
+    """
+
+    def trace(batch: MicroBatch, records: DataFrame, remembered: DataFrame) -> None:
+        order = ["partition_no", "record_offset"]
+        batch.emit(TRACE_OUTPUT, trace_words(records, remembered, order))
+
+    records = stream_topic(run, source, topic).select(*RECORD, "line")
+    return follow_records(run, records, trace, remember=_count_once)
+
+
+def topic_word_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of the text topic with its word's total so far, as a stream writes them."""
+    return replay(spark, data_dir, start_topic_word_trace, RECORDS).table(TRACE_OUTPUT).read()
+
+
+@streaming_job
 def start_topic_hot_words(
     run: StreamRun,
     source: Source,
@@ -70,6 +90,7 @@ def start_topic_hot_words(
         return sliding_aggregate(tokens, WORD, window, measures, time="record_ts")
 
     records = stream_topic(run, source, topic).where(all_known("record_ts", "line"))
+    records = records.select(*RECORD, "record_ts", "line")
     rank = partial(rank_windows, key="word", score="occurrences", ranks=ranks)
     return run.start_appending(HOT_WORDS_OUTPUT, records, count, rank)
 
@@ -77,3 +98,7 @@ def start_topic_hot_words(
 def topic_hot_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five minutes, the five most frequent words of the text topic's last hour."""
     return replay(spark, data_dir, start_topic_hot_words, RECORDS).table(HOT_WORDS_OUTPUT).read()
+
+
+def _count_once(records: DataFrame) -> DataFrame:
+    return count_words(first_deliveries(records))

@@ -11,13 +11,14 @@ from eventlens.operators.measures import maximum, minimum, row_count
 from eventlens.operators.sessions import aggregate_sessions
 from eventlens.operators.windows import LAST_MINUTE, busy_episodes
 from eventlens.sources import ACCESS_LOG, Source, read_events, schemas
-from eventlens.streaming import StreamRun, replay
+from eventlens.streaming import StreamRun, replay, streaming_job
 
 SESSIONS_OUTPUT = "sessions"
 VISIT_GAP_S = 15 * MINUTE_S
 FLOOD_REQUESTS = 30
 
 
+@streaming_job
 def start_visitor_sessions(
     run: StreamRun, source: Source, *, gap_s: int = VISIT_GAP_S
 ) -> StreamingQuery:

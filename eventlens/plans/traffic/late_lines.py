@@ -18,7 +18,7 @@ from eventlens.plans.traffic.live import count_requests
 from eventlens.session import scratch_folder
 from eventlens.sinks import SnapshotTable, UpsertTable
 from eventlens.sources import ACCESS_LOG, FileSource, Source, read_events, schemas, stored_source
-from eventlens.streaming import StreamRun, replay, start_dropping_late
+from eventlens.streaming import StreamRun, replay, start_dropping_late, streaming_job
 
 COUNTS_OUTPUT = "url_counts"
 
@@ -26,6 +26,7 @@ COUNTS_OUTPUT = "url_counts"
 _PERCENTILE_ACCURACY = 2_000
 
 
+@streaming_job
 def start_url_counts(
     run: StreamRun, source: Source, *, window: Sliding = LAST_MINUTE
 ) -> StreamingQuery:

@@ -19,11 +19,11 @@ from eventlens.operators.windows import (
     LAST_MINUTE,
     WINDOW_END,
     Sliding,
-    sliding_aggregate,
+    sliding_counts,
     sliding_distinct_count,
 )
 from eventlens.sources import ACCESS_LOG, Source, read_events
-from eventlens.streaming import StreamRun, replay
+from eventlens.streaming import StreamRun, replay, streaming_job
 
 URLS_OUTPUT = "net"
 IPS_OUTPUT = "ips"
@@ -37,13 +37,20 @@ ESTIMATE_ERROR = 0.01
 
 
 def count_requests(
-    requests: DataFrame, key: str, window: Sliding = LAST_MINUTE, watermark: Watermark | None = None
+    requests: DataFrame,
+    key: str,
+    window: Sliding = LAST_MINUTE,
+    watermark: Watermark | None = None,
+    ranks: int | None = None,
 ) -> DataFrame:
-    """Count a table or a stream of requests, as ``key, window_end_s, requests``."""
-    measures = {"requests": row_count()}
-    return sliding_aggregate(requests, [key], window, measures, watermark=watermark)
+    """Count a table or a stream of requests, as ``key, window_end_s, requests``.
 
+    With ``ranks``, keys that can't be among a window's so many first may be left out.
+    """
+    return sliding_counts(requests, key, window, "requests", ranks=ranks, watermark=watermark)
 
+
+@streaming_job
 def start_hot_urls(
     run: StreamRun, source: Source, *, window: Sliding = LAST_MINUTE, ranks: int = DEFAULT_RANKS
 ) -> StreamingQuery:
@@ -52,7 +59,7 @@ def start_hot_urls(
     return run.start_appending(
         URLS_OUTPUT,
         run.read_events(source, ACCESS_LOG),
-        partial(count_requests, key="url", window=window, watermark=watermark),
+        partial(count_requests, key="url", window=window, watermark=watermark, ranks=ranks),
         partial(ranking_reports, layout=URLS_REPORT, ranks=ranks),
     )
 
@@ -62,6 +69,7 @@ def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_hot_urls, ACCESS_LOG.feed).table(URLS_OUTPUT).read()
 
 
+@streaming_job
 def start_hot_ips(
     run: StreamRun, source: Source, *, window: Sliding = LAST_MINUTE, ranks: int = DEFAULT_RANKS
 ) -> StreamingQuery:
@@ -70,7 +78,7 @@ def start_hot_ips(
     return run.start_appending(
         IPS_OUTPUT,
         run.read_events(source, ACCESS_LOG),
-        partial(count_requests, key="ip", window=window, watermark=watermark),
+        partial(count_requests, key="ip", window=window, watermark=watermark, ranks=ranks),
         partial(rank_windows, key="ip", score="requests", ranks=ranks),
     )
 
@@ -80,6 +88,7 @@ def hot_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, start_hot_ips, ACCESS_LOG.feed).table(IPS_OUTPUT).read()
 
 
+@streaming_job
 def start_site_traffic(
     run: StreamRun, source: Source, *, window: Sliding = LAST_MINUTE
 ) -> StreamingQuery:

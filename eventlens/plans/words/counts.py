@@ -6,6 +6,8 @@ words, which count; trailing ones don't.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +16,12 @@ from eventlens.functions.text import words
 from eventlens.operators.histories import Histories, running_sum
 from eventlens.operators.sketches import frequent_keys, sketch_frequencies
 from eventlens.sources import Source, read_table, schemas
-from eventlens.streaming import StreamRun, replay
+from eventlens.streaming import Feed, MicroBatch, StreamRun, follow, replay, streaming_job
 
 TEXT = "text_lines"
 WORD = ("word",)
 
-TOTALS_OUTPUT = "stream1"
+TOTALS_OUTPUT = TRACE_OUTPUT = "stream1"
 FREQUENT_OUTPUT = "frequent_words"
 FREQUENT_SHARE = 0.001
 
@@ -34,6 +36,7 @@ def count_words(lines: DataFrame) -> DataFrame:
     return split_words(lines).groupBy(*WORD).agg(F.count("*").alias("occurrences"))
 
 
+@streaming_job
 def start_word_count(run: StreamRun, source: Source) -> StreamingQuery:
     """Keep a running total per word, and upsert the changed ones into the output ``stream1``."""
     return run.start_upserting(TOTALS_OUTPUT, WORD, run.read(source, schemas.LINES), count_words)
@@ -61,6 +64,38 @@ def word_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_counts(read_table(spark, data_dir, TEXT))
 
 
+def trace_words(lines: DataFrame, totals: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number the tokens of new ``lines``, given the ``totals`` that their words have reached.
+
+    A word's total joins its history as the last row, and each token counts back from there. A join
+    on the word would put all tokens of a common one in a single task.
+
+    Returns:
+        ``word, running_count, *order, token_no``
+    """
+    tokens = lines.select(*order, F.posexplode(words(F.col("line"))).alias("place", "word"))
+    tokens = tokens.withColumns({"change": F.lit(-1), "is_total": F.lit(False)})
+    totals = totals.groupBy(*WORD).agg(F.max("occurrences").alias("change"))
+    totals = totals.withColumns({name: F.lit(0) for name in (*order, "place")})
+    totals = totals.withColumn("is_total", F.lit(True))
+    histories = Histories.of(tokens.unionByName(totals), WORD, ["is_total", *order, "place"])
+    counted = histories.with_later(running_count=running_sum(F.col("change"))).rows
+    token_no = (F.col("place") + 1).alias("token_no")
+    return counted.where(~F.col("is_total")).select("word", "running_count", *order, token_no)
+
+
+@streaming_job
+def start_word_trace(run: StreamRun, source: Source) -> StreamingQuery:
+    """Write each token of numbered lines with its word's running total, to ``stream1``."""
+
+    def step(batch: MicroBatch, lines: DataFrame, remembered: DataFrame) -> None:
+        batch.emit(TRACE_OUTPUT, trace_words(lines, remembered, ["seq"]))
+
+    lines = Feed(run.read(source, schemas.NUMBERED_LINES), time=None, in_arrival_order=True)
+    return follow(run, step, remember=count_words, lines=lines)
+
+
+@streaming_job
 def start_frequent_words(
     run: StreamRun, source: Source, *, share: float = FREQUENT_SHARE
 ) -> StreamingQuery:

@@ -8,7 +8,7 @@ from eventlens.streaming.patterns import (
     start_matching,
     waiting_attempts,
 )
-from eventlens.streaming.runs import StreamRun, Until, replay
+from eventlens.streaming.runs import StreamRun, Until, replay, streaming_job
 
 __all__ = [
     "Feed",
@@ -21,5 +21,6 @@ __all__ = [
     "replay",
     "start_dropping_late",
     "start_matching",
+    "streaming_job",
     "waiting_attempts",
 ]

@@ -20,15 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.files import Files, OwnFolder, RecentFolders
 from eventlens.operators.measures import Measure, aggregates
+from eventlens.operators.watermarks import END_MARKER
 from eventlens.operators.windows import FIRST_END, LAST_END, Sliding, aggregate_spans
 from eventlens.session import cached
-from eventlens.streaming.runs import StreamRun, Transform
+from eventlens.streaming.runs import StreamRun, Transform, recompute
 
 _BEGINNING = -(2**62)
 _END = 2**62
 
 _FEED = "_feed"
-_END_MARKER = "end of input"
+_REMEMBERED = "_remembered"
 
 
 @dataclass(frozen=True)
@@ -40,12 +41,15 @@ class Feed:
         time: An integer column with the event time. None if the rule doesn't wait for time to pass.
         keep_late: Whether the rule deals with late events itself. Otherwise they are set aside, in
             an output labelled ``late_`` plus the feed's name.
+        in_arrival_order: Whether the rule follows ``seq``. The job then stops at a delivery that
+            does not continue the ``seq`` of those before.
     """
 
     events: DataFrame
     delay: int = 0
     time: str | None = "epoch_s"
     keep_late: bool = False
+    in_arrival_order: bool = False
 
 
 @dataclass
@@ -56,11 +60,13 @@ class Progress:
         latest: The greatest event time of each feed.
         watermark: Events before this time are taken to be complete. It follows the slowest feed.
         carried: The paths of the tables that were carried over, by name.
+        last_seq: The greatest ``seq`` of each feed that is followed in arrival order.
     """
 
     latest: dict[str, int] = field(default_factory=dict)
     watermark: int = _BEGINNING
     carried: dict[str, str] = field(default_factory=dict)
+    last_seq: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def after(cls, run: StreamRun, batch_id: int | None = None) -> Progress | None:
@@ -76,7 +82,7 @@ class Progress:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One micro-batch, as a job's step function sees it.
+    """One micro-batch, or a whole drained backlog, as a job's step function sees it.
 
     Attributes:
         before: Where the job stood after the previous batch.
@@ -150,7 +156,7 @@ class MicroBatch:
         A window closes once the watermark is ``wait_s`` past its end. Open windows are carried over
         under ``name``, as one partial result per key and span.
         """
-        if self._run.is_single_batch:
+        if self._run.has_whole_input:
             return aggregate_spans(spans, keys, window, measures)
         merged = {column: measure.of_parts(column) for column, measure in measures.items()}
         groups = [*keys, FIRST_END, LAST_END]
@@ -164,12 +170,21 @@ class MicroBatch:
         return aggregate_spans(closed, keys, window, merged)
 
 
-def follow(run: StreamRun, step: Callable[..., None], **feeds: Feed) -> StreamingQuery:
-    """Start a job that calls ``step`` with each :class:`MicroBatch` and the feeds' new events."""
-    recent_folders = RecentFolders()
+def follow(
+    run: StreamRun, step: Callable[..., None], *, remember: Transform | None = None, **feeds: Feed
+) -> StreamingQuery:
+    """Start a job that calls ``step`` with each :class:`MicroBatch` and the feeds' new events.
+
+    Args:
+        remember: For what a job needs for good, and so can't carry: a stateful operator on the
+            first feed that also takes a table. ``step`` gets the rows that it updates as
+            ``remembered``; after a backlog, those of each of its batches.
+    """
+    recent_folders, first_feed = RecentFolders(), next(iter(feeds))
 
     def process(rows: DataFrame, batch_id: int) -> None:
         if Progress.after(run, batch_id):
+            recompute(rows)
             return
         before = Progress.after(run, batch_id - 1) if batch_id else Progress()
         if before is None:
@@ -177,7 +192,7 @@ def follow(run: StreamRun, step: Callable[..., None], **feeds: Feed) -> Streamin
         folder = OwnFolder(run.spark, _carry_root(run), f"{batch_id}-")
         with ExitStack() as cleanup:
             # One feed's whole backlog is read only a few times, which costs less than caching it.
-            if len(feeds) > 1 or not run.is_single_batch:
+            if len(feeds) > 1 or not run.has_whole_input:
                 cleanup.enter_context(cached(rows))
             after, late_feeds = _advance(run, rows, feeds, before)
             batch = MicroBatch(batch_id, before, after, run, folder, cleanup)
@@ -189,45 +204,63 @@ def follow(run: StreamRun, step: Callable[..., None], **feeds: Feed) -> Streamin
                 is_late = F.col(feeds[name].time) < before.watermark
                 batch.emit(f"late_{name}", arrived[name].where(is_late))
                 arrived[name] = arrived[name].where(~is_late)
+            if remember and run.has_whole_input:
+                arrived["remembered"] = remember(arrived[first_feed])
+            elif remember:
+                updates = rows.where(F.col(_FEED) == _REMEMBERED)
+                arrived["remembered"] = updates.select(f"{_REMEMBERED}.*")
             step(batch, **arrived)
-        if not run.is_single_batch:
+        if not run.has_whole_input:
             Files(run.spark).write_once(f"{folder.path}/progress.json", json.dumps(asdict(after)))
             recent_folders.add(folder)
 
-    return run.start(_as_one_stream(run, feeds), process)
+    streams = [feed.events.withColumn(_FEED, F.lit(name)) for name, feed in feeds.items()]
+    streams.append(run.markers().toDF(_FEED))
+    if remember and not run.has_whole_input:
+        updates = remember(feeds[first_feed].events).select(F.struct("*").alias(_REMEMBERED))
+        streams.append(updates.withColumn(_FEED, F.lit(_REMEMBERED)))
+    labelled = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
+    return run.start_steps(labelled, process, mode="update")
 
 
 def _carry_root(run: StreamRun) -> str:
     return f"{run.checkpoint}/carry"
 
 
-def _as_one_stream(run: StreamRun, feeds: Mapping[str, Feed]) -> DataFrame:
-    """The rows of all feeds, and the end marker, each labelled with where it comes from."""
-    streams = [feed.events.withColumn(_FEED, F.lit(name)) for name, feed in feeds.items()]
-    if not run.is_single_batch:
-        streams.append(run.end_marker().select(F.lit(_END_MARKER).alias(_FEED)))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-
-
 def _advance(
     run: StreamRun, rows: DataFrame, feeds: Mapping[str, Feed], before: Progress
 ) -> tuple[Progress, list[str]]:
     """Move time forward over a batch, and name the feeds that have late events to set aside."""
-    if run.is_single_batch:
+    if run.has_whole_input:
         return Progress(watermark=_END), []
     if before.watermark == _END:
-        raise ValueError(f"The job at {run.checkpoint} has already seen the end of its input.")
+        raise run.already_ended()
     timed = {name: feed for name, feed in feeds.items() if feed.time}
-    times = (F.when(F.col(_FEED) == name, F.col(feed.time)) for name, feed in timed.items())
-    time = F.coalesce(*times, F.lit(None))
-    spans = rows.groupBy(_FEED).agg(F.min(time), F.max(time).alias("last")).collect()
-
-    latest, late_feeds = dict(before.latest), []
-    for name, first, last in (span for span in spans if span.last is not None):
-        latest[name] = max(last, latest.get(name, last))
-        if first < before.watermark and not timed[name].keep_late:
-            late_feeds.append(name)
-    if any(span[_FEED] == _END_MARKER for span in spans):
-        return Progress(latest, _END), late_feeds
-    complete = (latest.get(name, _BEGINNING) - feed.delay for name, feed in timed.items())
-    return Progress(latest, max(min(complete, default=_BEGINNING), before.watermark)), late_feeds
+    time = _by_feed({name: feed.time for name, feed in timed.items()})
+    seq = _by_feed({name: "seq" for name, feed in feeds.items() if feed.in_arrival_order})
+    spans = rows.groupBy(_FEED).agg(F.min(time), F.max(time), F.min(seq), F.max(seq)).collect()
+
+    after, late_feeds = Progress(dict(before.latest), last_seq=dict(before.last_seq)), []
+    for name, first, last, first_seq, last_seq in spans:
+        if last_seq is not None:
+            if name in before.last_seq and first_seq <= before.last_seq[name]:
+                raise ValueError(
+                    f"A delivery of {name} goes back to seq {first_seq}, but the job has already "
+                    f"judged up to {before.last_seq[name]}. Run it afresh over all deliveries."
+                )
+            after.last_seq[name] = last_seq
+        if last is not None:
+            after.latest[name] = max(last, before.latest.get(name, last))
+            if first < before.watermark and not timed[name].keep_late:
+                late_feeds.append(name)
+    complete = (after.latest.get(name, _BEGINNING) - feed.delay for name, feed in timed.items())
+    after.watermark = max(min(complete, default=_BEGINNING), before.watermark)
+    if any(span[_FEED] == END_MARKER for span in spans):
+        after.watermark = _END
+    return after, late_feeds
+
+
+def _by_feed(columns: Mapping[str, str]) -> Column:
+    """The column that is named for a row's feed, and null for the rows of other feeds."""
+    values = (F.when(F.col(_FEED) == name, F.col(column)) for name, column in columns.items())
+    return F.coalesce(*values, F.lit(None))

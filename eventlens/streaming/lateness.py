@@ -26,8 +26,8 @@ def start_dropping_late(
     """Aggregate a stream per key and window, and write each window once, when it closes.
 
     A window closes with the first event, by ``seq``, that lies ``delay_s`` or more past its end.
-    Events after that one count only in those of their windows that are still open. Each delivery
-    must continue the ``seq`` of the one before.
+    Events after that one count only in those of their windows that are still open. A delivery that
+    does not continue the ``seq`` of those before stops the job.
     """
 
     def step(batch: MicroBatch, events: DataFrame) -> None:
@@ -35,4 +35,4 @@ def start_dropping_late(
         in_time = in_open_windows(lagged, window, delay_s)
         batch.emit(label, batch.close_windows("windows", in_time, keys, window, measures))
 
-    return follow(run, step, events=Feed(events, delay_s, keep_late=True))
+    return follow(run, step, events=Feed(events, delay_s, keep_late=True, in_arrival_order=True))

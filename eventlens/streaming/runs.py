@@ -5,15 +5,18 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from contextlib import nullcontext
+from dataclasses import dataclass, field, replace
 from enum import Enum
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from eventlens.files import Files
-from eventlens.operators.watermarks import Watermark
+from eventlens.files import Files, OwnFolder
+from eventlens.operators.watermarks import END_MARKER, STANDSTILL_S, Watermark
 from eventlens.session import (
     SHUFFLE_PARTITIONS,
     cached,
@@ -23,6 +26,8 @@ from eventlens.session import (
 )
 from eventlens.sinks import BatchTable, SnapshotTable, UpsertTable
 from eventlens.sources import LineFormat, Source, schemas, stored_source
+from eventlens.streaming.backlog import Backlog
+from eventlens.streaming.monitor import Monitor
 
 _log = logging.getLogger(__name__)
 
@@ -35,9 +40,13 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-_ECHO_ROWS = 100
+LATE_DROPS_OUTPUT = "late_drops"
+
+# A replay of stored feeds records its progress after so many files.
+_REPLAY_FILES = 2048
 
 Transform = Callable[[DataFrame], DataFrame]
+Write = Callable[[DataFrame, int], None]
 
 
 class Until(Enum):
@@ -67,9 +76,10 @@ class StreamRun:
         strict: Whether a malformed line fails the job. Otherwise it is skipped.
         delay_s: How long, in event time, to wait for stragglers, if not the feed's usual delay.
         trigger_s: The time between micro-batches while following the source.
-        batch_size: The most files, or Kafka records, per micro-batch. A run to the end of the input
-            takes everything at once, so that the order of its files can't make rows late.
-        echo: Whether to also print the first hundred rows of every batch, after their label.
+        batch_size: The most files, or Kafka records, per micro-batch of the input that waits at the
+            start. Progress is kept after each, and the result is the same as without a limit.
+        echo: Whether to also print every row that is written, after its label.
+        is_draining: Whether the run only takes in what is waiting; see :func:`streaming_job`.
     """
 
     spark: SparkSession
@@ -81,6 +91,8 @@ class StreamRun:
     trigger_s: int = 5
     batch_size: int | None = None
     echo: bool = False
+    is_draining: bool = False
+    _held: list[OwnFolder] = field(default_factory=list, repr=False)
     _keyed_tables: dict[str, UpsertTable] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -90,17 +102,16 @@ class StreamRun:
         return cls(spark, f"{folder}/output", f"{folder}/checkpoint", until, strict=False)
 
     @cached_property
-    def is_single_batch(self) -> bool:
+    def has_whole_input(self) -> bool:
         """Whether the job's first run goes to the end of the input, so that it needs no state."""
         began = self._job_record()
-        return began["single_batch"] if began else self.until is Until.END_OF_INPUT
+        return began["whole_input"] if began else self.until is Until.END_OF_INPUT
 
     def read(self, source: Source, schema: str) -> DataFrame:
         """Open ``source`` as a stream with the declared schema."""
-        if self.until is not Until.STOPPED and not source.replayable:
+        if not self._is_live and not source.replayable:
             raise ValueError(f"{source} has no waiting input, so it can only be followed live.")
-        batch_size = None if self.until is Until.END_OF_INPUT else self.batch_size
-        return source.stream(self.spark, schema, batch_size)
+        return source.stream(self.spark, schema, self.batch_size if self.is_draining else None)
 
     def read_events(
         self, source: Source, line_format: LineFormat, schema: str = schemas.LINES
@@ -112,31 +123,40 @@ class StreamRun:
         """How long this run waits for the stragglers of a feed with the given usual delay."""
         return usual_s if self.delay_s is None else self.delay_s
 
-    def end_marker(self) -> DataFrame | None:
-        """A stream that yields one row together with the last of the input, if one is needed."""
-        if self.is_single_batch:
-            return None
-        Files(self.spark).make_folder(self._end_folder)
-        return self.spark.readStream.text(self._end_folder)
+    def markers(self) -> DataFrame:
+        """A stream of the job's notes to itself: that a backlog is in, or the input is over."""
+        Files(self.spark).make_folder(self._markers_folder)
+        return self.spark.readStream.text(self._markers_folder)
 
     def watermark(self, usual_s: int = 0) -> Watermark:
-        """A watermark that also closes everything when this job's input ends."""
-        return Watermark(self.wait_s(usual_s), self.end_marker())
+        """A watermark that waits for a whole backlog, and closes everything when the input ends."""
+        return Watermark(STANDSTILL_S if self.is_draining else self.wait_s(usual_s), self.markers())
 
     def table(self, label: str, partition_by: Sequence[str] = ()) -> BatchTable:
         """The append-only output with this label."""
         return BatchTable(self.spark, f"{self.output}/{label}", partition_by)
 
-    def keyed_table(self, label: str, keys: Sequence[str]) -> UpsertTable:
+    def keyed_table(
+        self, label: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> UpsertTable:
         """The output with this label that holds one current row per key."""
         if label not in self._keyed_tables:
-            self._keyed_tables[label] = UpsertTable(self.spark, f"{self.output}/{label}", keys)
+            self._keyed_tables[label] = UpsertTable(
+                self.spark, f"{self.output}/{label}", keys, partition_by=partition_by
+            )
         return self._keyed_tables[label]
 
     def snapshot_table(self, label: str) -> SnapshotTable:
         """The output with this label that every micro-batch replaces."""
         return SnapshotTable(self.spark, f"{self.output}/{label}")
 
+    def late_drops(self) -> DataFrame:
+        """Each ``batch`` in which updates were ``dropped`` because their window had closed."""
+        folder, schema = f"{self.output}/{LATE_DROPS_OUTPUT}", "batch BIGINT, dropped BIGINT"
+        if not Files(self.spark).exists(folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.json(folder, schema)
+
     def append(
         self, label: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
     ) -> None:
@@ -188,58 +208,85 @@ class StreamRun:
         return self.start(events, write, compute, mode="complete")
 
     def start(
-        self,
-        events: DataFrame,
-        write: Callable[[DataFrame, int], None],
-        compute: Transform = _unchanged,
-        mode: str = "append",
+        self, events: DataFrame, write: Write, compute: Transform, mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch of ``compute(events)`` to ``write``, with the batch's number.
 
-        ``compute`` must take a table as well as a stream. When one micro-batch holds the job's
-        whole input, it runs on that batch, which spares a backlog the trip through the state store.
+        ``compute`` must take a table as well as a stream. A job that has its whole input runs it
+        once, on that as a table, which spares a backlog the trip through the state store.
 
-        This returns at once for ``Until.STOPPED``, and otherwise when the run is over.
+        Like all ``start`` methods, this returns at once if the run follows its source, and
+        otherwise when the run is over.
         """
+        if self.has_whole_input:
+            # The markers add no rows here. They see to it that a batch follows the held ones.
+            ending = self.markers().where(F.lit(False)).drop("value")
+            events = events.unionByName(ending, allowMissingColumns=True)
+            return self.start_steps(events, lambda rows, step: write(compute(rows), step))
+        self._claim_locations()
+        return self._launch(compute(events), write, mode, Monitor(self.spark, self._record))
+
+    def start_each(self, events: DataFrame, write: Write) -> StreamingQuery:
+        """Hand each micro-batch to ``write``, for jobs in which no row depends on another."""
+        self._claim_locations()
+        return self._launch(events, write, "append")
 
-        def compute_and_write(rows: DataFrame, batch_id: int) -> None:
-            if batch_id > 0:
-                raise self._already_ended()
-            write(compute(rows), batch_id)
+    def start_steps(self, events: DataFrame, write: Write, mode: str = "append") -> StreamingQuery:
+        """Hand each micro-batch to ``write``, but a drained backlog as one, numbered without gaps.
 
+        ``events`` must include the run's :meth:`markers`.
+        """
         self._claim_locations()
-        if self.is_single_batch:
-            writer = events.writeStream.foreachBatch(compute_and_write)
-        else:
-            writer = compute(events).writeStream.outputMode(mode).foreachBatch(write)
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
-        if self.until is Until.STOPPED:
-            writer = writer.trigger(processingTime=f"{self.trigger_s} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        settings = _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
-        with default_settings(self.spark, settings):
-            query = writer.start()
-        if self.until is not Until.STOPPED:
-            query.awaitTermination()
-            _warn_of_late_rows(query)
+        backlog = Backlog(self.spark, f"{self.checkpoint}/backlog", self._held)
+        backlog.turn(self.is_draining, self._next_batch())
+
+        def hold_or_write(rows: DataFrame, batch_id: int) -> None:
+            if backlog.holds(batch_id):
+                if not backlog.hold(rows, batch_id):
+                    recompute(rows)
+                self._mark(f"held-{batch_id}", "held")
+                return
+            rows, step = backlog.release(rows, batch_id)
+            if step and self.has_whole_input:
+                raise self.already_ended()
+            write(rows, step)
+
+        query = self._launch(events, hold_or_write, mode)
+        if not self.is_draining and not self._is_live:
+            backlog.discard()
         return query
 
+    def has_ended(self) -> bool:
+        """Whether a run has declared the end of the job's input."""
+        return Files(self.spark).exists(f"{self._markers_folder}/{END_MARKER}")
+
+    def already_ended(self) -> ValueError:
+        """The error for input that comes after the end."""
+        return ValueError(f"The job at {self.checkpoint} has already seen the end of its input.")
+
     @property
-    def _end_folder(self) -> str:
-        return f"{self.checkpoint}/end-of-input"
+    def _is_live(self) -> bool:
+        return self.until is Until.STOPPED and not self.is_draining
+
+    @property
+    def _markers_folder(self) -> str:
+        return f"{self.checkpoint}/markers"
+
+    def _mark(self, name: str, text: str) -> None:
+        Files(self.spark).write_once(f"{self._markers_folder}/{name}", f"{text}\n")
+
+    def _next_batch(self) -> int:
+        """The first batch that Spark has not planned yet."""
+        planned = Files(self.spark).names_in(f"{self.checkpoint}/query/offsets")
+        return max((int(name) + 1 for name in planned if name.isdigit()), default=0)
 
     def _job_record(self) -> dict | None:
         files, path = Files(self.spark), f"{self.checkpoint}/job.json"
         return json.loads(files.read_text(path)) if files.exists(path) else None
 
-    def _already_ended(self) -> ValueError:
-        return ValueError(f"The job at {self.checkpoint} has already seen the end of its input.")
-
     def _claim_locations(self) -> None:
         """Refuse the combinations of locations under which rows would be skipped silently."""
         files, began = Files(self.spark), self._job_record()
-        marker = f"{self._end_folder}/marker"
         if began is None and files.names_in(self.output):
             raise ValueError(
                 f"{self.output} is not empty, and its batch numbers could clash with this job's. "
@@ -247,29 +294,76 @@ class StreamRun:
             )
         if began is not None and began["output"] != self.output.rstrip("/"):
             raise ValueError(f"The job at {self.checkpoint} writes to {began['output']}.")
-        if self.until is not Until.END_OF_INPUT and (self.is_single_batch or files.exists(marker)):
-            raise self._already_ended()
-        record = {"output": self.output.rstrip("/"), "single_batch": self.is_single_batch}
+        if self.until is not Until.END_OF_INPUT and (self.has_whole_input or self.has_ended()):
+            raise self.already_ended()
+        record = {"output": self.output.rstrip("/"), "whole_input": self.has_whole_input}
         files.write_once(f"{self.checkpoint}/job.json", json.dumps(record))
-        if self.until is Until.END_OF_INPUT and not self.is_single_batch:
-            files.write_once(marker, "end\n")
+        if self.until is Until.END_OF_INPUT and not self.is_draining:
+            self._mark(END_MARKER, END_MARKER)
+
+    def _launch(
+        self, stream: DataFrame, write: Write, mode: str, monitor: Monitor | None = None
+    ) -> StreamingQuery:
+        writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
+        if self._is_live:
+            writer = writer.trigger(processingTime=f"{self.trigger_s} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        settings = _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
+        with default_settings(self.spark, settings):
+            query = monitor.start(writer) if monitor else writer.start()
+        if not self._is_live:
+            try:
+                query.awaitTermination()
+            finally:
+                if monitor:
+                    monitor.catch_up(query)
+        return query
+
+    def _record(self, progress: StreamingQueryProgress) -> None:
+        """Keep what Spark reports of a batch only in passing: its late rows and its latest time."""
+        files, batch = Files(self.spark), progress.batchId
+        path = f"{self.output}/{LATE_DROPS_OUTPUT}/{batch}.json"
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped and not files.exists(path):
+            _log.warning("%d updates came after their window had closed and were dropped.", dropped)
+            files.write_once(path, json.dumps({"batch": batch, "dropped": dropped}))
+        if self.is_draining and (latest := progress.eventTime.get("max")):
+            self._mark(f"time-{batch}", latest)
 
     def _deliver(self, label: str, rows: DataFrame, write: Callable[[], bool]) -> None:
-        def write_or_recompute() -> None:
+        with cached(rows) if self.echo else nullcontext():
             if not write():
-                # The output is there from before a stop, but Spark's state may not be: it is saved
-                # only when the batch is computed.
-                rows.write.format("noop").mode("append").save()
-
-        if not self.echo:
-            write_or_recompute()
-            return
-        with cached(rows):
-            write_or_recompute()
-            for row in rows.take(_ECHO_ROWS):
+                recompute(rows)
+            for row in rows.toLocalIterator() if self.echo else ():
                 print(f"{label}>", *row, flush=True)
 
 
+def streaming_job(start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
+    """Let a function that starts a job, and takes the run first, honour the run's ``batch_size``.
+
+    The job then starts twice from its checkpoint. First it drains what is waiting, batch by batch,
+    while time stands still and nothing closes. Then it runs without a limit, and time catches up.
+    So a stop costs one batch, and no waiting file can make another late.
+    """
+
+    @wraps(start)
+    def drain_and_start(run: StreamRun, *sources, **options) -> StreamingQuery:
+        if run.batch_size and not run.is_draining:
+            if not run.has_ended():
+                start(replace(run, is_draining=True), *sources, **options)
+            run = replace(run, batch_size=None)
+        return start(run, *sources, **options)
+
+    return drain_and_start
+
+
+def recompute(rows: DataFrame) -> None:
+    """Compute a batch whose output is there from before a stop. Spark saves state only then."""
+    rows.write.format("noop").mode("append").save()
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -278,13 +372,8 @@ def replay(
     until: Until = Until.END_OF_INPUT,
 ) -> StreamRun:
     """Run a streaming job over stored feeds, in a scratch folder, and return the finished run."""
-    run = StreamRun.one_off(spark, until)
-    job(run, *(stored_source(data_dir, name) for name in feeds))
+    run, sources = StreamRun.one_off(spark, until), [stored_source(data_dir, it) for it in feeds]
+    if any(len(Files(spark).names_in(source.path)) > _REPLAY_FILES for source in sources):
+        run = replace(run, batch_size=_REPLAY_FILES)
+    job(run, *sources)
     return run
-
-
-def _warn_of_late_rows(query: StreamingQuery) -> None:
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    dropped = sum(state.numRowsDroppedByWatermark for state in operators)
-    if dropped:
-        _log.warning("%d updates came after their window had closed and were dropped.", dropped)

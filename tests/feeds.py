@@ -16,6 +16,7 @@ DISORDER_S = 130
 _ADDRESSES = ["192.0.2.1", "192.0.2.1", "192.0.2.1", "192.0.2.2", "2001:db8::1", ""]
 _URLS = ["/", "/", "/a", "/A", "/a?x=1", "/static/a.css", "/é", "/～", "/😀", "/100%d", ""]
 _WORDS = ["a", "a", "a", "A", "a,", "", "", "é", "é", "～", "😀", "x\ty", " ", "z\n"]
+_KEYS = [b"a", b"a", None, b"", b"a", b"\xff", b"\xfe"]
 _BROKEN_BYTES = [b"\xff", b"\xc3", b"\xe2\x82", b"\xf0\x9f\x98", b"\xc0\xaf", b"\xed\xa0\x80"]
 
 
@@ -96,7 +97,8 @@ class _Maker:
             text = self.text().encode()
             value = self._pick([text] * 6 + [None, text + self._pick(_BROKEN_BYTES) + text])
             time_us = self._or_null(time_s * 10**6)
-            rows.append((*partition, offsets[partition], time_us, None, value))
+            key = _KEYS[offsets[partition] % len(_KEYS)]
+            rows.append((*partition, offsets[partition], time_us, key, value))
         return rows
 
     def events(self) -> list[tuple]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest.mock import patch
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.definitions import definition
 from eventlens.operators import histories
@@ -124,6 +125,13 @@ class Deliveries:
         return StreamRun(self._spark, output, checkpoint, until, **settings)
 
 
+def wait_until(is_done: Callable[[], bool], query: StreamingQuery) -> None:
+    """Wait for a live query to get somewhere, and raise its error if it fails on the way."""
+    deadline = time.monotonic() + 180
+    while not is_done():
+        assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+
 def splitting_small_keys() -> AbstractContextManager:
     """Draw every row into the sample, so that even small inputs have their largest keys split."""
     return patch.object(histories, "_ROWS_PER_SAMPLE", 1)

@@ -37,6 +37,16 @@ def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), defined("topic_offset_audit", odd_dir))
 
 
+def test_a_query_prints_all_rows_unless_asked_for_fewer(spark, odd_dir, capsys):
+    command = f"query word_running_count --data-dir {odd_dir}".split()
+    main(command)
+    tokens = defined("tokens", odd_dir)["word"].to_pylist()
+    assert len(tokens) > 100
+    assert capsys.readouterr().out.count("\n") == 1 + len(tokens) + "".join(tokens).count("\n")
+    main([*command, "--max-rows", "0"])
+    assert capsys.readouterr().out == "seq\ttoken_no\tword\trunning_count\n"
+
+
 @pytest.mark.parametrize("kind", ["stream", "batch", "query"])
 def test_help_lists_the_names(kind, capsys):
     with pytest.raises(SystemExit):

@@ -1,4 +1,4 @@
-"""Worked examples, from stored events to the final messages. All rows are made up."""
+"""Worked examples, from stored events to the final messages. The rows are those of FIXTURES.md."""
 
 from __future__ import annotations
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators.intervals import interval_pairs
 from eventlens.plans.index import queries
 from eventlens.plans.orders.timeouts import is_create, is_pay, read_orders
 from eventlens.plans.shop.hot_items import hot_items
 from eventlens.plans.shop.views import read_history
-from eventlens.sources import ACCESS_LOG, read_events
+from eventlens.sources import ACCESS_LOG, from_rows, read_events, schemas
 
 
 @pytest.fixture
@@ -24,8 +27,10 @@ def plan_of(capsys, settings):
 
 
 def test_a_ranking_reads_little_and_is_cut_before_it_is_gathered(spark, stored_dir, plan_of):
-    plan = plan_of(hot_items(read_history(spark, stored_dir)))
-    ranking, windows, scan = plan.split("Exchange")
+    hottest = hot_items(read_history(spark, stored_dir))
+    hottest.collect()
+    ranking, windows, *below = plan_of(hottest).partition("Initial Plan")[0].split("Exchange")
+    [scan] = (stage for stage in below if "FileScan" in stage)
     assert "WindowGroupLimit" in ranking and "WindowGroupLimit" in windows
     assert "partial_count" in scan
     assert "EqualTo(behavior,pv)" in scan
@@ -39,7 +44,35 @@ def test_an_ordered_rule_takes_one_shuffle_when_no_key_is_large(spark, stored_di
 
 def test_the_salted_side_of_an_interval_join_is_not_broadcast(spark, stored_dir, plan_of):
     pairs = interval_pairs(read_orders(spark, stored_dir), ["order_id"], is_create(), is_pay(), 900)
-    assert "Broadcast" not in plan_of(pairs)
+    lines = plan_of(pairs).splitlines()
+    assert ["SortMergeJoin" in it for it in lines if "Join" in it and "salt#" in it] == [True]
+    broadcast = [below for line, below in pairwise(lines) if "BroadcastExchange" in line]
+    assert not any("follower" in line or "start#" in line for line in broadcast)
+    assert sum("TakeOrderedAndProject(limit=32" in line for line in lines) == len(broadcast)
+
+
+def test_only_a_flooded_order_is_salted_and_no_pair_is_lost(spark, monkeypatch):
+    flood = [(0, kind, time_s) for time_s in range(200) for kind in ("create", "pay")]
+    ordinary = [(order, kind, 1_000) for order in range(1, 51) for kind in ("create", "pay")]
+    orders = from_rows(spark, flood + ordinary, schemas.ORDER_EVENTS)
+    sides, alias = {}, type(orders).alias
+
+    def note_side(rows, name):
+        sides[name] = rows
+        return alias(rows, name)
+
+    monkeypatch.setattr(type(orders), "alias", note_side)
+    pairs = interval_pairs(orders, ["order_id"], is_create(), is_pay(), 900, pairs_per_task=2_000)
+    assert pairs.distinct().count() == pairs.count() == 200 * 201 // 2 + 50
+    dealt = sides["l"].repartition(8, "order_id", "bucket", "salt").where("order_id = 0")
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 4
+    assert sides["r"].where("order_id > 0").count() == 50
+
+
+def test_hot_items_are_pruned_without_another_scan(spark, stored_dir, plan_of):
+    conversion = queries()["hot_item_conversion"](spark, stored_dir)
+    conversion.collect()
+    assert plan_of(conversion).partition("Initial Plan")[0].count("FileScan") == 2
 
 
 def test_filters_on_parsed_fields_do_not_parse_a_line_again(spark, stored_dir, plan_of):

@@ -78,11 +78,14 @@ CASES = {
     "word_count": Case([TEXT], ["stream1"], "word_count_job", ("word",)),
     "topic_ingest": Case([RECORDS], ["kafkaStream"], "topic_ingest_job"),
     "topic_word_count": Case([RECORDS], ["word_totals"], "topic_word_count", ("word",)),
+    "topic_consecutive": Case([RECORDS], ["consecutive"], "topic_consecutive_job"),
+    "word_trace": Case([TEXT], ["stream1"], "word_running_count"),
+    "resend_filter": Case([SHOP], ["events"], "shop_resend_filter"),
     "topic_hot_words": Case([RECORDS], ["hot_words"], "topic_hot_words"),
 }
 
 # These have no exact definition. Their restarts are tested together with their feeds.
-TESTED_ELSEWHERE = {"frequent_words", "minimum_by_wall_clock", "topic_tail"}
+TESTED_ELSEWHERE = {"frequent_words", "minimum_by_wall_clock", "topic_tail", "topic_word_trace"}
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +15,7 @@ from eventlens.plans.topics.words import start_topic_word_count
 from eventlens.plans.words.counts import start_word_count
 from eventlens.sinks import BatchTable
 from eventlens.streaming import StreamRun, Until
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, wait_until
 
 
 @pytest.fixture
@@ -105,11 +107,24 @@ def test_a_live_run_follows_its_source_and_can_print_its_rows(deliveries, capsys
     assert capsys.readouterr().out == "stream1> hello 1\nstream1> hello 2\n"
 
 
+def test_every_row_is_printed(deliveries, capsys):
+    words = [f"w{number}" for number in range(250)]
+    run = deliveries.run(Until.END_OF_INPUT, echo=True)
+    start_word_count(run, deliveries.send("text_lines", *words))
+    printed = capsys.readouterr().out.splitlines()
+    assert sorted(printed) == sorted(f"stream1> {it} 1" for it in words)
+
+
 def test_a_run_keeps_only_the_carried_rows_that_a_restart_needs(deliveries):
-    for time_s in range(4):
-        source = deliveries.send("login_events", (1, "a", "fail", time_s))
-    run = deliveries.run(batch_size=1)
-    start_login_consecutive(run, source)
+    run = deliveries.run(Until.STOPPED, trigger_s=0)
+    query = start_login_consecutive(run, deliveries.source("login_events"))
+    try:
+        for time_s in range(4):
+            deliveries.send("login_events", (1, "a", "fail", time_s))
+            wait_until(partial(run.table("consecutive").has, time_s), query)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     assert run.table("consecutive").read().count() == 3
     kept = (deliveries.folder / "checkpoint" / "carry").iterdir()
     assert sorted(folder.name.partition("-")[0] for folder in kept) == ["2", "3"]
