@@ -5,7 +5,9 @@ one. That connects what all links would, and a group of near copies takes one co
 
 A group beyond one block is dealt into several, which share a few anchor members. The members that
 reach the most popular anchor are the core, and are connected already. Every other member, a stray,
-then meets all the rest, two blocks at a time. So nothing is capped, and no link is lost.
+then meets all the rest, two blocks at a time. So nothing is capped, and no link is lost. Those
+meetings grow with the square of the strays, so a group with many is first rid of the members that
+provably link with none.
 """
 
 from __future__ import annotations
@@ -25,12 +27,15 @@ from eventlens.session import materialized
 Compare = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _ANCHORS = 8
+# Up to so many blocks of strays, meeting costs less than screening.
+_FEW_STRAY_BLOCKS = 8
 
 
 def link_similar(
     members: DataFrame,
     payloads: DataFrame,
     comparison: Callable[[pa.RecordBatch], Compare],
+    screen: Callable[[DataFrame], DataFrame],
     *,
     block_weight: float,
     folder: OwnFolder,
@@ -42,6 +47,7 @@ def link_similar(
         payloads: ``node``, and the columns that it is compared by.
         comparison: Takes a batch of payloads with their ``cell``, and returns a function that tells
             which pairs of its rows are similar.
+        screen: Filters members, and must keep all that have a link within their group.
         block_weight: About the total weight of the members in a block.
     """
     totals = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
@@ -62,8 +68,13 @@ def link_similar(
 
     split = walked.where("is_split")
     if not split.isEmpty():
-        meetings = _stray_meetings(split, block_weight, folder)
-        walked = walked.union(_walk_cells(meetings, payloads, comparison))
+        cores = materialized(_cores(split, block_weight), folder)
+        crowded = cores.where(F.col("stray_blocks") > _FEW_STRAY_BLOCKS)
+        if not crowded.isEmpty():
+            calm, crowds = (split.join(crowded, "group", how) for how in ("left_anti", "left_semi"))
+            split = materialized(calm.unionByName(screen(crowds)), folder)
+            cores = materialized(_cores(split, block_weight), folder)
+        walked = walked.union(_walk_cells(_stray_meetings(split, cores), payloads, comparison))
     return walked.where("node != parent").select("node", "parent").toDF("source", "target")
 
 
@@ -103,18 +114,22 @@ def spanning_forest(
     return parent, root
 
 
-def _stray_meetings(split: DataFrame, block_weight: float, folder: OwnFolder) -> DataFrame:
-    """The members of split groups, in a cell for each two blocks of which one has strays."""
+def _cores(split: DataFrame, block_weight: float) -> DataFrame:
+    """For each split group with strays, the root of its core and the blocks that both fill."""
     trees = split.groupBy("group", "root").agg(F.sum("weight").alias("load"))
     cores = trees.groupBy("group").agg(
         F.max(F.struct("load", "root")).root.alias("core"),
         F.ceil((F.sum("load") - F.max("load")) / block_weight).alias("stray_blocks"),
         F.ceil(F.max("load") / block_weight).alias("core_blocks"),
     )
+    return cores.where("stray_blocks > 0")
+
+
+def _stray_meetings(split: DataFrame, cores: DataFrame) -> DataFrame:
+    """The members of split groups, in a cell for each two blocks of which one has strays."""
     strays, core, in_core = F.col("stray_blocks"), F.col("core_blocks"), F.expr("root = core")
     block = F.when(in_core, strays + _lot("tile", core)).otherwise(_lot("tile", strays))
-    meetings = split.join(materialized(cores.where(strays > 0), folder), "group")
-    meetings = meetings.select("*", F.inline(tiles(block, strays, strays + core)))
+    meetings = split.join(cores, "group").select("*", F.inline(tiles(block, strays, strays + core)))
     # A walk also compares the members within a block, and every block meets some other.
     return meetings.where("low != high").select(
         "group",

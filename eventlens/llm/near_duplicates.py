@@ -11,21 +11,24 @@ Steps 2 and 3 record spanning links, never all pairs; :mod:`eventlens.llm.linkin
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.files import OwnFolder
-from eventlens.llm.batches import Columns, with_text_columns
+from eventlens.llm.batches import Columns, map_batches, with_text_columns
 from eventlens.llm.columns import text_or_empty, unused_name
 from eventlens.llm.components import components
 from eventlens.llm.hyperminhash import BUCKETS, SKETCH_BYTES, Estimator, sketch
 from eventlens.llm.linking import Compare, link_similar
-from eventlens.llm.ragged import bytes_of
+from eventlens.llm.ragged import bytes_of, owners_of
 from eventlens.llm.shingles import SetComparison, shingle_sets
 from eventlens.session import materialized, scratch_folder
 
@@ -35,6 +38,7 @@ _MISSED_BY_BANDS = 1e-5
 _ESTIMATE_SLACK = 5
 # A text takes one more place in a block for each so many shingles, which bounds a task's memory.
 _SHINGLES_PER_PLACE = 2048
+_SKETCHES_PER_PLACE = 4
 
 
 def near_duplicates(
@@ -67,17 +71,17 @@ def near_duplicates(
     texts = docs.select(node, text_or_empty(text_column).alias("text"))
     exact = Fraction(threshold).limit_denominator(10**6)
     with scratch_folder(docs.sparkSession, "near-duplicates") as folder:
+        search = _Search(shingle_words, exact, block_size, folder)
         sketches = materialized(_sketches(texts, shingle_words), folder)
         comparable = sketches.where("node IS NOT NULL AND n_shingles > 0")
         sets = comparable.groupBy("digest", "n_shingles", "sketch").agg(F.min("node").alias("node"))
         sets = materialized(sets, folder)
         copies = comparable.select("digest", "node").join(sets.select("digest", "node"), "digest")
 
-        clusters = components(_suspect_links(sets, exact, 4 * block_size, folder), folder)
+        clusters = components(search.suspect_links(sets, texts), folder)
         sizes = sets.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles"))
         suspects = texts.join(clusters, "node").join(sizes, "node").distinct()
-        suspects = materialized(suspects, folder)
-        links = _confirmed_links(suspects, shingle_words, exact, block_size, folder)
+        links = search.confirmed_links(materialized(suspects, folder))
 
         groups = components(links.union(copies.drop("digest")), folder)
         component = F.coalesce("component", "node")
@@ -118,35 +122,85 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     return with_text_columns(texts, "text", schema, describe).drop("text")
 
 
-def _suspect_links(
-    sets: DataFrame, threshold: Fraction, block_size: int, folder: OwnFolder
-) -> DataFrame:
-    cutoff = threshold - _ESTIMATE_SLACK * math.sqrt(threshold * (1 - threshold) / BUCKETS)
-
-    def by_estimate(batch: pa.RecordBatch) -> Compare:
-        sketches = bytes_of(batch["sketch"].cast(pa.binary()))[0].reshape(-1, SKETCH_BYTES)
-        estimator = Estimator(sketches, batch["n_shingles"].to_numpy())
-        return lambda left, right: estimator.jaccard(left, right) >= cutoff
-
-    size, length = F.col("n_shingles"), band_length(float(threshold))
-    # The closest that a different set can come is one shingle more.
-    sets = sets.where(size * threshold.denominator >= (size + 1) * threshold.numerator)
-    starts = F.explode(F.lit(list(range(1, BUCKETS - length + 2, length)))).alias("start")
-    band = F.xxhash64("start", F.substring("sketch", F.col("start"), length))
-    members = sets.select("node", "sketch", starts)
-    members = members.select(band.alias("group"), "node", F.lit(1).alias("weight"))
-    payloads = sets.select("node", "n_shingles", "sketch")
-    return link_similar(members, payloads, by_estimate, block_weight=block_size, folder=folder)
-
-
-def _confirmed_links(
-    suspects: DataFrame, shingle_words: int, threshold: Fraction, block_size: int, folder: OwnFolder
-) -> DataFrame:
-    def by_full_sets(batch: pa.RecordBatch) -> Compare:
-        hashes, offsets = shingle_sets(batch["text"].cast(pa.string()), shingle_words)
-        return SetComparison(hashes, offsets, batch["cell"].to_numpy(), threshold)
-
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
-    members = suspects.select(F.col("component").alias("group"), "node", weight)
-    payloads = suspects.select("node", "text")
-    return link_similar(members, payloads, by_full_sets, block_weight=block_size, folder=folder)
+@dataclass(frozen=True)
+class _Search:
+    """The two passes of linking, with the settings and the scratch folder that they share."""
+
+    shingle_words: int
+    threshold: Fraction
+    block_size: int
+    folder: OwnFolder
+
+    def suspect_links(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
+        """Connect the sets that share a band and whose estimate is not clearly too low."""
+        threshold = float(self.threshold)
+        cutoff = threshold - _ESTIMATE_SLACK * math.sqrt(threshold * (1 - threshold) / BUCKETS)
+
+        def by_estimate(batch: pa.RecordBatch) -> Compare:
+            sketches = bytes_of(batch["sketch"].cast(pa.binary()))[0].reshape(-1, SKETCH_BYTES)
+            estimator = Estimator(sketches, batch["n_shingles"].to_numpy())
+            return lambda left, right: estimator.jaccard(left, right) >= cutoff
+
+        size, length = F.col("n_shingles"), band_length(threshold)
+        # The closest that a different set can come is one shingle more.
+        sets = sets.where(self._reaches(size, size + 1))
+        starts = F.explode(F.lit(list(range(1, BUCKETS - length + 2, length)))).alias("start")
+        band = F.xxhash64("start", F.substring("sketch", F.col("start"), length))
+        members = sets.select("node", "sketch", starts)
+        return link_similar(
+            members.select(band.alias("group"), "node", F.lit(1).alias("weight")),
+            sets.select("node", "n_shingles", "sketch"),
+            by_estimate,
+            partial(self._without_loners, texts=texts),
+            block_weight=_SKETCHES_PER_PLACE * self.block_size,
+            folder=self.folder,
+        )
+
+    def confirmed_links(self, suspects: DataFrame) -> DataFrame:
+        """Connect the texts of each ``component`` of suspects whose full sets are similar."""
+        shingle_words, threshold = self.shingle_words, self.threshold
+
+        def by_full_sets(batch: pa.RecordBatch) -> Compare:
+            hashes, offsets = shingle_sets(batch["text"].cast(pa.string()), shingle_words)
+            return SetComparison(hashes, offsets, batch["cell"].to_numpy(), threshold)
+
+        weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
+        texts = suspects.select("node", "text")
+        return link_similar(
+            suspects.select(F.col("component").alias("group"), "node", weight),
+            texts,
+            by_full_sets,
+            partial(self._without_loners, texts=texts),
+            block_weight=self.block_size,
+            folder=self.folder,
+        )
+
+    def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Drop the members that have too many shingles of their own to link with any other.
+
+        This thins out a crowd that merely shares a passage, in linear time. The shingles that only
+        one member has are in no intersection, but in every union with it.
+        """
+        shingle_words = self.shingle_words
+
+        def list_shingles(batch: pa.RecordBatch) -> Iterator[Columns]:
+            hashes, offsets = shingle_sets(batch["text"].cast(pa.string()), shingle_words)
+            owners = owners_of(offsets)
+            yield hashes.view(np.int64), batch["row"].take(owners), np.diff(offsets)[owners]
+
+        crowd = texts.join(members, "node", "left_semi")
+        crowd = materialized(crowd.withColumn("row", F.monotonically_increasing_id()), self.folder)
+        shingles = map_batches(crowd, "shingle long, row long, size long", list_shingles)
+        holders = shingles.groupBy("shingle").agg(F.count("*"), F.min("row"), F.min("size"))
+        unique = holders.toDF("shingle", "holders", "row", "size").where("holders = 1")
+        counted = crowd.join(unique.groupBy("row", "size").count(), "row", "left")
+        own, shared = F.zeroifnull("count"), F.col("size") - F.col("count")
+        hopes = counted.groupBy("node").agg(F.min(own).alias("own"), F.max(shared).alias("shared"))
+
+        hopes = materialized(members.join(hopes, "node"), self.folder)
+        fewest = materialized(hopes.groupBy("group").agg(F.min("own").alias("fewest")), self.folder)
+        may_link = self._reaches(F.col("shared"), F.expr("shared + own + fewest"))
+        return hopes.join(fewest, "group").where(may_link | F.expr("own = 0"))[members.columns]
+
+    def _reaches(self, intersection: Column, union: Column) -> Column:
+        return intersection * self.threshold.denominator >= union * self.threshold.numerator

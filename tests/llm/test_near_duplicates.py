@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from eventlens.llm import linking
 from eventlens.llm.components import components
 from eventlens.llm.hyperminhash import BUCKETS, Estimator, sketch
 from eventlens.llm.near_duplicates import band_length, drop_near_duplicates, near_duplicates
@@ -68,6 +70,24 @@ def test_crowds_strays_and_chains_are_grouped_as_by_all_pairs(spark, block_size)
     assert_same_rows(result, all_pairs_result(texts, 4))
 
 
+def test_a_crowd_that_only_shares_a_passage_is_thinned_out_without_loss(spark):
+    random = Random(16)
+    passage = prose(random, 83)
+    lengths = [4, 9, 11, 16, 17, *(random.randint(17, 40) for _ in range(250))]
+    texts = [f"{passage} {prose(random, words, 'south')}" for words in lengths]
+    texts += [edited(random, text, 1) for text in texts[-3:]]
+    meetings, met = linking._stray_meetings, []
+
+    def count_members(split, cores):
+        met.append(split.count())
+        return meetings(split, cores)
+
+    with patch.object(linking, "_stray_meetings", count_members):
+        result = near_duplicates(documents(spark, texts), shingle_words=4, block_size=2)
+    assert_same_rows(result, all_pairs_result(texts, 4))
+    assert met[-1] < len(texts) / 3
+
+
 def test_odd_texts_the_exact_threshold_and_clashing_columns(spark):
     at_threshold = ["1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9", "1 2 3 4 5 6 7"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *at_threshold, "A\x0b", "É", "é", "a\xa0b", "a b", "a\x1cb"]
