@@ -69,9 +69,17 @@ class ChatTemplate:
 
     def read_masked(self, formatted: Column, loss_spans: Column) -> Column:
         """The unescaped texts under a loss mask."""
-        return F.transform(
-            loss_spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.length))
-        )
+
+        def texts_in(wide: Column) -> Column:
+            def text(span: Column) -> Column:
+                # The character before is decoded too, so that a byte order mark is never first.
+                part = F.decode(wide.substr(4 * span.start - 3, 4 * span.length + 4), "UTF-32")
+                return self.unescape(F.substr(part, F.lit(2)))
+
+            return F.transform(loss_spans, text)
+
+        # In UTF-8, finding each span would take a scan from the start.
+        return let(F.encode(formatted, "UTF-32"), texts_in)
 
     def _heads_and_tails(self) -> list[tuple[str, str]]:
         return [(re.escape(control[0]), re.escape(control[1:])) for control in astuple(self)]

@@ -31,7 +31,8 @@ def test_turns_are_sorted_and_adjacent_ones_of_a_role_merge(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), PIPES])
 def test_no_text_can_forge_a_turn(spark, template):
     random, controls = Random(1), astuple(template)
-    parts = ["\\", "\\", "\n", *controls, *(it[0] for it in controls), *(it[1:] for it in controls)]
+    parts = ["\\", "\\", "\n", "\ufeff", "😀", *controls]
+    parts += [part for control in controls for part in (control[0], control[1:])]
 
     def forgery():
         return "".join(random.choices(parts, k=random.randrange(6)))
