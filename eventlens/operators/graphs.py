@@ -10,12 +10,13 @@ a skewed join only in that form: it leaves a join alone if one side is a fresh a
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.files import OwnFolder
-from eventlens.session import materialized, scratch_folder
+from eventlens.session import cached, materialized, scratch_folder, task_count
 
 _STEPS_PER_TABLE = 8
 _FINEST_TOLERANCE = 1e-12
@@ -79,8 +80,12 @@ def page_rank(
     if jumps is None:
         return nodes.withColumn("score", F.lit(0.0))
 
-    with scratch_folder(nodes.sparkSession, "page-rank") as folder:
+    with scratch_folder(nodes.sparkSession, "page-rank") as folder, ExitStack() as cleanup:
+        # Every step joins the links, so they are dealt and sorted by the join's key only once.
+        key = ["id", "chunk"] if has_hubs else ["id"]
         links = materialized(_links(numbered, edges, damping), folder)
+        links = links.repartition(task_count(nodes.sparkSession), *key).sortWithinPartitions(*key)
+        links = cleanup.enter_context(cached(links))
         # Changes shrink by about this factor per table, or faster, which tells how much is to come.
         shrink, change = damping**_STEPS_PER_TABLE, math.inf
         while change * shrink / (1 - shrink) > tolerance:

@@ -106,24 +106,13 @@ def sliding_counts(
 ) -> DataFrame:
     """Count a table or a stream per key and window, as ``key, window_end_s, name``.
 
-    Args:
-        ranks: Tells that only each window's so many highest counts matter. A table then drops most
-            other keys before their blocks are expanded and sorted, but never one that could tie.
+    ``ranks`` is as for :func:`aggregate_spans`, and the rest as for :func:`sliding_aggregate`.
     """
     measures = {name: row_count()}
-    if ranks is None or events.isStreaming:
+    if events.isStreaming:
         return sliding_aggregate(events, [key], window, measures, where=where, watermark=watermark)
     spans = window.with_span(_timed(events, "epoch_s", where, None))
-    blocks = _aggregate_blocks(spans, [key], window, measures)
-
-    # If so many keys reach a count in all windows of a block, one that never does is outranked.
-    cells = [_cell(name, place) for place in _PLACES]
-    steady = blocks.where(F.col(_FILLED) == 2 ** len(_PLACES) - 1)
-    steady = steady.select(_BLOCK, F.least(*cells).alias("_floor"))
-    place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(F.desc("_floor")))
-    floors = steady.withColumn("_rank", place).where(F.col("_rank") == ranks)
-    blocks = blocks.join(floors, _BLOCK, "left").where(F.greatest(*cells) >= F.zeroifnull("_floor"))
-    return _windows_of_blocks(blocks, [key], window, [name])
+    return aggregate_spans(spans, [key], window, measures, ranks)
 
 
 def sliding_distinct_count(
@@ -163,12 +152,23 @@ def sliding_distinct_count(
 
 
 def aggregate_spans(
-    rows: DataFrame, keys: Sequence[str], window: Sliding, measures: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    window: Sliding,
+    measures: Mapping[str, Measure],
+    ranks: int | None = None,
 ) -> DataFrame:
-    """Aggregate a table per key and window, counting each row in the windows of its span."""
+    """Aggregate a table per key and window, counting each row in the windows of its span.
+
+    Args:
+        ranks: Tells that only each window's so many highest counts, by the first measure, matter.
+            Most other keys are then dropped before they are expanded, but none that could tie.
+    """
     if window.size_s == window.slide_s:
         return rows.groupBy(*keys, F.col(FIRST_END).alias(WINDOW_END)).agg(*aggregates(measures))
     blocks = _aggregate_blocks(rows, keys, window, measures)
+    if ranks is not None:
+        blocks = _contenders(blocks, next(iter(measures)), ranks)
     return _windows_of_blocks(blocks, keys, window, list(measures))
 
 
@@ -253,6 +253,16 @@ def _aggregate_blocks(
     )
 
 
+def _contenders(blocks: DataFrame, count: str, ranks: int) -> DataFrame:
+    """If ``ranks`` keys reach a count in all windows of a block, drop the keys that never do."""
+    cells = [_cell(count, place) for place in _PLACES]
+    steady = blocks.where(F.col(_FILLED) == 2 ** len(_PLACES) - 1)
+    steady = steady.select(_BLOCK, F.least(*cells).alias("_floor"))
+    place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(F.desc("_floor")))
+    floors = steady.withColumn("_rank", place).where(F.col("_rank") == ranks)
+    return blocks.join(floors, _BLOCK, "left").where(F.greatest(*cells) >= F.zeroifnull("_floor"))
+
+
 def _windows_of_blocks(
     blocks: DataFrame, keys: Sequence[str], window: Sliding, names: Sequence[str]
 ) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.operators.measures import row_count
 from eventlens.operators.ranking import DEFAULT_RANKS, ReportLayout, rank_windows, ranking_reports
 from eventlens.operators.sketches import sliding_top_estimate
-from eventlens.operators.watermarks import Watermark
 from eventlens.operators.windows import (
     LAST_MINUTE,
     WINDOW_END,
@@ -23,7 +22,7 @@ from eventlens.operators.windows import (
     sliding_distinct_count,
 )
 from eventlens.sources import ACCESS_LOG, Source, read_events
-from eventlens.streaming import StreamRun, replay, streaming_job
+from eventlens.streaming import StreamRun, replay, start_ranking, streaming_job
 
 URLS_OUTPUT = "net"
 IPS_OUTPUT = "ips"
@@ -36,18 +35,9 @@ URLS_REPORT = ReportLayout("url", "requests", entry="No%s:  URL=%s,  流量=%s",
 ESTIMATE_ERROR = 0.01
 
 
-def count_requests(
-    requests: DataFrame,
-    key: str,
-    window: Sliding = LAST_MINUTE,
-    watermark: Watermark | None = None,
-    ranks: int | None = None,
-) -> DataFrame:
-    """Count a table or a stream of requests, as ``key, window_end_s, requests``.
-
-    With ``ranks``, keys that can't be among a window's so many first may be left out.
-    """
-    return sliding_counts(requests, key, window, "requests", ranks=ranks, watermark=watermark)
+def count_requests(requests: DataFrame, key: str, window: Sliding = LAST_MINUTE) -> DataFrame:
+    """Count a table of requests, as ``key, window_end_s, requests``."""
+    return sliding_counts(requests, key, window, "requests")
 
 
 @streaming_job
@@ -55,12 +45,16 @@ def start_hot_urls(
     run: StreamRun, source: Source, *, window: Sliding = LAST_MINUTE, ranks: int = DEFAULT_RANKS
 ) -> StreamingQuery:
     """Report the most requested URLs of each window of raw log lines, to the output ``net``."""
-    watermark = run.watermark(ACCESS_LOG.delay_s)
-    return run.start_appending(
+    return start_ranking(
+        run,
         URLS_OUTPUT,
         run.read_events(source, ACCESS_LOG),
-        partial(count_requests, key="url", window=window, watermark=watermark, ranks=ranks),
-        partial(ranking_reports, layout=URLS_REPORT, ranks=ranks),
+        "url",
+        window,
+        count="requests",
+        ranks=ranks,
+        delay_s=run.wait_s(ACCESS_LOG.delay_s),
+        finish=partial(ranking_reports, layout=URLS_REPORT, ranks=ranks),
     )
 
 
@@ -74,12 +68,16 @@ def start_hot_ips(
     run: StreamRun, source: Source, *, window: Sliding = LAST_MINUTE, ranks: int = DEFAULT_RANKS
 ) -> StreamingQuery:
     """Rank the busiest client addresses of each window of raw log lines, to the output ``ips``."""
-    watermark = run.watermark(ACCESS_LOG.delay_s)
-    return run.start_appending(
+    return start_ranking(
+        run,
         IPS_OUTPUT,
         run.read_events(source, ACCESS_LOG),
-        partial(count_requests, key="ip", window=window, watermark=watermark, ranks=ranks),
-        partial(rank_windows, key="ip", score="requests", ranks=ranks),
+        "ip",
+        window,
+        count="requests",
+        ranks=ranks,
+        delay_s=run.wait_s(ACCESS_LOG.delay_s),
+        finish=partial(rank_windows, key="ip", score="requests", ranks=ranks),
     )
 
 

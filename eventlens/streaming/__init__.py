@@ -1,7 +1,7 @@
 """Running operators as restartable Structured Streaming jobs."""
 
 from eventlens.streaming.carry import Feed, MicroBatch, follow
-from eventlens.streaming.lateness import start_dropping_late
+from eventlens.streaming.lateness import start_dropping_late, start_ranking
 from eventlens.streaming.patterns import (
     decided_attempts,
     find_sequences,
@@ -21,6 +21,7 @@ __all__ = [
     "replay",
     "start_dropping_late",
     "start_matching",
+    "start_ranking",
     "streaming_job",
     "waiting_attempts",
 ]

@@ -87,11 +87,13 @@ class MicroBatch:
     Attributes:
         before: Where the job stood after the previous batch.
         after: Where it stands with this one.
+        late_feeds: The feeds that have brought events from before the previous watermark.
     """
 
     batch_id: int
     before: Progress
     after: Progress
+    late_feeds: Sequence[str]
     _run: StreamRun
     _folder: OwnFolder
     _cleanup: ExitStack
@@ -150,14 +152,16 @@ class MicroBatch:
         measures: Mapping[str, Measure],
         *,
         wait_s: int = 0,
+        ranks: int | None = None,
     ) -> DataFrame:
         """Add events to the windows of their span, and return the windows that have just closed.
 
         A window closes once the watermark is ``wait_s`` past its end. Open windows are carried over
-        under ``name``, as one partial result per key and span.
+        under ``name``, as one partial result per key and span. ``ranks`` is as for
+        :func:`aggregate_spans`.
         """
         if self._run.has_whole_input:
-            return aggregate_spans(spans, keys, window, measures)
+            return aggregate_spans(spans, keys, window, measures, ranks)
         merged = {column: measure.of_parts(column) for column, measure in measures.items()}
         groups = [*keys, FIRST_END, LAST_END]
         parts = self.with_carried(name, spans.groupBy(*groups).agg(*aggregates(measures)))
@@ -167,7 +171,7 @@ class MicroBatch:
         self.carry(name, still_open.withColumn(FIRST_END, F.greatest(FIRST_END, first_open)))
         closed = parts.where(F.col(FIRST_END) < first_open)
         closed = closed.withColumn(LAST_END, F.least(LAST_END, first_open - window.slide_s))
-        return aggregate_spans(closed, keys, window, merged)
+        return aggregate_spans(closed, keys, window, merged, ranks)
 
 
 def follow(
@@ -195,12 +199,12 @@ def follow(
             if len(feeds) > 1 or not run.has_whole_input:
                 cleanup.enter_context(cached(rows))
             after, late_feeds = _advance(run, rows, feeds, before)
-            batch = MicroBatch(batch_id, before, after, run, folder, cleanup)
+            batch = MicroBatch(batch_id, before, after, late_feeds, run, folder, cleanup)
             arrived = {
                 name: rows.where(F.col(_FEED) == name).select(*feed.events.columns)
                 for name, feed in feeds.items()
             }
-            for name in late_feeds:
+            for name in (it for it in late_feeds if not feeds[it].keep_late):
                 is_late = F.col(feeds[name].time) < before.watermark
                 batch.emit(f"late_{name}", arrived[name].where(is_late))
                 arrived[name] = arrived[name].where(~is_late)
@@ -230,7 +234,7 @@ def _carry_root(run: StreamRun) -> str:
 def _advance(
     run: StreamRun, rows: DataFrame, feeds: Mapping[str, Feed], before: Progress
 ) -> tuple[Progress, list[str]]:
-    """Move time forward over a batch, and name the feeds that have late events to set aside."""
+    """Move time forward over a batch, and name the feeds that have late events."""
     if run.has_whole_input:
         return Progress(watermark=_END), []
     if before.watermark == _END:
@@ -251,7 +255,7 @@ def _advance(
             after.last_seq[name] = last_seq
         if last is not None:
             after.latest[name] = max(last, before.latest.get(name, last))
-            if first < before.watermark and not timed[name].keep_late:
+            if first < before.watermark:
                 late_feeds.append(name)
     complete = (after.latest.get(name, _BEGINNING) - feed.delay for name, feed in timed.items())
     after.watermark = max(min(complete, default=_BEGINNING), before.watermark)

@@ -1,18 +1,25 @@
-"""Streaming windows that drop late rows one by one, however the input is cut into deliveries."""
+"""Streaming windows that are carried as one partial result per key and slide.
+
+An event that comes too late for some of its windows counts in the others. It is also written, with
+the number of ``windows_missed``, to the output ``late_events``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.operators.lateness import in_open_windows, with_lag
-from eventlens.operators.measures import Measure
+from eventlens.operators.lateness import in_open_windows, with_lag, with_open_span
+from eventlens.operators.measures import Measure, row_count
 from eventlens.operators.windows import Sliding
 from eventlens.streaming.carry import Feed, MicroBatch, follow
 from eventlens.streaming.runs import StreamRun
 
+LATE_OUTPUT = "late_events"
+
 
 def start_dropping_late(
     run: StreamRun,
@@ -31,8 +38,45 @@ def start_dropping_late(
     """
 
     def step(batch: MicroBatch, events: DataFrame) -> None:
-        lagged = with_lag(events, latest_s=batch.before.latest.get("events"))
+        lagged = batch.cache(with_lag(events, latest_s=batch.before.latest.get("events")))
+        _list_late(batch, lagged, window, delay_s)
         in_time = in_open_windows(lagged, window, delay_s)
         batch.emit(label, batch.close_windows("windows", in_time, keys, window, measures))
 
     return follow(run, step, events=Feed(events, delay_s, keep_late=True, in_arrival_order=True))
+
+
+def start_ranking(
+    run: StreamRun,
+    label: str,
+    events: DataFrame,
+    key: str,
+    window: Sliding,
+    *,
+    count: str,
+    ranks: int,
+    delay_s: int,
+    finish: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Count a stream per key, and append ``finish`` of each closing window's leading keys.
+
+    This suits windows that span few micro-batches. Spark's state would hold every key once per
+    window, where this expands only the keys that can reach one of the ``ranks``.
+    """
+    measures = {count: row_count()}
+
+    def step(batch: MicroBatch, events: DataFrame) -> None:
+        lag_s = F.greatest(batch.before.watermark + delay_s - F.col("epoch_s"), F.lit(0))
+        lagged = events.withColumn("lag_s", lag_s)
+        if batch.late_feeds:
+            _list_late(batch, lagged, window, delay_s)
+        spans = in_open_windows(lagged, window, delay_s)
+        closed = batch.close_windows("counts", spans, [key], window, measures, ranks=ranks)
+        batch.emit(label, finish(closed))
+
+    return follow(run, step, events=Feed(events.select(key, "epoch_s"), delay_s, keep_late=True))
+
+
+def _list_late(batch: MicroBatch, lagged: DataFrame, window: Sliding, delay_s: int) -> None:
+    late = with_open_span(lagged, window, delay_s).where(F.col("windows_missed") > 0)
+    batch.emit(LATE_OUTPUT, late.select(*lagged.columns, "windows_missed"))

@@ -45,6 +45,9 @@ def test_url_reports_wait_a_minute(deliveries):
 
     assert ends_after(1000, 1064) == []
     assert ends_after(1065) == [1005]
+    assert ends_after(1001, 1070) == [1005, 1010]
+    assert "流量=2" in rows_of(deliveries.run().table("net").read())[1][1]
+    assert_same_rows(deliveries.run().table("late_events").read(), [("/", 1001, 64, 1)])
 
 
 def test_a_late_reading_misses_closed_windows_and_counts_in_open_ones(deliveries, caplog):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.measures import maximum, mean, row_count, total
-from eventlens.operators.ranking import ranking_reports
+from eventlens.operators.ranking import rank_windows, ranking_reports
 from eventlens.operators.windows import Sliding, sliding_aggregate, sliding_distinct_count
 from eventlens.plans.sensors.minimum import window_minimums
 from eventlens.plans.shop.hot_items import ITEMS_REPORT, hot_items
@@ -90,6 +90,18 @@ def test_an_event_on_a_boundary_opens_the_next_window_and_the_smaller_key_wins_a
     assert_same_rows(hot_items(events, ranks=2), [*both, (1511661900, 1, 300, 1)])
 
 
+@pytest.mark.parametrize("ranks", [1, 3])
+def test_pruning_drops_most_keys_and_changes_no_ranking(spark, ranks):
+    random = Random(3)
+    tied = [(item, time_s) for item in (50, 60, 70, 80) for time_s in range(0, 20_000, 1_200)]
+    rare = [(random.randrange(400), random.randrange(20_000)) for _ in range(600)]
+    rows = [(1, item, 1, "pv", time_s) for item, time_s in [*tied, *rare, *(3 * [(-1, 9_000)])]]
+    events = from_rows(spark, rows, schemas.USER_BEHAVIOR)
+    assert count_views(events, ranks=ranks).count() < 0.6 * count_views(events).count()
+    unpruned = rank_windows(count_views(events), "item_id", "views", ranks)
+    assert_same_rows(hot_items(events, ranks=ranks), unpruned)
+
+
 def test_item_report_layout(spark):
     reports = ranking_reports(count_views(parsed(spark, BEHAVIOR, SHOP_LINES)), ITEMS_REPORT)
     assert dict(reports.collect())[1511658300].split("\n") == [
