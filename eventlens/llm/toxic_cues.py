@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from eventlens.llm.batches import Columns, map_batches
 from eventlens.llm.characters import character_table
 from eventlens.llm.crf import WHOLE, WORD_CHARACTERS, Words, features_of, split_words
-from eventlens.llm.ragged import owners_of
+from eventlens.llm.ragged import owners_of, run_starts
 
 _CUE_SLICES = (WHOLE, (0, 6), (0, 5), (0, 4))
 _MIN_PRECISION = 0.75
 # In nats. Chance alone gives fewer than one word in 100,000 this much evidence.
 _MIN_EVIDENCE = 12.0
+# Some word of a toxic document is to blame, so until one is found its evidence counts double.
+_UNEXPLAINED_WEIGHT = 2
 _MIN_DOCUMENTS_EXPLAINED = 1.5
 
 
@@ -33,7 +35,7 @@ def find_cues(labelled: DataFrame, *, max_cues: int, max_mentions: int) -> pa.Ar
 
     Args:
         max_cues: The most candidates to choose from, the most widespread first.
-        max_mentions: The most pairs of a toxic document and a candidate word to choose by.
+        max_mentions: The most mentions, which are pairs of a document and a word, to choose by.
     """
     # A word turns up by chance in proportion to the length of the texts, not to their number.
     size = F.octet_length("text")
@@ -54,19 +56,19 @@ def has_cue(words: Words, cues: pa.Array) -> np.ndarray:
 
 
 def _candidates(labelled: DataFrame, max_cues: int) -> pa.Table:
-    """The words and stems that are mostly in toxic documents, and the share of those."""
+    """The words and stems whose mentions are mostly in toxic documents, and the share of those."""
     in_word = character_table(WORD_CHARACTERS)
 
-    def count_documents(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def count_mentions(batch: pa.RecordBatch) -> Iterator[Columns]:
         words, _, _ = split_words(batch["text"].cast(pa.string()), in_word)
+        pairs = np.sort(owners_of(words.offsets) << 32 | words.places)
+        document, word = np.divmod(pairs[run_starts(pairs)], 2**32)
+        counts = np.bincount(word, np.asarray(batch["toxic"])[document]), np.bincount(word)
         cues = features_of(words.vocabulary, _CUE_SLICES).dictionary_encode()
-        of_words = cues.indices.to_numpy().reshape(len(_CUE_SLICES), -1)[:, words.places]
-        pairs, _ = np.unique(owners_of(words.offsets) << 32 | of_words, return_counts=True)
-        document, cue = np.divmod(pairs, 2**32)
-        in_toxic = np.bincount(cue, np.asarray(batch["toxic"])[document])
-        yield cues.dictionary, in_toxic, np.bincount(cue)
+        by_cue = (np.bincount(cues.indices, np.tile(it, len(_CUE_SLICES))) for it in counts)
+        yield cues.dictionary, *by_cue
 
-    counts = map_batches(labelled, "cue string, toxic long, all long", count_documents)
+    counts = map_batches(labelled, "cue string, toxic long, all long", count_mentions)
     totals = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
     likely = totals.where(F.col("toxic") >= F.greatest(F.lit(2), _MIN_PRECISION * F.col("all")))
     likely = likely.orderBy(F.desc("toxic"), "cue").limit(max_cues)
@@ -74,7 +76,7 @@ def _candidates(labelled: DataFrame, max_cues: int) -> pa.Table:
 
 
 def _evidence_per_mention(precision: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The log likelihood ratio against chance that comes with each toxic document of a cue."""
+    """The log likelihood ratio against chance that comes with each toxic mention of a cue."""
     clean = np.maximum(1 - precision, 1e-12)
     return np.log(precision / toxic_share) + clean / precision * np.log(clean / (1 - toxic_share))
 
@@ -114,7 +116,8 @@ def _choose(mentions: pa.Table, candidates: pa.Array, evidence: np.ndarray) -> p
 
     while (is_open := is_original & ~is_blamed).any():
         blamed_words = np.bincount(document, counts * is_blamed)[document]
-        is_evident = per_candidate(is_open) * evidence >= _MIN_EVIDENCE
+        weights = np.where(blamed_words == 0, _UNEXPLAINED_WEIGHT, 1)
+        is_evident = per_candidate(is_open * weights) * evidence >= _MIN_EVIDENCE
         gains = per_candidate(is_open / (1 + blamed_words)) * is_evident
         if gains.max() < _MIN_DOCUMENTS_EXPLAINED:
             break
