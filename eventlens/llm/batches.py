@@ -34,8 +34,10 @@ def with_text_columns(
     arrow_schema, shared = to_arrow_schema(spark_schema), _per_worker(rows, compute)
 
     @F.arrow_udf(spark_schema)
-    def from_texts(texts: pa.Array) -> pa.Array:
-        return _batch(shared.value(texts.cast(pa.string())), arrow_schema).to_struct_array()
+    def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _batch(shared.value(texts.cast(pa.string())), arrow_schema).to_struct_array()
+        _release_memory()
 
     _bound_batches(rows)
     result = unused_name(rows, "computed")
@@ -63,6 +65,7 @@ def map_batches(
         for batch in _regrouped(batches, whole_groups) if whole_groups else batches:
             for columns in shared.value(batch):
                 yield _batch(columns, arrow_schema)
+        _release_memory()
 
     _bound_batches(rows)
     return rows.mapInArrow(run, spark_schema)
@@ -115,6 +118,11 @@ def _bound_batches(rows: DataFrame) -> None:
         settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and Arrow's pool would hold on to what numpy needs next."""
+    pa.default_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = (column if isinstance(column, pa.Array) else pa.array(column) for column in columns)
     typed = [array.cast(field.type) for array, field in zip(arrays, schema, strict=True)]

@@ -102,7 +102,8 @@ def fit_from_labels(
 
         marked = with_text_columns(labelled.where("toxic"), "text", _SPANS, mark_cues)
         # Some word of a toxic text without a cue is toxic, so none of them may be taught as clean.
-        marked = marked.where(F.size("spans") > 0)
+        # Storing the rest spares each task of the next step a second Python worker.
+        marked = materialized(marked.where(F.size("spans") > 0), folder)
         marked = marked.unionByName(labelled.where(~F.col("toxic")), allowMissingColumns=True)
         return _fit(marked, labelled, training)
 
