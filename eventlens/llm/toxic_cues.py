@@ -1,9 +1,9 @@
 """Word labels from document labels, for corpora in which nobody has marked the offending words.
 
 A cue is a word or stem that occurs in toxic documents more often than chance explains. The other
-words of a toxic text that was copied often seem to do so too. So a word between the same two
-neighbours counts once, and cues are chosen one by one for what they add: a document counts less the
-more of its words are already blamed.
+words of a toxic text that was copied often seem to do so too. So a word counts once beside the same
+neighbour, and cues are chosen one by one for what they add: a document counts less the more of its
+words are already blamed.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def _evidence_per_mention(precision: np.ndarray, toxic_share: float) -> np.ndarr
 
 
 def _mentions(toxic: DataFrame, candidates: pa.Array) -> DataFrame:
-    """Each candidate word of each document: how often it occurs, and its first neighbourhood."""
+    """Each candidate word of each document: how often it occurs, and its first neighbours."""
     in_word = character_table(WORD_CHARACTERS)
 
     def find(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -93,12 +93,11 @@ def _mentions(toxic: DataFrame, candidates: pa.Array) -> DataFrame:
         at = at[firsts]
         bounds = words.offsets[owners[at]], words.offsets[owners[at] + 1] - 1
         nearby = (np.clip(at + step, *bounds) for step in (-1, 0, 1))
-        around = [words.vocabulary.take(words.places[it]) for it in nearby]
-        context = pc.binary_join_element_wise(*around, " ")
-        yield batch["document"].take(owners[at]), around[1], context, counts
+        around = (words.vocabulary.take(words.places[it]) for it in nearby)
+        yield batch["document"].take(owners[at]), *around, counts
 
     texts = toxic.select(F.xxhash64("text").alias("document"), "text")
-    schema = "document long, word string, context string, count long"
+    schema = "document long, before string, word string, after string, count long"
     return map_batches(texts, schema, find).distinct()
 
 
@@ -108,7 +107,8 @@ def _choose(mentions: pa.Table, candidates: pa.Array, evidence: np.ndarray) -> p
     cues = pc.index_in(features, candidates).fill_null(len(candidates)).to_numpy()
     cues = cues.reshape(len(_CUE_SLICES), -1)
     _, document = np.unique(mentions["document"].to_numpy(), return_inverse=True)
-    is_original = ~mentions["context"].to_pandas().duplicated().to_numpy()
+    repeats = (mentions.select(["word", it]).to_pandas().duplicated() for it in ("before", "after"))
+    is_original = ~np.logical_or(*repeats).to_numpy()
     counts, is_blamed, chosen = mentions["count"].to_numpy(), np.zeros(len(mentions), bool), []
 
     def per_candidate(credit: np.ndarray) -> np.ndarray:
@@ -121,6 +121,8 @@ def _choose(mentions: pa.Table, candidates: pa.Array, evidence: np.ndarray) -> p
         gains = per_candidate(is_open / (1 + blamed_words)) * is_evident
         if gains.max() < _MIN_DOCUMENTS_EXPLAINED:
             break
-        chosen.append(gains.argmax())
+        # Of cues that explain about as much, the longest takes in the fewest innocent words.
+        is_close = gains >= 0.95 * gains.max()
+        chosen.append((is_close * pc.utf8_length(candidates).to_numpy()).argmax())
         is_blamed |= (cues == chosen[-1]).any(axis=0)
     return candidates.take(np.array(chosen, np.int64))
