@@ -8,6 +8,8 @@ texts look alike and copies look different.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from eventlens.llm.boilerplate import boilerplate_lines, remove_lines
 from eventlens.llm.columns import unused_name
 from eventlens.llm.language import fit_languages, identify_languages
 from eventlens.llm.near_duplicates import drop_near_duplicates
-from eventlens.llm.packing import pack_pieces
+from eventlens.llm.packing import assemble_sequences, pack_pieces
 from eventlens.llm.queries import SEQUENCE_TOKENS, is_held_out, training_pieces
 from eventlens.llm.toxicity import fit_from_labels, score_toxicity
 from eventlens.session import materialized, scratch_folder
@@ -89,3 +91,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, out of reach of the columns that an operator adds."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
