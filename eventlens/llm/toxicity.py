@@ -23,7 +23,7 @@ from eventlens.llm.crf import WORD_CHARACTERS, ChainTagger, Words, fit_chain, sp
 from eventlens.llm.optimize import fit_logistic, logistic
 from eventlens.llm.ragged import lists_from, owners_of, reduce_each
 from eventlens.llm.toxic_cues import find_cues, has_cue
-from eventlens.session import materialized, scratch_folder, task_count
+from eventlens.session import materialized, scratch_folder
 
 _SPANS = "spans array<struct<start: int, end: int>>"
 _WINDOW_WORDS = 12
@@ -73,9 +73,9 @@ def fit_from_spans(marked: DataFrame, training: Training = Training()) -> Toxici
     spans = F.filter("spans", lambda span: (span.start >= 0) & (span.start < span.end))
     is_toxic = F.zeroifnull(F.array_size(spans)) > 0
     marked = marked.select(text_or_empty("text"), spans, is_toxic).toDF("text", "spans", "toxic")
-    drawn = _draw(marked, "text", training.toxic_documents, training.clean_documents)
+    drawn = _draw_documents(marked, "text", training)
     with scratch_folder(marked.sparkSession, "toxicity") as folder:
-        drawn = materialized(drawn.repartition(task_count(marked.sparkSession)), folder)
+        drawn = materialized(drawn.hint("rebalance"), folder)
         return _fit(drawn, drawn, training)
 
 
@@ -88,12 +88,12 @@ def fit_from_labels(
     toxic. Other columns play no part. Without labels of both kinds, nothing is found toxic.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = _draw(verdicts, "doc_id", training.toxic_documents, training.clean_documents)
+    drawn = _draw_documents(verdicts, "doc_id", training)
     labelled = docs.select("doc_id", text_or_empty("text").alias("text"))
     labelled = labelled.join(F.broadcast(drawn), "doc_id").drop("doc_id")
     in_word = character_table(WORD_CHARACTERS)
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
-        labelled = materialized(labelled, folder)
+        labelled = materialized(labelled.hint("rebalance"), folder)
         cues = find_cues(labelled, max_cues=training.cues, max_mentions=training.mentions)
 
         def mark_cues(texts: pa.Array) -> Columns:
@@ -174,6 +174,16 @@ def _windows(marked: DataFrame) -> DataFrame:
     return map_batches(marked.select("text", "spans"), schema, cut)
 
 
+def _draw_documents(rows: DataFrame, key: str, training: Training) -> DataFrame:
+    """Thin the rows to twice the sample first, so that the task that draws it gets few of them."""
+    limits = {True: training.toxic_documents, False: training.clean_documents}
+    counts, is_early = dict(rows.groupBy("toxic").count().collect()), F.lit(False)
+    for is_toxic, limit in limits.items():
+        share = 2 * limit / counts.get(is_toxic, 1)
+        is_early |= (F.col("toxic") == is_toxic) & (F.xxhash64(key) / 2.0**64 + 0.5 <= share)
+    return _draw(rows.where(is_early), key, *limits.values())
+
+
 def _draw(rows: DataFrame, key: str, max_toxic: int, max_clean: int) -> DataFrame:
     rows = rows.withColumn("lot", F.xxhash64(key))
     toxic = rows.where(F.col("toxic")).orderBy("lot").limit(max_toxic)
