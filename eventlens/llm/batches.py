@@ -19,7 +19,7 @@ from eventlens.llm.ragged import run_starts
 
 Columns = Sequence[pa.Array | np.ndarray]
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
