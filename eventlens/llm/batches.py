@@ -79,20 +79,32 @@ class Memo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 400_000):
         self._compute, self._capacity = compute, capacity
-        self._keys: list[pa.Array] = []
-        self._results: list[pa.Array] = []
+        self._keys: pa.Array | None = None
+        self._results: pa.Array | None = None
 
     def __call__(self, values: pa.Array) -> pa.Array:
-        known = sum(map(len, self._keys))
-        encoded = pa.concat_arrays([*self._keys, values]).dictionary_encode()
-        new_keys = encoded.dictionary[known:]
-        new_results = self._compute(new_keys)
-        results = pa.concat_arrays([*self._results, new_results]).take(encoded.indices[known:])
+        encoded = values.dictionary_encode()
+        distinct, found, results = encoded.dictionary, np.empty(0, np.int32), []
+        if self._keys is not None:
+            # Probing the batch's small hash table is cheaper than building one of all known keys.
+            places = pc.index_in(self._keys, distinct)
+            found = places.drop_null().to_numpy()
+            results.append(self._results.filter(places.is_valid()))
+        missing = np.delete(np.arange(len(distinct)), found)
+        results.append(self._learn(distinct.take(missing)))
+        order = np.empty(len(distinct), np.int32)
+        order[np.concatenate([found, missing])] = np.arange(len(distinct))
+        return pa.concat_arrays(results).take(order[encoded.indices.to_numpy()])
+
+    def _learn(self, keys: pa.Array) -> pa.Array:
+        results = self._compute(keys)
+        if self._keys is None:
+            self._keys, self._results = keys[:0], results[:0]
         # Long values rarely return, and would make the memory unbounded.
-        is_short = pc.less_equal(pc.binary_length(new_keys), 64)
-        if len(kept := pc.indices_nonzero(is_short)[: self._capacity - known]):
-            self._keys.append(new_keys.take(kept))
-            self._results.append(new_results.take(kept))
+        short = np.flatnonzero(pc.binary_length(keys).to_numpy() <= 64)
+        if len(kept := short[: self._capacity - len(self._keys)]):
+            self._keys = pa.concat_arrays([self._keys, keys.take(kept)])
+            self._results = pa.concat_arrays([self._results, results.take(kept)])
         return results
 
 
