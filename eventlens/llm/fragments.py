@@ -12,13 +12,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from eventlens.llm.batches import Memo
-from eventlens.llm.ragged import bytes_of, joined_lists, strings_from
+from eventlens.llm.ragged import bytes_of, joined_lists, lists_from, strings_from
 
 # The usual split pattern of byte-level BPE: contractions, letters, numbers, signs and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_WORDS_PER_RUN = 32
+
 Encode = Callable[[pa.Array], pa.ListArray]
 
 
@@ -38,6 +41,24 @@ def by_fragments(encode: Encode) -> Encode:
     return encode_texts
 
 
+def by_runs_of_words(encode: Encode, openers: np.ndarray) -> Encode:
+    """An equal of ``encode`` for fragments, if it costs more per text than per word.
+
+    Fragments of one space and letters are encoded in runs, and parted again at the ``openers``: the
+    ids of the tokens that start with a space.
+    """
+
+    def encode_fragments(fragments: pa.Array) -> pa.ListArray:
+        is_word = np.asarray(pc.match_substring_regex(fragments, r"\A \pL+\z"))
+        data, offsets = bytes_of(fragments.filter(is_word))
+        ids = encode(strings_from(data, np.append(offsets[:-1:_WORDS_PER_RUN], len(data)))).values
+        words = lists_from(ids, np.append(np.flatnonzero(np.isin(ids, openers)), len(ids)))
+        both = pa.concat_arrays([encode(fragments.filter(~is_word)), words])
+        return both.take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    return encode_fragments
+
+
 def _boundaries() -> np.ndarray:
     """For two adjacent bytes, whether a match ends between them whatever surrounds them."""
     alphanumeric = list((string.ascii_letters + string.digits).encode())

@@ -17,12 +17,14 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from eventlens.llm.batches import Columns, map_batches
 from eventlens.llm.columns import text_or_empty, unused_name
-from eventlens.llm.fragments import Encode, by_fragments
+from eventlens.llm.fragments import Encode, by_fragments, by_runs_of_words
 from eventlens.llm.packing_plan import Slots, plan_patterns
 from eventlens.llm.ragged import offsets_of, owners_of
 from eventlens.session import materialized, task_count
 
-_TEXTS_PER_CALL = 2048
+_TEXTS_PER_CALL = 64
+# How byte-level vocabularies spell a space.
+_SPACE = "Ġ"
 
 
 def read_tokenizer(path: str) -> Encode:
@@ -51,8 +53,12 @@ def read_tokenizer(path: str) -> Encode:
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and tokenizer.token_to_id(_SPACE) is not None
     )
-    return by_fragments(encode) if is_plain_byte_level else encode
+    if not is_plain_byte_level:
+        return encode
+    openers = [number for token, number in tokenizer.get_vocab().items() if token[:1] == _SPACE]
+    return by_fragments(by_runs_of_words(encode, np.array(openers)))
 
 
 def cut_documents(

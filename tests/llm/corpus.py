@@ -17,6 +17,9 @@ SYLLABLES = {
     "east": ["ка", "но", "ри", "ст", "да", "же", "лю", "мо"],
 }
 
+# Characters at which split patterns are easy to get wrong.
+AWKWARD = "ab1's.tl \n\t\r\x0b\x1c\x85\xa0 　éàß漢😀́"
+
 ODD_TEXTS = [
     None,
     "",

@@ -14,9 +14,7 @@ from hypothesis import strategies as st
 from eventlens.llm.batches import Memo
 from eventlens.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from eventlens.llm.fragments import SPLIT_PATTERN, by_fragments
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, table
-
-AWKWARD = "ab1's.tl \n\t\r\x0b\x1c\x85\xa0 　éàß漢😀́"
+from tests.llm.corpus import AWKWARD, ODD_TEXTS, by_id, documents, table
 
 
 def tiktoken_of(ranks: dict[bytes, int]):

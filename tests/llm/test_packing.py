@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from eventlens.llm.packing import assemble_sequences, cut_documents, pack_pieces, read_tokenizer
 from eventlens.llm.packing_plan import Slots, best_fit, fit_repeats, full_patterns, plan_patterns
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.llm.corpus import AWKWARD, ODD_TEXTS, documents, prose, table
 
 
 def sequences_in(plan) -> int:
@@ -52,6 +53,15 @@ def test_a_realistic_histogram_wastes_under_a_thousandth():
     assert sequences_in(plan_patterns(np.bincount(lengths))) * 1024 < 1.001 * lengths.sum()
 
 
+def test_the_shortcuts_of_byte_level_vocabularies_change_no_id(tokenizer_dir):
+    random, path = Random(17), str(tokenizer_dir / "byte_bpe_50k.json")
+    encode, tokenizer = read_tokenizer(path), Tokenizer.from_file(path)
+    for count in (0, 1, 2, 1_000, 1_000):
+        texts = ["".join(random.choices(AWKWARD + "  the", k=n % 60)) for n in range(count)]
+        expected = [it.ids for it in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer_dir, vocabulary):
     random, path = Random(5), str(tokenizer_dir / vocabulary)
