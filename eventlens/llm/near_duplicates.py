@@ -63,7 +63,7 @@ def near_duplicates(
 
     Returns:
         For each row ``doc_id``, ``n_shingles``, ``component_id`` (the least id in its group) and
-        ``kept`` (that id is its own).
+        ``kept`` (that id is its own). A row without an id has no ``component_id`` either.
     """
     if shingle_words < 1 or block_size < 1 or not 0.1 <= threshold <= 1:
         raise ValueError("Sizes must be positive, and the threshold between 0.1 and 1.")

@@ -25,7 +25,10 @@ END_OF_DOCUMENT = 2
 
 
 def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the fifth of the documents that no model learns from."""
+    """Whether a ``doc_id`` is in the fifth of the documents that no model learns from.
+
+    It is null for a row without an id, which is then neither learned from nor evaluated on.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

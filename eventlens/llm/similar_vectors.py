@@ -57,7 +57,7 @@ def similar_vectors(
 
     Returns:
         For each row ``vec_id``, ``n_links`` (the other rows that it links with), ``component_id``
-        (the least id that links lead to) and ``kept`` (that id is its own).
+        (the least id that links lead to, null without an id) and ``kept`` (that id is its own).
     """
     if not 0 < threshold <= 1 or min(cell_size, max_pivots) < 1:
         raise ValueError("Sizes must be positive, and the threshold between 0 and 1.")
