@@ -4,11 +4,14 @@ Whether an event gets through depends on the last one that did, so a key's event
 To spread that chain over tasks, it is cut into blocks of time. A block can be entered in only a few
 ways, and each block works out on its own where each of them leads. Following those short summaries
 then tells every block how it is really entered.
+
+Blocks are summarised in the same way, into eras. So a key that never rests gathers one summary per
+era: at a pause of a minute, that is nine a year, of at most a kilobyte each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.numbers import floor_to
 
 _PAUSES_PER_BLOCK = 60
+_BLOCKS_PER_ERA = 1024
 _NEVER_PAUSED = -(2**62)
 
 
@@ -60,39 +64,60 @@ def throttle(events: DataFrame, keys: Sequence[str], pause_s: int) -> DataFrame:
 def _pauses_on_entry(blocks: DataFrame, keys: Sequence[str], pause_s: int) -> DataFrame:
     """For each block, ``free_from``: when the pause ends that earlier blocks left running."""
 
-    def cross(free_times: Column, summary: Column) -> Column:
-        free = F.element_at(free_times, -1)
-        taken = F.get(F.filter(summary["routes"], lambda route: route["first_s"] >= free), 0)
-        return F.array_append(free_times, F.coalesce(taken["end_s"], free))
-
-    # No pause outlasts an empty block, so only the summaries of adjacent blocks must meet.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("block")).cast("bigint")
-    stretch = F.col("block") - place * (_PAUSES_PER_BLOCK * pause_s)
-    at_start = F.array(F.lit(_NEVER_PAUSED)).cast("array<bigint>")
-    entries = F.arrays_zip(
-        F.col("summaries.block").alias("block"),
-        F.aggregate("summaries", at_start, cross).alias("free_from"),
-    )
-    return (
-        blocks.select(*keys, "block", _routes(pause_s).alias("routes"))
-        .withColumn("stretch", stretch)
+    def pause_again_if_free(free: Column, time_s: Column) -> Column:
+        return F.when(time_s >= free, time_s + pause_s).otherwise(free)
+
+    era_s, times = _BLOCKS_PER_ERA * _PAUSES_PER_BLOCK * pause_s, F.col("seconds.epoch_s")
+    routes = _routes(times, F.col("block") + pause_s, times, pause_again_if_free)
+    blocks = blocks.withColumns({"routes": routes, "era": floor_to(F.col("block"), era_s)})
+    eras = blocks.groupBy(*keys, "era").agg(_summaries("block"))
+
+    firsts = F.flatten("summaries.routes")["first_s"]
+    routes = _routes(firsts, F.col("era") + pause_s, F.col("summaries"), _cross)
+    # No pause outlasts an empty era, so only the summaries of adjacent eras must meet.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("era")).cast("bigint")
+    entries = (
+        eras.select(*keys, "era", routes.alias("routes"))
+        .withColumn("stretch", F.col("era") - place * era_s)
         .groupBy(*keys, "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "routes"))).alias("summaries"))
-        .select(*keys, F.inline(entries))
+        .agg(_summaries("era"))
+        .select(*keys, _entries("era", F.lit(_NEVER_PAUSED)))
     )
+    return eras.join(entries, [*keys, "era"]).select(*keys, _entries("block", F.col("free_from")))
 
 
-def _routes(pause_s: int) -> Column:
-    """For each second that a block could send first, when the block's last pause then ends."""
-    times = F.col("seconds.epoch_s")
+def _routes(
+    firsts: Column, reach_s: Column, parts: Column, cross: Callable[[Column, Column], Column]
+) -> Column:
+    """For each second that could be sent first, when the last pause ends after crossing ``parts``.
 
-    def pause_again_if_free(free: Column, time_s: Column) -> Column:
-        return F.when(time_s >= free, time_s + pause_s).otherwise(free)
+    A running pause ends before ``reach_s``, so only one of the ``firsts`` beyond it can be first.
+    """
 
     def route(first_s: Column) -> Column:
-        end_s = F.aggregate(times, first_s, pause_again_if_free)
-        return F.struct(first_s.alias("first_s"), end_s.alias("end_s"))
+        return F.struct(first_s.alias("first_s"), F.aggregate(parts, first_s, cross).alias("end_s"))
+
+    in_reach = F.size(F.filter(firsts, lambda first_s: first_s < reach_s))
+    return F.transform(F.slice(firsts, 1, in_reach + 1), route)
+
+
+def _summaries(start: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(start, "routes"))).alias("summaries")
+
+
+def _cross(free: Column, summary: Column) -> Column:
+    """When a key is free again after a block or era that it enters paused until ``free``."""
+    taken = F.get(F.filter(summary["routes"], lambda route: route["first_s"] >= free), 0)
+    return F.coalesce(taken["end_s"], free)
+
+
+def _entries(start: str, free_from: Column) -> Column:
+    """A row for each of the ``summaries``, with the end of the pause that it is entered with."""
+
+    def enter_next(free_times: Column, summary: Column) -> Column:
+        return F.array_append(free_times, _cross(F.element_at(free_times, -1), summary))
 
-    # A running pause reaches less than `pause_s` into the block, which limits what is sent first.
-    in_reach = F.size(F.filter(times, lambda time_s: time_s < F.col("block") + pause_s))
-    return F.transform(F.slice(times, 1, in_reach + 1), route)
+    all_but_last = F.slice("summaries", 1, F.size("summaries") - 1)
+    free_times = F.aggregate(all_but_last, F.array(free_from).cast("array<bigint>"), enter_next)
+    starts = F.col("summaries")[start].alias(start)
+    return F.inline(F.arrays_zip(starts, free_times.alias("free_from")))

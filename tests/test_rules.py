@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
@@ -133,6 +135,24 @@ def test_throttling_equals_brute_force(spark, pause_s, rows):
     assert_same_rows(throttle(events, ["key"], pause_s), per_story(expected))
 
 
+@pytest.mark.parametrize("blocks_per_era", [1, 3, 1024])
+def test_a_pause_runs_on_into_the_next_era(spark, monkeypatch, blocks_per_era):
+    monkeypatch.setattr("eventlens.operators.throttle._BLOCKS_PER_ERA", blocks_per_era)
+    # An era starts at second 0. Key a never rests, so one slip would shift all that follows.
+    random, shares = Random(4), {"a": 1.0, "b": 0.6, "c": 0.1, "d": 0.004}
+    rows = [
+        (key, "fail", time_s)
+        for key, share in shares.items()
+        for time_s in range(-3_002, 3_000)
+        if random.random() < share
+    ]
+    rows += [("e", "fail", time_s) for time_s in (-1, 0, 5, 1_259, 1_260, 1_266)]
+    events = from_rows(spark, rows, SCHEMA).withColumn("events", F.lit(1))
+    histories = brute_force.by_key(numbered(rows))
+    expected = {key: brute_force.throttled(it, 7) for key, it in histories.items()}
+    assert_same_rows(throttle(events, ["key"], 7), per_story(expected))
+
+
 def test_a_pattern_needs_two_steps_and_a_deadline(spark):
     with pytest.raises(ValueError, match="two steps"):
         Pattern(["key"], {"only": F.lit(True)}, 2)
