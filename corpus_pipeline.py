@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.boilerplate import boilerplate_lines, remove_lines
+from eventlens.llm.boilerplate import remove_lines, template_lines
 from eventlens.llm.columns import unused_name
 from eventlens.llm.language import fit_languages, identify_languages
 from eventlens.llm.near_duplicates import drop_near_duplicates
@@ -43,9 +43,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources carry, and the texts that had nothing else.
 
+    Copies of a text don't count as its sources, so they reach the next stage, which keeps one.
     ``n_chars`` is counted anew. Texts that came in null or blank stay.
     """
-    cleaned = remove_lines(_wrapped(docs), boilerplate_lines(docs))
+    cleaned = remove_lines(_wrapped(docs), template_lines(docs))
     cleaned = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     text = unused_name(docs, "cleaned")
     cleaned = cleaned.select("document.*", F.col("text").alias(text))

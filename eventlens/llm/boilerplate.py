@@ -4,30 +4,79 @@ Counting occurrences would also take a refrain, or whatever one large site repea
 each line are counted in a HyperLogLog sketch, which tasks merge before the shuffle, so a line on
 every page of the web costs a kilobyte per task. Only lines whose estimate lies near the threshold
 are counted exactly.
+
+Spread alone would also take every line of an article that many sites have copied. So
+:func:`template_lines` counts a site only where the line stands beside text of a page's own.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.files import OwnFolder
 from eventlens.llm.columns import let, unused_name
 from eventlens.llm.ragged import lists_from, look_up, offsets_of, owners_of
 from eventlens.session import materialized, scratch_folder
 
+MIN_SITES = 10
+
+_MAX_BROADCAST_LINES = 4_000_000
+_PADDING = " \t\r"
+# Scattered edits change most long lines of a copy, but seldom within their first few words.
+_OPENING_CHARS = 24
 _SKETCH_BITS = 10
 # Six standard errors of such a sketch.
 _DOUBT = 6 * 1.04 / math.sqrt(2**_SKETCH_BITS)
 
+_Hash = Callable[[Column], Column]
+
+
+def template_lines(
+    docs: DataFrame,
+    *,
+    text_column: str = "text",
+    site_column: str = "source",
+    min_sites: int = MIN_SITES,
+    max_broadcast_lines: int = _MAX_BROADCAST_LINES,
+) -> DataFrame:
+    """The lines that at least ``min_sites`` different sites carry in texts that are not copies.
+
+    A text is a copy, exact or edited, if over half of its characters are in lines whose opening
+    is on that many sites. Its body is therefore not listed, while a footer that it shares with
+    unrelated texts is. Of other equal texts, only the first site by name counts. Lines and null
+    sites are as in :func:`boilerplate_lines`, and ``max_broadcast_lines`` as in
+    :func:`remove_lines`.
+
+    Returns:
+        The columns of :func:`boilerplate_lines`.
+    """
+    pages = docs.select(text_column, site_column).toDF("text", "site").dropna()
+
+    def shared_unless_copied(lines: Column) -> Column:
+        shared = F.transform("places", lambda place: lines[place])
+        is_own = 2 * _characters(shared) <= _characters(lines)
+        return F.when(is_own, F.transform(shared, _line_hash))
+
+    candidates = F.when(F.array_size("places") > 0, let(_lines("text"), shared_unless_copied))
+    with scratch_folder(docs.sparkSession, "templates") as folder:
+        openings = _widespread(_site_lines(pages, "text", "site", _opening_hash), min_sites, folder)
+        marked = _with_places(pages, "text", openings, _opening_hash, "places", max_broadcast_lines)
+        lines = marked.select(F.xxhash64("text").alias("digest"), "site", F.explode(candidates))
+        lines = lines.groupBy("digest", F.col("col").alias("line_hash"))
+        lines = lines.agg(F.xxhash64(F.min("site")).alias("site")).drop("digest")
+        return _widespread(materialized(lines, folder), min_sites)
+
 
 def boilerplate_lines(
     docs: DataFrame, *, text_column: str = "text", site_column: str = "source", min_sites: int = 10
 ) -> DataFrame:
-    """The lines that at least ``min_sites`` different sites carry.
+    """The lines that at least ``min_sites`` different sites carry, those of copied texts included.
 
     Lines end at line feeds, and are compared without surrounding spaces, tabs and carriage returns.
     Blank lines never count. A null site is no site, and repeats within a site change nothing.
@@ -35,22 +84,7 @@ def boilerplate_lines(
     Returns:
         ``line_hash``, ``sites`` and ``is_exact``, which is false where ``sites`` is an estimate.
     """
-    if min_sites < 2:
-        raise ValueError(f"Boilerplate takes at least two sites, got {min_sites}.")
-    site = F.xxhash64(site_column).alias("site")
-    lines = docs.where(F.col(site_column).isNotNull())
-    lines = lines.select(site, F.explode(_lines(text_column)).alias("line"))
-    lines = lines.select("site", _line_hash(F.col("line")).alias("line_hash")).dropna()
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", _SKETCH_BITS)).alias("sites")
-    sites, margin = F.col("sites"), 1 + _DOUBT * min_sites
-    with scratch_folder(docs.sparkSession, "boilerplate") as folder:
-        spread = lines.groupBy("line_hash").agg(estimate).where(sites >= min_sites - margin)
-        spread = materialized(spread, folder)
-        is_clear = sites > min_sites + margin
-        doubtful = lines.distinct().join(spread.where(~is_clear), "line_hash", "left_semi")
-        counted = doubtful.groupBy("line_hash").agg(F.count("*").alias("sites"))
-        counted = counted.where(sites >= min_sites).withColumn("is_exact", F.lit(True))
-        return materialized(counted.union(spread.where(is_clear).select("*", F.lit(False))))
+    return _widespread(_site_lines(docs, text_column, site_column, _line_hash), min_sites)
 
 
 def remove_lines(
@@ -58,7 +92,7 @@ def remove_lines(
     boilerplate: DataFrame,
     *,
     text_column: str = "text",
-    max_broadcast_lines: int = 4_000_000,
+    max_broadcast_lines: int = _MAX_BROADCAST_LINES,
 ) -> DataFrame:
     """Take every line listed in ``boilerplate`` out of whole texts, and add ``n_removed_lines``.
 
@@ -71,11 +105,7 @@ def remove_lines(
             spares the texts a shuffle. More are joined, with the same result.
     """
     doomed = unused_name(docs, "doomed")
-    hashes = boilerplate.select("line_hash")
-    if hashes.count() <= max_broadcast_lines:
-        marked = docs.withColumn(doomed, _found_in_tasks(text_column, hashes))
-    else:
-        marked = _found_by_join(docs, text_column, hashes, doomed)
+    marked = _with_places(docs, text_column, boilerplate, _line_hash, doomed, max_broadcast_lines)
 
     def without_doomed(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), doomed)
@@ -87,7 +117,40 @@ def remove_lines(
     return marked.withColumns(changes).drop(doomed)
 
 
-def _found_in_tasks(text_column: str, hashes: DataFrame) -> Column:
+def _site_lines(docs: DataFrame, text_column: str, site_column: str, hash_of: _Hash) -> DataFrame:
+    site = F.xxhash64(site_column).alias("site")
+    lines = docs.where(F.col(site_column).isNotNull())
+    lines = lines.select(site, F.explode(_lines(text_column)).alias("line"))
+    return lines.select("site", hash_of(F.col("line")).alias("line_hash")).dropna()
+
+
+def _widespread(lines: DataFrame, min_sites: int, into: OwnFolder | None = None) -> DataFrame:
+    """Of rows of ``site, line_hash``, the hashes with enough different sites."""
+    if min_sites < 2:
+        raise ValueError(f"Boilerplate takes at least two sites, got {min_sites}.")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", _SKETCH_BITS)).alias("sites")
+    sites, margin = F.col("sites"), 1 + _DOUBT * min_sites
+    with scratch_folder(lines.sparkSession, "boilerplate") as folder:
+        spread = lines.groupBy("line_hash").agg(estimate).where(sites >= min_sites - margin)
+        spread = materialized(spread, folder)
+        is_clear = sites > min_sites + margin
+        doubtful = lines.distinct().join(spread.where(~is_clear), "line_hash", "left_semi")
+        counted = doubtful.groupBy("line_hash").agg(F.count("*").alias("sites"))
+        counted = counted.where(sites >= min_sites).withColumn("is_exact", F.lit(True))
+        return materialized(counted.union(spread.where(is_clear).select("*", F.lit(False))), into)
+
+
+def _with_places(
+    docs: DataFrame, text_column: str, listed: DataFrame, hash_of: _Hash, name: str, limit: int
+) -> DataFrame:
+    """``docs`` with the places of their listed lines. A list longer than ``limit`` is joined."""
+    hashes = listed.select("line_hash")
+    if hashes.count() <= limit:
+        return docs.withColumn(name, _found_in_tasks(text_column, hashes, hash_of))
+    return _found_by_join(docs, text_column, hashes, hash_of, name)
+
+
+def _found_in_tasks(text_column: str, hashes: DataFrame, hash_of: _Hash) -> Column:
     """The places of a text's listed lines, by binary search in a copy of the list."""
     listed = np.sort(hashes.toArrow()["line_hash"].to_numpy())
 
@@ -100,15 +163,17 @@ def _found_in_tasks(text_column: str, hashes: DataFrame) -> Column:
         return lists_from(within_text.astype(np.int32), np.searchsorted(found, offsets))
 
     # A generator keeps Spark from copying the function into each filter on the cleaned text.
-    return F.explode(F.array(places(F.transform(_lines(text_column), _line_hash))))
+    return F.explode(F.array(places(F.transform(_lines(text_column), hash_of))))
 
 
-def _found_by_join(docs: DataFrame, text_column: str, hashes: DataFrame, name: str) -> DataFrame:
+def _found_by_join(
+    docs: DataFrame, text_column: str, hashes: DataFrame, hash_of: _Hash, name: str
+) -> DataFrame:
     """``docs`` with the places of their listed lines, which are found once per distinct text."""
     key = unused_name(docs, "digest")
     docs = docs.withColumn(key, F.unhex(F.md5(text_column)))
     lines = docs.select(key, F.posexplode(_lines(text_column)).alias("place", "line"))
-    lines = lines.select(key, "place", _line_hash(F.col("line")).alias("line_hash"))
+    lines = lines.select(key, "place", hash_of(F.col("line")).alias("line_hash"))
     found = lines.join(hashes, "line_hash", "left_semi")
     # Against a stored table, Spark splits the join for a text with very many copies.
     found = materialized(found.groupBy(key).agg(F.collect_set("place").alias(name)))
@@ -119,6 +184,14 @@ def _lines(text_column: str) -> Column:
     return F.split(text_column, "\n")
 
 
+def _characters(lines: Column) -> Column:
+    return F.length(F.array_join(lines, ""))
+
+
 def _line_hash(line: Column) -> Column:
-    content = F.btrim(line, F.lit(" \t\r"))
+    content = F.btrim(line, F.lit(_PADDING))
     return F.when(content != "", F.xxhash64(content))
+
+
+def _opening_hash(line: Column) -> Column:
+    return _line_hash(F.substring(F.ltrim(line, F.lit(_PADDING)), 1, _OPENING_CHARS))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.boilerplate import boilerplate_lines, remove_lines
+from eventlens.llm.boilerplate import remove_lines, template_lines
 from eventlens.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from eventlens.llm.language import fit_languages, identify_languages
 from eventlens.llm.near_duplicates import near_duplicates
@@ -49,9 +49,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources carry."""
+    """Each document's text without the lines that ten or more sources carry outside copies."""
     docs = read_table(spark, data_dir, "documents")
-    return remove_lines(docs, boilerplate_lines(docs)).select("doc_id", "text", "n_removed_lines")
+    return remove_lines(docs, template_lines(docs)).select("doc_id", "text", "n_removed_lines")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

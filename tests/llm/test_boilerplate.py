@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm.boilerplate import boilerplate_lines, remove_lines
+from eventlens.llm.boilerplate import boilerplate_lines, remove_lines, template_lines
 from eventlens.llm.queries import cleaned_documents
-from tests.llm.corpus import ODD_TEXTS, by_id, table
+from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 from tests.support import assert_same_rows, defined
 
 SCHEMA = "doc_id long, text string, source string"
@@ -49,5 +51,22 @@ def test_lines_near_a_high_threshold_are_counted_exactly(spark):
     assert found[-1] == (pytest.approx(9_000, rel=0.15), False)
 
 
+@BOTH_WAYS
+def test_exact_and_edited_copies_lose_only_the_footer_of_unrelated_texts(spark, limit):
+    # The texts and their edits are made up for the test.
+    random = Random(3)
+    article = [prose(random, 30) for _ in range(3)]
+    edited = (
+        [line if at == n % 3 else f"{line} edit{n}" for at, line in enumerate(article)]
+        for n in range(12)
+    )
+    bodies = ["\n".join(lines) for lines in (*12 * [article], *edited)]
+    bodies += [prose(random, 30) for _ in range(3)]
+    rows = [(n, f"{body}\nmenu", f"s{n % 12}") for n, body in enumerate(bodies)]
+    docs = table(spark, rows, SCHEMA, "site", "places", "digest")
+    listed = template_lines(docs, min_sites=3, max_broadcast_lines=limit)
+    assert by_id(remove_lines(docs, listed), "text") == bodies
+
+
 def test_the_stored_documents_equal_the_sql_definition(spark, stored_dir):
     assert_same_rows(cleaned_documents(spark, stored_dir), defined("cleaned_documents", stored_dir))

@@ -63,5 +63,16 @@ def test_the_packed_tokens_are_those_of_the_cleaned_texts(stage_results, tokeniz
         assert ids == [*tokenizer.encode(row.text).ids, 2]
 
 
+def test_one_copy_of_a_text_on_twelve_sources_is_packed(spark, tmp_path):
+    random = Random(16)
+    text = "\n".join(prose(random, 30) for _ in range(4))
+    docs = table(spark, [(n, text, "north", f"s{n}", len(text)) for n in range(12)], DOCUMENTS)
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_each):
+        docs = materialized(stage(spark, docs, str(tmp_path)))
+    assert docs["doc_id", "text"].collect() == [(0, text)]
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert {piece.doc_id for piece in packed.collect()} == {0}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
