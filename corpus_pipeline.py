@@ -41,7 +41,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources carry, and the texts that had nothing else.
+    """Remove the lines that three or more sources carry, and the texts that had nothing else.
 
     Copies of a text don't count as its sources, so they reach the next stage, which keeps one.
     ``n_chars`` is counted anew. Texts that came in null or blank stay.

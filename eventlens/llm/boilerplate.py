@@ -24,8 +24,6 @@ from eventlens.llm.columns import let, unused_name
 from eventlens.llm.ragged import lists_from, look_up, offsets_of, owners_of
 from eventlens.session import materialized, scratch_folder
 
-MIN_SITES = 10
-
 _MAX_BROADCAST_LINES = 4_000_000
 _PADDING = " \t\r"
 # Scattered edits change most long lines of a copy, but seldom within their first few words.
@@ -42,7 +40,7 @@ def template_lines(
     *,
     text_column: str = "text",
     site_column: str = "source",
-    min_sites: int = MIN_SITES,
+    min_sites: int = 3,
     max_broadcast_lines: int = _MAX_BROADCAST_LINES,
 ) -> DataFrame:
     """The lines that at least ``min_sites`` different sites carry in texts that are not copies.

@@ -1,4 +1,4 @@
--- Each document without the lines that ten or more sources carry outside copies.
+-- Each document without the lines that three or more sources carry outside copies.
 WITH split AS (
     SELECT doc_id, source, digest, unnest(string_split(text, chr(10))) AS line,
         generate_subscripts(string_split(text, chr(10)), 1) AS place,
@@ -9,7 +9,7 @@ WITH split AS (
     FROM split
 ), common_openings AS (
     SELECT opening FROM lines WHERE opening != '' GROUP BY opening
-    HAVING count(DISTINCT source) >= 10
+    HAVING count(DISTINCT source) >= 3
 ), distinct_texts AS (
     SELECT digest, place, line, content, opening, min(source) AS source FROM lines GROUP BY ALL
 ), copies AS (
@@ -18,7 +18,7 @@ WITH split AS (
 ), templates AS (
     SELECT content FROM distinct_texts ANTI JOIN copies USING (digest)
     WHERE content != '' GROUP BY content
-    HAVING count(DISTINCT source) >= 10
+    HAVING count(DISTINCT source) >= 3
 ), judged AS (
     SELECT *, content IN (FROM templates) AS goes FROM lines
 ), cleaned AS (

@@ -49,7 +49,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources carry outside copies."""
+    """Each document's text without the lines that three or more sources carry outside copies."""
     docs = read_table(spark, data_dir, "documents")
     return remove_lines(docs, template_lines(docs)).select("doc_id", "text", "n_removed_lines")
 

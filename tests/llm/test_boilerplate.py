@@ -68,5 +68,13 @@ def test_exact_and_edited_copies_lose_only_the_footer_of_unrelated_texts(spark,
     assert by_id(remove_lines(docs, listed), "text") == bodies
 
 
+def test_a_notice_on_three_sources_goes_and_a_line_on_two_stays(spark, tmp_path):
+    # The texts are made up for the test.
+    bodies = [prose(Random(n), 40) + "\nquoted twice" * (n < 2) for n in range(3)]
+    rows = [(n, f"{body}\nAll rights reserved.", f"s{n}") for n, body in enumerate(bodies)]
+    table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(cleaned_documents(spark, str(tmp_path)), "text") == bodies
+
+
 def test_the_stored_documents_equal_the_sql_definition(spark, stored_dir):
     assert_same_rows(cleaned_documents(spark, stored_dir), defined("cleaned_documents", stored_dir))
