@@ -18,6 +18,10 @@ from eventlens.llm.columns import count_below, let, text_or_empty
 WORDS = r"\s+"
 CHARACTERS = ""
 
+# At each character, the run of up to four that starts there. Single characters are so few that
+# unrelated texts would share most of their k-mers.
+_CHARACTER_RUNS = r"(?s)(?=(.{1,4}))."
+
 # A k-mer is one long: its hash in the high half and its position in the low half.
 _POSITION = 2**32 - 1
 _HASH = ~_POSITION
@@ -31,6 +35,7 @@ def fingerprint_documents(
     k: int = 2,
     tuple_length: int = 2,
     parts: int = 64,
+    max_unit_bytes: int = 16,
 ) -> DataFrame:
     """Add each whole text's ``signature``, an array of integers, replacing a column of that name.
 
@@ -43,16 +48,18 @@ def fingerprint_documents(
         k: The units in a k-mer.
         tuple_length: The minimal k-mers behind a part. More react more strongly to order.
         parts: The length of the signature.
+        max_unit_bytes: A unit that is longer in UTF-8 is replaced by all its overlapping runs of
+            characters, so that texts without separators react to edits too.
     """
-    if min(k, tuple_length, parts) < 1:
-        raise ValueError("k, tuple_length and parts must be positive.")
+    if min(k, tuple_length, parts, max_unit_bytes) < 1:
+        raise ValueError("k, tuple_length, parts and max_unit_bytes must be positive.")
 
     def signature(kmers: Column) -> Column:
         ring = F.sort_array(let(F.sort_array(kmers), _numbered))
         return let(ring, lambda placed: _tuple_hashes(kmers, placed, tuple_length, parts))
 
     padding = F.array_repeat(F.lit(""), max(k - 1, 1))
-    units = F.concat(padding, F.array_remove(F.split(text_or_empty(text_column), separator), ""))
+    units = F.concat(padding, _units(text_or_empty(text_column), separator, max_unit_bytes))
     kmers = let(F.concat(units, padding), lambda padded: _kmers(padded, k))
     return docs.withColumn("signature", let(kmers, signature))
 
@@ -69,6 +76,14 @@ def as_hex(signature: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _units(text: Column, separator: str, max_bytes: int) -> Column:
+    def pieces(unit: Column) -> Column:
+        runs = F.regexp_extract_all(unit, F.lit(_CHARACTER_RUNS))
+        return F.when(F.octet_length(unit) > max_bytes, runs).otherwise(F.array(unit))
+
+    return F.flatten(F.transform(F.array_remove(F.split(text, separator), ""), pieces))
+
+
 def _kmers(units: Column, k: int) -> Column:
     def kmer(at: Column) -> Column:
         return F.xxhash64(*(units[at + step] for step in range(k))).bitwiseAND(_HASH).bitwiseOR(at)

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import pairwise
 from random import Random
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -58,6 +59,17 @@ def test_likeness_falls_with_the_edit_distance(spark):
     assert near[0] == 1 and near[-1] == 0 and all(more > less for more, less in pairwise(near))
 
 
+@pytest.mark.parametrize("first", ["a", "一", "😀"], ids=["latin", "han", "emoji"])
+def test_likeness_of_unspaced_texts_falls_with_the_edit_distance(spark, first):
+    # The texts are made up for the test.
+    random, alphabet = Random(8), [chr(ord(first) + step) for step in range(26)]
+    text, other = ("".join(random.choices(alphabet, k=1_000)) for _ in range(2))
+    edits = [text[: 1_000 - n] + other[:n] for n in (0, 50, 250, 500, 1_000)]
+    near = likeness_to_first(spark, [*edits, first + text])
+    assert near.pop() > 0.95
+    assert near[0] == 1 and near[-1] == 0 and all(more > less for more, less in pairwise(near))
+
+
 def test_order_and_repetition_count_although_the_set_is_the_same(spark):
     words = [f"w{number}" for number in range(600)]
     swapped = " ".join(words[300:] + words[:300])
