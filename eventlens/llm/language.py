@@ -26,6 +26,7 @@ from eventlens.session import materialized, scratch_folder
 UNDETERMINED = "und"
 
 _CALIBRATION_FOLDS = 10
+_TIE_LOTS = 256
 # A language with few calibration texts is given the doubt of one more, this many bits off.
 _PRIOR_DEVIATION = 1.5
 # The cost of one character varies by about this many bits, which a short text can't average out.
@@ -75,7 +76,8 @@ def fit_languages(
 
     Args:
         max_grams: The most n-grams in all models together, which bounds what is collected and sent
-            to tasks. Languages share it equally; beyond it, their rarest n-grams back off.
+            to tasks. Only beyond it are models pruned: small ones stay whole, the large ones share
+            all the rest equally, and their rarest n-grams back off.
     """
     text = text_or_empty(text_column)
     is_spare = F.pmod(F.xxhash64(text), _CALIBRATION_FOLDS) == 0
@@ -131,14 +133,29 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _most_frequent(shares: DataFrame, max_grams: int) -> DataFrame:
-    """Each model's n-grams down to the lowest power of two in occurrences that still fits."""
-    shares = shares.withColumn("level", F.floor(F.log2("occurrences")))
-    languages = shares.select("lang").distinct().count()
-    so_far = F.sum("count").over(Window.partitionBy("use", "lang").orderBy(F.desc("level")))
-    levels = shares.groupBy("use", "lang", "level").count().withColumn("so_far", so_far)
-    fitting = levels.where(F.col("so_far") * languages <= max_grams)
-    # Every fitting level has an n-gram, so `max_grams` bounds this side too.
-    return shares.join(F.broadcast(fitting), ["use", "lang", "level"], "left_semi")
+    """Each model's most frequent n-grams, as many as fit. Ties are broken by a hash."""
+    limit = _grams_per_model(shares, max_grams)
+    if limit is None:
+        return shares
+    # Ranks are added up from the sizes of lots, so that no task sorts a whole model.
+    lot = ["use", "lang", "occurrences", "lot"]
+    shares = shares.withColumn("lot", F.pmod(F.xxhash64("gram"), _TIE_LOTS))
+    by_frequency = Window.partitionBy("use", "lang").orderBy(F.desc("occurrences"), "lot")
+    room = limit - F.sum("count").over(by_frequency) + F.col("count")
+    lots = shares.groupBy(*lot).count().withColumn("room", room).where(F.col("room") > 0)
+    rank = F.row_number().over(Window.partitionBy(*lot).orderBy("gram"))
+    return shares.join(lots, lot).withColumn("rank", rank).where(F.col("rank") <= F.col("room"))
+
+
+def _grams_per_model(shares: DataFrame, max_grams: int) -> int | None:
+    """The size that is left for each large model once the small ones are whole. None if all fit."""
+    size, ascending = F.col("count"), Window.orderBy("count", "lang")
+    smaller = F.sum(size).over(ascending) - size
+    remaining = F.count("*").over(ascending.rowsBetween(0, Window.unboundedFollowing))
+    sizes = shares.where(F.col("use") == "final").groupBy("lang").count()
+    sizes = sizes.withColumn("limit", F.floor((max_grams - smaller) / remaining))
+    total, limit = sizes.agg(F.zeroifnull(F.sum(size)), F.max("limit")).first()
+    return limit if total > max_grams else None
 
 
 def _models(shares: pa.Table) -> dict[str, CharacterModel]:

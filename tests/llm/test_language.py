@@ -81,6 +81,21 @@ def test_pruned_models_keep_their_bound_and_still_tell_languages_apart(spark):
     assert by_id(identify_languages(documents(spark, texts), pruned), "lang_pred") == [*SYLLABLES]
 
 
+@pytest.mark.parametrize("lacking", [0, 300])
+def test_large_models_get_the_room_that_small_ones_leave(spark, lacking):
+    def sizes(**options) -> dict[str, int]:
+        return {name: len(it.grams) for name, it in fit_languages(docs, **options).models.items()}
+
+    rare = [("ab", f"rare{number}") for number in range(30)]
+    docs = table(spark, TRAINING + rare, SCHEMA)
+    whole = sizes()
+    max_grams = sum(whole.values()) - lacking
+    kept = sizes(max_grams=max_grams)
+    assert all(kept[name] == whole[name] for _, name in rare)
+    assert max_grams - len(SYLLABLES) < sum(kept.values()) <= max_grams
+    assert lacking or kept == whole
+
+
 def test_held_out_accuracy_on_the_stored_documents(spark, stored_dir):
     docs = read_table(spark, stored_dir, "documents")
     held_out = document_languages(spark, stored_dir).join(docs, "doc_id").where("held_out")
