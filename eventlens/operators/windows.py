@@ -6,12 +6,16 @@ by their end, ``window_end_s``. A window without rows gives no row.
 A stream is grouped with Spark's ``window`` function, which copies each row into all of its windows.
 A table is grouped by blocks of twelve windows instead, with one aggregate column per window. That
 takes the same single shuffle, and moves about a sixth of the rows.
+
+Blocks and their windows take far more memory than the events do. So a table that is too large for
+the session's shuffle partitions is first reduced to one narrow row per key and span. A second
+shuffle deals those out to as many tasks as the size of its files calls for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from eventlens.functions.numbers import floor_to
 from eventlens.functions.times import epoch_seconds
 from eventlens.operators.measures import Measure, aggregates, row_count
 from eventlens.operators.watermarks import EVENT_TIME, Watermark
+from eventlens.session import tasks_for_files
 
 WINDOW_END = "window_end_s"
 
@@ -142,7 +147,8 @@ def sliding_distinct_count(
         members = events.groupBy(_spark_window(window), *keys, member).agg(*aggregates(measures))
         windows = members.groupBy("window", *keys).agg(*aggregates(merged))
         return windows.select(*keys, F.unix_seconds("window.end").alias(WINDOW_END), *merged)
-    members = _aggregate_blocks(window.with_span(events, time), [*keys, member], window, measures)
+    spans = window.with_span(events, time)
+    members = _aggregate_blocks(_with_blocks(spans, window), [*keys, member], measures)
     cells = {_FILLED: F.bit_or(_FILLED)}
     for place in _PLACES:
         cells[_cell(name, place)] = F.expr(f"sum(getbit({_FILLED}, {place}))")
@@ -166,7 +172,14 @@ def aggregate_spans(
     """
     if window.size_s == window.slide_s:
         return rows.groupBy(*keys, F.col(FIRST_END).alias(WINDOW_END)).agg(*aggregates(measures))
-    blocks = _aggregate_blocks(rows, keys, window, measures)
+    tasks = tasks_for_files(rows.sparkSession, rows.inputFiles())
+    if tasks and all(it.merge for it in measures.values()):
+        parts, measures = _in_parts(rows, [*keys, FIRST_END, LAST_END], measures)
+        # Ranges keep a task to a few windows, so that it has few top rows and writes few dates.
+        placed = _with_blocks(parts, window).repartitionByRange(tasks, _BLOCK, *keys)
+    else:
+        placed = _with_blocks(rows, window)
+    blocks = _aggregate_blocks(placed, keys, measures)
     if ranks is not None:
         blocks = _contenders(blocks, next(iter(measures)), ranks)
     return _windows_of_blocks(blocks, keys, window, list(measures))
@@ -230,27 +243,44 @@ def _cell(name: str, place: int) -> str:
     return f"_{name}_{place}"
 
 
-def _aggregate_blocks(
-    rows: DataFrame, keys: Sequence[str], window: Sliding, measures: Mapping[str, Measure]
-) -> DataFrame:
-    """One row per key and block, with a cell for each measure and window."""
+def _in_parts(
+    rows: DataFrame, groups: Sequence[str], measures: Mapping[str, Measure]
+) -> tuple[DataFrame, dict[str, Measure]]:
+    """One partial result per group, and the measures that merge those without widening a type."""
+    if not measures:
+        return rows.select(*groups).distinct(), {}
+    columns = {name: f"_{name}_part" for name in measures}
+    parts = rows.groupBy(*groups).agg(*aggregates({columns[it]: measures[it] for it in measures}))
+
+    def merged(name: str) -> Measure:
+        measure, kind = measures[name].of_parts(columns[name]), parts.schema[columns[name]].dataType
+        return replace(measure, aggregate=lambda value: measure.aggregate(value).cast(kind))
+
+    return parts, {name: merged(name) for name in measures}
+
+
+def _with_blocks(rows: DataFrame, window: Sliding) -> DataFrame:
+    """Copy each row into the blocks of its span, with the bits of the windows that hold it."""
     block_s = len(_PLACES) * window.slide_s
     first_block = f"{FIRST_END} - pmod({FIRST_END} - {window.size_s}, {block_s})"
     first = f"greatest(({FIRST_END} - {_BLOCK}) div {window.slide_s}, {_PLACES[0]})"
     last = f"least(({LAST_END} - {_BLOCK}) div {window.slide_s}, {_PLACES[-1]})"
     bits_first_to_last = f"shiftleft(2, int({last})) - shiftleft(1, int({first}))"
+    blocks = f"explode(sequence({first_block}, {LAST_END}, {block_s})) AS {_BLOCK}"
+    return rows.selectExpr("*", blocks).selectExpr("*", f"{bits_first_to_last} AS {_FILLED}")
+
+
+def _aggregate_blocks(
+    placed: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per key and block, with a cell for each measure and window."""
     counts_at = [F.expr(f"getbit({_FILLED}, {place}) = 1") for place in _PLACES]
     cells = (
         measure.aggregate(F.when(counts_at[place], measure.value)).alias(_cell(name, place))
         for name, measure in measures.items()
         for place in _PLACES
     )
-    return (
-        rows.selectExpr("*", f"explode(sequence({first_block}, {LAST_END}, {block_s})) AS {_BLOCK}")
-        .selectExpr("*", f"{bits_first_to_last} AS {_FILLED}")
-        .groupBy(*keys, _BLOCK)
-        .agg(F.bit_or(_FILLED).alias(_FILLED), *cells)
-    )
+    return placed.groupBy(*keys, _BLOCK).agg(F.bit_or(_FILLED).alias(_FILLED), *cells)
 
 
 def _contenders(blocks: DataFrame, count: str, ranks: int) -> DataFrame:

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from statistics import fmean
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.files import OwnFolder
+from eventlens.files import Files, OwnFolder
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Events take up to seventy times their stored size once they are spread over windows and sorted.
+_FILE_BYTES_PER_TASK = 2 << 20
+_MAX_TASKS = 1 << 15
+_MEASURED_FILES = 64
+
 # Without it, one thread would take another's passing defaults for the user's own settings.
 _settings_lock = threading.RLock()
 
@@ -31,6 +39,19 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def tasks_for_files(spark: SparkSession, uris: Sequence[str]) -> int | None:
+    """How many tasks some ``inputFiles()`` call for, or None if :func:`task_count` is enough.
+
+    The size of many files is estimated from a few of them.
+    """
+    if not uris:
+        return None
+    files, measured = Files(spark), sorted(uris)[:: math.ceil(len(uris) / _MEASURED_FILES)]
+    size = len(uris) * fmean(files.size(unquote(uri)) for uri in measured)
+    tasks = min(math.ceil(size / _FILE_BYTES_PER_TASK), _MAX_TASKS)
+    return tasks if tasks > task_count(spark) else None
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
