@@ -106,18 +106,20 @@ def sliding_counts(
     name: str,
     *,
     ranks: int | None = None,
+    tasks: int | None = None,
     where: Column | None = None,
     watermark: Watermark | None = None,
 ) -> DataFrame:
     """Count a table or a stream per key and window, as ``key, window_end_s, name``.
 
-    ``ranks`` is as for :func:`aggregate_spans`, and the rest as for :func:`sliding_aggregate`.
+    ``ranks`` and ``tasks`` are as for :func:`aggregate_spans`, and the rest as for
+    :func:`sliding_aggregate`.
     """
     measures = {name: row_count()}
     if events.isStreaming:
         return sliding_aggregate(events, [key], window, measures, where=where, watermark=watermark)
     spans = window.with_span(_timed(events, "epoch_s", where, None))
-    return aggregate_spans(spans, [key], window, measures, ranks)
+    return aggregate_spans(spans, [key], window, measures, ranks, tasks)
 
 
 def sliding_distinct_count(
@@ -163,16 +165,19 @@ def aggregate_spans(
     window: Sliding,
     measures: Mapping[str, Measure],
     ranks: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Aggregate a table per key and window, counting each row in the windows of its span.
 
     Args:
         ranks: Tells that only each window's so many highest counts, by the first measure, matter.
             Most other keys are then dropped before they are expanded, but none that could tie.
+        tasks: How many tasks the rows call for. By default their files tell, but cached rows and
+            those of a micro-batch have none.
     """
     if window.size_s == window.slide_s:
         return rows.groupBy(*keys, F.col(FIRST_END).alias(WINDOW_END)).agg(*aggregates(measures))
-    tasks = tasks_for_files(rows.sparkSession, rows.inputFiles())
+    tasks = tasks or tasks_for_files(rows.sparkSession, rows.inputFiles())
     if tasks and all(it.merge for it in measures.values()):
         parts, measures = _in_parts(rows, [*keys, FIRST_END, LAST_END], measures)
         # Ranges keep a task to a few windows, so that it has few top rows and writes few dates.

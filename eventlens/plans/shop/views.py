@@ -11,7 +11,7 @@ from eventlens.functions.nulls import all_known
 from eventlens.functions.times import utc_date
 from eventlens.operators.watermarks import Watermark
 from eventlens.operators.windows import LAST_HOUR, WINDOW_END, Sliding, sliding_counts
-from eventlens.session import cached, scratch_folder
+from eventlens.session import cached, scratch_folder, tasks_for_files
 from eventlens.sinks import UpsertTable
 from eventlens.sources import BEHAVIOR, FileSource, read_table, schemas, stored_source
 
@@ -41,14 +41,22 @@ def count_views(
     window: Sliding = LAST_HOUR,
     watermark: Watermark | None = None,
     ranks: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The views in a table or a stream of shop events, as ``item_id, window_end_s, views``.
 
-    With ``ranks``, items that can't be among a window's so many first may be left out.
+    With ``ranks``, items that can't be among a window's so many first may be left out. ``tasks``
+    is as for :func:`sliding_counts`.
     """
-    is_view = is_behavior(VIEW)
     return sliding_counts(
-        events, "item_id", window, "views", ranks=ranks, where=is_view, watermark=watermark
+        events,
+        "item_id",
+        window,
+        "views",
+        ranks=ranks,
+        tasks=tasks,
+        where=is_behavior(VIEW),
+        watermark=watermark,
     )
 
 
@@ -80,11 +88,18 @@ def run_view_count_merge(
     if not _HISTORY_BATCH < delivery <= table.changes.newest() + 1:
         raise ValueError(f"Delivery {delivery} does not follow on from what {output} holds.")
     events = BEHAVIOR.parse(source.table(spark, schemas.LINES), strict=strict)
+    count_tasks = tasks_for_files(spark, events.inputFiles())
     with cached(events.select("item_id", "behavior", "epoch_s")) as delivered:
-        stored = table.read(before=delivery).where(F.col(WINDOW_DATE).isin(_dates(delivered)))
+        dates = _dates(delivered)
+        counts = count_views(delivered, tasks=count_tasks)
+        # The join sorts both of its sides, so it takes as many tasks as the larger one calls for.
+        stored_tasks = tasks_for_files(spark, _files_of(table.read(before=delivery), dates))
+        if tasks := max(filter(None, [count_tasks, stored_tasks]), default=None):
+            counts = counts.repartition(tasks, *table.keys)
+        stored = table.read(before=delivery, tasks=tasks).where(F.col(WINDOW_DATE).isin(dates))
         stored = stored.select(*table.keys, F.col("views").alias("stored_views"))
         # The counts compress so well that Spark would take millions of them for a small table.
-        both = count_views(delivered).join(stored.hint("merge"), table.keys, "left")
+        both = counts.join(stored.hint("merge"), table.keys, "left")
         table.upsert(_as_stored(both, F.zeroifnull("stored_views")), delivery)
 
 
@@ -110,6 +125,11 @@ def _dates(events: DataFrame) -> list[date]:
     return [row[0] for row in events.select(F.explode(dates)).distinct().collect()]
 
 
+def _files_of(counts: DataFrame, dates: list[date]) -> list[str]:
+    folders = {f"{WINDOW_DATE}={it}" for it in dates}
+    return [uri for uri in counts.inputFiles() if uri.split("/")[-2] in folders]
+
+
 def _as_stored(counts: DataFrame, views_before: Column) -> DataFrame:
     return counts.select(
         "item_id",

@@ -192,11 +192,18 @@ class UpsertTable:
                 self._snapshots.append(self.read(before=batch_id + 1), batch_id)
         return written
 
-    def read(self, *, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        *,
+        before: int | None = None,
+        keys_of: DataFrame | None = None,
+        tasks: int | None = None,
+    ) -> DataFrame:
         """The current rows, or those before a batch.
 
         Args:
             keys_of: Limits the rows to its keys, and the scan to its partitions.
+            tasks: Deals the rows out by key to so many tasks, before the newest are picked.
         """
         last = self.changes.newest() if before is None else before - 1
         base, first = self._base(last)
@@ -209,6 +216,8 @@ class UpsertTable:
                 touched = [row[0] for row in keys_of.select(name).distinct().collect()]
                 versions = versions.where(F.col(name).isin(touched))
             versions = versions.join(keys_of.select(*self.keys), self.keys, "left_semi")
+        if tasks is not None:
+            versions = versions.repartition(tasks, *self.keys)
         if last > first:
             # Grouping by the partition too lets a filter on it reach the files.
             groups = [it for it in columns if it in (*self.keys, *self.changes.partition_by)]

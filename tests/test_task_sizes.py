@@ -11,7 +11,8 @@ from eventlens import session
 from eventlens.operators.measures import maximum, mean, row_count, total
 from eventlens.operators.windows import Sliding, sliding_aggregate
 from eventlens.plans.index import queries
-from eventlens.plans.shop.views import item_window_counts, read_history
+from eventlens.plans.shop.views import item_window_counts, item_window_counts_merge, read_history
+from eventlens.sinks import UpsertTable
 from tests.support import assert_same_rows, defined, numbered, write_feeds
 
 SHAPES = [Sliding(700, 500), Sliding(8_700, 300)]
@@ -64,3 +65,19 @@ def test_dealt_out_measures_keep_their_values_and_types(spark, tmp_path, window)
         dealt, plain = (sliding_aggregate(it, keys, window, measures) for it in (stored, unstored))
         assert dealt.dtypes == plain.dtypes
         assert_same_rows(dealt, plain)
+
+
+def test_a_task_merges_no_more_counts_when_the_tables_grow(spark, tmp_path):
+    folders = [shop_dir(tmp_path, it) for it in (1_000, 4_000)]
+    small, large = (item_window_counts_merge(spark, it) for it in folders)
+    file = F.input_file_name()
+    assert largest_share(large, file) < 2 * largest_share(small, file)
+    assert_same_rows(small, defined("item_window_counts_merge", folders[0]))
+
+
+def test_a_dealt_out_table_has_the_newest_row_of_each_key(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    for batch, ids in enumerate([100, 40]):
+        table.upsert(spark.range(ids).withColumn("version", F.lit(batch)), batch)
+    assert table.read(tasks=5).rdd.getNumPartitions() == 5
+    assert_same_rows(table.read(tasks=5), [(it, int(it < 40)) for it in range(100)])
