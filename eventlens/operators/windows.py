@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import floor_to
 from eventlens.functions.times import epoch_seconds
-from eventlens.operators.measures import Measure, aggregates, row_count
+from eventlens.operators.measures import Measure, aggregates, row_count, total
 from eventlens.operators.watermarks import EVENT_TIME, Watermark
 from eventlens.session import tasks_for_files
 
@@ -37,6 +37,8 @@ _BLOCK = "_block"
 _FILLED = "_filled"
 _PLACES = range(12)
 
+_SALT = "_salt"
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -149,12 +151,23 @@ def sliding_distinct_count(
         members = events.groupBy(_spark_window(window), *keys, member).agg(*aggregates(measures))
         windows = members.groupBy("window", *keys).agg(*aggregates(merged))
         return windows.select(*keys, F.unix_seconds("window.end").alias(WINDOW_END), *merged)
-    spans = window.with_span(events, time)
-    members = _aggregate_blocks(_with_blocks(spans, window), [*keys, member], measures)
-    cells = {_FILLED: F.bit_or(_FILLED)}
+    cells = {_FILLED: Measure(F.col(_FILLED), F.bit_or, F.bit_or)}
     for place in _PLACES:
-        cells[_cell(name, place)] = F.expr(f"sum(getbit({_FILLED}, {place}))")
+        cells[_cell(name, place)] = total(F.expr(f"getbit({_FILLED}, {place})"))
         cells |= {_cell(it, place): measures[it].of_parts(_cell(it, place)) for it in measures}
+    spans = window.with_span(events, time)
+    # Under a collation, equal members can have different hashes, and so different salts.
+    is_collated = " collate " in spans.select(member).schema.simpleString()
+    if not is_collated and (tasks := tasks_for_files(spans.sparkSession, spans.inputFiles())):
+        parts, merged = _in_parts(spans, [*keys, member, FIRST_END, LAST_END], measures)
+        # A member has one salt, so a key's members can be counted per salt and then added up.
+        salted = parts.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(tasks)))
+        placed = _with_blocks(salted.repartition(tasks, *keys, _SALT), window)
+        members = _aggregate_blocks(placed, [*keys, _SALT, member], merged)
+        members, cells = _in_parts(members, [*keys, _SALT, _BLOCK], cells)
+        members = members.repartition(tasks, *keys, _BLOCK)
+    else:
+        members = _aggregate_blocks(_with_blocks(spans, window), [*keys, member], measures)
     blocks = members.groupBy(*keys, _BLOCK).agg(*aggregates(cells))
     return _windows_of_blocks(blocks, keys, window, [name, *measures])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens import session
 from eventlens.operators.measures import maximum, mean, row_count, total
-from eventlens.operators.windows import Sliding, sliding_aggregate
+from eventlens.operators.windows import LAST_HOUR, Sliding, sliding_aggregate, sliding_distinct_count
 from eventlens.plans.index import queries
 from eventlens.plans.shop.views import item_window_counts, item_window_counts_merge, read_history
 from eventlens.sinks import UpsertTable
@@ -81,3 +81,32 @@ def test_a_dealt_out_table_has_the_newest_row_of_each_key(spark, tmp_path):
         table.upsert(spark.range(ids).withColumn("version", F.lit(batch)), batch)
     assert table.read(tasks=5).rdd.getNumPartitions() == 5
     assert_same_rows(table.read(tasks=5), [(it, int(it < 40)) for it in range(100)])
+
+
+def test_a_task_holds_no_more_distinct_counts_when_the_table_grows(spark, tmp_path):
+    folders = [shop_dir(tmp_path, it) for it in (1_000, 4_000)]
+    small, large = (
+        sliding_distinct_count(read_history(spark, it), ["item_id"], LAST_HOUR, "user_id", "users")
+        for it in folders
+    )
+    assert largest_share(large) < 2 * largest_share(small)
+    name = "hot_items_by_viewers"
+    assert_same_rows(queries()[name](spark, folders[1]), defined(name, folders[1]))
+
+
+@pytest.mark.parametrize("keys, window", [(["item_id"], SHAPES[0]), ([], SHAPES[1])], ids=str)
+def test_dealt_out_distinct_counts_keep_their_values_and_types(spark, tmp_path, keys, window):
+    stored = read_history(spark, shop_dir(tmp_path, 1_000))
+    dealt, plain = (
+        sliding_distinct_count(it, keys, window, "user_id", "users", mergeable_measures())
+        for it in (stored, spark.createDataFrame(stored.toArrow()))
+    )
+    assert dealt.dtypes == plain.dtypes
+    assert_same_rows(dealt, plain)
+
+
+def test_members_that_a_collation_makes_equal_count_once(spark, tmp_path):
+    spelling = F.expr("elt(int(seq % 3) + 1, 'guest', 'Guest', 'GUEST') COLLATE UTF8_LCASE")
+    events = read_history(spark, shop_dir(tmp_path, 2_000)).withColumn("user", spelling)
+    counts = sliding_distinct_count(events, [], LAST_HOUR, "user", "users")
+    assert_same_rows(counts.select("users").distinct(), [(1,)])
