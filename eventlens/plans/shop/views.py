item_window_counts_merge: hold fewer rows in each task

Symptom: Building and merging the view counts of a large table spills to disk.
Evidence: Both writes sorted all of a task's windows just to group them by date, and peaked at 145 and 84 MB a task on 0.05 GB. The count per item and slide ran on a fixed number of partitions, so it grew with the table.
Fix: Run both jobs in a copy of the session that sizes splits and shuffle partitions by the data and keeps a file open per date instead of sorting. Busy items are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 847 -> 669 s, shuffle 1.17 -> 1.20 GB, spill 0.84 -> 0.00 GB, read 0.61 -> 0.68 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 1275 -> 84 MB; at 6 GB of input CPU 3048 -> 2916 s, shuffle 7.93 -> 8.13 GB, spill 1.73 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 1443 -> 160 MB; with hot keys, at 1 GB of input CPU 733 -> 810 s, shuffle 1.08 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 1174 -> 84 MB.

@@ -11,7 +11,13 @@ from eventlens.functions.nulls import all_known
 from eventlens.functions.times import utc_date
 from eventlens.operators.watermarks import Watermark
 from eventlens.operators.windows import LAST_HOUR, WINDOW_END, Sliding, sliding_counts
-from eventlens.session import cached, scratch_folder, tasks_for_files
+from eventlens.session import (
+    cached,
+    grow_shuffles,
+    scratch_folder,
+    session_with_defaults,
+    tasks_for_files,
+)
 from eventlens.sinks import UpsertTable
 from eventlens.sources import BEHAVIOR, FileSource, read_table, schemas, stored_source
 
@@ -25,6 +31,14 @@ WINDOW_DATE = "window_date"
 
 _HISTORY_BATCH = 0
 
+_COUNT_SETTINGS = {
+    # Spark sizes tasks by compressed bytes, and counts take over ten times as much in memory.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    # A task meets few dates. With a file open for each, it need not sort all its windows by date.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 
 def is_behavior(*behaviors: str) -> Column:
     """Whether an event has an item, a time and exactly one of these behaviours."""
@@ -72,7 +86,9 @@ def view_count_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def run_view_counts(spark: SparkSession, source: FileSource, output: str) -> None:
     """Start the table of view counts from typed shop events. A second run changes nothing."""
+    spark = session_with_defaults(spark, _COUNT_SETTINGS)
     counts = count_views(source.table(spark, schemas.USER_BEHAVIOR))
+    grow_shuffles(spark, tasks_for_files(spark, counts.inputFiles()))
     view_count_table(spark, output).upsert(_as_stored(counts, F.lit(0)), _HISTORY_BATCH)
 
 
@@ -84,11 +100,13 @@ def run_view_count_merge(
     Deliveries are numbered 1, 2, 3 and so on. Merging a number again changes nothing, and a merge
     that stops halfway leaves the table as it was.
     """
+    spark = session_with_defaults(spark, _COUNT_SETTINGS)
     table = view_count_table(spark, output)
     if not _HISTORY_BATCH < delivery <= table.changes.newest() + 1:
         raise ValueError(f"Delivery {delivery} does not follow on from what {output} holds.")
     events = BEHAVIOR.parse(source.table(spark, schemas.LINES), strict=strict)
     count_tasks = tasks_for_files(spark, events.inputFiles())
+    grow_shuffles(spark, count_tasks)
     with cached(events.select("item_id", "behavior", "epoch_s")) as delivered:
         dates = _dates(delivered)
         counts = count_views(delivered, tasks=count_tasks)

@@ -22,6 +22,9 @@ _FILE_BYTES_PER_TASK = 2 << 20
 _MAX_TASKS = 1 << 15
 _MEASURED_FILES = 64
 
+# Grouped by key and slide, they take about a tenth of that, so fewer tasks do for this step.
+_TASKS_PER_GROUPING_TASK = 4
+
 # Without it, one thread would take another's passing defaults for the user's own settings.
 _settings_lock = threading.RLock()
 
@@ -52,6 +55,30 @@ def tasks_for_files(spark: SparkSession, uris: Sequence[str]) -> int | None:
     return tasks if tasks > task_count(spark) else None
 
 
+def session_with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with those ``settings`` that the user left unset.
+
+    Unlike :func:`default_settings`, this suits a long job: others neither see them nor wait.
+    """
+    # `newSession()` would lose all that was set after the application started.
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        if own.conf.get(name, None) is None:
+            own.conf.set(name, value)
+    return own
+
+
+def grow_shuffles(own: SparkSession, tasks: int | None) -> None:
+    """Let the shuffle partitions of a job's ``own`` session follow :func:`tasks_for_files`.
+
+    Unlike ``repartition``, this still lets an aggregate combine a busy key before the shuffle.
+    """
+    if tasks:
+        partitions = max(task_count(own), tasks // _TASKS_PER_GROUPING_TASK)
+        for setting in (_INITIAL_PARTITIONS, SHUFFLE_PARTITIONS):
+            own.conf.set(setting, str(partitions))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

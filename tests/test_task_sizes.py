@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import session
@@ -24,6 +26,19 @@ def small_tasks(monkeypatch, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
 
 
+@pytest.fixture
+def upserted(monkeypatch):
+    """The rows handed to each upsert."""
+    batches, upsert = [], UpsertTable.upsert
+
+    def note_rows(table, rows, batch_id):
+        batches.append(rows)
+        return upsert(table, rows, batch_id)
+
+    monkeypatch.setattr(UpsertTable, "upsert", note_rows)
+    return batches
+
+
 def shop_dir(folder, events):
     """Made-up shop feeds with nulls and repeats. One item has a third of the events."""
     pick = Random(events).choice
@@ -75,6 +90,56 @@ def test_a_task_merges_no_more_counts_when_the_tables_grow(spark, tmp_path):
     assert_same_rows(small, defined("item_window_counts_merge", folders[0]))
 
 
+def test_views_are_combined_for_more_tasks_when_the_tables_grow(
+    spark, tmp_path, monkeypatch, capsys, upserted
+):
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_TASK", 2_000)
+    for events in (1_000, 4_000):
+        item_window_counts_merge(spark, shop_dir(tmp_path, events))
+    for rows in upserted:
+        rows.explain()
+    shuffles = re.findall(r"last_end_s#\w+, (\d+)\).*\n.*partial_count", capsys.readouterr().out)
+    small_history, small_delivery, large_history, large_delivery = map(int, shuffles)
+    assert large_history > 2 * small_history and large_delivery > 2 * small_delivery
+
+
+def test_counts_are_not_sorted_by_date_to_be_written(spark, tmp_path, upserted):
+    item_window_counts_merge(spark, shop_dir(tmp_path, 100))
+    assert len(upserted) == 2
+    copy = tmp_path / "copy"
+    upserted[0].write.partitionBy("window_date").parquet(str(copy))
+    for rows in upserted:
+        sql = rows.sparkSession.sql
+        sql(f"CREATE OR REPLACE TEMPORARY VIEW dated USING parquet OPTIONS (path '{copy}')")
+        plan = sql("EXPLAIN INSERT INTO dated SELECT * FROM {rows}", rows=rows).first()[0]
+        assert "WriteFiles" in plan and "Sort [window_date" not in plan
+
+
+def test_a_merge_over_many_dates_counts_repeats_and_skips_odd_rows(spark, tmp_path):
+    rows = [(1, item, 1, "pv", day * 86_400 - 600) for day in range(40) for item in (7, 7, 8)]
+    rows += [(None, 7, 1, "pv", 5), (1, None, 1, "pv", 5), (1, 7, 1, "pv", None)]
+    # The empty line and those that spell out a null are made up to be malformed.
+    lines = ["", *(",".join(map(str, row)) for row in rows[::2])]
+    for name, history, delivery in [("both", rows, lines), ("new", [], lines), ("idle", rows, [])]:
+        feeds = {"user_behavior": numbered(history), "behavior_lines": numbered(delivery)}
+        folder = write_feeds(tmp_path / name, feeds)
+        merged = item_window_counts_merge(spark, folder)
+        assert_same_rows(merged, defined("item_window_counts_merge", folder))
+
+
+def test_a_merge_keeps_to_the_users_settings_and_changes_none(spark, tmp_path, upserted):
+    # A builder can give a running session settings that `conf.set` would refuse.
+    fixed = {"spark.executor.memory": "2g"}
+    users = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, fixed)
+    users.conf.set("spark.sql.shuffle.partitions", "2")
+    users.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    before = users.conf.getAll
+    item_window_counts_merge(users, shop_dir(tmp_path, 1_000))
+    splits = {it.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") for it in upserted}
+    assert splits == {"1m"}
+    assert users.conf.getAll == before
+
+
 def test_a_dealt_out_table_has_the_newest_row_of_each_key(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"])
     for batch, ids in enumerate([100, 40]):
