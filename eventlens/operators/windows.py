hot_items_by_viewers: count viewers in two narrow shuffles

Symptom: Ranking a large table by distinct viewers shuffles over three times the bytes that it reads.
Evidence: On 0.04 GB it wrote and read 126 MB in 4 exchanges. The same 2.6 million views moved twice (30 and 49 MB), then again as rows of twelve counts (45 MB).
Fix: Deal the views out once, by period, item and a hash of the viewer. Drop repeats there and trim each view to the windows that the viewer's previous view does not reach, so only narrow span counts move on. Nothing is broadcast, and the counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 399 -> 563 s, shuffle 1.08 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1141 -> 206 MB; at 6 GB of input CPU 2438 -> 1981 s, shuffle 9.50 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 557 -> 529 s, shuffle 1.01 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1040 -> 199 MB.

@@ -14,6 +14,7 @@ shuffle deals those out to as many tasks as the size of its files calls for.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,7 +25,7 @@ from eventlens.functions.numbers import floor_to
 from eventlens.functions.times import epoch_seconds
 from eventlens.operators.measures import Measure, aggregates, row_count, total
 from eventlens.operators.watermarks import EVENT_TIME, Watermark
-from eventlens.session import tasks_for_files
+from eventlens.session import task_count, tasks_for_files
 
 WINDOW_END = "window_end_s"
 
@@ -37,6 +38,10 @@ _BLOCK = "_block"
 _FILLED = "_filled"
 _PLACES = range(12)
 
+# A period is a run of whole blocks, several window sizes long so that few spans cross its edges.
+_PERIOD = "_period"
+_SIZES_PER_PERIOD = 6
+
 _SALT = "_salt"
 
 
@@ -151,14 +156,20 @@ def sliding_distinct_count(
         members = events.groupBy(_spark_window(window), *keys, member).agg(*aggregates(measures))
         windows = members.groupBy("window", *keys).agg(*aggregates(merged))
         return windows.select(*keys, F.unix_seconds("window.end").alias(WINDOW_END), *merged)
+    spark, spans = events.sparkSession, window.with_span(events, time)
+    # A count alone shuffles less if it is dealt out, which pays as soon as it fills all cores.
+    usual = None if measures else min(task_count(spark), spark.sparkContext.defaultParallelism)
+    # Under a collation, equal members can have different hashes, and so different salts.
+    is_collated = " collate " in spans.select(member).schema.simpleString()
+    tasks = None if is_collated else tasks_for_files(spark, spans.inputFiles(), usual)
+    if tasks and not measures:
+        blocks = _count_members(spans, keys, window, member, name, tasks)
+        return _windows_of_blocks(blocks, keys, window, [name])
     cells = {_FILLED: Measure(F.col(_FILLED), F.bit_or, F.bit_or)}
     for place in _PLACES:
         cells[_cell(name, place)] = total(F.expr(f"getbit({_FILLED}, {place})"))
         cells |= {_cell(it, place): measures[it].of_parts(_cell(it, place)) for it in measures}
-    spans = window.with_span(events, time)
-    # Under a collation, equal members can have different hashes, and so different salts.
-    is_collated = " collate " in spans.select(member).schema.simpleString()
-    if not is_collated and (tasks := tasks_for_files(spans.sparkSession, spans.inputFiles())):
+    if tasks:
         parts, merged = _in_parts(spans, [*keys, member, FIRST_END, LAST_END], measures)
         # A member has one salt, so a key's members can be counted per salt and then added up.
         salted = parts.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(tasks)))
@@ -277,6 +288,40 @@ def _in_parts(
     return parts, {name: merged(name) for name in measures}
 
 
+def _count_members(
+    spans: DataFrame, keys: Sequence[str], window: Sliding, member: str, name: str, tasks: int
+) -> DataFrame:
+    """The blocks of each key's number of different members, in two shuffles of narrow rows.
+
+    Each span of a member is trimmed to the windows that the one before does not reach. The member
+    is then in no window twice, so counting the spans counts the members.
+    """
+    salt = F.pmod(F.xxhash64(member), F.lit(tasks))
+    groups, span = [_PERIOD, *keys, _SALT], [FIRST_END, LAST_END]
+    # Salts spread a popular key over the tasks, and periods spread a member that keeps coming back.
+    cut = _cut_at_periods(spans.select(*keys, member, *span), window)
+    dealt = cut.repartition(tasks, _PERIOD, *keys, salt).withColumn(_SALT, salt)
+    visits, _ = _in_parts(dealt, [*groups, member, *span], {})
+    reached = F.lag(LAST_END).over(Window.partitionBy(*groups, member).orderBy(*span))
+    trimmed = visits.withColumn(FIRST_END, F.greatest(FIRST_END, reached + window.slide_s))
+    trimmed = trimmed.where(F.col(FIRST_END) <= F.col(LAST_END))
+    parts, counts = _in_parts(trimmed, [*groups, *span], {name: row_count()})
+    placed = _with_blocks(parts.repartition(tasks, _PERIOD, *keys), window)
+    return _aggregate_blocks(placed, [_PERIOD, *keys], counts)
+
+
+def _cut_at_periods(rows: DataFrame, window: Sliding) -> DataFrame:
+    """Copy each row into the periods of its span, with the part of the span that lies in each."""
+    block_s = len(_PLACES) * window.slide_s
+    period_s = block_s * math.ceil(_SIZES_PER_PERIOD * window.size_s / block_s)
+    first_period = floor_to(F.col(FIRST_END) - window.size_s, period_s) + window.size_s
+    rows = rows.withColumn(_PERIOD, F.explode(F.sequence(first_period, LAST_END, F.lit(period_s))))
+    period_end = F.col(_PERIOD) + (period_s - window.slide_s)
+    return rows.withColumns(
+        {FIRST_END: F.greatest(FIRST_END, _PERIOD), LAST_END: F.least(LAST_END, period_end)}
+    )
+
+
 def _with_blocks(rows: DataFrame, window: Sliding) -> DataFrame:
     """Copy each row into the blocks of its span, with the bits of the windows that hold it."""
     block_s = len(_PLACES) * window.slide_s

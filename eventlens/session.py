@@ -42,17 +42,19 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def tasks_for_files(spark: SparkSession, uris: Sequence[str]) -> int | None:
-    """How many tasks some ``inputFiles()`` call for, or None if :func:`task_count` is enough.
+def tasks_for_files(
+    spark: SparkSession, uris: Sequence[str], usual: int | None = None
+) -> int | None:
+    """How many tasks some ``inputFiles()`` call for, or None if the ``usual`` number is enough.
 
-    The size of many files is estimated from a few of them.
+    That is :func:`task_count` by default. The size of many files is estimated from a few of them.
     """
     if not uris:
         return None
     files, measured = Files(spark), sorted(uris)[:: math.ceil(len(uris) / _MEASURED_FILES)]
     size = len(uris) * fmean(files.size(unquote(uri)) for uri in measured)
     tasks = min(math.ceil(size / _FILE_BYTES_PER_TASK), _MAX_TASKS)
-    return tasks if tasks > task_count(spark) else None
+    return tasks if tasks > (usual or task_count(spark)) else None
 
 
 def session_with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

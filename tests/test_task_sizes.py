@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from random import Random
 
 import pytest
@@ -15,6 +16,7 @@ from eventlens.operators.windows import LAST_HOUR, Sliding, sliding_aggregate, s
 from eventlens.plans.index import queries
 from eventlens.plans.shop.views import item_window_counts, item_window_counts_merge, read_history
 from eventlens.sinks import UpsertTable
+from tests.brute_force import window_ends
 from tests.support import assert_same_rows, defined, numbered, write_feeds
 
 SHAPES = [Sliding(700, 500), Sliding(8_700, 300)]
@@ -170,6 +172,36 @@ def test_dealt_out_distinct_counts_keep_their_values_and_types(spark, tmp_path,
     assert_same_rows(dealt, plain)
 
 
+@pytest.mark.parametrize("partitions", ["2", "8000"])
+def test_a_dealt_out_distinct_count_takes_two_shuffles_of_spans(
+    spark, tmp_path, monkeypatch, capsys, settings, partitions
+):
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_TASK", 10)
+    settings({"spark.sql.shuffle.partitions": partitions})
+    stored = read_history(spark, shop_dir(tmp_path, 1_000))
+    sliding_distinct_count(stored, ["item_id"], LAST_HOUR, "user_id", "users").explain()
+    last, *shuffled = capsys.readouterr().out.split("Exchange")
+    assert len(shuffled) == 2
+    assert "_block" in last and not any("_block" in stage for stage in shuffled)
+
+
+@pytest.mark.parametrize("keys", [["item_id"], []], ids=str)
+@pytest.mark.parametrize("window", [*SHAPES, LAST_HOUR, Sliding(300, 300)], ids=str)
+def test_dealt_out_members_count_once_despite_nulls_and_repeats(spark, tmp_path, keys, window):
+    stored, members = read_history(spark, shop_dir(tmp_path, 2_000)), defaultdict(set)
+    for row in stored.where("epoch_s IS NOT NULL").collect():
+        for end_s in window_ends(row.epoch_s, window):
+            members[(*(row[it] for it in keys), end_s)].add(row.user_id)
+    counts = sliding_distinct_count(stored, keys, window, "user_id", "users")
+    assert counts.dtypes == [(it, "bigint") for it in (*keys, "window_end_s", "users")]
+    assert_same_rows(counts, [(*group, len(it)) for group, it in members.items()])
+
+
+def test_a_dealt_out_distinct_count_of_no_events_is_empty(spark, tmp_path):
+    carts = read_history(spark, shop_dir(tmp_path, 1_000)).where("behavior = 'cart'")
+    assert sliding_distinct_count(carts, [], LAST_HOUR, "user_id", "users").isEmpty()
+
+
 def test_members_that_a_collation_makes_equal_count_once(spark, tmp_path):
     spelling = F.expr("elt(int(seq % 3) + 1, 'guest', 'Guest', 'GUEST') COLLATE UTF8_LCASE")
     events = read_history(spark, shop_dir(tmp_path, 2_000)).withColumn("user", spelling)
